@@ -1,0 +1,190 @@
+"""Bringing stored tables up to date with newly arrived rows, rewriting only what those rows affect.
+
+Each function works on a store's draft, so all of its changes become visible in one commit. Stored
+tables are narrowed by semi-joins on the arrivals' keys; when the arrivals are few, Spark broadcasts
+those keys and the stored side is scanned but not shuffled.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickledger.concurrency import in_parallel
+from clickledger.functions.numbers import money_total
+from clickledger.functions.ordering import Descending, Order
+from clickledger.operators import attribution, orders, reconciliation
+from clickledger.operators.anomalies import is_anomaly, score_commissions
+from clickledger.operators.commissions import FIRM_DAY, by_firm_day
+from clickledger.operators.frames import fan_out, stacked
+from clickledger.operators.keyed import first_per_key, having_keys, lacking_keys, lookup
+from clickledger.sources.scratch import materialize
+from clickledger.sources.store import Draft, Snapshot
+
+ATTRIBUTION = "conversion_attribution_mart"
+BRIDGE = "identity_bridge"
+ORDERS = "current_orders"
+INVOICES = "current_invoices"
+LEDGER = "ledger"
+INVOICE_TOTALS = "invoice_totals"
+RECONCILIATION = "commission_reconciliation_mart"
+ALERTS = "commission_alerts"
+FIRM_DAYS = "firm_day_commission"
+
+# Newest first. The other columns only settle ties, so that every run picks the same version.
+INVOICE_VERSION_ORDER = (Descending("updated_at"), "invoice_date", "firm_id", "invoice_amount_gbp", "currency", "status")
+
+
+def keep_first(draft: Draft, table: str, arrivals: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Keep the first row in `order` for every key, and return it for the keys that arrived."""
+    return draft.upsert(table, first_per_key(draft.with_stored(table, arrivals, keys), keys, order), keys)
+
+
+def unseen_events(stored: Snapshot, table: str, touches: DataFrame) -> DataFrame:
+    """One copy of each touch that is not in `table` yet.
+
+    Copies are equal in all columns, so only files that overlap the arrivals' load times can hold
+    one, and Parquet statistics skip the others.
+    """
+    arrivals = touches.distinct()
+    if not stored.has(table):
+        return arrivals
+    first, last = touches.agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
+    overlaps = F.col("loaded_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    return lacking_keys(arrivals, stored.read(table).where(overlaps), ["event_id"])
+
+
+def merge_invoices(draft: Draft, invoices: DataFrame) -> None:
+    """Keep each staged invoice's newest version, and when it was first seen."""
+    versions = draft.with_stored(INVOICES, invoices.withColumn("first_seen_at", F.col("updated_at")), ["invoice_id"])
+    first_seen = versions.groupBy("invoice_id").agg(F.min("first_seen_at").alias("first_seen_at"))
+    newest = first_per_key(versions.drop("first_seen_at"), ["invoice_id"], INVOICE_VERSION_ORDER)
+    draft.upsert(INVOICES, newest.join(first_seen, "invoice_id"), ["invoice_id"])
+
+
+def refresh_attribution(
+    draft: Draft,
+    versions: DataFrame,
+    touches: DataFrame,
+    sessions: DataFrame,
+    changed_sessions: DataFrame | None = None,
+    firms: DataFrame | None = None,
+) -> None:
+    """Apply new order `versions` and `touches`, and credit afresh every order they may affect.
+
+    `sessions` are all current sessions, `changed_sessions` those among them that are new since the
+    last refresh. A stored order is affected if it has a new version, if its winner's session
+    changed, or if one of its identifiers is on a bridge row that arrives or may be evicted.
+    """
+    contenders = draft.with_stored(BRIDGE, attribution.bridge_candidates(touches), attribution.BRIDGE_KEY)
+
+    def update_bridge() -> DataFrame:
+        winners = first_per_key(contenders, attribution.BRIDGE_KEY, attribution.NEWEST_TOUCH)
+        draft.upsert(BRIDGE, winners, attribution.BRIDGE_KEY)
+        return draft.read(BRIDGE)
+
+    if draft.has(ATTRIBUTION):
+        affected = _affected_orders(draft.read(ATTRIBUTION), versions, contenders, changed_sessions)
+        bridge, due = in_parallel(
+            versions.sparkSession,
+            update_bridge,
+            lambda: materialize(orders.current_orders(versions.unionByName(affected))),
+        )
+        bridge = materialize(_bridge_rows_of(due, bridge))
+        sessions = having_keys(sessions, bridge, ["web_session_id"])
+    else:
+        bridge, due = update_bridge(), orders.current_orders(versions)
+
+    credited = attribution.attach_sessions(attribution.match_orders(due, bridge), sessions)
+    draft.upsert(ATTRIBUTION, credited if firms is None else attribution.attach_firm_names(credited, firms), ["order_id"])
+
+
+def refresh_firm_days(draft: Draft, versions: DataFrame) -> None:
+    """Apply new order versions to the firm-day totals, taking back what the replaced versions added."""
+    shares = []
+    if draft.has(ORDERS):
+        shares.append(_firm_day_shares(having_keys(draft.read(ORDERS), versions, ["order_id"]), -1))
+    shares.append(_firm_day_shares(keep_first(draft, ORDERS, versions, ["order_id"], orders.VERSION_ORDER), 1))
+    totals = materialize(
+        draft.with_stored(FIRM_DAYS, stacked(*shares), FIRM_DAY)
+        .groupBy(*FIRM_DAY)
+        .agg(
+            *(F.sum(count).alias(count) for count in ("orders", "active_orders")),
+            *(money_total(amount).alias(amount) for amount in ("active_sales", "active_commission")),
+        )
+    )
+    is_empty = F.col("orders") == 0
+    draft.upsert(FIRM_DAYS, totals.where(~is_empty), FIRM_DAY, removed=totals.where(is_empty))
+
+
+def refresh_alerts(draft: Draft, ledger: DataFrame) -> None:
+    """Add new ledger rows, and redo their firms' alerts from the earliest new date on."""
+    draft.append(LEDGER, ledger)
+    since = materialize(ledger.groupBy("firm_id").agg(F.min("commission_date").alias("since")))
+
+    def in_doubt(rows: DataFrame) -> DataFrame:
+        of_firms = lookup(rows, since, ["firm_id"], "inner", match_nulls=True)
+        return of_firms.where(F.col("commission_date") >= F.col("since")).drop("since")
+
+    history = lookup(draft.read(LEDGER), since, ["firm_id"], "left_semi", match_nulls=True)
+    alerts = score_commissions(history).where(is_anomaly()).drop("anomaly_flag")
+    withdrawn = in_doubt(draft.read(ALERTS)) if draft.has(ALERTS) else None
+    draft.upsert(ALERTS, in_doubt(alerts), FIRM_DAY, removed=withdrawn)
+
+
+def refresh_reconciliation(draft: Draft, ledger: DataFrame, invoices: DataFrame) -> None:
+    """Add new ledger rows and staged invoices, and reconcile the firm-days they fall on again."""
+    billed = reconciliation.billed_amounts(invoices).drop("invoice_id")
+    totals = reconciliation.invoice_totals(draft.with_stored(INVOICE_TOTALS, billed, FIRM_DAY))
+    _, _, days = in_parallel(
+        ledger.sparkSession,
+        lambda: draft.append(LEDGER, ledger),
+        lambda: draft.upsert(INVOICE_TOTALS, totals, FIRM_DAY),
+        lambda: materialize(stacked(ledger, billed).select(*FIRM_DAY).distinct()),
+    )
+    sides = (lookup(draft.read(side), days, FIRM_DAY, "left_semi", match_nulls=True) for side in (LEDGER, INVOICE_TOTALS))
+    draft.upsert(RECONCILIATION, reconciliation.reconcile(*sides), FIRM_DAY)
+
+
+def _affected_orders(
+    credited: DataFrame, versions: DataFrame, contenders: DataFrame, changed_sessions: DataFrame | None
+) -> DataFrame:
+    """The stored orders that share any key with what changed, back in the shape of `versions`."""
+
+    def keys(rows: DataFrame, **columns: str) -> DataFrame:
+        pairs = fan_out({"kind": kind, "value": F.col(column)} for kind, column in columns.items())
+        return rows.select("*", pairs)
+
+    changes = [
+        keys(versions, order="order_id"),
+        keys(contenders, **{tier.method: tier.touch_column for tier in attribution.EXACT_TIERS}),
+    ]
+    if changed_sessions is not None:
+        changes.append(keys(changed_sessions, session="web_session_id"))
+    identifiers = {tier.method: tier.order_column for tier in attribution.EXACT_TIERS}
+    affected = having_keys(
+        keys(credited, order="order_id", session="touch_session_id", **identifiers),
+        stacked(*(change.select("kind", "value") for change in changes)),
+        ["kind", "value"],
+    )
+    return affected.select(*(F.col(attribution.BUSINESS_NAMES.get(name, name)).alias(name) for name in versions.columns))
+
+
+def _bridge_rows_of(due: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The bridge rows that can match any of the orders; one that can in two ways comes twice."""
+    tiers = attribution.EXACT_TIERS
+    narrow = bridge.select("event_id", "event_at", "web_session_id", *(tier.touch_column for tier in tiers))
+    return stacked(
+        *(having_keys(narrow, due.select(F.col(t.order_column).alias(t.touch_column)), [t.touch_column]) for t in tiers)
+    )
+
+
+def _firm_day_shares(chosen: DataFrame, sign: int) -> DataFrame:
+    active = F.when(F.col("is_active_conversion"), sign).otherwise(0)
+    return by_firm_day(chosen).select(
+        *FIRM_DAY,
+        F.lit(sign).alias("orders"),
+        active.alias("active_orders"),
+        (active * F.col("order_price")).alias("active_sales"),
+        (active * F.col("referral_bonus")).alias("active_commission"),
+    )
