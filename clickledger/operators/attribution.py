@@ -149,13 +149,9 @@ def conversion_fact(credited: DataFrame, firms: DataFrame) -> DataFrame:
     return attach_firm_names(credited, firms).select(*FACT_COLUMNS)
 
 
-def last_touch_within(
-    orders: DataFrame, touches: DataFrame, sessions: DataFrame, lookback: timedelta = timedelta(days=30)
-) -> DataFrame:
-    """Credit each order to its last touch in the `lookback` before it, by click, else by session."""
-    orders = materialize(
-        orders.select("order_id", "created_at", "referral_bonus", *(t.order_column for t in EXACT_TIERS))
-    )
+def last_touch_within(orders: DataFrame, touches: DataFrame, lookback: timedelta = timedelta(days=30)) -> DataFrame:
+    """Like `match_orders`, but the winner is the last of all touches in the `lookback` before the order."""
+    orders = materialize(orders)
     probes = orders.select(
         "order_id",
         F.col("created_at").alias("at"),
@@ -173,13 +169,9 @@ def last_touch_within(
         "attribution_method",
         "touch.event_id",
         F.col("touch.at").alias("event_at"),
-        "touch.web_session_id",
-    )
-    channels = sessions.select("web_session_id", "channel")
-    winners = lookup(winners, channels, ["web_session_id"], spread_nulls_by="order_id")
-    return orders.join(winners, "order_id", "left").select(
-        *winners.columns, F.col("referral_bonus").alias("commission_gbp")
+        F.col("touch.web_session_id").alias("touch_session_id"),
     )
+    return orders.join(winners, "order_id", "left")
 
 
 def _winners_per_user(winners: DataFrame, user_links: DataFrame) -> DataFrame:

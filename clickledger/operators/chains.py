@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.frames import stacked
-from clickledger.sources.scratch import materialize, materialize_counting
+from clickledger.sources.scratch import materialize
 
 # Up to this many states, the chain is an 8 MB matrix that is inverted directly.
 MAX_DENSE_STATES = 1000
@@ -47,10 +47,10 @@ def _can_reach(has_step: np.ndarray, reaches: np.ndarray) -> np.ndarray:
 def _solve_by_joins(moves: DataFrame, exits: DataFrame) -> DataFrame:
     """Sum the walks of all lengths, doubling the length covered with every pass."""
     visits = exits.selectExpr("state AS source", "state AS target", "1D AS probability")
-    stride, walking = materialize_counting(moves)
-    while walking:
+    stride = materialize(moves)
+    while not stride.where(F.col("probability") > _NEGLIGIBLE).isEmpty():
         visits = materialize(_total(stacked(visits, _followed_by(stride, visits))))
-        stride, walking = materialize_counting(_total(_followed_by(stride, stride)), F.col("probability") > _NEGLIGIBLE)
+        stride = materialize(_total(_followed_by(stride, stride)))
 
     ends = exits.select(F.col("state").alias("target"), F.col("probability").alias("to_goal"))
     returns = F.when(F.col("source") == F.col("target"), F.col("probability"))

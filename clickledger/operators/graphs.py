@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.frames import stacked
 from clickledger.operators.keyed import lookup
-from clickledger.sources.scratch import materialize, materialize_counting
+from clickledger.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links, unsettled = materialize_counting(links.where(F.col("node") != F.col("root")).distinct())
-    while unsettled:
-        links, unsettled = materialize_counting(_small_star(_large_star(links)), F.col("moved"))
-    return links.select("node", "root")
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    while True:
+        links = materialize(_small_star(_large_star(links)))
+        if links.where("moved").isEmpty():
+            return links.drop("moved")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
@@ -32,15 +33,15 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, targets: DataFrame) ->
     left, right = map(F.col, edges.columns)
     both_ways = F.array(*(F.struct(a.alias("node"), b.alias("neighbour")) for a, b in ((left, right), (right, left))))
     unexplored = materialize(edges.select(F.inline(both_ways)))
-    frontier, size = materialize_counting(sources.toDF("node").withColumn("source", F.col("node")))
+    frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")))
     levels = [frontier]
-    while size:
+    while not frontier.isEmpty():
         crossed = lookup(unexplored, frontier, ["node"], "inner").select(F.col("neighbour").alias("node"), "source")
         # In an undirected graph, a neighbour that was seen before lies in one of the last two levels.
         seen = (level.select("node", F.lit(True).alias("seen")) for level in levels[-2:])
         reached = stacked(crossed, *seen).groupBy("node").agg(F.min("source").alias("source"), F.max("seen").alias("seen"))
-        frontier, size = materialize_counting(reached.where(F.isnull("seen")).drop("seen"))
-        if size and len(levels).bit_count() == 1:
+        frontier = materialize(reached.where(F.isnull("seen")).drop("seen"))
+        if len(levels).bit_count() == 1:
             unexplored = materialize(lookup(unexplored, stacked(*levels).select("node"), ["node"], "left_anti"))
         levels.append(frontier)
     found = stacked(*(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.ordering import Order, sort_columns
 from clickledger.operators.keyed import lookup
-from clickledger.sources.scratch import materialize, materialize_counting
+from clickledger.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.clickledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -49,8 +49,8 @@ class Sequences:
         settings = rows.sparkSession.conf
         limit = int(settings.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
-        hot_keys, found = materialize_counting(oversized.drop("count"))
-        if not found:
+        hot_keys = materialize(oversized.drop("count"))
+        if hot_keys.isEmpty():
             return cls(keys, order, rows)
 
         # The input partition is the last range key, so that even a run of equal rows gets cut.

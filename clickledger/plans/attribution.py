@@ -1,6 +1,7 @@
 """Jobs that report on attribution, try other rules for it, and audit it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickledger.operators import attribution, attribution_audit, identity
 from clickledger.plans.models import Models
@@ -42,7 +43,16 @@ def attribution_with_user_fallback(spark: SparkSession, inputs: Inputs) -> DataF
 def lookback_last_touch(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Credit each order to its last touch in the 30 days before it, so later or stale ones cannot win."""
     models = Models(spark, inputs)
-    return attribution.last_touch_within(models.current_orders, models.staged_touches, models.current_sessions)
+    matched = attribution.last_touch_within(models.current_orders, models.staged_touches)
+    return attribution.attach_sessions(matched, models.current_sessions).select(
+        "order_id",
+        "attribution_method",
+        "event_id",
+        "event_at",
+        F.col("touch_session_id").alias("web_session_id"),
+        "channel",
+        "commission_gbp",
+    )
 
 
 def timestamp_only_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
