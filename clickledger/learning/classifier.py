@@ -1,23 +1,31 @@
-"""A logistic regression that takes columns as they come: null, unseen or of any cardinality."""
+"""A logistic regression that takes columns as they come: null, unseen or of any cardinality.
 
-from collections.abc import Mapping
+It is fitted by Newton's method, which needs about six passes over the rows where gradient methods
+need fifty or more. The fitted model is a small table of weights, applied as a column expression.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.concurrency import in_parallel
+from clickledger.functions.numbers import or_zero
 from clickledger.operators.frames import constant_rows, stacked
-from clickledger.sources.scratch import fresh_folder
 
-# Categories are hashed, so the model has this many weights per class however many firms or ads exist.
-_HASH_SLOTS = 1 << 16
+# The commonest categories get a weight of their own; all others count as average.
+_WEIGHTED_CATEGORIES = 400
 
-# The L2 penalty in rows' worth of evidence: a rare category keeps close to the overall rate.
+# The L2 penalty in rows' worth of evidence, which keeps a rare category close to the average.
 _PRIOR_STRENGTH = 20.0
 
+_INTERCEPT = "(every row)"
+
 
 @dataclass(frozen=True)
 class Features:
@@ -26,42 +34,60 @@ class Features:
     categories: Mapping[str, Column]
     numbers: Mapping[str, Column]
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """The rows with a `features` vector. Being null is a category, also for a number."""
-        cells = {f"_is_{name}": F.coalesce(value.cast("string"), F.lit("(null)")) for name, value in self.categories.items()}
-        cells |= {f"_size_{name}": value.cast("double") for name, value in self.numbers.items()}
-        cells |= {f"_no_{name}": F.when(value.isNull(), 1.0) for name, value in self.numbers.items()}
-        hasher = FeatureHasher(inputCols=list(cells), outputCol="features", numFeatures=_HASH_SLOTS)
-        return hasher.transform(rows.withColumns(cells)).drop(*cells)
+    def tokens(self) -> Column:
+        """The row's categories as `name=value`. Being null is a category, also for a number."""
+        named = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.categories.items()]
+        nulls = [F.when(value.isNull(), f"no {name}") for name, value in {**self.categories, **self.numbers}.items()]
+        return F.array_compact(F.array(F.lit(_INTERCEPT), *named, *nulls))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model together with the features it reads."""
+    """For each outcome, the weight of every token and number in its log odds."""
 
     features: Features
-    model: LogisticRegressionModel
+    weights: Sequence[Mapping[str, float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Features, label: Column, classes: int = 2) -> "Classifier":
-        """Fit on the rows whose `label`, a flag or a class number from 0, is not null.
-
-        One blank row per class is added, so that a class without examples is unlikely and not an error.
-        """
-        labelled = rows.withColumn("label", label.cast("int")).where(F.isnotnull("label"))
-        blanks = constant_rows(rows.sparkSession, ({"label": number} for number in range(classes)))
-        examples = features.encode(stacked(labelled, blanks)).select("features", "label")
-        penalty = _PRIOR_STRENGTH / (labelled.count() + classes)
-        fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(examples)
-        # A fresh model drags its training summary, and with it the session, into every scoring task.
-        folder = fresh_folder(rows.sparkSession, "model")
-        fitted.save(folder)
-        return cls(features, LogisticRegressionModel.load(folder))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """The rows with `probabilities`, an array with one entry per class."""
-        scored = self.model.transform(self.features.encode(rows))
-        return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+    def fit(cls, rows: DataFrame, features: Features, *outcomes: Column) -> "Classifier":
+        """Fit one regression per outcome, a flag, on the rows where none of them is null."""
+        labels = [f"outcome_{number}" for number in range(len(outcomes))]
+        examples = rows.select(
+            features.tokens().alias("tokens"),
+            *(value.cast("double").alias(name) for name, value in features.numbers.items()),
+            *(outcome.cast("int").alias(label) for outcome, label in zip(outcomes, labels)),
+        ).dropna(subset=labels)
+        # A blank example of either result, so that one which never occurs is unlikely and not an error.
+        blanks = ({"tokens": [_INTERCEPT, f"(blank {result})"], **dict.fromkeys(labels, result)} for result in (0, 1))
+        examples = stacked(examples, constant_rows(rows.sparkSession, blanks)).fillna(0)
+
+        counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
+        commonest = dict(counts.orderBy(F.desc("count"), "token").take(_WEIGHTED_CATEGORIES))
+        penalty = _PRIOR_STRENGTH / commonest.pop(_INTERCEPT)
+        counter = CountVectorizerModel.from_vocabulary(list(commonest), "tokens", "counts")
+        assembler = VectorAssembler(inputCols=["counts", *features.numbers], outputCol="features")
+        encoded = assembler.transform(counter.transform(examples)).select("features", *labels).persist()
+
+        def weights_for(label: str) -> dict[str, float]:
+            model = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=penalty, tol=1e-3).fit(encoded)
+            weights = dict(zip([*commonest, *features.numbers], model.coefficients.tolist()))
+            return weights | {_INTERCEPT: model.intercept}
+
+        try:
+            return cls(features, in_parallel(rows.sparkSession, *(partial(weights_for, label) for label in labels)))
+        finally:
+            encoded.unpersist()
+
+    def probability(self, outcome: int = 0) -> Column:
+        """A row's chance of the outcome with that position in the fit."""
+        weights = self.weights[outcome]
+        by_token = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
+        log_odds = F.aggregate(
+            self.features.tokens(),
+            sum((weights[name] * or_zero(value) for name, value in self.features.numbers.items()), F.lit(0.0)),
+            lambda total, token: total + or_zero(F.try_element_at(by_token, token)),
+        )
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def tidy(column: str) -> Column:

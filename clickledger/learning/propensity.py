@@ -38,8 +38,7 @@ def conversion_chances(sessions: DataFrame, held_out_from: date) -> DataFrame:
     )
     is_past = F.col("session_date") < held_out_from
     classifier = Classifier.fit(sessions.where(is_past), features, F.col("has_conversion"))
-    scored = classifier.score(sessions.where(~is_past))
-    return scored.select("web_session_id", "has_conversion", F.col("probabilities")[1].alias("probability"))
+    return sessions.where(~is_past).select("web_session_id", "has_conversion", classifier.probability().alias("probability"))
 
 
 def reversal_risks(orders: DataFrame, held_out_from: date) -> DataFrame:
@@ -48,9 +47,8 @@ def reversal_risks(orders: DataFrame, held_out_from: date) -> DataFrame:
     is_reversed = F.when(status.isin(*ORDER_STATUSES), status.isin(*REVERSED_STATUSES))
     orders = materialize(orders.select("order_id", "created_at", is_reversed.alias("is_reversed"), *_ORDER_INPUTS))
     is_past = F.col("created_at") < utc_literal(held_out_from)
-    classifier = Classifier.fit(orders.where(is_past), _order_features(), F.col("is_reversed"))
-    probability = F.col("probabilities")[1]
-    return classifier.score(orders.where(~is_past)).select(
+    probability = Classifier.fit(orders.where(is_past), _order_features(), F.col("is_reversed")).probability()
+    return orders.where(~is_past).select(
         "order_id",
         "is_reversed",
         "referral_bonus",
@@ -72,16 +70,20 @@ def imputed_channels(credited: DataFrame, held_out_from: date) -> DataFrame:
             "order_id", F.when(has_session, group).alias("known_group"), is_example.alias("is_example"), *_ORDER_INPUTS
         )
     )
-    groups, examples = F.lit(list(CHANNEL_GROUPS)), orders.where("is_example")
-    label = F.array_position(groups, F.col("known_group")) - 1
-    classifier = Classifier.fit(examples, _order_features(), label, len(CHANNEL_GROUPS))
-    confidence = F.array_max("probabilities")
-    return classifier.score(orders.where("not is_example")).select(
-        "order_id",
-        "known_group",
-        F.element_at(groups, F.array_position("probabilities", confidence).cast("int")).alias("predicted_group"),
-        confidence.alias("confidence"),
-        examples.agg(F.mode("known_group", deterministic=True)).scalar().alias("commonest_group"),
+    examples = orders.where("is_example")
+    classifier = Classifier.fit(examples, _order_features(), *(F.col("known_group") == name for name in CHANNEL_GROUPS))
+    chances = {name: classifier.probability(position) for position, name in enumerate(CHANNEL_GROUPS)}
+    likeliest = F.greatest(*(F.struct(F.col(name).alias("chance"), F.lit(name).alias("group")) for name in chances))
+    return (
+        orders.where("not is_example")
+        .withColumns(chances)
+        .select(
+            "order_id",
+            "known_group",
+            likeliest["group"].alias("predicted_group"),
+            (likeliest["chance"] / sum(map(F.col, chances))).alias("confidence"),
+            examples.agg(F.mode("known_group", deterministic=True)).scalar().alias("commonest_group"),
+        )
     )
 
 

@@ -183,9 +183,8 @@ def _scores(ledger: DataFrame, rows: int, threshold: Decimal) -> DataFrame:
         *FIRM_DAY, "firm_name", F.col("commission_amount").alias("commission_today")
     )
     history = Sequences.of(dated, ["firm_id"], ["commission_date", "commission_today", "firm_name"])
-    baselines = history.trailing(
-        rows, baseline_total=(F.sum, "commission_today"), baseline_count=(F.count, "commission_today")
-    )
+    amount = F.col("commission_today")
+    baselines = history.trailing(rows, baseline_total=(F.sum, amount), baseline_count=(F.count, amount))
     return baselines.rows().withColumns(_movement(threshold))
 
 

@@ -69,7 +69,7 @@ def monthly_statement(orders: DataFrame, firms: DataFrame) -> DataFrame:
     standing = ["month_start", "net_commission"]
     ranks = (
         Sequences.of(months.groupBy(*standing).count(), ["month_start"], [Descending("net_commission")])
-        .running(inclusive=False, firms_ahead=(F.sum, "count"))
+        .running(inclusive=False, firms_ahead=(F.sum, F.col("count")))
         .rows()
         .select(*standing, (or_zero("firms_ahead") + 1).alias("net_rank"))
     )

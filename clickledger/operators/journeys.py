@@ -49,23 +49,22 @@ def multi_touch_credit(
         .rows()
     )
 
-    def credit(model: str, channel: str, orders: Column, amount: Column, on_probe: bool) -> dict:
-        earned = F.when(F.col("is_probe") == on_probe, orders)
-        return {"model": model, "channel": F.col(channel), "conversions": earned, "commission": amount}
+    def credit(model: str, channel: str, conversions: Column, amount: Column) -> dict:
+        return {"model": model, "channel": F.col(channel), "conversions": conversions, "commission": amount}
 
     whole_order = F.when(F.isnotnull("size"), 1.0)
-    credits = fan_out(
-        [
-            credit("first_touch", "first.channel", whole_order, commission, True),
-            credit("last_touch", "last.channel", whole_order, commission, True),
-            credit("linear", "channel", F.col("linear_orders"), F.col("linear_commission"), False),
-            credit(
-                "time_decay", "channel", weight * F.col("orders_per_weight"), weight * F.col("commission_per_weight"), False
-            ),
-        ]
-    )
+    # A channel that is only ever in the middle of journeys is still listed, with nothing.
+    nothing = F.when(F.isnotnull("linear_orders"), 0.0)
+    credits = [
+        credit("first_touch", "first.channel", whole_order, commission),
+        credit("first_touch", "channel", nothing, nothing),
+        credit("last_touch", "last.channel", whole_order, commission),
+        credit("last_touch", "channel", nothing, nothing),
+        credit("linear", "channel", F.col("linear_orders"), F.col("linear_commission")),
+        credit("time_decay", "channel", weight * F.col("orders_per_weight"), weight * F.col("commission_per_weight")),
+    ]
     return (
-        rows.select(credits)
+        rows.select(fan_out(credits))
         .where(F.isnotnull("conversions"))
         .groupBy("model", "channel")
         .agg(F.sum("conversions").alias("conversions"), F.sum("commission").alias("commission"))

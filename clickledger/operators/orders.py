@@ -70,7 +70,7 @@ def status_history(versions: DataFrame) -> DataFrame:
         .where(changes_state)
         .running(version=(F.sum, F.lit(1)))
         .reversed()
-        .running(inclusive=False, valid_to=(F.min, "valid_from"))
+        .running(inclusive=False, valid_to=(F.min, F.col("valid_from")))
     )
     return changes.rows().select(
         "order_id",

@@ -21,7 +21,7 @@ MAX_GROUP_ROWS_SETTING = "spark.clickledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
 # An aggregate function, such as `F.sum`, and what it is applied to.
-Aggregate = tuple[Callable[[Column | str], Column], Column | str]
+Aggregate = tuple[Callable[[Column | str], Column], Column]
 
 # How two partial results of an aggregate make one; null means that there were no values.
 COMBINE = {

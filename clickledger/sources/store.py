@@ -77,9 +77,8 @@ class Snapshot:
         if not table.upserts:
             return self._scan(name, schema, table.folders)
 
-        marked = StructType(schema.fields.copy()).add(_REMOVED, "boolean")
         base, *upserts = (
-            self._scan(name, marked, folders).withColumn(_LAYER, F.lit(layer))
+            self._scan(name, _with_marker(schema), folders).withColumn(_LAYER, F.lit(layer))
             for layer, folders in enumerate([table.folders, *([folder] for folder in table.upserts)])
         )
         changes = reduce(DataFrame.union, upserts)
@@ -150,7 +149,7 @@ class Draft(Snapshot):
         table.upserts.append(folder)
         if len(table.upserts) >= UPSERTS_BEFORE_REWRITE:
             self.replace(name, self.read(name))
-        return self._scan(name, rows.schema, [folder])
+        return self._scan(name, _with_marker(rows.schema), [folder]).where(F.isnull(_REMOVED)).drop(_REMOVED)
 
     def report(self, name: str, figures: dict) -> None:
         """Log some figures about this run and keep them with the commit."""
@@ -217,6 +216,10 @@ def _commit_file(root: SharedPath, commit: int) -> SharedPath:
     return root / "_commits" / f"{commit:08d}.json"
 
 
+def _with_marker(schema: StructType) -> StructType:
+    return StructType(schema.fields.copy()).add(_REMOVED, "boolean")
+
+
 def _lies_in(partition: str, first: date, last: date) -> bool:
     value = unquote(partition.rpartition("=")[2])
     return value != _NULL_PARTITION and first <= type(first).fromisoformat(value) <= last
