@@ -11,6 +11,7 @@ from decimal import Decimal
 from clickledger.jobs import Job, all_jobs
 from clickledger.session import build_session
 from clickledger.sources.readers import SourceError
+from clickledger.sources.scratch import temporary_steps
 from clickledger.sources.store import Store
 from clickledger.streaming.sink import Pace
 
@@ -28,6 +29,7 @@ _OPTIONS = {
     "first_day": {**_DATE, "help": "first date to forecast"},
     "min_rate": {"type": Decimal, "help": "lowest attributed share that passes"},
     "top": {"type": int, "help": "number of rows to report"},
+    "database": {"help": "catalog database in which to publish the marts"},
     "expected": {"type": json.loads, "help": "JSON object of metrics and their expected counts"},
 }
 
@@ -47,14 +49,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     result_store = None if "output" in parameters else arguments.pop("output")
 
     spark = build_session(f"clickledger {name}")
-    try:
-        result = jobs[name](spark, **arguments)
-    except SourceError as error:
-        parser.exit(1, f"{error}\n")
-    if result_store:
-        with Store(spark, result_store).commit() as draft:
-            result = draft.replace(name, result)
-    result.show(shown, truncate=40)
+    with temporary_steps():
+        try:
+            result = jobs[name](spark, **arguments)
+        except SourceError as error:
+            parser.exit(1, f"{error}\n")
+        if result_store:
+            with Store(spark, result_store).commit() as draft:
+                result = draft.replace(name, result)
+        result.show(shown, truncate=40)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

@@ -194,14 +194,19 @@ def _movement(threshold: Decimal) -> dict[str, Column]:
     scaled_change = F.col("commission_today") * count - total
     is_far = (total != 0) & exceeds_share(scaled_change, total, threshold)
     return {
-        "commission_7d_avg": ratio(total, count),
+        "commission_7d_avg": _per_row(total, count),
         "pct_change_vs_7d_avg": ratio(scaled_change, total),
         "anomaly_flag": F.when(is_far, "anomaly").otherwise("normal"),
-        "revenue_impact": ratio(F.abs(scaled_change) * 1000, count * 1000),
+        "revenue_impact": _per_row(F.abs(scaled_change), count),
         "exact_impact": F.try_divide(F.abs(scaled_change), count),
     }
 
 
+def _per_row(amount: Column, count: Column) -> Column:
+    """Whole thousandths are exact in a double, so equal quotients come out as equal doubles."""
+    return ratio(amount * 1000, count * 1000)
+
+
 def _anomalies_since(ledger: DataFrame, first_date: Column, threshold: Decimal) -> DataFrame:
     return _scores(ledger, BASELINE_LENGTH, threshold).where(is_anomaly() & (F.col("commission_date") >= first_date))
 

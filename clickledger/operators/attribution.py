@@ -35,6 +35,8 @@ BY_USER = Tier("user_fallback", 3, "affiliate_user_id", "visitor_id")
 EXACT_TIERS = (BY_CLICK, BY_AFFILIATE_SESSION)
 ALL_TIERS = (*EXACT_TIERS, BY_USER)
 
+IDENTIFIER = ("identifier", "attribution_method")
+CANDIDATE_COLUMNS = ("event_at", "event_id", "web_session_id")
 NEWEST_TOUCH = (Descending("event_at"), Descending("event_id"))
 BRIDGE_KEY = ("affiliate_click_id", "web_session_id")
 BRIDGE_TOUCH_COLUMNS = (
@@ -96,6 +98,15 @@ def by_identifier(touches: DataFrame, *columns: str, tiers: Sequence[Tier] = EXA
     return touches.select(ways, *columns).where(F.isnotnull("identifier"))
 
 
+def order_probes(orders: DataFrame, *columns: Column | str) -> DataFrame:
+    """`columns` of each order, once per `attribution_method`, with its `priority`, and `identifier` it has."""
+    ways = fan_out(
+        {"attribution_method": tier.method, "priority": tier.priority, "identifier": F.col(tier.order_column)}
+        for tier in EXACT_TIERS
+    )
+    return orders.select(ways, *columns).where(F.isnotnull("identifier"))
+
+
 def match_orders(orders: DataFrame, bridge: DataFrame, user_links: DataFrame | None = None) -> DataFrame:
     """Every order with its winning bridge row's `event_id` and `touch_session_id`, if it has one.
 
@@ -107,14 +118,18 @@ def match_orders(orders: DataFrame, bridge: DataFrame, user_links: DataFrame | N
     and each tier is an equi-join that cannot multiply rows.
     """
     tiers = EXACT_TIERS if user_links is None else ALL_TIERS
-    candidates = by_identifier(bridge, "event_at", "event_id", "web_session_id", tiers=tiers)
+    return match_candidates(orders, by_identifier(bridge, *CANDIDATE_COLUMNS, tiers=tiers), user_links)
+
+
+def match_candidates(orders: DataFrame, candidates: DataFrame, user_links: DataFrame | None = None) -> DataFrame:
+    """`match_orders` for bridge rows that are already listed `by_identifier`."""
+    tiers = EXACT_TIERS if user_links is None else ALL_TIERS
     match = F.struct("attribution_method", "event_id", F.col("web_session_id").alias("touch_session_id"))
 
     matched = orders
     for tier in tiers:
-        winners = first_per_key(
-            candidates.where(F.col("attribution_method") == tier.method), ["identifier"], NEWEST_TOUCH
-        )
+        of_tier = candidates.where(F.col("attribution_method") == tier.method)
+        winners = first_per_key(of_tier, ["identifier"], NEWEST_TOUCH)
         if tier is BY_USER:
             winners = _winners_per_user(winners, user_links)
         winners = winners.select(F.col("identifier").alias(tier.order_column), match.alias(tier.method))
@@ -152,18 +167,9 @@ def conversion_fact(credited: DataFrame, firms: DataFrame) -> DataFrame:
 def last_touch_within(orders: DataFrame, touches: DataFrame, lookback: timedelta = timedelta(days=30)) -> DataFrame:
     """Like `match_orders`, but the winner is the last of all touches in the `lookback` before the order."""
     orders = materialize(orders)
-    probes = orders.select(
-        "order_id",
-        F.col("created_at").alias("at"),
-        fan_out(
-            {"attribution_method": t.method, "priority": t.priority, "identifier": F.col(t.order_column)}
-            for t in EXACT_TIERS
-        ),
-    )
-    events = by_identifier(touches.withColumnRenamed("event_at", "at"), "at", "event_id", "web_session_id")
-    recent = latest_before(probes, events, ["attribution_method", "identifier"], "touch").where(
-        F.col("touch.at") >= F.col("at") - F.lit(lookback)
-    )
+    probes = order_probes(orders, "order_id", F.col("created_at").alias("at"))
+    events = by_identifier(touches, *CANDIDATE_COLUMNS).withColumnRenamed("event_at", "at")
+    recent = latest_before(probes, events, IDENTIFIER, "touch").where(F.col("touch.at") >= F.col("at") - F.lit(lookback))
     winners = first_per_key(recent, ["order_id"], ["priority"]).select(
         "order_id",
         "attribution_method",

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import money_total, or_zero
-from clickledger.operators.attribution import EXACT_TIERS, by_identifier
+from clickledger.operators.attribution import CANDIDATE_COLUMNS, IDENTIFIER, by_identifier, order_probes
 from clickledger.operators.frames import fan_out, stacked
-from clickledger.operators.keyed import having_keys, lookup
+from clickledger.operators.keyed import first_per_key, having_keys, lookup
 from clickledger.operators.lookback import Lookback
 from clickledger.operators.sequences import Sequences
 from clickledger.sources.scratch import materialize
@@ -62,56 +62,36 @@ def gap_reasons(credited: DataFrame, touches: DataFrame) -> DataFrame:
 
 
 def ambiguous_matches(orders: DataFrame, bridge: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The matched orders that had several bridge rows to choose from, and how much those differ.
+    """The orders that have several bridge rows to choose from, and how much those differ.
 
     Candidates are summarised per identifier, and those later than an order are a running count
     along the identifier's timeline, so orders are never paired with candidates.
     """
-    key = ["attribution_method", "identifier"]
-    method = F.col("attribution_method")
-    identifier = F.coalesce(*(F.when(method == t.method, F.col(t.order_column)) for t in EXACT_TIERS))
-
-    candidates = by_identifier(bridge, "event_id", "event_at", "visitor_id", "web_session_id")
-    contested = candidates.groupBy(*key).count().where(F.col("count") > 1)
-    candidates = lookup(
-        having_keys(candidates, contested, key),
-        sessions.select("web_session_id", "channel"),
-        ["web_session_id"],
-        spread_nulls_by="event_id",
+    candidates = materialize(by_identifier(bridge, *CANDIDATE_COLUMNS, "visitor_id"))
+    sizes = candidates.groupBy(*IDENTIFIER).agg(F.count("*").alias("candidates"))
+    probes = order_probes(orders, "order_id", F.col("created_at").alias("at"), "referral_bonus")
+    deciding = first_per_key(lookup(probes, sizes, IDENTIFIER, "inner"), ["order_id"], ["priority"])
+    contested = materialize(deciding.where(F.col("candidates") > 1))
+
+    rivals = having_keys(candidates, contested, IDENTIFIER)
+    channels = sessions.select("web_session_id", "channel")
+    rivals = materialize(lookup(rivals, channels, ["web_session_id"], spread_nulls_by="event_id"))
+    variety = rivals.groupBy(*IDENTIFIER).agg(
+        F.count_distinct("visitor_id").alias("visitors"), F.count_distinct("channel").alias("channels")
     )
-    rows = materialize(
-        stacked(
-            candidates.select(*key, F.col("event_at").alias("at"), "visitor_id", "channel"),
-            orders.where(method.isNotNull()).select(
-                method,
-                identifier.alias("identifier"),
-                F.col("created_at").alias("at"),
-                "order_id",
-                F.col("referral_bonus").alias("commission_gbp"),
-            ),
-        ).withColumn("is_order", F.isnotnull("order_id"))
-    )
-    is_order, is_timed = F.col("is_order"), F.isnotnull("at")
 
-    summaries = (
-        rows.where(~is_order)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("candidates"),
-            F.count_distinct("visitor_id").alias("visitors"),
-            F.count_distinct("channel").alias("channels"),
-        )
-    )
-    timeline = Sequences.of(rows.drop("visitor_id", "channel"), key, ["at", "is_order"])
-    counted = timeline.reversed().running(later=(F.sum, (~is_order & is_timed).cast("long"))).rows()
-    return lookup(counted.where(is_order), summaries, key, "inner").select(
+    is_order = F.isnotnull("order_id")
+    moments = stacked(contested, rivals.select(*IDENTIFIER, F.col("event_at").alias("at")).dropna())
+    timeline = Sequences.of(moments.withColumn("is_order", is_order), IDENTIFIER, ["at", "is_order"])
+    counted = timeline.reversed().running(later_candidates=(F.sum, (~is_order).cast("long"))).rows()
+    return lookup(counted.where(is_order), variety, IDENTIFIER).select(
         "order_id",
         "attribution_method",
-        "commission_gbp",
+        F.col("referral_bonus").alias("commission_gbp"),
         "candidates",
         "visitors",
         "channels",
-        F.col("later").alias("later_candidates"),
+        "later_candidates",
     )
 
 

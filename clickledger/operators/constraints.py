@@ -87,8 +87,14 @@ def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The complete keys on several rows, with how many of those rows differ from one another."""
-    versions = rows.dropna(subset=list(keys)).groupBy(*rows.columns).count()
+    """The complete keys on several rows, with how many of those rows differ from one another.
+
+    Rows are told apart by a 128-bit fingerprint, so their other columns stay out of the shuffle.
+    """
+    # Spark's hash skips nulls, so it also has to be told which columns those are.
+    content = F.expr("struct({})".format(", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)))
+    fingerprint = (F.xxhash64(F.lit(half), content).alias(f"fingerprint_{half}") for half in range(2))
+    versions = rows.dropna(subset=list(keys)).groupBy(*keys, *fingerprint).count()
     counts = versions.groupBy(*keys).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
     return counts.where(F.col("row_count") > 1)
 

@@ -46,20 +46,21 @@ class Sequences:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "Sequences":
         """Measure the keys and cut the hot ones. This runs `rows`, so materialize costly input."""
-        settings = rows.sparkSession.conf
-        limit = int(settings.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        spark = rows.sparkSession
+        limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Any key beyond this many has under a tenth of a partition's rows, and is an ordinary one.
         oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
-        hot_keys = materialize(oversized.drop("count"))
-        if hot_keys.isEmpty():
+        largest = oversized.orderBy(F.desc("count")).limit(10 * partitions).drop("count").toArrow()
+        if not largest.num_rows:
             return cls(keys, order, rows)
 
+        hot_keys = F.broadcast(spark.createDataFrame(largest))
         # The input partition is the last range key, so that even a run of equal rows gets cut.
         blocks = (
             lookup(rows, hot_keys, keys, "left_semi", match_nulls=True)
             .withColumn(_BLOCK, F.spark_partition_id())
-            .repartitionByRange(
-                int(settings.get("spark.sql.shuffle.partitions")), *keys, *sort_columns(order), _BLOCK
-            )
+            .repartitionByRange(partitions, *keys, *sort_columns(order), _BLOCK)
             .withColumn(_BLOCK, F.spark_partition_id())
         )
         ordinary = lookup(rows, hot_keys, keys, "left_anti", match_nulls=True)

@@ -70,7 +70,7 @@ def attribution_gap_reasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def ambiguous_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the orders whose credit rests on a tie-break, such as those on widely shared links."""
     models = Models(spark, inputs)
-    return attribution_audit.ambiguous_matches(models.matched_orders, models.identity_bridge, models.current_sessions)
+    return attribution_audit.ambiguous_matches(models.current_orders, models.identity_bridge, models.current_sessions)
 
 
 def conversion_flag_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -4,21 +4,23 @@ Every step is one commit that also records how far the job has got. Run a job ag
 `output` and it skips what is done and carries on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.times import as_utc, utc_literal
-from clickledger.operators import orders, sessions, staging, upkeep
+from clickledger.functions.times import utc_literal
+from clickledger.maintenance.attribution import ATTRIBUTION, refresh_attribution
+from clickledger.maintenance.commissions import INVOICES, merge_invoices
+from clickledger.operators import orders, staging
 from clickledger.operators.exports import CHECKOUT_EXPORT, conform_export
-from clickledger.operators.frames import side_by_side
 from clickledger.plans import period
 from clickledger.plans.models import Models
 from clickledger.plans.warehouse import DAILY_MART
+from clickledger.sources.deliveries import Delivery, deliver
 from clickledger.sources.readers import Inputs, read_source
-from clickledger.sources.store import Store
+from clickledger.sources.store import Draft, Store
 
 
 def merge_checkout_export(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -49,22 +51,18 @@ def incremental_attribution_refresh(
     Returns each order's credit, and whether it is `new`, `restated` or the `same` since the first build.
     """
     models, store = Models(spark, inputs), Store(spark, output)
-    feeds = {
-        "versions": models.staged_checkouts,
-        "touches": models.source("touches"),
-        "web_sessions": sessions.keyed_by_web_session(models.staged_sessions),
-    }
+    feeds = {"versions": models.staged_checkouts, "touches": models.source("touches"), "sessions": models.staged_sessions}
 
-    def apply(draft, versions: DataFrame, touches: DataFrame, web_sessions: DataFrame) -> None:
-        changed = upkeep.keep_first(draft, "current_sessions", web_sessions, ["web_session_id"], sessions.VERSION_ORDER)
-        upkeep.refresh_attribution(draft, versions, touches, draft.read("current_sessions"), changed, models.firms)
+    def refresh(draft: Draft, delivery: Delivery) -> None:
+        new, sessions = delivery.new, delivery.so_far["sessions"]
+        refresh_attribution(draft, new["versions"], new["touches"], sessions, new["sessions"], models.firms)
 
-    _deliver(store, feeds, "loaded_at", cutoffs, apply)
+    deliver(store, feeds, "loaded_at", cutoffs, refresh)
 
     credit = ("attribution_method", "web_session_id", "channel", "commission_gbp", "conversion_status")
-    first_build = store.snapshot(1).read(upkeep.ATTRIBUTION).select("order_id", F.struct(*credit).alias("first"))
+    first_build = store.snapshot(1).read(ATTRIBUTION).select("order_id", F.struct(*credit).alias("first"))
     outcome = F.when(F.isnull("first"), "new").when(F.struct(*credit) == F.col("first"), "same").otherwise("restated")
-    compared = store.read(upkeep.ATTRIBUTION).join(first_build, "order_id", "left")
+    compared = store.read(ATTRIBUTION).join(first_build, "order_id", "left")
     return compared.select("order_id", *credit, outcome.alias("outcome"))
 
 
@@ -72,9 +70,13 @@ def merge_invoice_updates(
     spark: SparkSession, inputs: Inputs, output: str | None = None, cutoffs: Sequence[date] = period.INVOICE_CUTOFFS
 ) -> DataFrame:
     """Maintain the current version of every invoice from the accounting feed's successive versions."""
+
+    def merge(draft: Draft, delivery: Delivery) -> None:
+        merge_invoices(draft, delivery.new["invoices"])
+
     store = Store(spark, output)
-    _deliver(store, {"invoices": Models(spark, inputs).staged_invoices}, "updated_at", cutoffs, upkeep.merge_invoices)
-    return store.read(upkeep.INVOICES)
+    deliver(store, {"invoices": Models(spark, inputs).staged_invoices}, "updated_at", cutoffs, merge)
+    return store.read(INVOICES)
 
 
 def backfill_commission_dates(
@@ -106,32 +108,3 @@ def order_status_history(spark: SparkSession, inputs: Inputs, output: str | None
     history = orders.status_history(Models(spark, inputs).staged_checkouts)
     with Store(spark, output).commit() as draft:
         return draft.replace("order_status_history", history)
-
-
-def _deliver(
-    store: Store, feeds: dict[str, DataFrame], clock: str, cutoffs: Sequence[date], apply: Callable[..., None]
-) -> None:
-    """Call `apply(draft, **rows)` with the feeds' rows up to each cutoff and then with all the rest.
-
-    Each commit records for every feed the time from which it is still to be read. After the last
-    delivery that is the feed's newest time, whose rows are read once more in case others share it,
-    so `apply` must not mind seeing a row again.
-    """
-    arrival, marks = F.col(clock), store.snapshot().progress.get("read_from", {})
-    newest = side_by_side(*(rows.agg(F.max(clock).alias(name)) for name, rows in feeds.items())).first()
-
-    for cutoff in [*sorted(map(as_utc, cutoffs)), None]:
-        label = f"before {cutoff.isoformat()}" if cutoff else "to date"
-        applied = store.snapshot().progress.get("deliveries", [])
-        if cutoff and label in applied:
-            continue
-        due = {}
-        for name, rows in feeds.items():
-            if name in marks:
-                rows = rows.where(arrival >= F.lit(marks[name]).cast("timestamp_ntz"))
-            due[name] = rows.where(arrival < utc_literal(cutoff)) if cutoff else rows
-            if newest[name]:
-                marks[name] = max(marks.get(name, ""), min(newest[name], cutoff or newest[name]).isoformat())
-        with store.commit() as draft:
-            apply(draft, **due)
-            draft.progress.update(read_from=marks, deliveries=sorted({*applied, label}))

@@ -13,6 +13,7 @@ from clickledger.operators.profiling import table_sizes
 from clickledger.plans.models import CONSTRAINTS, Models, report_constraints
 from clickledger.plans.period import RUN_AT
 from clickledger.plans.views import report_unreadable_invoices
+from clickledger.sources.catalog import publish_in_catalog, publish_in_session
 from clickledger.sources.readers import Inputs
 from clickledger.sources.store import Store
 
@@ -78,17 +79,20 @@ def constraint_suite(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def warehouse_build(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, run_at: datetime | None = RUN_AT
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    run_at: datetime | None = RUN_AT,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish the ten views, rebuild the four marts and test them all; return one row per model.
 
     The marts and `constraint_results` change in one commit, so readers see the old warehouse or the
-    new one. Failed constraints are reported and do not hold the commit back.
+    new one. Failed constraints are reported and do not hold the commit back. All models can then be
+    queried by name in this session, and with `database` the marts also through the catalog.
     """
     models = Models(spark, inputs)
     views = _views(models)
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
     fact = attribution.conversion_fact(models.conversion_matches, models.firms)
 
     with Store(spark, output).commit() as draft:
@@ -112,6 +116,13 @@ def warehouse_build(
             {"constraint_results": run_constraints(built, CONSTRAINTS), "model_sizes": table_sizes(built)}
         ).values()
 
+    publish_in_session(views | {name: built[name] for name in MARTS})
+    if database:
+        publish_in_catalog(draft, MARTS, database)
+    return _model_summary(sizes, results)
+
+
+def _model_summary(sizes: DataFrame, results: DataFrame) -> DataFrame:
     return (
         stacked(sizes.withColumnRenamed("source", "model"), results)
         .groupBy("model", F.when(F.col("model").isin(*MARTS), "table").otherwise("view").alias("kind"))

@@ -49,6 +49,11 @@ class SharedPath:
         if files.exists(path) or not files.rename(unfinished, path):
             raise FileExistsError(self.uri)
 
+    def remove(self) -> None:
+        """Remove the folder and all in it."""
+        files, path = self._resolve()
+        files.delete(path, True)
+
     def _matches(self, pattern: str):
         files, path = (self / pattern)._resolve()
         return files.globStatus(path) or []

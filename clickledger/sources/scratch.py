@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.sources.paths import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_steps: ContextVar[list[SharedPath]] = ContextVar("temporary_steps")
+
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
@@ -20,9 +27,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, a written table has a known size, from which Spark decides whether
     it may be broadcast, and later steps read only the columns they need.
     """
-    folder = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "step")
+    rows.write.parquet(folder, mode="errorifexists")
+    _temporary_steps.get([]).append(SharedPath(spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the folders that `materialize` created inside the block when it ends.
+
+    Results that were not stored by then can no longer be read. Outside such a block, steps are kept.
+    """
+    steps: list[SharedPath] = []
+    token = _temporary_steps.set(steps)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(token)
+        for step in steps:
+            step.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -14,11 +14,11 @@ has one writer at a time and any number of readers.
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickledger.concurrency import in_parallel
+from clickledger.operators.frames import stacked
 from clickledger.operators.keyed import having_keys, lookup
 from clickledger.sources.paths import SharedPath
 from clickledger.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the rows it changes. After this many, they are folded into the table.
-UPSERTS_BEFORE_REWRITE = 16
+# Appends and upserts write only their own rows. After this many, their folders are merged.
+WRITES_BEFORE_MERGE = 16
 
 _LAYER, _NEWEST_LAYER, _REMOVED = "_layer", "_newest_layer", "_removed"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -42,7 +43,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 @dataclass
 class _Table:
     schema: dict
-    folders: list[str]
+    folders: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    appends: int = 0
     keys: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
 
@@ -68,30 +71,31 @@ class Snapshot:
         table = self._tables[name]
         return [(self.root / name / folder).uri for folder in table.folders + table.upserts]
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
+    def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows of a table. `only` may filter them, and does so before any upserts are worked in."""
         if not self.has(name):
             raise KeyError(f"No table {name} has been committed at {self.root.uri}")
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         if not table.upserts:
-            return self._scan(name, schema, table.folders)
+            return only(self._scan(name, schema, table.folders))
 
         base, *upserts = (
             self._scan(name, _with_marker(schema), folders).withColumn(_LAYER, F.lit(layer))
             for layer, folders in enumerate([table.folders, *([folder] for folder in table.upserts)])
         )
-        changes = reduce(DataFrame.union, upserts)
-        newest = changes.groupBy(*table.keys).agg(F.max(_LAYER).alias(_NEWEST_LAYER))
-        rows = lookup(base.union(changes), newest, table.keys, match_nulls=True)
+        newest = stacked(*upserts).groupBy(*table.keys).agg(F.max(_LAYER).alias(_NEWEST_LAYER))
+        rows = lookup(only(stacked(base, *upserts)), newest, table.keys, match_nulls=True)
         is_live = (F.col(_LAYER) == F.coalesce(_NEWEST_LAYER, F.lit(0))) & F.isnull(_REMOVED)
         return rows.where(is_live).select(*schema.names)
 
+    def read_matching(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The table's rows for the keys that occur in `rows`."""
+        return self.read(name, only=lambda stored: having_keys(stored, rows, keys, match_nulls=True))
+
     def with_stored(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`rows` together with the table's rows for the same keys, ready to be merged."""
-        if not self.has(name):
-            return rows
-        return rows.unionByName(having_keys(self.read(name), rows, keys, match_nulls=True))
+        """`rows` together with any stored rows for the same keys, ready to be merged."""
+        return rows.unionByName(self.read_matching(name, rows, keys)) if self.has(name) else rows
 
     def _scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
         home = self.root / name
@@ -104,7 +108,7 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows, partition_by)])
+        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows, partition_by)], partition_by)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -113,22 +117,28 @@ class Draft(Snapshot):
         return dict(zip(tables, in_parallel(self.root.spark, *writes)))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add `rows` to the table, and return them as stored."""
+        """Add `rows` to a table that is only ever appended to, and return them as stored."""
         folder = self._write(name, rows, partition_by)
-        self._tables.setdefault(name, _Table(rows.schema.jsonValue(), [])).folders.append(folder)
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), partition_by=partition_by))
+        table.folders.append(folder)
+        table.appends += 1
+        # Like carrying digits: every full set of folders of one size becomes one of the next size.
+        count = table.appends
+        while count % WRITES_BEFORE_MERGE == 0:
+            newest = self._scan(name, rows.schema, table.folders[-WRITES_BEFORE_MERGE:])
+            table.folders[-WRITES_BEFORE_MERGE:] = [self._write(name, newest, partition_by)]
+            count //= WRITES_BEFORE_MERGE
         return self._scan(name, rows.schema, [folder])
 
     def replace_range(self, name: str, rows: DataFrame, column: str, first: date, last: date) -> None:
         """Swap the partitions from `first` to `last` for `rows`; other partitions keep their files."""
-        if self.has(name):
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), partition_by=column))
+        if table.partition_by != column:
+            self.replace(name, self.read(name), column)
             table = self._tables[name]
-            table.folders = [
-                partition
-                for folder in table.folders
-                for partition in self._partitions(name, folder, column)
-                if not _lies_in(partition, first, last)
-            ]
-        self.append(name, rows, column)
+        partitions = (partition for folder in table.folders for partition in self._partitions(name, folder, column))
+        kept = [partition for partition in partitions if not _lies_in(partition, first, last)]
+        table.folders = [*kept, self._write(name, rows, column)]
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None
@@ -147,8 +157,8 @@ class Draft(Snapshot):
         table = self._tables[name]
         table.keys = list(keys)
         table.upserts.append(folder)
-        if len(table.upserts) >= UPSERTS_BEFORE_REWRITE:
-            self.replace(name, self.read(name))
+        if len(table.upserts) >= WRITES_BEFORE_MERGE:
+            self.replace(name, self.read(name), table.partition_by)
         return self._scan(name, _with_marker(rows.schema), [folder]).where(F.isnull(_REMOVED)).drop(_REMOVED)
 
     def report(self, name: str, figures: dict) -> None:

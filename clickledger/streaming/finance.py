@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import staging, upkeep
+from clickledger.maintenance.commissions import ALERTS, RECONCILIATION, refresh_alerts, refresh_reconciliation
+from clickledger.operators import staging
 from clickledger.sources.readers import Inputs, stream_source
 from clickledger.sources.store import Draft, Store
 from clickledger.streaming.sink import CATCH_UP, Pace, interleave, rows_of, run_into
@@ -14,8 +15,8 @@ def stream_commission_anomalies(
     """Raise alerts as ledger rows arrive; a late row revises or withdraws the alerts dated after it."""
     ledger = staging.standardize_ledger(stream_source(spark, inputs, "ledger", pace.files_per_batch))
     store = Store(spark, output)
-    run_into(store, ledger, upkeep.refresh_alerts, pace)
-    return store.read(upkeep.ALERTS)
+    run_into(store, ledger, refresh_alerts, pace)
+    return store.read(ALERTS)
 
 
 def stream_reconciliation(
@@ -28,8 +29,8 @@ def stream_reconciliation(
     )
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        upkeep.refresh_reconciliation(draft, rows_of(batch, "ledger"), rows_of(batch, "invoices"))
+        refresh_reconciliation(draft, rows_of(batch, "ledger"), rows_of(batch, "invoices"))
 
     store = Store(spark, output)
     run_into(store, arrivals, refresh, pace)
-    return store.read(upkeep.RECONCILIATION)
+    return store.read(RECONCILIATION)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import staging, upkeep
-from clickledger.operators.sessions import current_sessions
+from clickledger.maintenance.attribution import ATTRIBUTION, refresh_attribution
+from clickledger.maintenance.commissions import FIRM_DAYS, refresh_firm_days
+from clickledger.operators import staging
 from clickledger.sources.readers import Inputs, read_source, stream_source
 from clickledger.sources.store import Draft, Store
 from clickledger.streaming.sink import CATCH_UP, Pace, interleave, rows_of, run_into
@@ -17,18 +18,18 @@ def stream_conversion_attribution(
     A stream-to-stream join could neither wait for ever nor take a match back, so both streams update
     the stored bridge and attributions instead. Web sessions are a fixed lookup.
     """
-    sessions = current_sessions(staging.standardize_sessions(read_source(spark, inputs, "web_sessions")))
+    sessions = staging.standardize_sessions(read_source(spark, inputs, "web_sessions"))
     arrivals = interleave(
         versions=staging.standardize_checkouts(stream_source(spark, inputs, "checkouts", pace.files_per_batch)),
         touches=staging.standardize_touches(stream_source(spark, inputs, "touches", pace.files_per_batch)),
     )
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        upkeep.refresh_attribution(draft, rows_of(batch, "versions"), rows_of(batch, "touches"), sessions)
+        refresh_attribution(draft, rows_of(batch, "versions"), rows_of(batch, "touches"), sessions)
 
     store = Store(spark, output)
     run_into(store, arrivals, refresh, pace)
-    return store.read(upkeep.ATTRIBUTION).select(
+    return store.read(ATTRIBUTION).select(
         "order_id",
         "conversion_at",
         "conversion_status",
@@ -48,5 +49,5 @@ def stream_firm_day_commission(
     """Keep live orders, sales and commission per firm and day; a refund takes back its order's share."""
     versions = staging.standardize_checkouts(stream_source(spark, inputs, "checkouts", pace.files_per_batch))
     store = Store(spark, output)
-    run_into(store, versions, upkeep.refresh_firm_days, pace)
-    return store.read(upkeep.FIRM_DAYS)
+    run_into(store, versions, refresh_firm_days, pace)
+    return store.read(FIRM_DAYS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.frames import stacked
+from clickledger.sources.scratch import temporary_steps
 from clickledger.sources.store import Draft, Store
 
 
@@ -36,7 +37,7 @@ def run_into(store: Store, stream: DataFrame, apply: Callable[[Draft, DataFrame]
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit() as draft:
+        with temporary_steps(), store.commit() as draft:
             apply(draft, batch)
             draft.progress["batch_id"] = batch_id
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clickledger.concurrency import in_parallel
 from clickledger.functions.numbers import ratio
 from clickledger.functions.times import to_instant, utc_date
-from clickledger.operators import attribution, upkeep, visits
+from clickledger.maintenance.arrivals import unseen_events
+from clickledger.operators import attribution, visits
 from clickledger.sources.readers import Inputs, stream_source
 from clickledger.sources.store import Draft, Store
 from clickledger.streaming.sink import CATCH_UP, Pace, run_into
@@ -24,9 +25,9 @@ def stream_touch_ingest(spark: SparkSession, inputs: Inputs, output: str | None
     """
 
     def land(draft: Draft, batch: DataFrame) -> None:
-        dated = upkeep.unseen_events(draft, "touches", batch.where(F.isnotnull("event_at")))
+        dated = unseen_events(draft, "touches", batch.where(F.isnotnull("event_at")))
         dated = dated.withColumns({"event_date": utc_date("event_at"), "is_late": _is_late()})
-        undated = upkeep.unseen_events(draft, "quarantined_touches", batch.where(F.isnull("event_at")))
+        undated = unseen_events(draft, "quarantined_touches", batch.where(F.isnull("event_at")))
         in_parallel(
             spark,
             lambda: draft.append("touches", dated, partition_by="event_date"),
@@ -56,8 +57,8 @@ def stream_identity_bridge(
         .select(*candidates.columns)
     )
     store = Store(spark, output)
-    run_into(store, newest, lambda draft, batch: draft.upsert(upkeep.BRIDGE, batch, attribution.BRIDGE_KEY), pace)
-    return store.read(upkeep.BRIDGE)
+    run_into(store, newest, lambda draft, batch: draft.upsert("identity_bridge", batch, attribution.BRIDGE_KEY), pace)
+    return store.read("identity_bridge")
 
 
 def stream_identifier_monitor(
@@ -109,7 +110,7 @@ def stream_visitor_visits(
     """
 
     def extend(draft: Draft, batch: DataFrame) -> None:
-        unseen = draft.append("counted_touches", upkeep.unseen_events(draft, "counted_touches", batch))
+        unseen = draft.append("counted_touches", unseen_events(draft, "counted_touches", batch))
         fragments = draft.with_stored("visits", visits.as_fragments(unseen), ["visitor_id"])
         draft.upsert("visits", visits.merge_fragments(fragments), ["visitor_id"])
 

@@ -1,9 +1,7 @@
 """Comparing results regardless of row order, and running SQL definitions in DuckDB."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,9 +48,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after a `collect`, the one that adaptive execution ended with."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _same(got: object, wanted: object) -> bool:

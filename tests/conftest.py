@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
+            # Tests are too short to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # A zone with daylight saving time, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

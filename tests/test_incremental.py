@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from clickledger.operators import upkeep
+from clickledger.maintenance.attribution import ATTRIBUTION
 from clickledger.plans import incremental
 from clickledger.sources.store import Store
 from tests.comparing import assert_matches_definition, assert_same_rows
@@ -67,7 +67,7 @@ def test_a_refresh_rewrites_only_the_affected_orders(spark, tmp_path):
             ("new", None, "new"),
         ],
     )
-    last_write = spark.read.parquet(Store(spark, tmp_path / "out").snapshot().folders(upkeep.ATTRIBUTION)[-1])
+    last_write = spark.read.parquet(Store(spark, tmp_path / "out").snapshot().folders(ATTRIBUTION)[-1])
     assert sorted(row.order_id for row in last_write.collect()) == ["evicted", "late session", "late touch", "new"]
 
 
@@ -77,4 +77,4 @@ def test_a_later_run_picks_up_what_the_feed_has_gained(spark, tmp_path):
     gained = [invoice("i1", "f1", None, 2, updated_at=may(3)), invoice("same moment", "f1", None, 3, updated_at=may(2))]
     add_file(tmp_path, "invoices", gained)
     assert_matches_definition(incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out"), "merge_invoice_updates", tmp_path)
-    assert Store(spark, tmp_path / "out").snapshot().progress["read_from"] == {"invoices": may(3).isoformat()}
+    assert Store(spark, tmp_path / "out").snapshot().progress["read_until"] == {"invoices": may(3).isoformat()}

@@ -4,7 +4,6 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from clickledger.plans import finance, warehouse
 from clickledger.sources.store import Store

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from clickledger.concurrency import in_parallel
 from clickledger.sources import store as store_module
-from clickledger.sources.scratch import fresh_folder, materialize
+from clickledger.sources.scratch import fresh_folder, materialize, temporary_steps
 from clickledger.sources.store import Store
 from tests.comparing import assert_same_rows
 
@@ -49,7 +50,7 @@ def test_a_second_writer_is_refused(store):
 
 @pytest.mark.parametrize("rewrite_after", [2, 16])
 def test_upserts_replace_and_remove_whole_keys(spark, store, monkeypatch, rewrite_after):
-    monkeypatch.setattr(store_module, "UPSERTS_BEFORE_REWRITE", rewrite_after)
+    monkeypatch.setattr(store_module, "WRITES_BEFORE_MERGE", rewrite_after)
     steps = [
         ([("kept", 1), ("group", 1), ("group", 2), ("gone", 1), ("back", 1), (None, 1)], []),
         ([("group", 3), ("group", 3)], ["gone", "back", "group"]),
@@ -64,12 +65,24 @@ def test_upserts_replace_and_remove_whole_keys(spark, store, monkeypatch, rewrit
     assert len(store.snapshot().folders("table")) <= rewrite_after
 
 
-def test_a_replaced_range_loses_dates_that_no_longer_have_rows(spark, store):
+def test_appends_are_merged_into_ever_fewer_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "WRITES_BEFORE_MERGE", 2)
+    folders = []
+    for number in range(5):
+        with store.commit() as draft:
+            draft.append("table", pairs(spark, ("ab"[number % 2], number)), partition_by="key")
+        folders.append(len(store.snapshot().folders("table")))
+    assert folders == [1, 1, 2, 1, 2]
+    assert_same_rows(store.read("table").collect(), zip("ababa", range(5)))
+
+
+@pytest.mark.parametrize("first_layout", ["day", None])
+def test_a_replaced_range_loses_dates_that_no_longer_have_rows(spark, store, first_layout):
     def days(value: int, *numbers: int | None):
         return spark.createDataFrame([(n and date(2025, 5, n), value) for n in numbers], "day date, value int")
 
     with store.commit() as draft:
-        draft.replace("table", days(1, 1, 2, 3, 4, None), partition_by="day")
+        draft.replace("table", days(1, 1, 2, 3, 4, None), partition_by=first_layout)
         draft.replace_range("table", days(2, 3), "day", date(2025, 5, 2), date(2025, 5, 3))
     assert_same_rows(store.read("table").collect(), days(1, 1, 4, None).union(days(2, 3)).collect())
 
@@ -79,6 +92,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_temporary_steps_remove_only_what_they_made(spark):
+    def is_there(step) -> bool:
+        return Path(step.inputFiles()[0].removeprefix("file://")).exists()
+
+    kept = materialize(spark.range(3))
+    with temporary_steps():
+        steps = [materialize(kept), *in_parallel(spark, lambda: materialize(kept))]
+        assert all(map(is_there, steps))
+    assert is_there(kept) and not any(map(is_there, steps))
+
+
 @pytest.mark.parametrize("master", ["local[2]", "yarn", "local-cluster[2,1,1024]"])
 def test_only_a_single_machine_may_do_without_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -16,11 +16,11 @@ def test_a_restarted_build_publishes_every_view_mart_and_test_result(spark, mess
         warehouse.warehouse_build(spark, messy, tmp_path)
     assert store.snapshot().table_names() == []
 
-    warehouse.warehouse_build(spark, messy, tmp_path)
+    warehouse.warehouse_build(spark, messy, tmp_path, database="default")
     for view in warehouse.VIEWS:
         assert_matches_definition(spark.table(view), view, messy)
     for mart in warehouse.MARTS:
-        assert_matches_definition(store.read(mart), mart, messy)
+        assert_matches_definition(spark.newSession().table(f"default.{mart}"), mart, messy)
     assert_matches_definition(store.read("constraint_results"), "constraint_suite", messy)
     assert store.read("constraint_results").count() == 34
 
