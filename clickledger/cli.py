@@ -76,7 +76,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         parameters = inspect.signature(job).parameters
         for option in filter(_OPTIONS.__contains__, parameters):
-            command.add_argument(f"--{option.replace('_', '-')}", **{"default": parameters[option].default} | _OPTIONS[option])
+            details = {"default": parameters[option].default} | _OPTIONS[option]
+            command.add_argument(f"--{option.replace('_', '-')}", **details)
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
             command.add_argument("--every", help="keep running with this trigger interval, such as '5 minutes'")

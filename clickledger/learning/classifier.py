@@ -69,7 +69,8 @@ class Classifier:
         encoded = assembler.transform(counter.transform(examples)).select("features", *labels).persist()
 
         def weights_for(label: str) -> dict[str, float]:
-            model = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=penalty, tol=1e-3).fit(encoded)
+            regression = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=penalty, tol=1e-3)
+            model = regression.fit(encoded)
             weights = dict(zip([*commonest, *features.numbers], model.coefficients.tolist()))
             return weights | {_INTERCEPT: model.intercept}
 

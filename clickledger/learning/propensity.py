@@ -37,8 +37,8 @@ def conversion_chances(sessions: DataFrame, held_out_from: date) -> DataFrame:
         numbers={name: magnitude(name) for name in _SESSION_SIZES},
     )
     is_past = F.col("session_date") < held_out_from
-    classifier = Classifier.fit(sessions.where(is_past), features, F.col("has_conversion"))
-    return sessions.where(~is_past).select("web_session_id", "has_conversion", classifier.probability().alias("probability"))
+    probability = Classifier.fit(sessions.where(is_past), features, F.col("has_conversion")).probability()
+    return sessions.where(~is_past).select("web_session_id", "has_conversion", probability.alias("probability"))
 
 
 def reversal_risks(orders: DataFrame, held_out_from: date) -> DataFrame:

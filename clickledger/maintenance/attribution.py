@@ -63,7 +63,8 @@ def _match_affected_orders(
         lambda: materialize(orders.current_orders(versions.unionByName(stored))),
     )
     candidates = attribution.by_identifier(draft.read(BRIDGE), *attribution.CANDIDATE_COLUMNS)
-    return attribution.match_candidates(due, having_keys(candidates, attribution.order_probes(due), attribution.IDENTIFIER))
+    relevant = having_keys(candidates, attribution.order_probes(due), attribution.IDENTIFIER)
+    return attribution.match_candidates(due, materialize(relevant))
 
 
 def _dependants(credited: DataFrame, contenders: DataFrame, new_sessions: DataFrame | None) -> DataFrame:

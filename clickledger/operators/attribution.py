@@ -169,7 +169,8 @@ def last_touch_within(orders: DataFrame, touches: DataFrame, lookback: timedelta
     orders = materialize(orders)
     probes = order_probes(orders, "order_id", F.col("created_at").alias("at"))
     events = by_identifier(touches, *CANDIDATE_COLUMNS).withColumnRenamed("event_at", "at")
-    recent = latest_before(probes, events, IDENTIFIER, "touch").where(F.col("touch.at") >= F.col("at") - F.lit(lookback))
+    touched = latest_before(probes, events, IDENTIFIER, "touch")
+    recent = touched.where(F.col("touch.at") >= F.col("at") - F.lit(lookback))
     winners = first_per_key(recent, ["order_id"], ["priority"]).select(
         "order_id",
         "attribution_method",

@@ -71,8 +71,8 @@ def gap_distribution(checkouts: DataFrame, dimensions: Mapping[str, Column], key
         for is_gap, side in ((True, "gap"), (False, "other"))
     )
     cells = _contingency(checkouts, dimensions, key).select("dimension", "category", sides)
-    share = percent(F.col("order_rows"), F.col("side_rows"))
-    return cells.where(F.col("side_rows") > 0).select("dimension", "is_gap", "category", "order_rows", share.alias("pct"))
+    share = percent(F.col("order_rows"), F.col("side_rows")).alias("pct")
+    return cells.where(F.col("side_rows") > 0).select("dimension", "is_gap", "category", "order_rows", share)
 
 
 def gap_associations(checkouts: DataFrame, dimensions: Mapping[str, Column], key: str = GAP_KEY) -> DataFrame:

@@ -39,7 +39,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, targets: DataFrame) ->
         crossed = lookup(unexplored, frontier, ["node"], "inner").select(F.col("neighbour").alias("node"), "source")
         # In an undirected graph, a neighbour that was seen before lies in one of the last two levels.
         seen = (level.select("node", F.lit(True).alias("seen")) for level in levels[-2:])
-        reached = stacked(crossed, *seen).groupBy("node").agg(F.min("source").alias("source"), F.max("seen").alias("seen"))
+        nodes = stacked(crossed, *seen).groupBy("node")
+        reached = nodes.agg(F.min("source").alias("source"), F.max("seen").alias("seen"))
         frontier = materialize(reached.where(F.isnull("seen")).drop("seen"))
         if len(levels).bit_count() == 1:
             unexplored = materialize(lookup(unexplored, stacked(*levels).select("node"), ["node"], "left_anti"))
@@ -61,8 +62,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its lowest link, and hand its other lower neighbours to that one."""
     is_surplus = F.col("root") != F.col("lowest")
+    relinked = F.when(is_surplus, F.col("root")).otherwise(F.col("node"))
     return (
         lookup(links, _lowest_neighbours(links), ["node"])
-        .groupBy(F.when(is_surplus, F.col("root")).otherwise(F.col("node")).alias("node"), F.col("lowest").alias("root"))
+        .groupBy(relinked.alias("node"), F.col("lowest").alias("root"))
         .agg(F.bool_or(F.col("moved") | is_surplus).alias("moved"))
     )

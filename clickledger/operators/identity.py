@@ -57,7 +57,9 @@ def nearest_paid_visitors(
     edges = stacked(*(pairs.toDF("left", "right") for pairs in links)).dropna().distinct()
 
     paid_sessions = sessions.where(F.col("channel").isin(*PAID_CHANNELS) & (F.col("visitor_id") != ""))
-    newest = first_per_key(paid_sessions, ["visitor_id"], [Descending("session_start_at"), Descending("web_session_id")])
+    newest = first_per_key(
+        paid_sessions, ["visitor_id"], [Descending("session_start_at"), Descending("web_session_id")]
+    )
     paid = materialize(newest.select(_node(_VISITOR, "visitor_id").alias("source"), "visitor_id", "channel"))
 
     unattributed = orders.where(F.col("attribution_status") == "unattributed")

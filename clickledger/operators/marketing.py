@@ -95,7 +95,8 @@ def cohort_value(credited: DataFrame) -> DataFrame:
     purchases = credited.where(F.col("conversion_status") == "active").dropna(
         subset=["affiliate_user_id", "conversion_at"]
     )
-    buyer_months = purchases.groupBy("affiliate_user_id", F.trunc(utc_date("conversion_at"), "month").alias("month")).agg(
+    month = F.trunc(utc_date("conversion_at"), "month").alias("month")
+    buyer_months = purchases.groupBy("affiliate_user_id", month).agg(
         F.count("*").alias("orders"),
         F.sum("commission_gbp").alias("commission"),
         F.min(F.struct("conversion_at", "order_id", "channel"))["channel"].alias("first_channel"),
@@ -106,7 +107,9 @@ def cohort_value(credited: DataFrame) -> DataFrame:
             {"cohort_month": F.first("month").over(buyer), "channel": F.first("first_channel").over(buyer)}
         )
         .groupBy("cohort_month", "channel", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
-        .agg(F.count("*").alias("buyers"), F.sum("orders").alias("orders"), money_total("commission").alias("commission"))
+        .agg(
+            F.count("*").alias("buyers"), F.sum("orders").alias("orders"), money_total("commission").alias("commission")
+        )
     )
     # Every buyer orders in the cohort's first month, so that month's buyers are the whole cohort.
     so_far = Window.partitionBy("cohort_month", "channel").orderBy("months_since")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import or_zero
-from clickledger.operators.frames import fan_out
+from clickledger.operators.frames import fan_out, stacked
 from clickledger.operators.keyed import first_per_key, having_keys, lookup
+from clickledger.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 
@@ -28,8 +29,15 @@ def suggest_firms(ledger: DataFrame, firms: DataFrame) -> DataFrame:
         .groupBy(_normalized("firm_name").alias("entry"))
         .agg(F.count("*").alias("firms"), F.min("firm_id").alias("firm_id"))
     )
-    pairs = near_matches(typed.select("text").distinct(), listed)
-    by_distance = pairs.groupBy("text", "distance").agg(F.sum("firms").alias("firms"), F.min("firm_id").alias("firm_id"))
+    # Most names are typed correctly, and nothing can be closer than that.
+    looked_up = materialize(typed.select("text").distinct().join(listed, F.col("text") == F.col("entry"), "left"))
+    pairs = stacked(
+        looked_up.where(F.isnotnull("entry")).withColumn("distance", F.lit(0)),
+        near_matches(looked_up.where(F.isnull("entry")).select("text"), listed),
+    )
+    by_distance = pairs.groupBy("text", "distance").agg(
+        F.sum("firms").alias("firms"), F.min("firm_id").alias("firm_id")
+    )
     return lookup(typed, first_per_key(by_distance, ["text"], ["distance"]), ["text"]).select(
         "firm_name",
         "ledger_rows",

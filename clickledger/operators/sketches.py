@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import MONEY, exact
@@ -18,6 +18,8 @@ _HLL_BITS = 14
 _THETA_BITS = 16
 _KLL_SIZE = 4000
 
+_BATCHES = 256
+
 
 def campaign_reach(sessions: DataFrame, days: int = 30) -> DataFrame:
     """Distinct visitors per campaign and day, and over the `days` up to that day."""
@@ -26,7 +28,8 @@ def campaign_reach(sessions: DataFrame, days: int = 30) -> DataFrame:
         .groupBy("channel", "utm_campaign", "session_date")
         .agg(F.count("*").alias("sessions"), F.hll_sketch_agg(_hashed("visitor_id"), _HLL_BITS).alias("sketch"))
     )
-    recent = Window.partitionBy("channel", "utm_campaign").orderBy(F.unix_date("session_date")).rangeBetween(1 - days, 0)
+    campaign = Window.partitionBy("channel", "utm_campaign")
+    recent = campaign.orderBy(F.unix_date("session_date")).rangeBetween(1 - days, 0)
     estimates = {
         "daily_visitors": F.hll_sketch_estimate("sketch"),
         "trailing_visitors": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(recent)),
@@ -36,12 +39,12 @@ def campaign_reach(sessions: DataFrame, days: int = 30) -> DataFrame:
 
 def column_overlaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct and shared values for every pair of columns from different tables, in one scan of each."""
-    sketches = side_by_side(
-        *(
-            rows.agg(*(F.theta_sketch_agg(_hashed(name), _THETA_BITS).alias(f"{table}/{name}") for name in rows.columns))
-            for table, rows in tables.items()
-        )
-    )
+
+    def sketched(table: str, rows: DataFrame) -> DataFrame:
+        batches = _in_batches(rows).agg(*(F.theta_sketch_agg(_hashed(c), _THETA_BITS).alias(c) for c in rows.columns))
+        return batches.agg(*(F.theta_union_agg(c, _THETA_BITS).alias(f"{table}/{c}") for c in rows.columns))
+
+    sketches = side_by_side(*(sketched(table, rows) for table, rows in tables.items()))
     pairs = fan_out(
         {
             "left_column": left.replace("/", "."),
@@ -68,7 +71,7 @@ def commission_quantiles(orders: DataFrame, percentiles: Sequence[int] = (50, 90
     """
     unit = 10**MONEY.scale
     thousandths = (F.col("referral_bonus") * unit).cast("long")
-    firms = orders.where(F.isnotnull("referral_bonus")).groupBy("firm_id")
+    firms = _in_batches(orders.where(F.isnotnull("referral_bonus")), "firm_id")
     levels = (
         firms.agg(F.kll_sketch_agg_bigint(thousandths, _KLL_SIZE).alias("sketch"))
         .rollup("firm_id")
@@ -88,18 +91,22 @@ def commission_quantiles(orders: DataFrame, percentiles: Sequence[int] = (50, 90
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: Decimal = Decimal("0.002")) -> DataFrame:
     """The non-null values of each column that are on at least `share` of all rows.
 
-    A Misra-Gries summary nominates candidates without missing any, and only those are counted.
+    A value with that share of the table has it in some batch of partitions, too. Each batch's
+    frequent-items sketch nominates generously, and only the nominees are then counted, exactly.
     """
-
-    def per_column(suffix: str, name: str) -> Column:
-        return fan_out({"column_name": column, name: F.col(column + suffix)} for column in columns)
-
-    summary = rows.freqItems(list(columns), float(share) / 2).select(per_column("_freqItems", "items"))
-    # The summary holds at most 2 / share values per column, whatever the size of the table.
-    candidates = F.broadcast(summary.select("column_name", F.explode("items").alias("identifier")))
+    most = int(2 / share)
+    values = rows.select(fan_out({"column_name": column, "identifier": F.col(column)} for column in columns))
+    commonest = F.call_function("approx_top_k", F.col("identifier"), F.lit(most), F.lit(4 * most))
+    nominees = (
+        _in_batches(values.where(F.isnotnull("identifier")), "column_name")
+        .agg(commonest.alias("commonest"), F.count("*").alias("batch_rows"))
+        .select("column_name", "batch_rows", F.inline("commonest"))
+        .where(F.col("count") * most >= F.col("batch_rows"))
+    )
+    # At most `most` values per column and batch, whatever the size of the table.
+    candidates = F.broadcast(nominees.select("column_name", F.col("item").alias("identifier")))
     return (
-        rows.select(per_column("", "identifier"))
-        .join(candidates, ["column_name", "identifier"], "left_semi")
+        values.join(candidates, ["column_name", "identifier"], "left_semi")
         .groupBy("column_name", "identifier")
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", rows.agg(F.count("*")).scalar())
@@ -107,5 +114,10 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: Decimal = Decim
     )
 
 
+def _in_batches(rows: DataFrame, *keys: str) -> GroupedData:
+    """Grouped by `keys` and batch of input partitions, so that no task merges every partition's sketch."""
+    return rows.withColumn("_batch", F.spark_partition_id() % _BATCHES).groupBy(*keys, "_batch")
+
+
 def _hashed(column: str) -> Column:
     return F.when(F.isnotnull(column), F.xxhash64(column))

@@ -58,7 +58,9 @@ def three_way_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def mismatch_causes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give every reconciliation mismatch its likely cause, so that finance knows what to fix."""
     models = Models(spark, inputs)
-    return reconciliation.mismatch_causes(models.commission_reconciliation, models.staged_ledger, models.staged_invoices)
+    return reconciliation.mismatch_causes(
+        models.commission_reconciliation, models.staged_ledger, models.staged_invoices
+    )
 
 
 def mismatch_incidents(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -51,7 +51,11 @@ def incremental_attribution_refresh(
     Returns each order's credit, and whether it is `new`, `restated` or the `same` since the first build.
     """
     models, store = Models(spark, inputs), Store(spark, output)
-    feeds = {"versions": models.staged_checkouts, "touches": models.source("touches"), "sessions": models.staged_sessions}
+    feeds = {
+        "versions": models.staged_checkouts,
+        "touches": models.source("touches"),
+        "sessions": models.staged_sessions,
+    }
 
     def refresh(draft: Draft, delivery: Delivery) -> None:
         new, sessions = delivery.new, delivery.so_far["sessions"]
@@ -99,7 +103,8 @@ def backfill_commission_dates(
 
     in_range = F.col("commission_date").between(first, last)
     with store.commit() as draft:
-        draft.replace_range(DAILY_MART, staging.standardize_ledger(ledger.where(in_range)), "commission_date", first, last)
+        reloaded = staging.standardize_ledger(ledger.where(in_range))
+        draft.replace_range(DAILY_MART, reloaded, "commission_date", first, last)
     return draft.read(DAILY_MART).withColumn("reloaded", in_range.eqNullSafe(True))
 
 

@@ -15,12 +15,14 @@ RAW_SOURCES = ("checkouts", "web_sessions", "touches", "ledger", "invoices", "fi
 
 def load_checkout_export(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Load the network's order export as the typed table `checkouts`; bad rows go to `rejected_checkouts`."""
-    return _load_export(read_source(spark, inputs, "checkout_export"), CHECKOUT_EXPORT, Store(spark, output), "checkouts")
+    export = read_source(spark, inputs, "checkout_export")
+    return _load_export(export, CHECKOUT_EXPORT, Store(spark, output), "checkouts")
 
 
 def load_session_export(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Load the analytics export as `web_sessions`, with UTC start times; bad rows go to `rejected_web_sessions`."""
-    return _load_export(read_source(spark, inputs, "session_export"), SESSION_EXPORT, Store(spark, output), "web_sessions")
+    export = read_source(spark, inputs, "session_export")
+    return _load_export(export, SESSION_EXPORT, Store(spark, output), "web_sessions")
 
 
 def load_raw_sources(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from clickledger.sources.store import Draft
 
 _ORDER_GRAIN = primary_key("order_id") + not_null("firm_id")
 
-# The priority reserved for a touch without any identifier; the bridge itself holds none.
-_UNIDENTIFIED_PRIORITY = 99
+# The last is reserved for a touch without any identifier, of which the bridge holds none.
+_MATCH_PRIORITIES = (1, 2, 3, 99)
 
 CONSTRAINTS = {
     "staged_checkouts": _ORDER_GRAIN + accepted_values("status", staging.ORDER_STATUSES),
@@ -25,7 +25,7 @@ CONSTRAINTS = {
     "identity_bridge": (
         not_null("event_id")
         + accepted_values("match_method", [tier.method for tier in attribution.ALL_TIERS])
-        + accepted_values("match_priority", [*(tier.priority for tier in attribution.ALL_TIERS), _UNIDENTIFIED_PRIORITY])
+        + accepted_values("match_priority", _MATCH_PRIORITIES)
     ),
     "conversion_matches": primary_key("order_id"),
     "conversion_attribution_mart": _ORDER_GRAIN,
@@ -106,6 +106,10 @@ class Models:
     def conversion_matches(self) -> DataFrame:
         return self.credited_orders.select(*(name for name in attribution.FACT_COLUMNS if name != "firm_name"))
 
+    @cached_property
+    def conversion_fact(self) -> DataFrame:
+        return attribution.conversion_fact(self.credited_orders, self.firms)
+
     @cached_property
     def billed_amounts(self) -> DataFrame:
         return reconciliation.billed_amounts(self.staged_invoices)

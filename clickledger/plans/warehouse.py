@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.concurrency import in_parallel
-from clickledger.operators import attribution, monitoring, reconciliation
+from clickledger.operators import monitoring, reconciliation
 from clickledger.operators.constraints import run_constraints
 from clickledger.operators.frames import stacked
 from clickledger.operators.profiling import table_sizes
@@ -39,8 +39,7 @@ MARTS = (ATTRIBUTION_MART, DAILY_MART, RECONCILIATION_MART, CHECKS_MART)
 
 def conversion_attribution_mart(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Credit each order and its commission to a web session, channel, campaign and ad."""
-    models = Models(spark, inputs)
-    return _store_mart(Store(spark, output), ATTRIBUTION_MART, attribution.conversion_fact(models.conversion_matches, models.firms))
+    return _store_mart(Store(spark, output), ATTRIBUTION_MART, Models(spark, inputs).conversion_fact)
 
 
 def commission_daily_mart(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -54,7 +53,9 @@ def commission_reconciliation_mart(spark: SparkSession, inputs: Inputs, output:
     reconciled = models.commission_reconciliation
     with Store(spark, output).commit() as draft:
         mart, _ = in_parallel(
-            spark, lambda: draft.replace(RECONCILIATION_MART, reconciled), lambda: report_unreadable_invoices(draft, models)
+            spark, lambda: draft.replace(RECONCILIATION_MART, reconciled), lambda: report_unreadable_invoices(
+                draft, models
+            )
         )
     return mart
 
@@ -71,7 +72,7 @@ def constraint_suite(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run all 34 declared constraints against models derived from the sources, storing nothing."""
     models = Models(spark, inputs)
     marts = {
-        ATTRIBUTION_MART: attribution.conversion_fact(models.conversion_matches, models.firms),
+        ATTRIBUTION_MART: models.conversion_fact,
         DAILY_MART: models.staged_ledger,
         CHECKS_MART: monitoring.invoice_reconciliation(models.commission_reconciliation),
     }
@@ -93,7 +94,6 @@ def warehouse_build(
     """
     models = Models(spark, inputs)
     views = _views(models)
-    fact = attribution.conversion_fact(models.conversion_matches, models.firms)
 
     with Store(spark, output).commit() as draft:
 
@@ -104,7 +104,7 @@ def warehouse_build(
 
         in_parallel(
             spark,
-            lambda: draft.replace(ATTRIBUTION_MART, fact),
+            lambda: draft.replace(ATTRIBUTION_MART, models.conversion_fact),
             build_finance_marts,
             lambda: report_unreadable_invoices(draft, models),
         )

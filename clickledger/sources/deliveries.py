@@ -52,4 +52,6 @@ def deliver(
         applied = sorted({*applied, label})
         with temporary_steps(), store.commit() as draft:
             apply(draft, Delivery(new, so_far))
-            draft.progress.update(deliveries=applied, read_until={name: mark.isoformat() for name, mark in marks.items()})
+            draft.progress.update(
+                deliveries=applied, read_until={name: mark.isoformat() for name, mark in marks.items()}
+            )

@@ -17,7 +17,9 @@ from clickledger.streaming.sink import CATCH_UP, Pace, run_into
 LATE_AFTER = timedelta(hours=24)
 
 
-def stream_touch_ingest(spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_touch_ingest(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Land every touch once in a table partitioned by event date, marking the late ones.
 
     Touches without a time go to `quarantined_touches`. Copies are recognised in the stored tables

@@ -62,13 +62,18 @@ def ledger_firm_repair(folder: Path) -> list[tuple]:
 def multi_hop_attribution(folder: Path) -> list[tuple]:
     orders, neighbours = defined_rows("conversion_matches", folder), defaultdict(set)
     links = [(("user", row["user_id"]), ("visitor", row["visitor_id"])) for row in read_rows(folder, "user_links")]
-    links += [(("visitor", row["visitor_id"]), ("session", row["affiliate_session_id"])) for row in read_rows(folder, "touches")]
+    links += [
+        (("visitor", row["visitor_id"]), ("session", row["affiliate_session_id"]))
+        for row in read_rows(folder, "touches")
+    ]
     links += [(("user", row["affiliate_user_id"]), ("session", row["affiliate_session_id"])) for row in orders]
     for left, right in links:
         if left[1] and right[1]:
             neighbours[left].add(right)
             neighbours[right].add(left)
-    paid = {("visitor", row["visitor_id"]): row["channel"] for row in _sessions_in_order(folder) if row["channel"] in PAID}
+    paid = {
+        ("visitor", row["visitor_id"]): row["channel"] for row in _sessions_in_order(folder) if row["channel"] in PAID
+    }
 
     def search(user: str | None) -> tuple:
         reached, hops = {("user", user)}, 0
@@ -102,13 +107,18 @@ def markov_channel_credit(folder: Path) -> list[tuple]:
     if not conversions:
         return [(channel, count, None, None) for channel, count in sessions.items()]
     effects = {channel: float(1 - chance(number) / chance(lost)) for channel, number in index.items()}
-    return [(name, sessions[name], effect, conversions * effect / sum(effects.values())) for name, effect in effects.items()]
+    return [
+        (name, sessions[name], effect, conversions * effect / sum(effects.values())) for name, effect in effects.items()
+    ]
 
 
 def shapley_channel_credit(folder: Path) -> list[tuple]:
     groups = (*PAID, "other", "none")
     journeys = Counter(
-        (frozenset(channel if channel in PAID else "none" if channel is None else "other" for channel in path), converted)
+        (
+            frozenset(channel if channel in PAID else "none" if channel is None else "other" for channel in path),
+            converted,
+        )
         for path, converted in _journeys(folder)
     )
 
@@ -121,7 +131,9 @@ def shapley_channel_credit(folder: Path) -> list[tuple]:
             group,
             sum(count for (used, _), count in journeys.items() if group in used),
             sum(count for (used, converted), count in journeys.items() if group in used and converted),
-            mean(worth(line[: line.index(group) + 1]) - worth(line[: line.index(group)]) for line in permutations(groups)),
+            mean(
+                worth(line[: line.index(group) + 1]) - worth(line[: line.index(group)]) for line in permutations(groups)
+            ),
         )
         for group in groups
     ]
@@ -144,5 +156,7 @@ def _journeys(folder: Path) -> list[tuple[list, bool]]:
 
 BRUTE_FORCE = {
     version.__name__: version
-    for version in (landing_url_capture, ledger_firm_repair, multi_hop_attribution, markov_channel_credit, shapley_channel_credit)
+    for version in (
+        landing_url_capture, ledger_firm_repair, multi_hop_attribution, markov_channel_credit, shapley_channel_credit
+    )
 }

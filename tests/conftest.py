@@ -1,5 +1,7 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,11 +10,15 @@ from pyspark.sql import SparkSession
 
 from clickledger.operators.sequences import MAX_GROUP_ROWS_SETTING
 from clickledger.session import build_session
+from clickledger.sources.paths import SharedPath
 from tests.messy import messy_tables
+from tests.stopping import create_text_or_stop
 from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+READ_ONLY_FIXTURES = {"spark", "splitting_spark", "sample_data", "messy", "empty"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,8 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            # Tests are too short to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             # A zone with daylight saving time, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -71,8 +76,52 @@ def settings(spark):
     return changed
 
 
-@pytest.fixture
-def hot_keys(settings) -> Iterator[None]:
-    """Makes every key with more than a few rows count as hot."""
-    with settings({MAX_GROUP_ROWS_SETTING: 6}):
+@pytest.fixture(scope="session")
+def splitting_spark(spark) -> SparkSession:
+    """A session in which every key with more than a few rows counts as hot."""
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "6")
+    return session
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SharedPath, "create_text", create_text_or_stop)
         yield
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request, tmp_path_factory, stoppable_commits) -> Iterator[None]:
+    """Start the independent tests several at a time, since a tiny Spark job mostly waits.
+
+    When such a test's turn comes, it reports the outcome of that run.
+    """
+
+    def fixture(name: str) -> object:
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(6)
+    for test in filter(_is_independent, request.session.items):
+        outcome = pool.submit(test.obj, **_parameters(test), **{name: fixture(name) for name in _fixtures(test)})
+        test.obj = lambda outcome=outcome, **unused: outcome.result()
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Tests that change settings or patch modules wait until the independent ones are over."""
+    items.sort(key=lambda test: not _is_independent(test))
+
+
+def _is_independent(test: pytest.Function) -> bool:
+    return test.path.parent == Path(__file__).parent and _fixtures(test) <= READ_ONLY_FIXTURES | {"tmp_path"}
+
+
+def _parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if test.get_closest_marker("parametrize") else {}
+
+
+def _fixtures(test: pytest.Function) -> set[str]:
+    return set(inspect.signature(test.obj).parameters) - set(_parameters(test))

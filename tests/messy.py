@@ -27,7 +27,7 @@ class _Dice(random.Random):
 
     def moment(self, null: float = 0.08) -> datetime | None:
         # The first of these days has no 02:30 in New York.
-        days = [datetime(2025, 3, 9), datetime(2025, 4, 1), datetime(2025, 4, 8), *map(datetime, [2025] * 4, [5] * 4, [1, 2, 16, 31])]
+        days = [datetime(2025, *day) for day in ((3, 9), (4, 1), (4, 8), (5, 1), (5, 2), (5, 16), (5, 31))]
         offset = timedelta(minutes=30 * self.randrange(7), microseconds=self.choice([0, 0, 0, 1, -1]))
         return self.pick([day + offset for day in days], null)
 
@@ -131,9 +131,13 @@ def _invoice(dice: _Dice) -> dict:
     day = dice.day(null=0)
     return {
         "invoice_id": dice.key("i", 200, null=0),
-        "invoice_date": dice.pick([str(day)] * 20 + [f"{day}T10:00", f"{day} \n?", f"{day}x", f" {day}", "2025-02-30", ""], 0.03),
+        "invoice_date": dice.pick(
+            [str(day)] * 20 + [f"{day}T10:00", f"{day} \n?", f"{day}x", f" {day}", "2025-02-30", ""], 0.03
+        ),
         "firm_id": dice.key("f", 4),
-        "invoice_amount_gbp": dice.pick([*AMOUNTS, *AMOUNTS, 0.1 + 0.2, 1.0005, -2.0005, 1e15, float("nan"), float("inf")]),
+        "invoice_amount_gbp": dice.pick(
+            [*AMOUNTS, *AMOUNTS, 0.1 + 0.2, 1.0005, -2.0005, 1e15, float("nan"), float("inf")]
+        ),
         "currency": dice.pick(["GBP"] * 6 + ["gbp", "usd", "GBP "]),
         "status": dice.pick(["paid"] * 6 + ["VOID", "Cancelled", "canceled", " void"]),
         "updated_at": dice.moment(null=0),
@@ -147,11 +151,25 @@ def _sign_in(dice: _Dice) -> dict:
 def _log_entry(dice: _Dice, number: int) -> dict:
     stage = dice.choice(["landing", "persist", "handoff", "postback", "postback", "Postback"])
     if stage in ("landing", "handoff"):
-        pieces = ["click_id=c1", "click_id=", "click_id", "xclick_id=1", "gclid=%41+", "fbclid=%zz+", "utm_source=B%C3%96", "#", "?"]
+        pieces = [
+            "click_id=c1",
+            "click_id=",
+            "click_id",
+            "xclick_id=1",
+            "gclid=%41+",
+            "fbclid=%zz+",
+            "utm_source=B%C3%96",
+            "#",
+            "?",
+        ]
         body = "https://shop.example/" + dice.choice("??#") + "&".join(dice.sample(pieces, 3))
     else:
         commission = dice.pick(["10", "10.010", "10.0100", "-5", "1e1", 10])
-        members = {"order_id": dice.key("o", 200), "click_id": dice.choice([dice.key("c", 2), 7, {}]), "commission": commission}
+        members = {
+            "order_id": dice.key("o", 200),
+            "click_id": dice.choice([dice.key("c", 2), 7, {}]),
+            "commission": commission,
+        }
         text = json.dumps(dict(dice.sample(sorted(members.items()), dice.choice([2, 3, 3]))))
         body = dice.choice([text] * 8 + [text[:-1], f"[{text}]", f"{text} x", f" {text}\n", "null", "7", "", "{}"])
     entry = {"log_id": number, "logged_at": dice.moment(null=0) + timedelta(days=23), "stage": stage}
@@ -176,7 +194,9 @@ def _exported_checkout(dice: _Dice, number: int) -> dict:
 
 
 def _exported_session(dice: _Dice, number: int) -> dict:
-    start = dice.moment(null=0).isoformat(dice.choice("T ")) + dice.choice(["", "Z", "+01:00", "-14:00", "+05:45"] * 3 + ["+14:01", "z"])
+    start = dice.moment(null=0).isoformat(dice.choice("T ")) + dice.choice(
+        ["", "Z", "+01:00", "-14:00", "+05:45"] * 3 + ["+14:01", "z"]
+    )
     return {
         "row_id": number,
         "session_id": dice.key("s", 100, null=0.05),

@@ -2,24 +2,29 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from clickledger.sources.paths import SharedPath
 
+_create_text = SharedPath.create_text
+
+# Commit files at which to stop, and whether each is still written first.
+_stops: dict[str, bool] = {}
 
-@contextmanager
-def stopped_at(commit: int, after_it: bool = False) -> Iterator[None]:
-    """The job in the block must die just before, or just after, it publishes that commit."""
-    create_text = SharedPath.create_text
 
-    def create_or_stop(path: SharedPath, text: str) -> None:
-        is_the_one = path.uri.endswith(f"{commit:08d}.json")
-        if after_it or not is_the_one:
-            create_text(path, text)
-        if is_the_one:
-            raise RuntimeError("stopped for the test")
+def create_text_or_stop(path: SharedPath, text: str) -> None:
+    """Stands in for `SharedPath.create_text` during the tests."""
+    if _stops.get(path.uri, True):
+        _create_text(path, text)
+    if _stops.pop(path.uri, None) is not None:
+        raise RuntimeError("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(SharedPath, "create_text", create_or_stop)
+
+@contextmanager
+def stopped_at(output: Path, commit: int, after_it: bool = False) -> Iterator[None]:
+    """The job in the block must die just before, or just after, it publishes that commit."""
+    _stops[f"{output}/_commits/{commit:08d}.json"] = after_it
+    with pytest.raises(Exception, match="stopped for the test"):
         yield

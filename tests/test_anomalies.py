@@ -50,7 +50,8 @@ def test_the_dated_report_filters_at_the_scan(spark, messy, settings):
 def test_without_a_date_the_report_is_as_of_today(spark, tmp_path):
     today = utc_now().date()
     write_tables(tmp_path, ledger=series("new", [1, 2], today) + series("old", [1, 2], today - timedelta(days=33)))
-    assert [row.firm_id for row in anomalies.commission_anomalies_as_of(spark, tmp_path, as_of=None).collect()] == ["new"]
+    report = anomalies.commission_anomalies_as_of(spark, tmp_path, as_of=None)
+    assert [row.firm_id for row in report.collect()] == ["new"]
 
 
 def test_reports_put_the_largest_impact_first(spark, messy):
@@ -61,11 +62,17 @@ def test_reports_put_the_largest_impact_first(spark, messy):
 def test_a_silent_firm_is_flagged_for_a_week(spark, tmp_path):
     stopped = LAST_DAY - timedelta(days=20)
     write_tables(tmp_path, ledger=series("silent", [70] * 7, stopped) + series("steady", [5] * 9))
-    flagged = anomalies.calendar_anomalies(spark, tmp_path).select("commission_date", "has_ledger_row", "revenue_impact")
-    assert_same_rows(flagged.collect(), [(stopped + timedelta(days=day), False, 80.0 - 10 * day) for day in range(1, 8)])
+    flagged = anomalies.calendar_anomalies(spark, tmp_path).select(
+        "commission_date", "has_ledger_row", "revenue_impact"
+    )
+    assert_same_rows(
+        flagged.collect(), [(stopped + timedelta(days=day), False, 80.0 - 10 * day) for day in range(1, 8)]
+    )
 
 
 def test_a_past_spike_does_not_move_the_weekday_median(spark, tmp_path):
     write_tables(tmp_path, ledger=series("f1", [100, 102, 98, 100, 900, 101], step=7))
-    flagged = anomalies.weekday_robust_anomalies(spark, tmp_path).select("commission_date", "baseline", "deviation", "score")
+    flagged = anomalies.weekday_robust_anomalies(spark, tmp_path).select(
+        "commission_date", "baseline", "deviation", "score"
+    )
     assert_same_rows(flagged.collect(), [(LAST_DAY - timedelta(days=7), 100.0, 1.0, 800.0)])

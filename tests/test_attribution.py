@@ -99,7 +99,9 @@ def test_the_mart_credits_every_order_once(spark, cases, tmp_path):
 
 def test_the_user_tier_only_adds_matches(spark, cases):
     exact = by_order(warehouse.conversion_attribution_mart(spark, cases), "attribution_method", "web_session_id")
-    extended = by_order(attribution.attribution_with_user_fallback(spark, cases), "attribution_method", "web_session_id")
+    extended = by_order(
+        attribution.attribution_with_user_fallback(spark, cases), "attribution_method", "web_session_id"
+    )
     assert extended == exact | {"no identifiers": ("user_fallback", "s1")}
 
 

@@ -2,36 +2,38 @@
 
 import pytest
 
-from clickledger.cli import main
+from clickledger import cli
 from clickledger.jobs import all_jobs
 from clickledger.sources.store import Store
 from tests.comparing import assert_matches_definition
 
 
-@pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("clickledger.cli.build_session", lambda name: spark)
+@pytest.fixture
+def main(spark, monkeypatch):
+    """The command line, on the tests' own session."""
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    return cli.main
 
 
-def test_the_help_describes_every_job(capsys):
+def test_the_help_describes_every_job(main, capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_a_result_is_stored_and_shown(spark, messy, tmp_path, capsys):
+def test_a_result_is_stored_and_shown(main, spark, messy, tmp_path, capsys):
     main(["source_freshness_check", f"--inputs={messy}", f"--output={tmp_path}", "--run-at=2025-06-01T08:00+02:00"])
     assert_matches_definition(Store(spark, tmp_path).read("source_freshness_check"), "source_freshness_check", messy)
     assert "web_sessions" in capsys.readouterr().out
 
 
-def test_a_stream_takes_its_pace_and_single_locations(spark, messy, tmp_path):
+def test_a_stream_takes_its_pace_and_single_locations(main, spark, messy, tmp_path):
     inputs = f'{{"touches": "{messy}/touches.parquet"}}'
     main(["stream_identity_bridge", "--inputs", inputs, f"--output={tmp_path}", "--files-per-batch=1"])
     assert_matches_definition(Store(spark, tmp_path).read("identity_bridge"), "identity_bridge", messy)
 
 
-def test_a_missing_source_ends_with_a_plain_message(tmp_path, capsys):
+def test_a_missing_source_ends_with_a_plain_message(main, tmp_path, capsys):
     with pytest.raises(SystemExit) as ending:
         main(["gap_summary", f"--inputs={tmp_path}"])
     assert ending.value.code == 1 and "Source checkouts cannot be read" in capsys.readouterr().err

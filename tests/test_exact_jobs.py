@@ -1,13 +1,11 @@
 """Every job with an exact result against its SQL definition or a brute-force version."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clickledger.definitions import has_definition
 from clickledger.jobs import all_jobs
-from clickledger.operators.sequences import MAX_GROUP_ROWS_SETTING
 from tests.brute_force import BRUTE_FORCE
 from tests.comparing import assert_matches_definition, assert_same_rows, plan_of
 
@@ -24,29 +22,19 @@ def check(spark, name, folder):
         assert_matches_definition(result, name, folder)
 
 
-@pytest.fixture(scope="module")
-def checks(request, spark, sample_data, messy, empty):
-    """The selected checks, started several at a time because a small job mostly waits.
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_sample_tables(spark, sample_data, name):
+    check(spark, name, sample_data / "sf0.01")
+
 
-    On the messy tables, every key with more than a few rows counts as hot.
-    """
-    splitting = spark.newSession()
-    splitting.conf.set(MAX_GROUP_ROWS_SETTING, "6")
-    setups = {"sample": (spark, sample_data / "sf0.01"), "messy": (splitting, messy), "empty": (spark, empty)}
-    started, pool = {}, ThreadPoolExecutor(6)
-    for item in request.session.items:
-        if item.function is test_result:
-            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
-            session, folder = setups[tables]
-            started[name, tables] = pool.submit(check, session, name, folder)
-    yield started
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_messy_tables_with_hot_keys(splitting_spark, messy, name):
+    check(splitting_spark, name, messy)
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_result(checks, name, tables):
-    checks[name, tables].result()
+def test_on_empty_tables(spark, empty, name):
+    check(spark, name, empty)
 
 
 def test_only_estimates_and_models_go_without_an_exact_check():

@@ -24,7 +24,11 @@ def evaluate(spark, function, values) -> list:
 @pytest.mark.parametrize(
     ("parse", "readable", "unreadable"),
     [
-        (parsing.parse_date, {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-6-1", "2025-06-01\n", "0000-01-01"]),
+        (
+            parsing.parse_date,
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2025-02-29", "2025-6-1", "2025-06-01\n", "0000-01-01"],
+        ),
         (parsing.parse_leading_date, {"2025-06-01T?\n": date(2025, 6, 1)}, ["2025-06-011", " 2025-06-01", "tbc"]),
         (
             parsing.parse_date_or_time,
@@ -43,7 +47,12 @@ def evaluate(spark, function, values) -> list:
         ),
         (
             parsing.parse_money,
-            {"-1.0005": money(-1.001), "0.0004" + "9" * 60: money(0), "9" * 14 + ".9995": money(10**14), "007": money(7)},
+            {
+                "-1.0005": money(-1.001),
+                "0.0004" + "9" * 60: money(0),
+                "9" * 14 + ".9995": money(10**14),
+                "007": money(7),
+            },
             ["£5", "1,000", "1e3", ".5", "5.", "+5", "1" * 15, "١"],
         ),
         (parsing.parse_exact_money, {"1.005": money(1.005)}, ["1.0050"]),
@@ -58,7 +67,10 @@ def test_cells_are_read_strictly(spark, parse, readable, unreadable):
 
 def test_invoice_amounts_are_read_from_their_shortest_form(spark, tmp_path):
     dice = random.Random(0)
-    amounts = [float(f"{dice.randrange(-(10**digits), 10**digits)}.{dice.randrange(1000):03d}5") for digits in list(range(16)) * 150]
+    amounts = [
+        float(f"{dice.randrange(-(10**digits), 10**digits)}.{dice.randrange(1000):03d}5")
+        for digits in list(range(16)) * 150
+    ]
     amounts += [2.0**power for power in range(-20, 50)]
     write_tables(tmp_path, invoices=[invoice(repr(amount), "f1", None, amount) for amount in amounts])
     for row in staged_invoices(spark, tmp_path).collect():
@@ -72,7 +84,12 @@ def test_percentages_send_exact_halves_to_the_even_digit(spark):
 
 
 def test_epoch_micros_ignore_the_session_zone(spark):
-    moments = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime.max, datetime.min]
+    moments = [
+        datetime(2025, 3, 9, 2, 30, 0, 1),
+        datetime(1969, 12, 31, 23, 59, 59, 999999),
+        datetime.max,
+        datetime.min,
+    ]
     expected = [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments]
     assert evaluate(spark, lambda text: times.epoch_micros(text.cast("timestamp_ntz")), map(str, moments)) == expected
 
@@ -82,8 +99,13 @@ def test_url_parameters(spark):
     dice = random.Random(0)
     escapes = ["%41", "%25", "%C3", "%a9", "%E2", "%82", "%ED", "%ed", "%A0", "%F0", "%F4", "%90", "%E0", "%C0", "%FF"]
     parts = [*escapes, *escapes, "%", "%+1", "+", "é", "😀", "=", "&", "&id=", "&id", "#", "?", "\n", "x"]
-    urls = ["/p?" + dice.choice(["id=", "id=", "ID=", ""]) + "".join(dice.choices(parts, k=dice.randrange(7))) for _ in range(4000)]
-    found = evaluate(spark, lambda url: payloads.decode_parameter(payloads.raw_parameter(payloads.query_string(url), "id")), urls)
+    urls = [
+        "/p?" + dice.choice(["id=", "id=", "ID=", ""]) + "".join(dice.choices(parts, k=dice.randrange(7)))
+        for _ in range(4000)
+    ]
+    found = evaluate(
+        spark, lambda url: payloads.decode_parameter(payloads.raw_parameter(payloads.query_string(url), "id")), urls
+    )
     assert found == [url_parameter(url, "id") for url in urls]
 
 

@@ -16,7 +16,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*pairwise(chain), *((1500, spoke) for spoke in range(1000, 2000)), (5000, 5000)]
     roots = connected_components(spark.createDataFrame(edges, "one long, other long"))
-    assert_same_rows(roots.collect(), [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in range(1001, 2000)])
+    assert_same_rows(
+        roots.collect(), [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in range(1001, 2000)]
+    )
 
 
 def test_the_nearest_source_is_found_at_any_distance(spark):
@@ -50,6 +52,11 @@ def test_no_near_match_is_missed(spark):
 
     entries = {"".join(dice.choices(letters, k=size)) for size in [*range(20), *range(20), 90]}
     texts = {mistyped(entry) for entry in sorted(entries) * 12}
-    found = near_matches(*(spark.createDataFrame(sorted(values), "string").toDF(name) for name, values in (("text", texts), ("entry", entries))))
+    found = near_matches(
+        *(
+            spark.createDataFrame(sorted(values), "string").toDF(name)
+            for name, values in (("text", texts), ("entry", entries))
+        )
+    )
     distances = ((text, entry, edit_distance(text, entry)) for text in texts for entry in entries)
     assert_same_rows(found.collect(), [pair for pair in distances if pair[2] <= 2])

@@ -29,7 +29,9 @@ AS_IF_LARGE = {
 def skewed(spark):
     """Rows of which every third has the same key."""
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    return spark.range(ROWS, numPartitions=16).select("id", key.alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    return spark.range(ROWS, numPartitions=16).select(
+        "id", key.alias("key"), F.md5(F.col("id").cast("string")).alias("text")
+    )
 
 
 def largest_task(rows) -> int:
@@ -73,13 +75,16 @@ def test_a_hot_sequence_is_spread_even_if_all_its_rows_tie(skewed, settings, ord
         assert numbered.select("position").distinct().count() == ROWS / 3
 
 
-@pytest.mark.usefixtures("hot_keys")
 @pytest.mark.parametrize("backwards", [False, True])
-def test_split_sequences_agree_with_plain_windows(spark, backwards):
+def test_split_sequences_agree_with_plain_windows(splitting_spark, backwards):
     dice = random.Random(0)
     keys = ["hot"] * 10 + [None] * 4 + ["small blocks"] * 2
-    values = [(dice.choice([*keys, f"k{row}"]), dice.choice([None, *range(9)]), dice.choice([None, 1, 20])) for row in range(150)]
-    rows, order, value = spark.createDataFrame(values, "key string, at int, value long"), [Descending("at"), "value"], F.col("value")
+    values = [
+        (dice.choice([*keys, f"k{row}"]), dice.choice([None, *range(9)]), dice.choice([None, 1, 20]))
+        for row in range(150)
+    ]
+    rows = splitting_spark.createDataFrame(values, "key string, at int, value long")
+    order, value = [Descending("at"), "value"], F.col("value")
 
     sequences = Sequences.of(rows, ["key"], order)
     assert sequences.hot is not None
@@ -105,11 +110,16 @@ def test_a_lookback_agrees_with_all_pairs(spark, settings, limit):
     dice, span = random.Random(0), timedelta(minutes=30)
 
     def some(count: int) -> list[tuple]:
-        return [(dice.choice("aab"), datetime(1970, 1, 1) + dice.randrange(-12, 12) * span / 6, n) for n in range(count)]
+        return [
+            (dice.choice("aab"), datetime(1970, 1, 1) + dice.randrange(-12, 12) * span / 6, n) for n in range(count)
+        ]
 
     probes, events = some(40), some(60)
     pairs = [(p, e) for key, at, p in probes for other, then, e in events if key == other and at - span <= then <= at]
-    frames = [spark.createDataFrame(rows, f"key string, at timestamp_ntz, {name} long") for name, rows in (("probe", probes), ("event", events))]
+    frames = [
+        spark.createDataFrame(rows, f"key string, at timestamp_ntz, {name} long")
+        for name, rows in (("probe", probes), ("event", events))
+    ]
     with settings({MAX_GROUP_ROWS_SETTING: limit}):
         lookback = Lookback.of(*frames, ["key"], span)
         rows = lookback.gather(events=(F.sum, F.col("event"))).scatter(probes=(F.sum, F.col("probe"))).rows().collect()

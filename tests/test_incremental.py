@@ -13,10 +13,14 @@ from tests.tables import add_file, invoice, may, write_tables
 
 
 @pytest.mark.parametrize(
-    "job", [incremental.incremental_attribution_refresh, incremental.merge_invoice_updates, incremental.backfill_commission_dates]
+    "job", [
+        incremental.incremental_attribution_refresh,
+        incremental.merge_invoice_updates,
+        incremental.backfill_commission_dates,
+    ]
 )
 def test_a_restart_completes_the_job_and_a_replay_changes_nothing(spark, messy, tmp_path, job):
-    with stopped_at(commit=2):
+    with stopped_at(tmp_path, commit=2):
         job(spark, messy, tmp_path)
     for _ in range(2):
         assert_matches_definition(job(spark, messy, tmp_path), job.__name__, messy)
@@ -24,7 +28,7 @@ def test_a_restart_completes_the_job_and_a_replay_changes_nothing(spark, messy,
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, messy, tmp_path):
     store = Store(spark, tmp_path)
-    with stopped_at(commit=2):
+    with stopped_at(tmp_path, commit=2):
         incremental.merge_checkout_export(spark, messy, tmp_path)
     assert_matches_definition(store.read("conversions"), "latest_conversions", messy)
 
@@ -36,7 +40,9 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, messy, tmp_path):
 
 def test_a_backfill_keeps_the_files_of_other_dates(spark, messy, tmp_path):
     def outside_the_range(table) -> set[str]:
-        return {file for file in table.inputFiles() if not "2025-05-12" <= file.split("commission_date=")[1] < "2025-06"}
+        return {
+            file for file in table.inputFiles() if not "2025-05-12" <= file.split("commission_date=")[1] < "2025-06"
+        }
 
     mart = incremental.backfill_commission_dates(spark, messy, tmp_path)
     first_load = Store(spark, tmp_path).snapshot(1).read("commission_daily_mart")
@@ -50,11 +56,16 @@ def test_a_refresh_rewrites_only_the_affected_orders(spark, tmp_path):
         tmp_path,
         checkouts=[{"id": name, "affiliate_session_id": name} | early for name in names] + [{"id": "new"} | late],
         touches=[
-            *({"event_id": f"1 {name}", "affiliate_session_id": name, "web_session_id": name} | early for name in names),
+            *(
+                {"event_id": f"1 {name}", "affiliate_session_id": name, "web_session_id": name} | early
+                for name in names
+            ),
             {"event_id": "2", "affiliate_session_id": "late touch", "web_session_id": "elsewhere"} | late,
             {"event_id": "3", "visitor_id": "v1", "web_session_id": "evicted"} | late,
         ],
-        web_sessions=[{"session_id": name} | (late if name == "late session" else early) for name in (*names, "elsewhere")],
+        web_sessions=[
+            {"session_id": name} | (late if name == "late session" else early) for name in (*names, "elsewhere")
+        ],
     )
     result = incremental.incremental_attribution_refresh(spark, tmp_path, tmp_path / "out", [date(2025, 5, 10)])
     assert_same_rows(
@@ -76,5 +87,7 @@ def test_a_later_run_picks_up_what_the_feed_has_gained(spark, tmp_path):
     incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out")
     gained = [invoice("i1", "f1", None, 2, updated_at=may(3)), invoice("same moment", "f1", None, 3, updated_at=may(2))]
     add_file(tmp_path, "invoices", gained)
-    assert_matches_definition(incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out"), "merge_invoice_updates", tmp_path)
+    assert_matches_definition(
+        incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out"), "merge_invoice_updates", tmp_path
+    )
     assert Store(spark, tmp_path / "out").snapshot().progress["read_until"] == {"invoices": may(3).isoformat()}

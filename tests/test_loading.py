@@ -40,7 +40,9 @@ def test_tables_other_formats_and_zoned_times_read_alike(spark, messy, tmp_path)
     shuffled.write.saveAsTable("ledger")
     shuffled.write.orc(str(tmp_path / "ledger.orc"))
     shuffled.withColumn("loaded_at", to_instant("loaded_at")).write.parquet(str(tmp_path / "zoned"))
-    for inputs in ("table:default", {"ledger": tmp_path / "ledger.orc"}, {"ledger": tmp_path / "zoned"}, {"ledger": shuffled}):
+    for inputs in (
+        "table:default", {"ledger": tmp_path / "ledger.orc"}, {"ledger": tmp_path / "zoned"}, {"ledger": shuffled}
+    ):
         assert_same_rows(read_source(spark, inputs, "ledger").collect(), ledger.collect())
 
 

@@ -27,7 +27,10 @@ def roc_auc(rows: list, label: str) -> float:
 
 @pytest.mark.parametrize(
     ("job", "label", "floor"),
-    [(predictions.session_conversion_model, "has_conversion", 0.64), (predictions.order_reversal_model, "is_reversed", 0.62)],
+    [
+        (predictions.session_conversion_model, "has_conversion", 0.64),
+        (predictions.order_reversal_model, "is_reversed", 0.62),
+    ],
 )
 def test_classifiers_rank_held_out_rows(spark, sample_data, tmp_path, job, label, floor):
     area = roc_auc(job(spark, sample_data / "sf0.1", tmp_path).collect(), label)
@@ -44,21 +47,29 @@ def test_imputed_channels_beat_the_commonest_one(spark, sample_data, tmp_path):
 
 def test_the_forecast_beats_the_trailing_average(spark, sample_data, tmp_path):
     rows = predictions.commission_forecast(spark, sample_data / "sf0.1", tmp_path).where("actual is not null").collect()
-    errors = {f"{name}_error": sum(abs(row[name] - float(row.actual)) for row in rows) for name in ("forecast", "baseline")}
+    errors = {
+        f"{name}_error": sum(abs(row[name] - float(row.actual)) for row in rows) for name in ("forecast", "baseline")
+    }
     assert errors["forecast_error"] <= 0.9 * errors["baseline_error"]
     assert quality(spark, tmp_path) == pytest.approx(errors | {"rows": len(rows)})
 
 
 def test_orders_stripped_of_their_identifiers_find_their_sessions_again(spark, sample_data):
     folder = sample_data / "sf0.1"
-    sources = {name: read_source(spark, folder, name) for name in ("checkouts", "touches", "web_sessions", "user_links")}
-    truth = {row["order_id"]: row["web_session_id"] for row in defined_rows("lookback_last_touch", folder) if row["channel"]}
+    sources = {
+        name: read_source(spark, folder, name) for name in ("checkouts", "touches", "web_sessions", "user_links")
+    }
+    truth = {
+        row["order_id"]: row["web_session_id"] for row in defined_rows("lookback_last_touch", folder) if row["channel"]
+    }
     hidden = set(sorted(truth)[::8])
     is_kept = ~F.col("id").isin(hidden)
     sources["checkouts"] = sources["checkouts"].withColumns(
         {name: F.when(is_kept, F.col(name)) for name in ("click_id", "affiliate_session_id")}
     )
-    links = [row for row in predictions.probabilistic_session_linkage(spark, sources).collect() if row.order_id in hidden]
+    links = [
+        row for row in predictions.probabilistic_session_linkage(spark, sources).collect() if row.order_id in hidden
+    ]
 
     def share_right(rows) -> float:
         return mean(row.web_session_id == truth[row.order_id] for row in rows)
@@ -79,7 +90,13 @@ def test_orders_stripped_of_their_identifiers_find_their_sessions_again(spark, s
             "if(session_date >= '2025-05-11', true, has_conversion)",
             "probability",
         ),
-        (predictions.order_reversal_model, "checkouts", "status", "if(created_at >= '2025-05-01', 'denied', status)", "probability"),
+        (
+            predictions.order_reversal_model,
+            "checkouts",
+            "status",
+            "if(created_at >= '2025-05-01', 'denied', status)",
+            "probability",
+        ),
         (
             predictions.commission_forecast,
             "ledger",
@@ -98,14 +115,16 @@ def test_held_out_labels_change_no_estimate(spark, sample_data, job, source, col
     assert before and before == pytest.approx(after)
 
 
-@pytest.mark.parametrize("tables", ["messy", "empty"])
-def test_every_row_gets_a_probability(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("has_rows", [True, False])
+def test_every_row_gets_a_probability(spark, messy, empty, has_rows):
+    folder = messy if has_rows else empty
     sessions, orders = defined_rows("current_sessions", folder), defined_rows("conversion_matches", folder)
     recent = {row["order_id"] for row in orders if row["conversion_at"] and row["conversion_at"] >= may(1)}
     expected = {
         (predictions.session_conversion_model, "probability"): {
-            row["web_session_id"] for row in sessions if (row["session_date"] or date.min) >= period.SESSIONS_HELD_OUT_FROM
+            row["web_session_id"] for row in sessions if (
+                row["session_date"] or date.min
+            ) >= period.SESSIONS_HELD_OUT_FROM
         },
         (predictions.order_reversal_model, "probability"): recent,
         (predictions.channel_imputation_model, "confidence"): recent
@@ -117,9 +136,9 @@ def test_every_row_gets_a_probability(spark, request, tables):
         assert all(0 <= row[column] <= 1 for row in rows)
 
 
-@pytest.mark.parametrize("tables", ["messy", "empty"])
-def test_every_lost_order_is_listed_once(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("has_rows", [True, False])
+def test_every_lost_order_is_listed_once(spark, messy, empty, has_rows):
+    folder = messy if has_rows else empty
     orders = defined_rows("latest_conversions", folder)
     lost = [row["order_id"] for row in orders if row["click_id"] is None and row["affiliate_session_id"] is None]
     links = predictions.probabilistic_session_linkage(spark, folder).collect()

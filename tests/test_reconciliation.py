@@ -73,7 +73,10 @@ def test_the_stored_detail_is_sorted(spark, messy, tmp_path):
     finance.reconciliation_report(spark, messy, tmp_path)
     (folder,) = Store(spark, tmp_path).snapshot().folders("reconciliation_detail")
     rows = [row for file in sorted(Path(folder).glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
-    keys = [(-(row["commission_date"] or date.min).toordinal(), row["firm_id"] is None, row["firm_id"] or "") for row in rows]
+    keys = [
+        (-(row["commission_date"] or date.min).toordinal(), row["firm_id"] is None, row["firm_id"] or "")
+        for row in rows
+    ]
     assert keys and keys == sorted(keys)
 
 

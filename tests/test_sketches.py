@@ -65,7 +65,9 @@ def test_commission_quantiles(spark, folder):
 def test_heavy_identifiers(spark, folder):
     rows = read_rows(folder, "touches")
     counts = Counter((column, row[column]) for row in rows for column in profiling.JOINABLE_IDENTIFIERS["touches"])
-    heavy = [(*key, count, len(rows)) for key, count in counts.items() if key[1] is not None and 500 * count >= len(rows)]
+    heavy = [
+        (*key, count, len(rows)) for key, count in counts.items() if key[1] is not None and 500 * count >= len(rows)
+    ]
     assert_same_rows(profiling.approx_heavy_identifiers(spark, folder).collect(), heavy)
 
 
@@ -79,7 +81,9 @@ def test_full_sketches_stay_within_their_bounds(spark):
     size = 600_000
     numbers, number = spark.range(size, numPartitions=8), F.col("id")
 
-    overlap = sketches.column_overlaps({"one": numbers, "other": numbers.select((number + size // 2).alias("id"))}).first()
+    overlap = sketches.column_overlaps(
+        {"one": numbers, "other": numbers.select((number + size // 2).alias("id"))}
+    ).first()
     assert overlap[2:] == pytest.approx((size, size, size / 2), rel=0.03)
 
     orders = numbers.select(F.lit("f1").alias("firm_id"), number.cast("decimal(18,3)").alias("referral_bonus"))

@@ -61,7 +61,9 @@ def test_upserts_replace_and_remove_whole_keys(spark, store, monkeypatch, rewrit
         with store.commit() as draft:
             written = draft.upsert("table", pairs(spark, *rows), ["key"], pairs(spark, *((key, 0) for key in removed)))
         assert_same_rows(written.collect(), rows)
-    assert_same_rows(store.read("table").collect(), [("kept", 1), ("group", 3), ("group", 3), (None, 2), ("back", 2), ("new", 2)])
+    assert_same_rows(
+        store.read("table").collect(), [("kept", 1), ("group", 3), ("group", 3), (None, 2), ("back", 2), ("new", 2)]
+    )
     assert len(store.snapshot().folders("table")) <= rewrite_after
 
 

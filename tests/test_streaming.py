@@ -34,13 +34,13 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, name):
 
     add_file(tmp_path, "web_sessions", tables["web_sessions"])
     deliver(0)
-    with stopped_at(commit=1, after_it=True):
+    with stopped_at(output, commit=1, after_it=True):
         run()
     deliver(1)
-    with stopped_at(commit=2):
+    with stopped_at(output, commit=2):
         run()
     deliver(2)
-    with stopped_at(commit=3, after_it=True):
+    with stopped_at(output, commit=3, after_it=True):
         run()
     deliver(3)
     assert_matches_definition(run(), name, tmp_path)
@@ -58,7 +58,9 @@ def test_undated_touches_are_quarantined_once(spark, tmp_path):
 def test_a_late_touch_unites_two_visits(spark, tmp_path):
     def visits_after(*times):
         add_file(tmp_path, "touches", [{"event_id": str(at), "event_at": at, "visitor_id": "v1"} for at in times])
-        return touches.stream_visitor_visits(spark, tmp_path, tmp_path / "out").select("visit_start", "visit_end", "events")
+        return touches.stream_visitor_visits(spark, tmp_path, tmp_path / "out").select(
+            "visit_start", "visit_end", "events"
+        )
 
     assert visits_after(may(1, 10), may(1, 11)).count() == 2
     assert_same_rows(visits_after(may(1, 10, 30)).collect(), [(may(1, 10), may(1, 11), 3)])
@@ -87,7 +89,10 @@ def test_a_late_touch_can_grant_and_take_back_credit(spark, tmp_path):
     credits = []
     for rows in ([], [matching], [evicting]):
         add_file(tmp_path, "touches", rows)
-        credits += [row.web_session_id for row in orders.stream_conversion_attribution(spark, tmp_path, tmp_path / "out").collect()]
+        credits += [
+            row.web_session_id
+            for row in orders.stream_conversion_attribution(spark, tmp_path, tmp_path / "out").collect()
+        ]
     assert credits == [None, "s1", None]
 
 
@@ -104,5 +109,8 @@ def test_a_ledger_row_closes_an_invoice_only_mismatch(spark, tmp_path):
     statuses = []
     for rows in ([], [booking("f1", date(2025, 5, 1), 10)]):
         add_file(tmp_path, "ledger", rows)
-        statuses += [row.reconciliation_status for row in finance.stream_reconciliation(spark, tmp_path, tmp_path / "out").collect()]
+        statuses += [
+            row.reconciliation_status
+            for row in finance.stream_reconciliation(spark, tmp_path, tmp_path / "out").collect()
+        ]
     assert statuses == ["mismatch", "matched"]

@@ -11,8 +11,9 @@ from tests.stopping import stopped_at
 
 
 def test_a_restarted_build_publishes_every_view_mart_and_test_result(spark, messy, tmp_path):
+    spark = spark.newSession()
     store = Store(spark, tmp_path)
-    with stopped_at(commit=1):
+    with stopped_at(tmp_path, commit=1):
         warehouse.warehouse_build(spark, messy, tmp_path)
     assert store.snapshot().table_names() == []
 
