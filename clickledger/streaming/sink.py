@@ -1,15 +1,19 @@
 """Applying a stream's micro-batches to a store, each exactly once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators.frames import stacked
 from clickledger.sources.scratch import temporary_steps
 from clickledger.sources.store import Draft, Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,7 +54,7 @@ def run_into(store: Store, stream: DataFrame, apply: Callable[[Draft, DataFrame]
         .start()
     )
     try:
-        query.awaitTermination()
+        _watch(query)
     finally:
         query.stop()
 
@@ -63,3 +67,15 @@ def interleave(**streams: DataFrame) -> DataFrame:
 def rows_of(batch: DataFrame, name: str) -> DataFrame:
     """One stream's rows in a batch of `interleave`."""
     return batch.where(F.isnotnull(name)).select(f"{name}.*")
+
+
+def _watch(query: StreamingQuery) -> None:
+    """Wait for the query to end, and meanwhile warn of any rows that fell behind a watermark."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(60)
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                log.warning("Batch %d left out %d rows that came too far out of order", progress.batchId, dropped)
+                reported = progress.batchId

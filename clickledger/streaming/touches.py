@@ -82,9 +82,11 @@ def stream_identifier_monitor(
         "with_affiliate_session": "affiliate_session_id",
         "with_web_session": "web_session_id",
     }
+    # A watermark starts at 1970, and would drop the events of a collector whose clock was never set.
+    arrival = F.greatest(to_instant("loaded_at"), F.timestamp_seconds(F.lit(1)))
     windows = (
         touches.where(~_is_late())
-        .select("event_id", "event_at", *identifiers.values(), to_instant("loaded_at").alias("arrival"))
+        .select("event_id", "event_at", *identifiers.values(), arrival.alias("arrival"))
         .withWatermark("arrival", max_disorder)
         .dropDuplicates(["event_id", "arrival"])
         .groupBy(F.window("event_at", "6 hours", "1 hour"))

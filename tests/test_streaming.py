@@ -1,6 +1,6 @@
 """Streams end in the same tables however their rows are batched and wherever they are stopped."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -73,6 +73,14 @@ def test_a_fast_browser_clock_makes_no_one_else_late(spark, tmp_path):
     assert windows.count() == 12
 
 
+def test_the_monitor_takes_an_unset_clock_and_warns_of_files_out_of_order(spark, tmp_path, caplog):
+    for at in (datetime(1970, 1, 1), may(20), may(1)):
+        add_file(tmp_path, "touches", [{"event_id": str(at), "event_at": at, "loaded_at": at}])
+        windows = touches.stream_identifier_monitor(spark, tmp_path, tmp_path / "out")
+    assert windows.count() == 12
+    assert "left out 1 rows" in caplog.text
+
+
 def test_a_corrected_order_empties_its_old_firm_day(spark, tmp_path):
     for firm, day in (("wrong", 1), ("right", 2)):
         version = {"id": "o1", "firm_id": firm, "created_at": may(day), "status": "active", "referral_bonus": money(5)}
