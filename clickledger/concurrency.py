@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The actions' results, in order. Their jobs keep the caller's job group and scheduler pool."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

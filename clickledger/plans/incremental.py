@@ -56,17 +56,18 @@ def incremental_attribution_refresh(
         "touches": models.source("touches"),
         "sessions": models.staged_sessions,
     }
+    credit = ("attribution_method", "web_session_id", "channel", "commission_gbp", "conversion_status")
 
     def refresh(draft: Draft, delivery: Delivery) -> None:
         new, sessions = delivery.new, delivery.so_far["sessions"]
         refresh_attribution(draft, new["versions"], new["touches"], sessions, new["sessions"], models.firms)
+        if not draft.has("first_credit"):
+            draft.replace("first_credit", draft.read(ATTRIBUTION).select("order_id", F.struct(*credit).alias("first")))
 
     deliver(store, feeds, "loaded_at", cutoffs, refresh)
 
-    credit = ("attribution_method", "web_session_id", "channel", "commission_gbp", "conversion_status")
-    first_build = store.snapshot(1).read(ATTRIBUTION).select("order_id", F.struct(*credit).alias("first"))
     outcome = F.when(F.isnull("first"), "new").when(F.struct(*credit) == F.col("first"), "same").otherwise("restated")
-    compared = store.read(ATTRIBUTION).join(first_build, "order_id", "left")
+    compared = store.read(ATTRIBUTION).join(store.read("first_credit"), "order_id", "left")
     return compared.select("order_id", *credit, outcome.alias("outcome"))
 
 

@@ -1,13 +1,10 @@
 """Jobs that fill the warehouse's raw layer."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.concurrency import in_parallel
 from clickledger.operators.exports import CHECKOUT_EXPORT, SESSION_EXPORT, ExportLayout, conform_export
 from clickledger.operators.profiling import table_sizes
-from clickledger.sources.readers import Inputs, read_source
+from clickledger.sources.readers import Inputs, read_source, read_sources
 from clickledger.sources.store import Store
 
 RAW_SOURCES = ("checkouts", "web_sessions", "touches", "ledger", "invoices", "firms")
@@ -27,9 +24,9 @@ def load_session_export(spark: SparkSession, inputs: Inputs, output: str | None
 
 def load_raw_sources(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Copy the six sources into the raw layer unchanged, and return the sizes of the stored tables."""
-    sources = in_parallel(spark, *(partial(read_source, spark, inputs, name) for name in RAW_SOURCES))
+    sources = read_sources(spark, inputs, RAW_SOURCES)
     with Store(spark, output).commit() as draft:
-        stored = draft.replace_all(dict(zip(RAW_SOURCES, sources)))
+        stored = draft.replace_all(sources)
     return table_sizes(stored)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import attribution, monitoring, orders, reconciliation, sessions, staging
 from clickledger.operators.constraints import accepted_values, not_null, primary_key, run_constraints
-from clickledger.sources.readers import Inputs, read_source
+from clickledger.sources.readers import Inputs, read_sources
 from clickledger.sources.store import Draft
 
 _ORDER_GRAIN = primary_key("order_id") + not_null("firm_id")
@@ -45,9 +45,12 @@ class Models:
         self._spark, self._inputs = spark, inputs
         self._sources: dict[str, DataFrame] = {}
 
+    def open(self, *names: str) -> None:
+        """Open sources together, which is quicker than one by one."""
+        self._sources |= read_sources(self._spark, self._inputs, [name for name in names if name not in self._sources])
+
     def source(self, name: str) -> DataFrame:
-        if name not in self._sources:
-            self._sources[name] = read_source(self._spark, self._inputs, name)
+        self.open(name)
         return self._sources[name]
 
     @cached_property
@@ -96,10 +99,12 @@ class Models:
 
     @cached_property
     def matched_orders(self) -> DataFrame:
+        self.open("checkouts", "touches")
         return attribution.match_orders(self.current_orders, self.identity_bridge)
 
     @cached_property
     def credited_orders(self) -> DataFrame:
+        self.open("checkouts", "touches", "web_sessions")
         return attribution.attach_sessions(self.matched_orders, self.current_sessions, "session_start_at")
 
     @cached_property
@@ -116,6 +121,7 @@ class Models:
 
     @cached_property
     def commission_reconciliation(self) -> DataFrame:
+        self.open("ledger", "invoices")
         return reconciliation.reconcile(self.staged_ledger, self.billed_amounts)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.times import utc_date
 from clickledger.operators import gaps, profiling, sketches
 from clickledger.operators.constraints import check_counts
-from clickledger.sources.readers import Inputs, read_source
+from clickledger.sources.readers import Inputs, read_source, read_sources
 from clickledger.sources.store import Store
 
 TRACKING_IDENTIFIERS = {
@@ -137,8 +137,8 @@ def approx_heavy_identifiers(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def _orders_and_sessions(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
-    return {name: read_source(spark, inputs, name) for name in ("checkouts", "web_sessions")}
+    return read_sources(spark, inputs, ("checkouts", "web_sessions"))
 
 
 def _columns(spark: SparkSession, inputs: Inputs, wanted: Mapping[str, tuple[str, ...]]) -> dict[str, DataFrame]:
-    return {name: read_source(spark, inputs, name).select(*columns) for name, columns in wanted.items()}
+    return {name: rows.select(*wanted[name]) for name, rows in read_sources(spark, inputs, wanted).items()}

@@ -12,7 +12,7 @@ from clickledger.operators.frames import stacked
 from clickledger.operators.staging import ORDER_STATUSES
 from clickledger.plans.models import Models
 from clickledger.plans.period import RUN_AT
-from clickledger.sources.readers import Inputs, read_source
+from clickledger.sources.readers import Inputs, read_source, read_sources
 from clickledger.sources.store import Store
 
 # Per source: the column by which its owner finds a record, and the columns that must be filled.
@@ -41,9 +41,10 @@ ARRIVAL_TIMES = {
 
 def required_value_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the source records that lack a required value, so that their owners can fix them."""
+    sources = read_sources(spark, inputs, REQUIRED_VALUES)
     return stacked(
         *(
-            constraints.missing_values(read_source(spark, inputs, source), required).select(
+            constraints.missing_values(sources[source], required).select(
                 F.lit(source).alias("source"), "column_name", F.col(label).alias("record_label"), "loaded_at"
             )
             for source, (label, required) in REQUIRED_VALUES.items()
@@ -53,8 +54,9 @@ def required_value_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the keys that should be unique but repeat, telling plain copies from conflicting versions."""
+    sources = read_sources(spark, inputs, UNIQUE_KEYS)
     repeats = (
-        constraints.repeated_keys(read_source(spark, inputs, source), keys)
+        constraints.repeated_keys(sources[source], keys)
         .withColumnsRenamed(dict(zip(keys, ("key_value", "key_date"))))
         .withColumn("source", F.lit(source))
         for source, keys in UNIQUE_KEYS.items()
@@ -102,6 +104,7 @@ def quality_monitor_run(
     Both tables are partitioned by run time, so repeating a run replaces its own results only.
     """
     models, run_at = Models(spark, inputs), as_utc(run_at or utc_now())
+    models.open(*ARRIVAL_TIMES)
     checks = (
         monitoring.invoice_reconciliation(models.commission_reconciliation, run_at),
         _source_freshness(models, run_at),
@@ -118,5 +121,6 @@ def quality_monitor_run(
 
 
 def _source_freshness(models: Models, run_at: datetime | None) -> DataFrame:
+    models.open(*ARRIVAL_TIMES)
     timed = {name: (models.source(name), column) for name, column in ARRIVAL_TIMES.items()}
     return monitoring.source_freshness(timed, run_at)

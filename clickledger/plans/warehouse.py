@@ -10,6 +10,7 @@ from clickledger.operators import monitoring, reconciliation
 from clickledger.operators.constraints import run_constraints
 from clickledger.operators.frames import stacked
 from clickledger.operators.profiling import table_sizes
+from clickledger.plans.loading import RAW_SOURCES
 from clickledger.plans.models import CONSTRAINTS, Models, report_constraints
 from clickledger.plans.period import RUN_AT
 from clickledger.plans.views import report_unreadable_invoices
@@ -135,6 +136,7 @@ def _model_summary(sizes: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _views(models: Models) -> dict[str, DataFrame]:
+    models.open(*RAW_SOURCES)
     return {name: getattr(models, name) for name in VIEWS}
 
 

@@ -20,6 +20,11 @@ class SharedPath:
         files, path = self._resolve()
         return files.isFile(path)
 
+    def size(self) -> int:
+        """The bytes in all files under this folder."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -1,13 +1,15 @@
 """Batch and streaming readers that hold every source to its declared schema."""
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickledger.concurrency import in_parallel
 from clickledger.sources.paths import SharedPath
 from clickledger.sources.schemas import SCHEMAS, TIME
 
@@ -35,6 +37,11 @@ def read_source(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
         return rows.select(*SCHEMAS[name].names)
 
 
+def read_sources(spark: SparkSession, inputs: Inputs, names: Collection[str]) -> dict[str, DataFrame]:
+    """Several sources, listed and checked at the same time."""
+    return dict(zip(names, in_parallel(spark, *(partial(read_source, spark, inputs, name) for name in names))))
+
+
 def stream_source(
     spark: SparkSession, inputs: Inputs, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -49,6 +49,9 @@ class _Table:
     keys: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
 
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Snapshot:
     """The tables of a store, and the job's progress and reports, as of one commit."""
@@ -76,18 +79,11 @@ class Snapshot:
         if not self.has(name):
             raise KeyError(f"No table {name} has been committed at {self.root.uri}")
         table = self._tables[name]
-        schema = StructType.fromJson(table.schema)
         if not table.upserts:
-            return only(self._scan(name, schema, table.folders))
-
-        base, *upserts = (
-            self._scan(name, _with_marker(schema), folders).withColumn(_LAYER, F.lit(layer))
-            for layer, folders in enumerate([table.folders, *([folder] for folder in table.upserts)])
-        )
-        newest = stacked(*upserts).groupBy(*table.keys).agg(F.max(_LAYER).alias(_NEWEST_LAYER))
-        rows = lookup(only(stacked(base, *upserts)), newest, table.keys, match_nulls=True)
-        is_live = (F.col(_LAYER) == F.coalesce(_NEWEST_LAYER, F.lit(0))) & F.isnull(_REMOVED)
-        return rows.where(is_live).select(*schema.names)
+            return only(self._scan(name, table.folders))
+        upserts = self._layered(name, table.upserts)
+        rows = only(stacked(self._scan(name, table.folders), upserts))
+        return _live(_newest_layer(rows, upserts, table.keys)).select(*table.columns().names)
 
     def read_matching(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The table's rows for the keys that occur in `rows`."""
@@ -97,11 +93,17 @@ class Snapshot:
         """`rows` together with any stored rows for the same keys, ready to be merged."""
         return rows.unionByName(self.read_matching(name, rows, keys)) if self.has(name) else rows
 
-    def _scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        home = self.root / name
+    def _scan(self, name: str, folders: Sequence[str], with_markers: bool = False) -> DataFrame:
+        home, schema = self.root / name, self._tables[name].columns()
+        if with_markers:
+            schema.add(_REMOVED, "boolean")
         reader = self.root.spark.read.schema(schema).option("basePath", home.uri)
         return reader.parquet(*((home / folder).uri for folder in folders)).select(*schema.names)
 
+    def _layered(self, name: str, upserts: Sequence[str]) -> DataFrame:
+        layers = (self._scan(name, [folder], with_markers=True) for folder in upserts)
+        return stacked(*(rows.withColumn(_LAYER, F.lit(number)) for number, rows in enumerate(layers)))
+
 
 class Draft(Snapshot):
     """Changes on their way to becoming the next commit. Reading a draft shows its own changes."""
@@ -125,10 +127,10 @@ class Draft(Snapshot):
         # Like carrying digits: every full set of folders of one size becomes one of the next size.
         count = table.appends
         while count % WRITES_BEFORE_MERGE == 0:
-            newest = self._scan(name, rows.schema, table.folders[-WRITES_BEFORE_MERGE:])
+            newest = self._scan(name, table.folders[-WRITES_BEFORE_MERGE:])
             table.folders[-WRITES_BEFORE_MERGE:] = [self._write(name, newest, partition_by)]
             count //= WRITES_BEFORE_MERGE
-        return self._scan(name, rows.schema, [folder])
+        return self._scan(name, [folder])
 
     def replace_range(self, name: str, rows: DataFrame, column: str, first: date, last: date) -> None:
         """Swap the partitions from `first` to `last` for `rows`; other partitions keep their files."""
@@ -158,14 +160,24 @@ class Draft(Snapshot):
         table.keys = list(keys)
         table.upserts.append(folder)
         if len(table.upserts) >= WRITES_BEFORE_MERGE:
-            self.replace(name, self.read(name), table.partition_by)
-        return self._scan(name, _with_marker(rows.schema), [folder]).where(F.isnull(_REMOVED)).drop(_REMOVED)
+            self._merge_upserts(name)
+        return _live(self._scan(name, [folder], with_markers=True))
 
     def report(self, name: str, figures: dict) -> None:
         """Log some figures about this run and keep them with the commit."""
         log.info("%s: %s", name, figures)
         self.reports[name] = figures
 
+    def _merge_upserts(self, name: str) -> None:
+        """Make the upserts one; rewrite the whole table only once they are a quarter of its size."""
+        table, home = self._tables[name], self.root / name
+        changed, settled = (sum((home / folder).size() for folder in part) for part in (table.upserts, table.folders))
+        if 4 * changed >= settled:
+            self.replace(name, self.read(name), table.partition_by)
+        else:
+            upserts = self._layered(name, table.upserts)
+            table.upserts = [self._write(name, _newest_layer(upserts, upserts, table.keys))]
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"write={self.commit + 1:08d}-{uuid.uuid4().hex[:12]}"
         if partition_by:
@@ -226,8 +238,15 @@ def _commit_file(root: SharedPath, commit: int) -> SharedPath:
     return root / "_commits" / f"{commit:08d}.json"
 
 
-def _with_marker(schema: StructType) -> StructType:
-    return StructType(schema.fields.copy()).add(_REMOVED, "boolean")
+def _newest_layer(rows: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that no later upsert has replaced. Rows from before all upserts have no layer."""
+    newest = upserts.groupBy(*keys).agg(F.max(_LAYER).alias(_NEWEST_LAYER))
+    compared = lookup(rows, newest, keys, match_nulls=True)
+    return compared.where(F.equal_null(_LAYER, _NEWEST_LAYER)).drop(_LAYER, _NEWEST_LAYER)
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_REMOVED)).drop(_REMOVED)
 
 
 def _lies_in(partition: str, first: date, last: date) -> bool:

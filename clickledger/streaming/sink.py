@@ -35,6 +35,9 @@ def run_into(store: Store, stream: DataFrame, apply: Callable[[Draft, DataFrame]
     The commit records the batch's number. If the job stops after the commit but before Spark has
     noted the batch as done, Spark offers it again and it is skipped.
     """
+    offsets = store.root / "_stream"
+    if "batch_id" in store.snapshot().progress and not (offsets / "metadata").is_file():
+        raise RuntimeError(f"The stream's offsets at {offsets.uri} are gone; start again with a new output folder")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.snapshot().progress.get("batch_id", -1):
@@ -49,7 +52,7 @@ def run_into(store: Store, stream: DataFrame, apply: Callable[[Draft, DataFrame]
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(commit_batch)
-        .option("checkpointLocation", (store.root / "_stream").uri)
+        .option("checkpointLocation", offsets.uri)
         .trigger(**trigger)
         .start()
     )

@@ -67,6 +67,17 @@ def test_upserts_replace_and_remove_whole_keys(spark, store, monkeypatch, rewrit
     assert len(store.snapshot().folders("table")) <= rewrite_after
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "WRITES_BEFORE_MERGE", 2)
+    with store.commit() as draft:
+        draft.replace("table", spark.range(100_000).selectExpr("string(id) AS key", "0 AS value"))
+        (first_folder,) = draft.folders("table")
+        for step in (1, 2, 3):
+            draft.upsert("table", pairs(spark, ("0", step)), ["key"], removed=pairs(spark, (str(step), 0)))
+    assert draft.folders("table")[:-1] == [first_folder]
+    assert_same_rows(store.read("table").where("int(key) < 5").collect(), [("0", 3), ("4", 0)])
+
+
 def test_appends_are_merged_into_ever_fewer_folders(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "WRITES_BEFORE_MERGE", 2)
     folders = []

@@ -46,6 +46,13 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, name):
     assert_matches_definition(run(), name, tmp_path)
 
 
+def test_a_store_without_its_offsets_is_not_resumed(spark, messy, tmp_path):
+    with Store(spark, tmp_path).commit() as draft:
+        draft.progress["batch_id"] = 7
+    with pytest.raises(RuntimeError, match="offsets"):
+        orders.stream_firm_day_commission(spark, messy, tmp_path)
+
+
 def test_undated_touches_are_quarantined_once(spark, tmp_path):
     undated, dated = {"event_id": "e1"}, {"event_id": "e2", "event_at": may(3)}
     for rows in ([undated, undated, dated], [], [dated, undated]):
