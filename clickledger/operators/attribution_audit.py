@@ -1,6 +1,7 @@
 """How far attribution can be trusted: what it missed, what it guessed, and who disagrees with it.
 
-`credited` is the output of `attribution.attach_sessions`, and `sessions` are the current sessions.
+`matched` comes from `attribution.match_orders` and `credited` from `attribution.attach_sessions`.
+`sessions` are the current sessions.
 """
 
 from datetime import timedelta
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import money_total, or_zero
-from clickledger.operators.attribution import CANDIDATE_COLUMNS, IDENTIFIER, by_identifier, order_probes
+from clickledger.operators.attribution import BUSINESS_NAMES, CANDIDATE_COLUMNS, IDENTIFIER, by_identifier, order_probes
 from clickledger.operators.frames import fan_out, stacked
 from clickledger.operators.keyed import first_per_key, having_keys, lookup
 from clickledger.operators.lookback import Lookback
@@ -36,17 +37,17 @@ def attributed_orders(matched: DataFrame) -> DataFrame:
     return matched.where(F.col("attribution_status") == "attributed").select(*LISTED_COLUMNS)
 
 
-def gap_reasons(credited: DataFrame, touches: DataFrame) -> DataFrame:
+def gap_reasons(matched: DataFrame, touches: DataFrame, staged_sessions: DataFrame) -> DataFrame:
     """For every order without a web session, the first link in the chain that failed."""
-    uncredited = credited.where(F.isnull("web_session_id")).withColumn("spelling", F.lower(F.trim("click_id")))
-    sightings = {
-        "session_seen": touches.select("affiliate_session_id"),
-        "spelling_seen": touches.select(F.lower(F.trim("affiliate_click_id")).alias("spelling")),
-    }
-    for flag, values in sightings.items():
-        seen = values.distinct().withColumn(flag, F.lit(True))
-        uncredited = lookup(uncredited, seen, values.columns, spread_nulls_by="order_id")
-
+    loaded = staged_sessions.select(F.col("session_id").alias("touch_session_id"))
+    spellings = touches.select(F.lower(F.trim("affiliate_click_id")).alias("spelling"))
+    uncredited = (
+        _flag_known(matched, loaded, "is_loaded")
+        .where(F.isnull("is_loaded"))
+        .withColumn("spelling", F.lower(F.trim("click_id")))
+        .transform(_flag_known, touches.select("affiliate_session_id"), "session_seen")
+        .transform(_flag_known, spellings, "spelling_seen")
+    )
     is_attributed = F.col("attribution_status") == "attributed"
     reason = (
         F.when(is_attributed & F.isnull("touch_session_id"), "touch_without_session")
@@ -56,7 +57,7 @@ def gap_reasons(credited: DataFrame, touches: DataFrame) -> DataFrame:
         .when(F.col("spelling_seen"), "click_id_spelling")
         .otherwise("never_captured")
     )
-    return uncredited.select(
+    return uncredited.withColumnsRenamed(BUSINESS_NAMES).select(
         "order_id", "conversion_at", "attribution_status", reason.alias("reason"), "commission_gbp"
     )
 
@@ -116,9 +117,10 @@ def timestamp_only_matches(
     )
 
 
-def conversion_flag_audit(credited: DataFrame, sessions: DataFrame) -> DataFrame:
+def conversion_flag_audit(matched: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per day and channel, the sessions that web analytics calls converted against those credited."""
-    earned = credited.groupBy("web_session_id").agg(money_total("commission_gbp").alias("earned"))
+    per_session = matched.groupBy(F.col("touch_session_id").alias("web_session_id"))
+    earned = per_session.agg(money_total("referral_bonus").alias("earned"))
     is_flagged, is_credited = F.col("has_conversion").eqNullSafe(True), F.isnotnull("earned")
     return (
         sessions.join(earned, "web_session_id", "left")
@@ -131,3 +133,8 @@ def conversion_flag_audit(credited: DataFrame, sessions: DataFrame) -> DataFrame
             money_total(F.when(~is_flagged, F.col("earned"))).alias("unflagged_commission"),
         )
     )
+
+
+def _flag_known(orders: DataFrame, values: DataFrame, flag: str) -> DataFrame:
+    """Set `flag` on the orders that have one of the `values` in the column of the same name."""
+    return lookup(orders, values.distinct().withColumn(flag, F.lit(True)), values.columns, spread_nulls_by="order_id")

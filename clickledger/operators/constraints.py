@@ -1,5 +1,6 @@
 """Constraints on tables. They report what is wrong and never stop a build."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from clickledger.operators.frames import constant_rows, fan_out, stacked
 
 _NOT_NULL, _UNIQUE, _ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
-_IDENTITY = ("model", "column_name", "test")
 
 
 @dataclass(frozen=True)
@@ -54,28 +54,24 @@ def run_constraints(models: Mapping[str, DataFrame], suite: Mapping[str, Sequenc
 
     Every model is read once and all tests share one shuffle, which only suspect values enter.
     """
-
-    def identity(model: str, constraint: Constraint) -> dict[str, str]:
-        return dict(zip(_IDENTITY, (model, constraint.column, constraint.test)))
-
-    tested = {model: rows for model, rows in models.items() if suite.get(model)}
-    suspects = stacked(
-        *(
-            rows.select(fan_out(identity(model, rule) | {"value": rule.suspect()} for rule in suite[model]))
-            for model, rows in tested.items()
-        )
-    )
-    test, occurrences = F.col("test"), F.count("*")
-    failures = (
-        F.when(test == _NOT_NULL, occurrences)
-        .when(test == _UNIQUE, (occurrences > 1).cast("long"))
-        .otherwise(1)
-    )
-    per_value = suspects.where(F.isnotnull("value")).groupBy(*_IDENTITY, "value").agg(failures.alias("failures"))
+    tests = list(enumerate((model, rule) for model in models for rule in suite.get(model, ())))
+    per_model = defaultdict(list)
+    for number, (model, rule) in tests:
+        per_model[model].append({"number": number, "value": rule.suspect()})
+    suspects = stacked(*(models[model].select(fan_out(cells)) for model, cells in per_model.items()))
+
+    def is_test(kind: str) -> Column:
+        return F.col("number").isin([number for number, (_, rule) in tests if rule.test == kind])
+
+    rows = F.count("*")
+    failures = F.when(is_test(_NOT_NULL), rows).when(is_test(_UNIQUE), (rows > 1).cast("long")).otherwise(1)
+    per_value = suspects.where(F.isnotnull("value")).groupBy("number", "value").agg(failures.alias("failures"))
     every_test = constant_rows(
-        suspects.sparkSession, (identity(model, rule) | {"failures": 0} for model in tested for rule in suite[model])
+        suspects.sparkSession,
+        ({"number": n, "model": model, "column_name": rule.column, "test": rule.test} for n, (model, rule) in tests),
     )
-    results = stacked(per_value, every_test).groupBy(*_IDENTITY).agg(F.sum("failures").alias("failures"))
+    totals = per_value.groupBy("number").agg(F.sum("failures").alias("failures"))
+    results = every_test.join(totals, "number", "left").drop("number").fillna({"failures": 0})
     return results.withColumn("passed", F.col("failures") == 0)
 
 

@@ -19,9 +19,13 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 
 
 def fan_out(records: Iterable[Mapping[str, object]]) -> Column:
-    """A generator that turns each row into one row per record. Values are columns or constants."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in records)
-    return F.inline(F.array(*structs))
+    """A generator that turns each row into one row per record.
+
+    Values are columns or constants. All records have the same fields, each of one type.
+    """
+    records = list(records)
+    names = list(records[0])
+    return F.stack(F.lit(len(records)), *(F.lit(record[name]) for record in records for name in names)).alias(*names)
 
 
 def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:

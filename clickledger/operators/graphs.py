@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.frames import stacked
+from clickledger.operators.frames import fan_out, stacked
 from clickledger.operators.keyed import lookup
 from clickledger.sources.scratch import materialize
 
@@ -31,8 +31,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, targets: DataFrame) ->
     per pass, and edges are dropped as it passes them, so later passes read less and less.
     """
     left, right = map(F.col, edges.columns)
-    both_ways = F.array(*(F.struct(a.alias("node"), b.alias("neighbour")) for a, b in ((left, right), (right, left))))
-    unexplored = materialize(edges.select(F.inline(both_ways)))
+    both_ways = fan_out([{"node": left, "neighbour": right}, {"node": right, "neighbour": left}])
+    unexplored = materialize(edges.select(both_ways))
     frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")))
     levels = [frontier]
     while not frontier.isEmpty():
@@ -42,6 +42,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, targets: DataFrame) ->
         nodes = stacked(crossed, *seen).groupBy("node")
         reached = nodes.agg(F.min("source").alias("source"), F.max("seen").alias("seen"))
         frontier = materialize(reached.where(F.isnull("seen")).drop("seen"))
+        # Rewriting the edges after hops 1, 2, 4, 8 and so on pays for itself; after every hop it would not.
         if len(levels).bit_count() == 1:
             unexplored = materialize(lookup(unexplored, stacked(*levels).select("node"), ["node"], "left_anti"))
         levels.append(frontier)

@@ -1,6 +1,6 @@
 """Sharing credit among all the sessions of a visitor's journey, not only the one that was matched.
 
-`credited` is the output of `attribution.attach_sessions`, and `sessions` are the current sessions.
+`matched` is the output of `attribution.match_orders`, and `sessions` are the current sessions.
 """
 
 from datetime import timedelta
@@ -14,6 +14,7 @@ from clickledger.functions.payloads import PAID_CHANNELS
 from clickledger.functions.times import micros
 from clickledger.operators.chains import absorption
 from clickledger.operators.frames import constant_rows, fan_out, stacked
+from clickledger.operators.keyed import lookup
 from clickledger.operators.lookback import Lookback
 from clickledger.operators.sequences import Sequences
 from clickledger.sources.scratch import materialize
@@ -22,7 +23,7 @@ CHANNEL_GROUPS = (*PAID_CHANNELS, "other", "none")
 
 
 def multi_touch_credit(
-    credited: DataFrame,
+    matched: DataFrame,
     sessions: DataFrame,
     lookback: timedelta = timedelta(days=30),
     half_life: timedelta = timedelta(days=7),
@@ -33,12 +34,17 @@ def multi_touch_credit(
     their journey's size and weight, and sessions then collect their shares from the orders after
     them, so the work is linear even when one visitor has millions of both.
     """
-    commission = or_zero("commission_gbp").cast("double")
-    probes = credited.select("visitor_id", F.col("conversion_at").alias("at"), "commission_gbp")
-    events = sessions.select("visitor_id", F.col("session_start_at").alias("at"), "web_session_id", "channel")
+    events = materialize(
+        sessions.select("visitor_id", F.col("session_start_at").alias("at"), "web_session_id", "channel")
+    )
+    visitors = events.select(F.col("web_session_id").alias("touch_session_id"), "visitor_id")
+    buyers = lookup(matched, visitors, ["touch_session_id"], "inner")
+    probes = materialize(buyers.select("visitor_id", F.col("created_at").alias("at"), "referral_bonus"))
+
+    commission = or_zero("referral_bonus").cast("double")
     weight, position = F.pow(2, F.col("elapsed") / micros(half_life)), F.struct("at", "web_session_id", "channel")
     rows = (
-        Lookback.of(materialize(probes), materialize(events), ["visitor_id"], lookback)
+        Lookback.of(probes, events, ["visitor_id"], lookback)
         .gather(size=(F.sum, F.lit(1)), weights=(F.sum, weight), first=(F.min, position), last=(F.max, position))
         .scatter(
             linear_orders=(F.sum, 1 / F.col("size")),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import MONEY_TOTAL, exact, exceeds_share, money_total, or_zero, ratio
 from clickledger.functions.ordering import Descending, sort_columns
-from clickledger.operators.commissions import FIRM_DAY, booked_totals, by_firm_day, with_firm_day
+from clickledger.operators.commissions import FIRM_DAY, by_firm_day, with_firm_day
 from clickledger.operators.frames import stacked
-from clickledger.operators.keyed import first_per_key, having_keys, lacking_keys, lookup
+from clickledger.operators.keyed import first_per_key, lookup
+from clickledger.sources.scratch import materialize
 
 # Invoices with these statuses, or with none, bill nothing.
 EXCLUDED_STATUSES = ("void", "cancelled")
@@ -180,16 +181,16 @@ def shifted_invoice_pairs(
     A pair must be each other's first choice. An invoice meets at most one open day per possible
     shift, so candidates grow with the invoices and not with their square.
     """
-    open_days = lacking_keys(booked_totals(ledger, "ledger_commission"), billed, FIRM_DAY)
-    shifts = [days for days in range(-max_shift_days, max_shift_days + 1) if days]
+    days = materialize(_firm_day_states(ledger, billed, tolerance))
+    shifts = [shift for shift in range(-max_shift_days, max_shift_days + 1) if shift]
     reach = (
-        open_days.where(F.col("ledger_commission") != 0)
-        .withColumn("shift_days", F.explode(F.lit(shifts)))
+        days.where(~F.col("is_billed") & (F.col("ledger_commission") != 0))
+        .select(*FIRM_DAY, "ledger_commission", F.explode(F.lit(shifts)).alias("shift_days"))
         .withColumn("invoice_date", F.date_add("commission_date", "shift_days"))
     )
-    mismatches = reconcile(ledger, billed, tolerance).where(is_mismatch())
     loose = (
-        having_keys(billed.where(F.isnotnull("invoiced_commission")), mismatches, FIRM_DAY)
+        lookup(billed, days.where("has_mismatch"), FIRM_DAY, "left_semi")
+        .where(F.isnotnull("invoiced_commission"))
         .distinct()
         .withColumnsRenamed({"commission_date": "invoice_date", "invoiced_commission": "invoice_amount_gbp"})
     )
@@ -213,3 +214,24 @@ def shifted_invoice_pairs(
         "invoice_amount_gbp",
         "shift_days",
     )
+
+
+def _firm_day_states(ledger: DataFrame, billed: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Per firm-day: the ledger's total, whether it is billed, and whether `reconcile` finds a mismatch.
+
+    The amounts that a total tolerates form one range, so the lowest and highest booking decide that.
+    """
+    sides = stacked(
+        ledger.select(*FIRM_DAY, or_zero("commission_amount").alias("booked")),
+        billed.select(*FIRM_DAY, or_zero("invoiced_commission").alias("invoiced")),
+    )
+    lowest, highest = (tolerance.status(money_total("invoiced"), or_zero(end("booked"))) for end in (F.min, F.max))
+    return (
+        with_firm_day(sides)
+        .groupBy(*FIRM_DAY)
+        .agg(
+            F.sum("booked").alias("ledger_commission"),
+            (F.count("invoiced") > 0).alias("is_billed"),
+            ((lowest == "mismatch") | (highest == "mismatch")).alias("has_mismatch"),
+        )
+    )

@@ -64,7 +64,7 @@ def timestamp_only_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def attribution_gap_reasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Explain, for every order without a web session, which link was missing."""
     models = Models(spark, inputs)
-    return attribution_audit.gap_reasons(models.credited_orders, models.staged_touches)
+    return attribution_audit.gap_reasons(models.matched_orders, models.staged_touches, models.staged_sessions)
 
 
 def ambiguous_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -76,7 +76,7 @@ def ambiguous_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def conversion_flag_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the sessions that web analytics believes converted with those that orders were credited to."""
     models = Models(spark, inputs)
-    return attribution_audit.conversion_flag_audit(models.credited_orders, models.current_sessions)
+    return attribution_audit.conversion_flag_audit(models.matched_orders, models.current_sessions)
 
 
 def identity_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -34,5 +34,6 @@ def _load_export(export: DataFrame, layout: ExportLayout, store: Store, table: s
     accepted, rejected = conform_export(export, layout)
     with store.commit() as draft:
         loaded, rejected = draft.replace_all({table: accepted, f"rejected_{table}": rejected}).values()
-        draft.report(table, {"loaded": loaded.count(), "rejected": rejected.count()})
+        counts = {"loaded": loaded.count(), "rejected": rejected.count()}
+        draft.report(table, counts, needs_attention=counts["rejected"] > 0)
     return loaded

@@ -30,7 +30,7 @@ def acquisition_cohort_value(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def multi_touch_channel_credit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare each channel's earnings under first-touch, last-touch, linear and time-decay credit."""
     models = Models(spark, inputs)
-    return journeys.multi_touch_credit(models.credited_orders, models.current_sessions)
+    return journeys.multi_touch_credit(models.matched_orders, models.current_sessions)
 
 
 def markov_channel_credit(spark: SparkSession, inputs: Inputs) -> DataFrame:

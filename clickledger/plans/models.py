@@ -127,5 +127,6 @@ class Models:
 
 def report_constraints(draft: Draft, models: Mapping[str, DataFrame]) -> None:
     """Test the models' declared constraints, and put the failures of each into the draft's report."""
-    results = run_constraints(models, CONSTRAINTS).collect()
-    draft.report("constraint_failures", {f"{r.model}.{r.column_name} {r.test}": r.failures for r in sorted(results)})
+    results = sorted(run_constraints(models, CONSTRAINTS).collect())
+    failures = {f"{row.model}.{row.column_name} {row.test}": row.failures for row in results}
+    draft.report("constraint_failures", failures, needs_attention=any(failures.values()))

@@ -63,5 +63,5 @@ def commission_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def report_unreadable_invoices(draft: Draft, models: Models) -> None:
     """Store the invoices whose date or amount cannot be read, for accounting to correct."""
-    unreadable = draft.replace("unreadable_invoices", unreadable_invoices(models.source("invoices")))
-    draft.report("invoices", {"unreadable": unreadable.count()})
+    unreadable = draft.replace("unreadable_invoices", unreadable_invoices(models.source("invoices"))).count()
+    draft.report("invoices", {"unreadable": unreadable}, needs_attention=unreadable > 0)

@@ -54,9 +54,9 @@ def commission_reconciliation_mart(spark: SparkSession, inputs: Inputs, output:
     reconciled = models.commission_reconciliation
     with Store(spark, output).commit() as draft:
         mart, _ = in_parallel(
-            spark, lambda: draft.replace(RECONCILIATION_MART, reconciled), lambda: report_unreadable_invoices(
-                draft, models
-            )
+            spark,
+            lambda: draft.replace(RECONCILIATION_MART, reconciled),
+            lambda: report_unreadable_invoices(draft, models),
         )
     return mart
 

@@ -163,9 +163,9 @@ class Draft(Snapshot):
             self._merge_upserts(name)
         return _live(self._scan(name, [folder], with_markers=True))
 
-    def report(self, name: str, figures: dict) -> None:
+    def report(self, name: str, figures: dict, needs_attention: bool = False) -> None:
         """Log some figures about this run and keep them with the commit."""
-        log.info("%s: %s", name, figures)
+        log.log(logging.WARNING if needs_attention else logging.INFO, "%s: %s", name, figures)
         self.reports[name] = figures
 
     def _merge_upserts(self, name: str) -> None:

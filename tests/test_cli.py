@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from clickledger import cli
@@ -21,6 +24,11 @@ def test_the_help_describes_every_job(main, capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_job_list_is_complete():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| \[?`(\w+)`", listed, re.MULTILINE)) == set(all_jobs())
+
+
 def test_a_result_is_stored_and_shown(main, spark, messy, tmp_path, capsys):
     main(["source_freshness_check", f"--inputs={messy}", f"--output={tmp_path}", "--run-at=2025-06-01T08:00+02:00"])
     assert_matches_definition(Store(spark, tmp_path).read("source_freshness_check"), "source_freshness_check", messy)

@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 
 from clickledger.maintenance.attribution import ATTRIBUTION
+from clickledger.maintenance.commissions import INVOICES, merge_invoices
 from clickledger.plans import incremental
+from clickledger.plans.models import Models
 from clickledger.sources.store import Store
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.stopping import stopped_at
@@ -13,11 +15,12 @@ from tests.tables import add_file, invoice, may, write_tables
 
 
 @pytest.mark.parametrize(
-    "job", [
+    "job",
+    [
         incremental.incremental_attribution_refresh,
         incremental.merge_invoice_updates,
         incremental.backfill_commission_dates,
-    ]
+    ],
 )
 def test_a_restart_completes_the_job_and_a_replay_changes_nothing(spark, messy, tmp_path, job):
     with stopped_at(tmp_path, commit=2):
@@ -82,6 +85,14 @@ def test_a_refresh_rewrites_only_the_affected_orders(spark, tmp_path):
     assert sorted(row.order_id for row in last_write.collect()) == ["evicted", "late session", "late touch", "new"]
 
 
+def test_invoice_deliveries_may_come_in_any_order(spark, messy, tmp_path):
+    invoices, store = Models(spark, messy).staged_invoices, Store(spark, tmp_path)
+    for delivery in ("updated_at >= '2025-05-01'", "updated_at < '2025-05-01'"):
+        with store.commit() as draft:
+            merge_invoices(draft, invoices.where(delivery))
+    assert_matches_definition(store.read(INVOICES), "merge_invoice_updates", messy)
+
+
 def test_a_later_run_picks_up_what_the_feed_has_gained(spark, tmp_path):
     write_tables(tmp_path, invoices=[invoice("i1", "f1", None, 1, updated_at=may(2))])
     incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out")

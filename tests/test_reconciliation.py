@@ -100,3 +100,15 @@ def test_shifted_invoices_pair_only_with_their_first_choice(spark, tmp_path):
     )
     pairs = finance.shifted_invoice_pairs(spark, tmp_path).select("commission_date", "invoice_id", "shift_days")
     assert_same_rows(pairs.collect(), [(on(10), "between", 2)])
+
+
+def test_an_invoice_is_loose_if_any_booking_on_its_day_mismatches(spark, tmp_path):
+    bookings = {"all tolerated": [99, 101], "one low": [50, 100], "one high": [100, 150], "one blank": [100, None]}
+    write_tables(
+        tmp_path,
+        ledger=[booking(firm, on(10), 100) for firm in bookings]
+        + [booking(firm, on(11), amount) for firm, amounts in bookings.items() for amount in amounts],
+        invoices=[invoice("i1", firm, on(11), 100) for firm in bookings],
+    )
+    paired = {row.firm_id for row in finance.shifted_invoice_pairs(spark, tmp_path).collect()}
+    assert paired == {"one low", "one high", "one blank"}
