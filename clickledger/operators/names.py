@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import or_zero
 from clickledger.operators.frames import fan_out, stacked
 from clickledger.operators.keyed import first_per_key, having_keys, lookup
+from clickledger.session import shuffle_partitions
 from clickledger.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -64,9 +65,10 @@ def near_matches(texts: DataFrame, entries: DataFrame) -> DataFrame:
     )
     sized = entries.withColumns({"size": F.length("entry"), "shift": F.lit(0), "growth": F.lit(0)})
     aligned = having_keys(texts.select("text", alignments), sized, ["size"])
+    # Spark sizes a side by its names and not by their signatures, so it must not choose a broadcast.
     return (
         _signatures(aligned, "text", ["text"])
-        .join(_signatures(sized, "entry", entries.columns), "signature")
+        .join(_signatures(sized, "entry", entries.columns).hint("merge"), "signature")
         .drop("signature")
         .distinct()
         .withColumn("distance", F.levenshtein("text", "entry", MAX_DISTANCE))
@@ -86,7 +88,8 @@ def _signatures(rows: DataFrame, column: str, kept: list[str]) -> DataFrame:
     middle = F.substr(column, start(one + 1) + F.col("shift") + 1, start(other) - start(one + 1))
     end = F.substr(column, start(other + 1) + F.col("growth") + 1)
     signature = F.xxhash64("size", one, other, beginning, middle, end)
-    return rows.select("*", left_out).select(*kept, signature.alias("signature"))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), column)
+    return spread.select("*", left_out).select(*kept, signature.alias("signature"))
 
 
 def _normalized(name: str) -> Column:

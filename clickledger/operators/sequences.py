@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.ordering import Order, sort_columns
 from clickledger.operators.keyed import lookup
+from clickledger.session import shuffle_partitions
 from clickledger.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.clickledger.maxGroupRows"
@@ -48,7 +49,7 @@ class Sequences:
         """Measure the keys and cut the hot ones. This runs `rows`, so materialize costly input."""
         spark = rows.sparkSession
         limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         # Any key beyond this many has under a tenth of a partition's rows, and is an ordinary one.
         oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
         largest = oversized.orderBy(F.desc("count")).limit(10 * partitions).drop("count").toArrow()

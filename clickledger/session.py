@@ -32,3 +32,8 @@ def build_session(
     """Start or join a session. Without `master`, whatever launched the process decides."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's partition count, for the shuffles that adaptive execution must not coalesce."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

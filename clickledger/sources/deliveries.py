@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.times import as_utc, utc_literal
+from clickledger.functions.times import as_utc, utc_literal, utc_now
 from clickledger.operators.frames import side_by_side
 from clickledger.sources.scratch import temporary_steps
 from clickledger.sources.store import Draft, Store
@@ -32,26 +32,23 @@ def deliver(
 
     A commit names its delivery and records how far each feed has been read. The next delivery starts
     at that very time, in case further rows share it, so `apply` must not mind seeing a row again.
+    The record never runs ahead of the present, or one misdated row would hide all that follow it.
     """
-    arrival, progress = F.col(clock), store.snapshot().progress
-    applied = progress.get("deliveries", [])
-    marks = {name: datetime.fromisoformat(mark) for name, mark in progress.get("read_until", {}).items()}
-    newest = side_by_side(*(rows.agg(F.max(clock).alias(name)) for name, rows in feeds.items())).first().asDict()
+    arrival = F.col(clock)
+    newest = side_by_side(*(rows.agg(F.max(clock).alias(name)) for name, rows in feeds.items())).first()
 
     for cutoff in [*sorted(map(as_utc, cutoffs)), None]:
         label = f"before {cutoff}" if cutoff else "to date"
+        applied = store.snapshot().progress.get("deliveries", [])
         if cutoff and label in applied:
             continue
-        new, so_far = {}, {}
-        for name, rows in feeds.items():
-            start = marks.get(name, datetime.min)
-            end = min(newest[name] or start, cutoff - timedelta.resolution if cutoff else datetime.max)
-            marks[name] = max(start, end)
-            so_far[name] = rows.where(arrival <= utc_literal(marks[name]))
-            new[name] = so_far[name].where(arrival >= utc_literal(start))
-        applied = sorted({*applied, label})
         with temporary_steps(), store.commit() as draft:
+            new, so_far, read_until = {}, {}, draft.progress.setdefault("read_until", {})
+            for name, rows in feeds.items():
+                start = datetime.fromisoformat(read_until[name]) if name in read_until else datetime.min
+                end = max(start, min(newest[name] or start, cutoff - timedelta.resolution if cutoff else datetime.max))
+                so_far[name] = rows.where(arrival <= utc_literal(end))
+                new[name] = so_far[name].where(arrival >= utc_literal(start))
+                read_until[name] = min(end, utc_now()).isoformat()
             apply(draft, Delivery(new, so_far))
-            draft.progress.update(
-                deliveries=applied, read_until={name: mark.isoformat() for name, mark in marks.items()}
-            )
+            draft.progress["deliveries"] = sorted({*applied, label})

@@ -1,9 +1,10 @@
 """Incremental jobs survive stops and replays, and leave alone what they need not change."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from clickledger.functions.times import utc_now
 from clickledger.maintenance.attribution import ATTRIBUTION
 from clickledger.maintenance.commissions import INVOICES, merge_invoices
 from clickledger.plans import incremental
@@ -102,3 +103,10 @@ def test_a_later_run_picks_up_what_the_feed_has_gained(spark, tmp_path):
         incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out"), "merge_invoice_updates", tmp_path
     )
     assert Store(spark, tmp_path / "out").snapshot().progress["read_until"] == {"invoices": may(3).isoformat()}
+
+
+def test_a_row_from_the_future_hides_no_later_ones(spark, tmp_path):
+    for number, updated_at in (("misdated", datetime(2999, 1, 1)), ("next", utc_now() + timedelta(days=1))):
+        add_file(tmp_path, "invoices", [invoice(number, "f1", None, 1, updated_at=updated_at)])
+        current = incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out", cutoffs=[])
+    assert current.count() == 2

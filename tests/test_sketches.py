@@ -94,3 +94,9 @@ def test_full_sketches_stay_within_their_bounds(spark):
     sessions = numbers.select(F.lit("google"), F.lit("spring"), day, F.floor(number / 2))
     reach = sketches.campaign_reach(sessions.toDF("channel", "utm_campaign", "session_date", "visitor_id"))
     assert max(reach.collect())[3:] == pytest.approx((size / 3, size / 3, size / 2), rel=0.05)
+
+
+def test_a_value_just_heavy_enough_is_found_among_many_rare_ones(spark):
+    value = "CASE id % 500 WHEN 0 THEN 'heavy' WHEN 1 THEN if(id > 1, 'one short', NULL) ELSE string(id) END AS value"
+    rows = spark.range(500_000, numPartitions=4).selectExpr(value)
+    assert_same_rows(sketches.heavy_values(rows, ["value"]).collect(), [("value", "heavy", 1000, 500_000)])
