@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from clickledger.concurrency import in_parallel
 from clickledger.functions.numbers import money_total
-from clickledger.functions.ordering import Descending
 from clickledger.maintenance.arrivals import keep_first
 from clickledger.operators import orders, reconciliation
 from clickledger.operators.anomalies import is_anomaly, score_commissions
 from clickledger.operators.commissions import FIRM_DAY, by_firm_day
 from clickledger.operators.frames import stacked
-from clickledger.operators.keyed import first_per_key, lookup
+from clickledger.operators.keyed import lookup
 from clickledger.sources.scratch import materialize
 from clickledger.sources.store import Draft
 
@@ -23,22 +22,12 @@ RECONCILIATION = "commission_reconciliation_mart"
 ALERTS = "commission_alerts"
 FIRM_DAYS = "firm_day_commission"
 
-# Newest first. The other columns only settle ties, so that every run picks the same version.
-INVOICE_VERSION_ORDER = (
-    Descending("updated_at"),
-    "invoice_date",
-    "firm_id",
-    "invoice_amount_gbp",
-    "currency",
-    "status",
-)
-
 
 def merge_invoices(draft: Draft, invoices: DataFrame) -> None:
     """Keep each staged invoice's newest version, and when it was first seen."""
     versions = draft.with_stored(INVOICES, invoices.withColumn("first_seen_at", F.col("updated_at")), ["invoice_id"])
     first_seen = versions.groupBy("invoice_id").agg(F.min("first_seen_at").alias("first_seen_at"))
-    newest = first_per_key(versions.drop("first_seen_at"), ["invoice_id"], INVOICE_VERSION_ORDER)
+    newest = reconciliation.current_invoices(versions.drop("first_seen_at"))
     draft.upsert(INVOICES, newest.join(first_seen, "invoice_id"), ["invoice_id"])
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.numbers import percent
+from clickledger.functions.numbers import percent, ratio
 from clickledger.functions.times import utc_date
 from clickledger.operators.frames import fan_out, stacked
 
@@ -50,6 +50,36 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def daily_outages(
+    dated_tables: Mapping[str, DataFrame], days: int = 14, min_rise: float = 0.05, min_z_score: float = 4
+) -> DataFrame:
+    """How often each column is null per `day`, and whether that is an outage compared with the `days` before.
+
+    An outage must be both too large for chance, by a two-proportion test, and a rise of `min_rise`
+    at least: quiet days fail the first condition, and on huge ones any wobble would meet it.
+    """
+
+    def of_table(source: str, rows: DataFrame) -> DataFrame:
+        columns = [column for column in rows.columns if column != "day"]
+        nulls = (F.count_if(F.isnull(column)).alias(column) for column in columns)
+        counts = rows.where(F.isnotnull("day")).groupBy("day").agg(F.count("*").alias("total"), *nulls)
+        cells = fan_out({"source": source, "column_name": column, "missing": F.col(column)} for column in columns)
+        return counts.select("day", cells, "total")
+
+    before = Window.partitionBy("source", "column_name").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    missing, total = F.col("missing"), F.col("total")
+    missing_before, total_before = F.sum(missing).over(before), F.sum(total).over(before)
+    rate, usual_rate = ratio(missing, total), ratio(missing_before, total_before)
+    pooled = ratio(missing + missing_before, total + total_before)
+    z_score = ratio(rate - usual_rate, F.sqrt(pooled * (1 - pooled) * (1 / total + 1 / total_before)))
+    is_outage = (F.col("z_score") >= min_z_score) & (F.col("missing_rate") - F.col("usual_rate") >= min_rise)
+    return (
+        stacked(*(of_table(source, rows) for source, rows in dated_tables.items()))
+        .withColumns({"missing_rate": rate, "usual_rate": usual_rate, "z_score": z_score})
+        .withColumn("is_outage", is_outage.eqNullSafe(True))
+    )
+
+
 def date_coverage(dated_tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """First date, last date and days spanned, for each table and its date or time column."""
     ranges = (

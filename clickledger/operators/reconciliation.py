@@ -1,6 +1,6 @@
 """Does accounting bill what finance booked? Ledger against invoices, and why they differ."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -17,6 +17,9 @@ from clickledger.sources.scratch import materialize
 # Invoices with these statuses, or with none, bill nothing.
 EXCLUDED_STATUSES = ("void", "cancelled")
 
+# Newest first. The other columns only settle ties, so that every run picks the same version.
+VERSION_ORDER = (Descending("updated_at"), "invoice_date", "firm_id", "invoice_amount_gbp", "currency", "status")
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -41,6 +44,11 @@ def is_mismatch() -> Column:
     return F.col("reconciliation_status") == "mismatch"
 
 
+def current_invoices(invoices: DataFrame) -> DataFrame:
+    """The newest version of each staged invoice, whatever its status."""
+    return first_per_key(invoices, ["invoice_id"], VERSION_ORDER)
+
+
 def billed_amounts(invoices: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """The staged invoice rows that count, under the ledger's key. Every version and currency counts."""
     return invoices.where(~F.col("status").isin(*excluded)).select(
@@ -102,16 +110,15 @@ def three_way(
     orders: DataFrame, ledger: DataFrame, billed: DataFrame, tolerance: Tolerance = STANDARD_TOLERANCE
 ) -> DataFrame:
     """Per firm-day, what active orders earned, finance booked and accounting billed."""
-    sides = ("order_commission", "ledger_commission", "invoiced_commission")
+    active_orders = by_firm_day(orders).where("is_active_conversion")
+    sides = {
+        "order_commission": active_orders.withColumnRenamed("referral_bonus", "amount"),
+        "ledger_commission": ledger.withColumnRenamed("commission_amount", "amount"),
+        "invoiced_commission": billed.withColumnRenamed("invoiced_commission", "amount"),
+    }
     earned, booked, invoiced = map(F.col, sides)
-    amounts = stacked(
-        by_firm_day(orders).where("is_active_conversion").select(*FIRM_DAY, F.col("referral_bonus").alias(sides[0])),
-        ledger.select(*FIRM_DAY, F.col("commission_amount").alias(sides[1])),
-        billed.select(*FIRM_DAY, invoiced),
-    )
-    days = with_firm_day(amounts).groupBy("firm_id", "commission_date")
     so_far = Window.partitionBy("firm_id").orderBy("commission_date")
-    return days.agg(*(money_total(side).alias(side) for side in sides)).withColumns(
+    return _totals_per_firm_day(sides).withColumns(
         {
             "booking_status": tolerance.status(booked, earned),
             "billing_status": tolerance.status(invoiced, booked),
@@ -120,6 +127,23 @@ def three_way(
     )
 
 
+def superseded_effects(ledger: DataFrame, invoices: DataFrame, tolerance: Tolerance = STANDARD_TOLERANCE) -> DataFrame:
+    """The firm-days whose invoice total changes if only current versions count, with the status either way."""
+    sides = {
+        "ledger_commission": ledger.withColumnRenamed("commission_amount", "amount"),
+        "all_versions": billed_amounts(invoices).withColumnRenamed("invoiced_commission", "amount"),
+        "current_only": billed_amounts(current_invoices(invoices)).withColumnRenamed("invoiced_commission", "amount"),
+    }
+    booked, all_versions, current_only = map(F.col, sides)
+    changed = _totals_per_firm_day(sides).where(all_versions != current_only)
+    return changed.withColumns(
+        {
+            "status_on_all_versions": tolerance.status(all_versions, booked),
+            "status_on_current_only": tolerance.status(current_only, booked),
+        }
+    )
+
+
 def mismatch_causes(reconciled: DataFrame, ledger: DataFrame, invoices: DataFrame) -> DataFrame:
     """Every mismatch with its likeliest cause, judged by what its firm-day has on either side."""
     is_counted = ~F.col("status").isin(*EXCLUDED_STATUSES)
@@ -216,6 +240,13 @@ def shifted_invoice_pairs(
     )
 
 
+def _totals_per_firm_day(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """Each side's total `amount`, in a column named after it, for every firm-day that any side has."""
+    amounts = stacked(*(rows.select(*FIRM_DAY, F.col("amount").alias(side)) for side, rows in sides.items()))
+    days = with_firm_day(amounts).groupBy("firm_id", "commission_date")
+    return days.agg(*(money_total(side).alias(side) for side in sides))
+
+
 def _firm_day_states(ledger: DataFrame, billed: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Per firm-day: the ledger's total, whether it is billed, and whether `reconcile` finds a mismatch.
 

@@ -63,6 +63,12 @@ def mismatch_causes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def superseded_invoice_effects(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show where old versions and copies of invoices, which reconciliation counts, cause or hide a mismatch."""
+    models = Models(spark, inputs)
+    return reconciliation.superseded_effects(models.staged_ledger, models.staged_invoices)
+
+
 def mismatch_incidents(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group each firm's consecutive mismatching days into incidents, for one alert per problem."""
     return reconciliation.mismatch_incidents(Models(spark, inputs).commission_reconciliation)

@@ -21,6 +21,7 @@ JOINABLE_IDENTIFIERS = {
     "touches": ("affiliate_click_id", "affiliate_session_id", "visitor_id", "web_session_id"),
     "web_sessions": ("session_id", "distinct_id", "click_id_from_url"),
 }
+EVENT_TIMES = {"checkouts": "created_at", "touches": "event_at", "web_sessions": "session_date"}
 ORDER_ATTRIBUTES = ("status", "first_order", "account_size")
 
 # What an audit sample of 100 orders and 200 sessions must show.
@@ -44,6 +45,17 @@ def identifier_completeness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return profiling.completeness(_columns(spark, inputs, TRACKING_IDENTIFIERS))
 
 
+def identifier_outages(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Follow every identifier's loss day by day, from touch to order, and flag the days on which it jumped."""
+    sources = read_sources(spark, inputs, JOINABLE_IDENTIFIERS)
+    return profiling.daily_outages(
+        {
+            name: rows.select(utc_date(EVENT_TIMES[name]).alias("day"), *JOINABLE_IDENTIFIERS[name])
+            for name, rows in sources.items()
+        }
+    )
+
+
 def gap_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Size the attribution gap: the order rows without an affiliate session, and their commission."""
     return gaps.gap_summary(read_source(spark, inputs, "checkouts"))
@@ -56,8 +68,8 @@ def click_id_overlap(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def date_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the date ranges that orders and sessions cover."""
-    dates = {"checkouts": "created_at", "web_sessions": "session_date"}
-    return profiling.date_coverage({name: (read_source(spark, inputs, name), dates[name]) for name in dates})
+    sources = _orders_and_sessions(spark, inputs)
+    return profiling.date_coverage({name: (rows, EVENT_TIMES[name]) for name, rows in sources.items()})
 
 
 def orders_before_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from clickledger.plans import finance, warehouse
 from clickledger.sources.store import Store
 from tests.comparing import assert_same_rows
-from tests.tables import booking, invoice, money, write_tables
+from tests.tables import booking, invoice, may, money, write_tables
 
 DAY = date(2025, 5, 20)
 
@@ -112,3 +112,22 @@ def test_an_invoice_is_loose_if_any_booking_on_its_day_mismatches(spark, tmp_pat
     )
     paired = {row.firm_id for row in finance.shifted_invoice_pairs(spark, tmp_path).collect()}
     assert paired == {"one low", "one high", "one blank"}
+
+
+def test_superseded_invoices_cause_and_hide_mismatches(spark, tmp_path):
+    first = {"updated_at": may(21)}
+    write_tables(
+        tmp_path,
+        ledger=[booking(firm, DAY, 10) for firm in ("paid later", "voided later", "unchanged")],
+        invoices=[
+            *(invoice(firm, firm, DAY, 10, status="open", **first) for firm in ("paid later", "voided later")),
+            invoice("paid later", "paid later", DAY, 10),
+            invoice("voided later", "voided later", DAY, 10, status="void"),
+            invoice("unchanged", "unchanged", DAY, 10),
+        ],
+    )
+    effects = finance.superseded_invoice_effects(spark, tmp_path)
+    assert_same_rows(
+        effects.select("firm_id", "status_on_all_versions", "status_on_current_only").collect(),
+        [("paid later", "mismatch", "matched"), ("voided later", "matched", "mismatch")],
+    )
