@@ -58,7 +58,7 @@ def refresh_alerts(draft: Draft, ledger: DataFrame) -> None:
         of_firms = lookup(rows, since, ["firm_id"], "inner", match_nulls=True)
         return of_firms.where(F.col("commission_date") >= F.col("since")).drop("since")
 
-    history = lookup(draft.read(LEDGER), since, ["firm_id"], "left_semi", match_nulls=True)
+    history = materialize(lookup(draft.read(LEDGER), since, ["firm_id"], "left_semi", match_nulls=True))
     alerts = score_commissions(history).where(is_anomaly()).drop("anomaly_flag")
     withdrawn = draft.read(ALERTS, only=in_doubt) if draft.has(ALERTS) else None
     draft.upsert(ALERTS, in_doubt(alerts), FIRM_DAY, removed=withdrawn)
