@@ -16,6 +16,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The URI with its scheme and authority, which means the same place on every machine."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         files, path = self._resolve()
         return files.isFile(path)
@@ -43,12 +48,15 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file in one step, so that no reader sees a part of it. It must not exist."""
         files, path = self._resolve()
         unfinished = path.suffix(f".{uuid.uuid4().hex}.tmp")
         stream = files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if files.exists(path) or not files.rename(unfinished, path):

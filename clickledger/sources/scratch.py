@@ -21,7 +21,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/clickledger/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and return a scan of the result.
 
     Besides cutting the lineage, a written table has a known size, from which Spark decides whether
@@ -29,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.parquet(folder, mode="errorifexists", compression=compression)
     _temporary_steps.get([]).append(SharedPath(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
