@@ -42,6 +42,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -116,7 +118,9 @@ def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
 
 
 def _is_independent(test: pytest.Function) -> bool:
-    return test.path.parent == Path(__file__).parent and _fixtures(test) <= READ_ONLY_FIXTURES | {"tmp_path"}
+    unavailable = set() if "TEST_DATA_DIR" in os.environ else {"sample_data"}
+    fixtures, is_ours = _fixtures(test), test.path.is_relative_to(Path(__file__).parent)
+    return is_ours and bool(fixtures) and fixtures <= READ_ONLY_FIXTURES - unavailable | {"tmp_path"}
 
 
 def _parameters(test: pytest.Function) -> dict:
