@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.executors import Batches, map_batches, map_groups
 from clickledger.llm.arrays import slices
-from clickledger.llm.steps import Batches, map_batches, map_groups
 
 UNDETERMINED = "und"
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.executors import Batches, map_batches
 from clickledger.llm.arrays import list_offsets, offsets_of, owners, pack, slices, unpack
 from clickledger.llm.round_robin import RoundRobin
-from clickledger.llm.steps import Batches, map_batches, store_step
+from clickledger.llm.steps import store_step
 from clickledger.llm.tokenization import Vocabulary, tokenize
 from clickledger.session import shuffle_partitions
 

@@ -3,13 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.llm.cross_entropy import cross_entropy_difference
 from clickledger.llm.decontamination import flag_contamination
+from clickledger.llm.html.extraction import composed_pages, extract_main_text, fit_extractor, label_by_markup
 from clickledger.llm.language import fit_language_model, identify_languages
 from clickledger.llm.line_dedup import deduplicate_lines
 from clickledger.llm.packing import pack_mixture
+from clickledger.llm.sampling import bounded_sample
 from clickledger.llm.simhash import simhash_components
+from clickledger.llm.steps import broadcast_if_small, store_step
 from clickledger.llm.token_files import read_token_files, write_token_files
 from clickledger.llm.tokenization import Vocabulary
+from clickledger.llm.top_k import quantize, top_inner_products
+from clickledger.llm.toxicity.classifier import fit_toxicity_model, score_toxicity
+from clickledger.operators.keyed import lookup
 from clickledger.sources.scratch import fresh_folder
 
 
@@ -27,11 +34,41 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's cross-entropy under the documents labelled as good, less that under the whole corpus."""
+    good = read_table(spark, folder, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("is_target"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return cross_entropy_difference(lookup(docs, broadcast_if_small(good.where("is_target")), ["doc_id"]))
+
+
+def page_main_texts(spark: SparkSession, folder: str, own_pages: int = 300, layouts: int = 1500) -> DataFrame:
+    """Each page's article, by trees that learn from `own_pages` of the table and from composed `layouts`."""
+    pages = read_table(spark, folder, "pages")
+    sampled_ids = F.broadcast(bounded_sample(pages.select("page_id"), "page_id", own_pages))
+    labelled = label_by_markup(pages.join(sampled_ids, "page_id", "left_semi")).union(composed_pages(spark, layouts))
+    texts = extract_main_text(pages, fit_extractor(store_step(labelled)))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, word for word or with other numbers, names and units."""
     return flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    scores = score_toxicity(docs, fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def token_file_contents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     output = output or fresh_folder(spark, "tokens")

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.executors import Batches, map_batches
 from clickledger.llm.arrays import list_offsets, owners, pack, slices, unpack
-from clickledger.llm.steps import Batches, map_batches, store_step
+from clickledger.llm.steps import store_step
 from clickledger.operators.graphs import connected_components
 from clickledger.operators.keyed import lookup
 

@@ -1,23 +1,10 @@
-"""Running this package's code on executors, and keeping results between the steps of an operator."""
+"""Keeping results between the steps of an operator."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterator
-from pathlib import Path
-from threading import Lock
+from pyspark.sql import DataFrame
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-import clickledger
-from clickledger.sources.paths import SharedPath
-from clickledger.sources.scratch import fresh_folder, materialize
-
-Batches = Iterator[pa.RecordBatch]
+from clickledger.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied_applications: set[str] = set()
-_supplying = Lock()
 
 
 def store_step(rows: DataFrame) -> DataFrame:
@@ -27,37 +14,19 @@ def store_step(rows: DataFrame) -> DataFrame:
     largest step and not that of all its steps together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    was_on = settings.get(_SHUFFLE_CLEANUP) == "true"
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, compression="zstd")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-
-
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a function that uses this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
-def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """`applyInArrow` for a function that uses this library. The caller bounds the size of a group."""
-    supply_library(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(lambda group: function(group), schema)
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable on every executor, including those that join later."""
-    context = spark.sparkContext
-    with _supplying:
-        if context.applicationId in _supplied_applications:
-            return
-        package, content = Path(clickledger.__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = SharedPath(spark, f"{fresh_folder(spark, 'library')}.zip")
-        target.create_bytes(content.getvalue())
-        context.addPyFile(target.qualified())
-        _supplied_applications.add(context.applicationId)
+        if not was_on:
+            settings.unset(_SHUFFLE_CLEANUP)
+
+
+def broadcast_if_small(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Store a table of a few numbers per row, and mark it for broadcast if it has at most `max_rows`.
+
+    Joining a corpus to it then moves no text. A larger table is joined by a shuffle, with the same result.
+    """
+    stored = store_step(keys)
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored

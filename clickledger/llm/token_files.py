@@ -26,9 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.executors import Batches, map_batches
 from clickledger.llm import stream_vbyte
 from clickledger.llm.arrays import offsets_of, pack, slices, unpack
-from clickledger.llm.steps import Batches, map_batches, store_step
+from clickledger.llm.steps import store_step
 from clickledger.llm.tokenization import Vocabulary, tokenize
 from clickledger.session import shuffle_partitions
 from clickledger.sources.paths import SharedPath

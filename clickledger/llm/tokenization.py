@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from clickledger.executors import Batches, map_batches
 from clickledger.llm.arrays import pack, slices, unpack
-from clickledger.llm.steps import Batches, map_batches
 from clickledger.llm.words import WordTranslator
 
 _SLICE_BYTES, _TEXTS_PER_CALL = 4 << 20, 4096

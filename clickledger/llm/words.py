@@ -30,6 +30,8 @@ class WordTranslator:
         content, text_offsets = unpack(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-2] = ((content[:-1] == 0x20) | (content[:-1] == 0x0A)) & _STARTS_WORD[content[1:]]
+        # White space that ends a text is not followed by the first word of the next.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(content, cuts, pa.large_binary()).dictionary_encode()
@@ -48,3 +50,10 @@ class WordTranslator:
             if len(words[place]) <= _MAX_REMEMBERED_LENGTH:
                 self._remembered[words[place]] = answer
         return answers
+
+
+def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ordered pair of 64-bit hashes, mixed with the constants of SplitMix64."""
+    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed ^ mixed >> 27).view(np.int64)

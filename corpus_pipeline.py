@@ -11,12 +11,11 @@ from clickledger.llm.decontamination import find_contamination
 from clickledger.llm.line_dedup import deduplicate_lines
 from clickledger.llm.queries import held_out_languages, read_table, training_pieces
 from clickledger.llm.simhash import simhash_components
-from clickledger.llm.steps import store_step
+from clickledger.llm.steps import broadcast_if_small, store_step
 from clickledger.operators.keyed import lookup
 from clickledger.sources.scratch import fresh_folder, temporary_steps
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in `dropped`. Few enough ids are broadcast, so that no text is shuffled."""
-    ids = store_step(dropped.select("doc_id").distinct())
-    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    ids = broadcast_if_small(dropped.select("doc_id").distinct())
     return lookup(docs.select(*DOCUMENT_COLUMNS), ids, ["doc_id"], "left_anti", match_nulls=True)
