@@ -51,11 +51,11 @@ def json_members(body: Column, *names: str) -> Column:
     marker = F.xxhash64(body)
     framed = F.concat(F.lit('{"items":['), body, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]}"))
     members = ", ".join(f"`{name}`: variant" for name in names)
-    schema = f"items array<struct<{members}, _end: bigint>>, unreadable string"
+    schema = f"items array<struct<{members}, _end: variant>>, unreadable string"
 
     def first_item(parsed: Column) -> Column:
         items = parsed["items"]
-        whole = parsed["unreadable"].isNull() & (F.get(items, 1)["_end"] == marker)
+        whole = parsed["unreadable"].isNull() & (F.get(items, 1)["_end"].try_cast("bigint") == marker)
         return F.when(whole, F.get(items, 0))
 
     # Binding the parse result to a lambda variable has it evaluated once per row.
