@@ -1,71 +1,85 @@
-"""Absorbing Markov chains."""
+"""Absorbing Markov chains that were fitted to counted walks."""
+
+from collections.abc import Callable
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.executors import map_groups
 from clickledger.operators.frames import stacked
+from clickledger.session import shuffle_partitions
 from clickledger.sources.scratch import materialize
 
-# Up to this many states, the chain is an 8 MB matrix that is inverted directly.
-MAX_DENSE_STATES = 1000
-
-_NEGLIGIBLE = 1e-17
+_STATES_PER_TASK, _VALUES_AT_ONCE = 64, 1 << 22
+_DIRECTIONS, _TOLERANCE = 30, 1e-14
 
 
-def absorption(moves: DataFrame, exits: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def absorption(moves: DataFrame, states: DataFrame) -> DataFrame:
     """For a walk from each `state`: the chance it is `absorbed` by the goal, and its `expected_visits` there.
 
-    `moves` has the `probability` of each step from `source` to `target`, and `exits`, for every
-    `state`, the `probability` of stepping to the goal. The rest is lost. Every walk must end.
+    `moves` counts the `steps` from each `source` to each `target`. `states` counts each state's `visits`
+    and the `wins` that followed one directly; its other visits were followed by a step or ended in a loss.
     `absorbed` is exactly zero for a state from which the goal cannot be reached.
+
+    Each state needs a sparse linear system of its own. The states are dealt over tasks, which each get
+    the distinct moves and solve for a few states at a time. No table of all pairs of states is formed.
+    """
+    tasks = max(1, min(shuffle_partitions(states.sparkSession), ceil(states.count() / _STATES_PER_TASK)))
+    copies = stacked(moves, states).withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    solve = partial(_solve_share, tasks=tasks)
+    schema = "state string, absorbed double, expected_visits double"
+    return materialize(map_groups(copies.repartition(4 * tasks, "task"), "task", solve, schema))
+
+
+def _solve_share(chain: pa.Table, tasks: int) -> pa.Table:
+    """Solve for every `tasks`-th state.
+
+    No state is entered or left more often than it is visited. With rows and columns scaled by the root of
+    the visits, the system is therefore positive definite, and a minimal-residual method must converge.
     """
-    states = exits.limit(max_dense_states + 1).collect()
-    if len(states) > max_dense_states:
-        return _solve_by_joins(moves, exits)
-
-    index = {row["state"]: position for position, row in enumerate(states)}
-    step, to_goal = np.zeros((len(index), len(index))), np.array([row["probability"] for row in states])
-    for move in moves.collect():
-        step[index[move["source"]], index[move["target"]]] = move["probability"]
-    visits = np.linalg.inv(np.eye(len(index)) - step)
-    solution = {
-        "state": pa.array(list(index), pa.string()),
-        "absorbed": np.where(_can_reach(step > 0, to_goal > 0), visits @ to_goal, 0.0),
-        "expected_visits": visits.diagonal().copy(),
-    }
-    return moves.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _can_reach(has_step: np.ndarray, reaches: np.ndarray) -> np.ndarray:
-    while ((further := reaches | has_step @ reaches) != reaches).any():
-        reaches = further
-    return reaches
-
-
-def _solve_by_joins(moves: DataFrame, exits: DataFrame) -> DataFrame:
-    """Sum the walks of all lengths, doubling the length covered with every pass."""
-    visits = exits.selectExpr("state AS source", "state AS target", "1D AS probability")
-    stride = materialize(moves)
-    while not stride.where(F.col("probability") > _NEGLIGIBLE).isEmpty():
-        visits = materialize(_total(stacked(visits, _followed_by(stride, visits))))
-        stride = materialize(_total(_followed_by(stride, stride)))
-
-    ends = exits.select(F.col("state").alias("target"), F.col("probability").alias("to_goal"))
-    returns = F.when(F.col("source") == F.col("target"), F.col("probability"))
-    return (
-        visits.join(ends, "target")
-        .groupBy(F.col("source").alias("state"))
-        .agg(F.sum(F.col("probability") * F.col("to_goal")).alias("absorbed"), F.sum(returns).alias("expected_visits"))
-    )
-
-
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    arriving = first.withColumnsRenamed({"target": "via", "probability": "so_far"})
-    walks = arriving.join(second.withColumnRenamed("source", "via"), "via")
-    return walks.select("source", "target", (F.col("so_far") * F.col("probability")).alias("probability"))
-
-
-def _total(walks: DataFrame) -> DataFrame:
-    return walks.groupBy("source", "target").agg(F.sum("probability").alias("probability"))
+    states, moves = chain.filter(chain["state"].is_valid()).sort_by("state"), chain.filter(chain["state"].is_null())
+    moves = moves.sort_by([("source", "ascending"), ("target", "ascending")])
+    source, target = (pc.index_in(moves[end], states["state"]).to_numpy() for end in ("source", "target"))
+    scale = np.sqrt(states["visits"].to_numpy())
+    weights = moves["steps"].to_numpy() / (scale[source] * scale[target])
+    leaving, starts = np.unique(source, return_index=True)
+
+    def multiply(vectors: np.ndarray) -> np.ndarray:
+        products = vectors.copy()
+        products[:, leaving] -= np.add.reduceat(vectors[:, target] * weights, starts, axis=1)
+        return products
+
+    own = np.arange(chain["task"][0].as_py(), len(states), tasks)
+    at_once, visits = max(1, _VALUES_AT_ONCE // (len(moves) + 2 * _DIRECTIONS * len(states))), []
+    for block in np.split(own, range(at_once, len(own), at_once)):
+        is_own = block[:, None] == np.arange(len(states))
+        visits.append(_solve(multiply, is_own.astype(float))[is_own])
+    absorbed = _solve(multiply, states["wins"].to_numpy()[None] / scale)[0].clip(0) / scale
+    columns = [states["state"].take(own), absorbed[own], np.concatenate(visits)]
+    return pa.table(columns, names=["state", "absorbed", "expected_visits"])
+
+
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The rows that `multiply` turns into those of `wanted`, by restarted generalised conjugate residuals."""
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", left, right)[:, None]
+
+    solution, residual, searched = np.zeros_like(wanted), wanted.copy(), []
+    while (is_open := dot(residual, residual) > _TOLERANCE**2 * dot(wanted, wanted)).any():
+        direction = residual * is_open
+        image = multiply(direction)
+        for earlier_direction, earlier_image in searched:
+            overlap = dot(image, earlier_image)
+            direction, image = direction - overlap * earlier_direction, image - overlap * earlier_image
+        length = np.where(is_open, np.sqrt(dot(image, image)), 1)
+        direction, image = direction / length, image / length
+        step = dot(residual, image)
+        solution, residual = solution + step * direction, residual - step * image
+        searched = [*searched, (direction, image)] if len(searched) + 1 < min(_DIRECTIONS, wanted.shape[1]) else []
+    return solution

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.frames import fan_out, stacked
-from clickledger.operators.keyed import lookup
+from clickledger.operators.keyed import having_keys, lacking_keys, lookup
 from clickledger.sources.scratch import materialize
 
 
@@ -28,26 +28,41 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, targets: DataFrame) ->
     """For each reachable target `node`: the fewest `hops` to a source, and the smallest such `source`.
 
     `edges` has two columns and the others one. The search spreads from all sources at once, one hop
-    per pass, and edges are dropped as it passes them, so later passes read less and less.
+    per pass, and ends as soon as every target that can be reached has been.
     """
     left, right = map(F.col, edges.columns)
     both_ways = fan_out([{"node": left, "neighbour": right}, {"node": right, "neighbour": left}])
-    unexplored = materialize(edges.select(both_ways))
-    frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        crossed = lookup(unexplored, frontier, ["node"], "inner").select(F.col("neighbour").alias("node"), "source")
-        # In an undirected graph, a neighbour that was seen before lies in one of the last two levels.
-        seen = (level.select("node", F.lit(True).alias("seen")) for level in levels[-2:])
-        nodes = stacked(crossed, *seen).groupBy("node")
-        reached = nodes.agg(F.min("source").alias("source"), F.max("seen").alias("seen"))
-        frontier = materialize(reached.where(F.isnull("seen")).drop("seen"))
-        # Rewriting the edges after hops 1, 2, 4, 8 and so on pays for itself; after every hop it would not.
-        if len(levels).bit_count() == 1:
-            unexplored = materialize(lookup(unexplored, stacked(*levels).select("node"), ["node"], "left_anti"))
-        levels.append(frontier)
+    unexplored, targets = materialize(edges.select(both_ways)), materialize(targets.toDF("node").distinct())
+    levels = [materialize(sources.toDF("node").withColumn("source", F.col("node")))]
+    unsettled = lacking_keys(having_keys(targets, unexplored, ["node"]), levels[0], ["node"]).count()
+    while unsettled:
+        levels.append(materialize(_next_level(unexplored, levels)))
+        unsettled -= levels[-1].join(targets, "node", "left_semi").count()
+        # After one hop, much less of the graph is left to examine.
+        if unsettled and len(levels) == 2:
+            unexplored = materialize(_worth_searching(unexplored, levels, targets))
+            unsettled = having_keys(targets.toDF("neighbour"), unexplored, ["neighbour"]).count()
     found = stacked(*(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
-    return found.join(targets.toDF("node").distinct(), "node", "left_semi")
+    return found.join(targets, "node", "left_semi")
+
+
+def _next_level(edges: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    crossed = lookup(edges, levels[-1], ["node"], "inner").select(F.col("neighbour").alias("node"), "source")
+    # In an undirected graph, a neighbour that was seen before lies in one of the last two levels.
+    seen = (level.select("node", F.lit(True).alias("seen")) for level in levels[-2:])
+    reached = stacked(crossed, *seen).groupBy("node").agg(F.min("source").alias("source"), F.max("seen").alias("seen"))
+    return reached.where(F.isnull("seen")).drop("seen")
+
+
+def _worth_searching(edges: DataFrame, levels: list[DataFrame], targets: DataFrame) -> DataFrame:
+    """The edges into those unreached components that both touch the last level and hold a target."""
+    reached = stacked(*levels).select("node")
+    onward = materialize(lacking_keys(edges, reached.toDF("neighbour"), ["neighbour"]))
+    roots = connected_components(lacking_keys(onward, reached, ["node"])).toDF("neighbour", "root")
+    placed = materialize(lookup(onward, roots, ["neighbour"]).withColumn("root", F.coalesce("root", "neighbour")))
+    touched = having_keys(placed, levels[-1], ["node"])
+    wanted = having_keys(placed, targets.toDF("neighbour"), ["neighbour"])
+    return having_keys(placed, having_keys(wanted, touched, ["root"]), ["root"]).drop("root")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def markov_credit(sessions: DataFrame) -> DataFrame:
 
     Removing a channel loses the journeys that reach it and would have converted from there. A chain
     fitted to counts visits a channel as often as the journeys did, so the journeys that reach it are
-    its sessions divided by the expected visits once there, and one solve serves all channels.
+    its sessions divided by the expected visits once there.
     """
     state = F.to_json(F.array("channel"))
     steps = materialize(
@@ -96,10 +96,9 @@ def markov_credit(sessions: DataFrame) -> DataFrame:
     channels = steps.groupBy(F.col("target").alias("state"), "channel").agg(
         F.sum("steps").alias("sessions"), F.sum("conversions").alias("conversions")
     )
-    moves = steps.join(channels.select(F.col("state").alias("source"), "sessions"), "source")
     solved = absorption(
-        moves.select("source", "target", ratio("steps", "sessions").alias("probability")),
-        channels.select("state", ratio("conversions", "sessions").alias("probability")),
+        steps.where(F.isnotnull("source")).select("source", "target", "steps"),
+        channels.select("state", F.col("sessions").alias("visits"), F.col("conversions").alias("wins")),
     )
 
     lost = F.col("sessions") / F.col("expected_visits") * F.col("absorbed")

@@ -1,6 +1,6 @@
 """Matching hand-typed firm names to the firm master, allowing for up to two slips."""
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ MAX_DISTANCE = 2
 # More pieces make signatures more selective, and more numerous.
 _PIECES = 8
 
+# A signature is crowded if it makes more than this many pairs for each row that has it.
+_PAIRS_PER_SIGNATURE_ROW = 8
+
 
 def suggest_firms(ledger: DataFrame, firms: DataFrame) -> DataFrame:
     """For each name on ledger rows without a firm id, the listed firm it is closest to, if only one is."""
@@ -49,12 +52,19 @@ def suggest_firms(ledger: DataFrame, firms: DataFrame) -> DataFrame:
 
 
 def near_matches(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every `text` with every `entry` row within two edits of it, and their Levenshtein `distance`.
+    """Every `text` with every `entry` row within two edits of it, and their Levenshtein `distance`."""
+    compared = candidate_pairs(texts, entries).withColumn("distance", F.levenshtein("text", "entry", MAX_DISTANCE))
+    return compared.where(F.col("distance") >= 0).distinct()
+
+
+def candidate_pairs(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs of a `text` and an `entry` row, some repeated, among which are all that lie within two edits.
 
     An entry is cut into a fixed number of pieces. Two edits touch at most two of them, so for some
     pair of pieces the text has the entry's beginning, middle and end around them unchanged, the
-    middle at most shifted. Those remainders are the join key: no match is missed, only near misses
-    are compared, and a long name costs no more keys than a short one.
+    middle at most shifted. Those remainders are the join key, and a long name costs no more keys than
+    a short one. Names that differ only within two pieces would all share a key, however. Such a
+    crowded key is extended by each way of deleting up to two characters from the pieces it leaves out.
     """
     edits = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
     alignments = fan_out(
@@ -65,31 +75,44 @@ def near_matches(texts: DataFrame, entries: DataFrame) -> DataFrame:
     )
     sized = entries.withColumns({"size": F.length("entry"), "shift": F.lit(0), "growth": F.lit(0)})
     aligned = having_keys(texts.select("text", alignments), sized, ["size"])
+    sides = _signatures(aligned, "text", ["text"]), _signatures(sized, "entry", entries.columns)
+    is_crowded = F.count("text") * F.count("entry") > _PAIRS_PER_SIGNATURE_ROW * F.count("*")
+    counted = stacked(*sides).groupBy("signature").agg(is_crowded.alias("is_crowded"))
+    crowded = materialize(counted.where("is_crowded"))
+    typed, listed = (_refined(lookup(side, crowded, ["signature"])) for side in sides)
     # Spark sizes a side by its names and not by their signatures, so it must not choose a broadcast.
-    return (
-        _signatures(aligned, "text", ["text"])
-        .join(_signatures(sized, "entry", entries.columns).hint("merge"), "signature")
-        .drop("signature")
-        .distinct()
-        .withColumn("distance", F.levenshtein("text", "entry", MAX_DISTANCE))
-        .where(F.col("distance") >= 0)
-    )
+    return typed.join(listed.hint("merge"), "signature").drop("signature")
 
 
 def _signatures(rows: DataFrame, column: str, kept: list[str]) -> DataFrame:
-    """A hash of what is left of `column` for each choice of two pieces to leave out."""
-    left_out = fan_out({"one": one, "other": other} for one, other in combinations(range(_PIECES), 2))
-    one, other = F.col("one"), F.col("other")
+    """For each choice of two pieces of `column`: those as `left_out`, and a hash of the rest as `signature`."""
+    choices = fan_out({"one": one, "other": other} for one, other in combinations(range(_PIECES), 2))
+    one, other, shift = F.col("one"), F.col("other"), F.col("shift")
 
     def start(piece: Column) -> Column:
         return (piece * F.col("size") / _PIECES).cast("int")
 
-    beginning = F.substr(column, F.lit(1), start(one))
-    middle = F.substr(column, start(one + 1) + F.col("shift") + 1, start(other) - start(one + 1))
-    end = F.substr(column, start(other + 1) + F.col("growth") + 1)
-    signature = F.xxhash64("size", one, other, beginning, middle, end)
+    cuts = start(one), start(one + 1) + shift, start(other) + shift, start(other + 1) + F.col("growth")
+    beginning, first, middle, second, end = (
+        F.substr(column, begin + 1, stop - begin) for begin, stop in pairwise([F.lit(0), *cuts, F.length(column)])
+    )
+    signature = F.xxhash64("size", one, other, beginning, middle, end).alias("signature")
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), column)
-    return spread.select("*", left_out).select(*kept, signature.alias("signature"))
+    return spread.select("*", choices).select(*kept, signature, F.concat(first, second).alias("left_out"))
+
+
+def _refined(signed: DataFrame) -> DataFrame:
+    """Texts within two edits of each other become equal when up to two characters are deleted from each."""
+
+    def shortened(text: Column) -> Column:
+        places = F.sequence(F.lit(0), F.length(text))
+        return F.transform(places, lambda at: F.concat(F.substr(text, F.lit(1), at), F.substr(text, at + 2)))
+
+    variants = F.array("left_out")
+    for _ in range(MAX_DISTANCE):
+        variants = F.array_distinct(F.flatten(F.transform(variants, shortened)))
+    each = signed.withColumn("variant", F.explode_outer(F.when(F.col("is_crowded"), variants)))
+    return each.withColumn("signature", F.xxhash64("signature", "variant")).drop("left_out", "is_crowded", "variant")
 
 
 def _normalized(name: str) -> Column:

@@ -2,12 +2,17 @@
 
 import random
 from itertools import pairwise
+from string import ascii_lowercase
+from unittest.mock import Mock
 
+import duckdb
+import numpy as np
 import pytest
 
+from clickledger.operators import graphs
 from clickledger.operators.chains import absorption
 from clickledger.operators.graphs import connected_components, nearest_sources
-from clickledger.operators.names import near_matches
+from clickledger.operators.names import candidate_pairs, near_matches
 from tests.brute_force import edit_distance
 from tests.comparing import assert_same_rows
 
@@ -28,19 +33,66 @@ def test_the_nearest_source_is_found_at_any_distance(spark):
     assert_same_rows(found.collect(), [(0, 0, 0), (10, 0, 10), (11, 20, 9), (30, 0, 4)])
 
 
-@pytest.mark.parametrize("max_dense_states", [10, 1])
-def test_a_chain_is_solved_alike_whatever_its_size(spark, max_dense_states):
-    moves = [("a", "b", 0.5), ("b", "a", 0.5), ("a", "dead end", 0.25), ("dead end", "dead end", 0.5)]
-    exits = [("a", 0.0), ("b", 0.3), ("dead end", 0.0)]
-    solved = absorption(
-        spark.createDataFrame(moves, ["source", "target", "probability"]),
-        spark.createDataFrame(exits, ["state", "probability"]),
-        max_dense_states,
+@pytest.mark.parametrize("targets", [[1], [1, 1050, 7777]], ids=["all settled", "some unreachable"])
+def test_long_irrelevant_chains_add_no_search_pass(spark, monkeypatch, targets):
+    monkeypatch.setattr(graphs, "_next_level", passes := Mock(wraps=graphs._next_level))
+    edges = spark.createDataFrame([*pairwise(range(60)), *pairwise(range(1000, 1060))], "one long, other long")
+    found = nearest_sources(edges, *(spark.createDataFrame(nodes, "long") for nodes in ([0], targets)))
+    assert (found.select("node", "hops").collect(), passes.call_count) == ([(1, 1)], 1)
+
+
+def solved_chain(spark, moves, states):
+    return absorption(
+        spark.createDataFrame(moves, "source string, target string, steps long"),
+        spark.createDataFrame(states, "state string, visits long, wins long"),
     ).collect()
+
+
+def test_a_small_chain_with_a_dead_end(spark):
+    moves = [("a", "b", 10), ("b", "a", 10), ("a", "dead end", 5), ("dead end", "dead end", 5)]
+    solved = solved_chain(spark, moves, [("a", 20, 0), ("b", 20, 6), ("dead end", 10, 0)])
     assert_same_rows(solved, [("a", 0.2, 4 / 3), ("b", 0.4, 4 / 3), ("dead end", 0.0, 2.0)])
     assert min(row.absorbed for row in solved) == 0
 
 
+def test_a_large_chain_with_a_hub_and_a_crawler_matches_a_dense_solve(spark):
+    dice, size = random.Random(0), 1200
+    walks = [[dice.choice([0, dice.randrange(size)]) for _ in range(dice.randrange(8))] for _ in range(5000)]
+    walks = [[number % size, *walk] for number, walk in enumerate(walks)] + [[1, 2, 3] * 20_000]
+    steps, visits, wins = np.zeros((size, size), int), np.zeros(size, int), np.zeros(size, int)
+    for walk in walks:
+        np.add.at(steps, (walk[:-1], walk[1:]), 1)
+        np.add.at(visits, walk, 1)
+        wins[walk[-1]] += dice.random() < 0.2
+    moves = [(str(source), str(target), int(steps[source, target])) for source, target in np.argwhere(steps)]
+    names = list(map(str, range(size)))
+    inverse = np.linalg.inv(np.eye(size) - steps / visits[:, None])
+    assert_same_rows(
+        solved_chain(spark, moves, list(zip(names, visits.tolist(), wins.tolist()))),
+        zip(names, (inverse @ (wins / visits)).tolist(), inverse.diagonal().tolist()),
+    )
+
+
+def test_names_with_one_long_ending_do_not_all_pair_up(spark):
+    dice = random.Random(0)
+
+    def names(count: int):
+        entries = ["".join(dice.choices(ascii_lowercase, k=6)) + " capital trading limited" for _ in range(count)]
+        texts = [name[:2] + dice.choice(["", "x", "xy", "xyz"]) + name[3:] for name in entries]
+        sides = {"text": texts, "entry": entries}
+        return [spark.createDataFrame(sorted(set(values)), "string").toDF(name) for name, values in sides.items()]
+
+    texts, entries = names(2000)
+    assert candidate_pairs(texts, entries).count() < 2.5 * candidate_pairs(*names(1000)).count() < 1_000_000
+    connection = duckdb.connect()
+    connection.register("texts", texts.toArrow())
+    connection.register("entries", entries.toArrow())
+    # A shared ending changes no distance, so the brute force may leave it out.
+    distance = "levenshtein(text[:-23], entry[:-23])"
+    all_pairs = connection.sql(f"SELECT text, entry, {distance} AS distance FROM texts, entries WHERE distance <= 2")
+    assert_same_rows(near_matches(texts, entries).collect(), all_pairs.fetchall())
+
+
 def test_no_near_match_is_missed(spark):
     dice, letters = random.Random(0), "abé😀 "
 
