@@ -1,30 +1,29 @@
 """A logistic regression that takes columns as they come: null, unseen or of any cardinality.
 
-It is fitted by Newton's method, which needs about six passes over the rows where gradient methods
-need fifty or more. The fitted model is a small table of weights, applied as a column expression.
+Every category is hashed into a sparse vector, so even the rarest has a weight and none is left out.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.concurrency import in_parallel
-from clickledger.functions.numbers import or_zero
 from clickledger.operators.frames import constant_rows, stacked
+from clickledger.sources.scratch import materialize
 
-# The commonest categories get a weight of their own; all others count as average.
-_WEIGHTED_CATEGORIES = 400
+HASHED_FEATURES_SETTING = "spark.clickledger.hashedFeatures"
+DEFAULT_HASHED_FEATURES = 1 << 17
 
 # The L2 penalty in rows' worth of evidence, which keeps a rare category close to the average.
 _PRIOR_STRENGTH = 20.0
 
-_INTERCEPT = "(every row)"
+_VECTOR, _CHANCES = "_vector", "_chances"
 
 
 @dataclass(frozen=True)
@@ -34,61 +33,53 @@ class Features:
     categories: Mapping[str, Column]
     numbers: Mapping[str, Column]
 
-    def tokens(self) -> Column:
-        """The row's categories as `name=value`. Being null is a category, also for a number."""
-        named = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.categories.items()]
-        nulls = [F.when(value.isNull(), f"no {name}") for name, value in {**self.categories, **self.numbers}.items()]
-        return F.array_compact(F.array(F.lit(_INTERCEPT), *named, *nulls))
+    def columns(self) -> dict[str, Column]:
+        """What is hashed. Being null is a category, also for a number."""
+        return {
+            **{f"_category_{name}": value.cast("string") for name, value in self.categories.items()},
+            **{f"_number_{name}": value.cast("double") for name, value in self.numbers.items()},
+            **{f"_no_{name}": F.when(value.isNull(), "") for name, value in {**self.categories, **self.numbers}.items()},
+        }
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """For each outcome, the weight of every token and number in its log odds."""
+    """One regression per outcome, all over the same hashed features."""
 
     features: Features
-    weights: Sequence[Mapping[str, float]]
+    hasher: FeatureHasher
+    models: Sequence[LogisticRegressionModel]
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Features, *outcomes: Column) -> "Classifier":
         """Fit one regression per outcome, a flag, on the rows where none of them is null."""
-        labels = [f"outcome_{number}" for number in range(len(outcomes))]
-        examples = rows.select(
-            features.tokens().alias("tokens"),
-            *(value.cast("double").alias(name) for name, value in features.numbers.items()),
-            *(outcome.cast("int").alias(label) for outcome, label in zip(outcomes, labels)),
-        ).dropna(subset=labels)
+        spark, inputs = rows.sparkSession, features.columns()
+        labels = {f"_outcome_{number}": outcome.cast("int") for number, outcome in enumerate(outcomes)}
+        examples = rows.withColumns(inputs | labels).select(*inputs, *labels).dropna(subset=list(labels))
         # A blank example of either result, so that one which never occurs is unlikely and not an error.
-        blanks = ({"tokens": [_INTERCEPT, f"(blank {result})"], **dict.fromkeys(labels, result)} for result in (0, 1))
-        examples = stacked(examples, constant_rows(rows.sparkSession, blanks)).fillna(0)
-
-        counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
-        commonest = dict(counts.orderBy(F.desc("count"), "token").take(_WEIGHTED_CATEGORIES))
-        penalty = _PRIOR_STRENGTH / commonest.pop(_INTERCEPT)
-        counter = CountVectorizerModel.from_vocabulary(list(commonest), "tokens", "counts")
-        assembler = VectorAssembler(inputCols=["counts", *features.numbers], outputCol="features")
-        encoded = assembler.transform(counter.transform(examples)).select("features", *labels).persist()
-
-        def weights_for(label: str) -> dict[str, float]:
-            regression = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=penalty, tol=1e-3)
-            model = regression.fit(encoded)
-            weights = dict(zip([*commonest, *features.numbers], model.coefficients.tolist()))
-            return weights | {_INTERCEPT: model.intercept}
-
-        try:
-            return cls(features, in_parallel(rows.sparkSession, *(partial(weights_for, label) for label in labels)))
-        finally:
-            encoded.unpersist()
-
-    def probability(self, outcome: int = 0) -> Column:
-        """A row's chance of the outcome with that position in the fit."""
-        weights = self.weights[outcome]
-        by_token = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
-        log_odds = F.aggregate(
-            self.features.tokens(),
-            sum((weights[name] * or_zero(value) for name, value in self.features.numbers.items()), F.lit(0.0)),
-            lambda total, token: total + or_zero(F.try_element_at(by_token, token)),
+        blanks = constant_rows(spark, (dict.fromkeys(labels, result) for result in (0, 1)))
+        width = int(spark.conf.get(HASHED_FEATURES_SETTING, str(DEFAULT_HASHED_FEATURES)))
+        hasher = FeatureHasher(numFeatures=width, inputCols=list(inputs), outputCol=_VECTOR)
+        encoded = materialize(hasher.transform(stacked(examples, blanks)).select(_VECTOR, *labels))
+        regression = partial(
+            LogisticRegression,
+            featuresCol=_VECTOR,
+            probabilityCol=_CHANCES,
+            predictionCol="",
+            rawPredictionCol="",
+            regParam=_PRIOR_STRENGTH / encoded.count(),
+            standardization=False,
+            tol=1e-4,
         )
-        return 1 / (1 + F.exp(-log_odds))
+        fits = (partial(regression(labelCol=label).fit, encoded) for label in labels)
+        return cls(features, hasher, in_parallel(spark, *fits))
+
+    def score(self, rows: DataFrame, *names: str) -> DataFrame:
+        """The rows with their chance of each outcome, under these names."""
+        scored = self.hasher.transform(rows.withColumns(self.features.columns()))
+        for name, model in zip(names, self.models, strict=True):
+            scored = model.transform(scored).withColumn(name, vector_to_array(F.col(_CHANCES))[1]).drop(_CHANCES)
+        return scored.select(*rows.columns, *names)
 
 
 def tidy(column: str) -> Column:

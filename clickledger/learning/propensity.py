@@ -13,7 +13,7 @@ from clickledger.sources.scratch import materialize
 
 CHANNEL_GROUPS = (*PAID_CHANNELS, "other")
 
-_SESSION_TAGS = ("channel", "utm_medium", "utm_campaign", "country_code")
+_SESSION_TAGS = ("channel", "utm_medium", "utm_campaign", "country_code", "session_entry_pathname")
 _SESSION_SIZES = ("session_duration_seconds", "events_in_session")
 _ORDER_TAGS = ("firm_id", "coupon_used", "trading_platform", "account_size")
 _ORDER_AMOUNTS = ("order_price", "referral_bonus")
@@ -21,7 +21,10 @@ _ORDER_INPUTS = (*_ORDER_TAGS, *_ORDER_AMOUNTS, "first_order")
 
 
 def conversion_chances(sessions: DataFrame, held_out_from: date) -> DataFrame:
-    """The chance that each current session from that date on converts, by its source and engagement."""
+    """The chance that each current session from that date on converts, by its source and engagement.
+
+    The entry path counts whole. Its section counts as well, which says something about pages never seen before.
+    """
     sessions = materialize(
         sessions.select(
             "web_session_id",
@@ -37,8 +40,9 @@ def conversion_chances(sessions: DataFrame, held_out_from: date) -> DataFrame:
         numbers={name: magnitude(name) for name in _SESSION_SIZES},
     )
     is_past = F.col("session_date") < held_out_from
-    probability = Classifier.fit(sessions.where(is_past), features, F.col("has_conversion")).probability()
-    return sessions.where(~is_past).select("web_session_id", "has_conversion", probability.alias("probability"))
+    classifier = Classifier.fit(sessions.where(is_past), features, F.col("has_conversion"))
+    scored = classifier.score(sessions.where(~is_past), "probability")
+    return scored.select("web_session_id", "has_conversion", "probability")
 
 
 def reversal_risks(orders: DataFrame, held_out_from: date) -> DataFrame:
@@ -47,13 +51,13 @@ def reversal_risks(orders: DataFrame, held_out_from: date) -> DataFrame:
     is_reversed = F.when(status.isin(*ORDER_STATUSES), status.isin(*REVERSED_STATUSES))
     orders = materialize(orders.select("order_id", "created_at", is_reversed.alias("is_reversed"), *_ORDER_INPUTS))
     is_past = F.col("created_at") < utc_literal(held_out_from)
-    probability = Classifier.fit(orders.where(is_past), _order_features(), F.col("is_reversed")).probability()
-    return orders.where(~is_past).select(
+    classifier = Classifier.fit(orders.where(is_past), _order_features(), F.col("is_reversed"))
+    return classifier.score(orders.where(~is_past), "probability").select(
         "order_id",
         "is_reversed",
         "referral_bonus",
-        probability.alias("probability"),
-        (probability * F.col("referral_bonus")).alias("commission_at_risk"),
+        "probability",
+        (F.col("probability") * F.col("referral_bonus")).alias("commission_at_risk"),
     )
 
 
@@ -72,18 +76,14 @@ def imputed_channels(credited: DataFrame, held_out_from: date) -> DataFrame:
     )
     examples = orders.where("is_example")
     classifier = Classifier.fit(examples, _order_features(), *(F.col("known_group") == name for name in CHANNEL_GROUPS))
-    chances = {name: classifier.probability(position) for position, name in enumerate(CHANNEL_GROUPS)}
-    likeliest = F.greatest(*(F.struct(F.col(name).alias("chance"), F.lit(name).alias("group")) for name in chances))
-    return (
-        orders.where("not is_example")
-        .withColumns(chances)
-        .select(
-            "order_id",
-            "known_group",
-            likeliest["group"].alias("predicted_group"),
-            (likeliest["chance"] / sum(map(F.col, chances))).alias("confidence"),
-            examples.agg(F.mode("known_group", deterministic=True)).scalar().alias("commonest_group"),
-        )
+    chances = (F.struct(F.col(name).alias("chance"), F.lit(name).alias("group")) for name in CHANNEL_GROUPS)
+    likeliest = F.greatest(*chances)
+    return classifier.score(orders.where("not is_example"), *CHANNEL_GROUPS).select(
+        "order_id",
+        "known_group",
+        likeliest["group"].alias("predicted_group"),
+        (likeliest["chance"] / sum(map(F.col, CHANNEL_GROUPS))).alias("confidence"),
+        examples.agg(F.mode("known_group", deterministic=True)).scalar().alias("commonest_group"),
     )
 
 

@@ -1,14 +1,16 @@
 """Models beat their baselines on held-out rows, never learn from them, and take any input."""
 
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from statistics import mean
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from clickledger.learning.propensity import imputed_channels
 from clickledger.plans import period, predictions
+from clickledger.plans.models import Models
 from clickledger.sources.readers import read_source
 from clickledger.sources.store import Store
 from tests.comparing import assert_same_rows, defined_rows
@@ -115,6 +117,41 @@ def test_held_out_labels_change_no_estimate(spark, sample_data, job, source, col
     assert before and before == pytest.approx(after)
 
 
+def test_held_out_channels_change_no_imputation(spark, sample_data):
+    credited = Models(spark, sample_data / "sf0.01").credited_orders
+    before, after = (
+        sorted(row.confidence for row in imputed_channels(given, period.ORDERS_HELD_OUT_FROM).collect())
+        for given in (credited, credited.withColumn("channel", F.expr("if(conversion_at >= '2025-05-01', '', channel)")))
+    )
+    assert before and before == pytest.approx(after)
+
+
+def test_the_rarest_of_thousands_of_firms_is_learned(spark, tmp_path):
+    past = [(f"f{firm}", "refunded" if order == 0 else "active") for firm in range(2000) for order in range(10)]
+    orders = [{"firm_id": firm, "status": status} for firm, status in past + [("rare", "refunded")] * 9]
+    orders = [order | {"id": str(number), "created_at": datetime(2025, 4, 1)} for number, order in enumerate(orders)]
+    orders += [{"id": firm, "firm_id": firm, "created_at": may(20)} for firm in ("rare", "f1", "unseen")]
+    risks = predictions.order_reversal_model(spark, write_tables(tmp_path, checkouts=orders))
+    chances = dict(risks.select("order_id", "probability").collect())
+    assert chances["rare"] > 1.3 * max(chances["f1"], chances["unseen"])
+
+
+def test_linkage_follows_every_cookie_however_long_ago_and_marks_contests(spark, tmp_path):
+    buyers = {"patient": "u1", "one": "u2", "another": "u2"}
+    sign_ins = [("u1", "old", may(1)), ("u1", "new", may(2)), ("u2", "shared", may(1))]
+    write_tables(
+        tmp_path,
+        checkouts=[{"id": order, "user_id": user, "created_at": may(30)} for order, user in buyers.items()],
+        user_links=[{"user_id": user, "visitor_id": cookie, "linked_at": at} for user, cookie, at in sign_ins],
+        web_sessions=[{"session_id": one, "distinct_id": one, "session_start_at": may(1)} for one in ("old", "shared")],
+    )
+    links = predictions.probabilistic_session_linkage(spark, tmp_path)
+    assert_same_rows(
+        links.select("order_id", "web_session_id", "is_contested").collect(),
+        [("patient", "old", False), ("one", "shared", True), ("another", "shared", True)],
+    )
+
+
 @pytest.mark.parametrize("has_rows", [True, False])
 def test_every_row_gets_a_probability(spark, messy, empty, has_rows):
     folder = messy if has_rows else empty
