@@ -154,6 +154,12 @@ def attach_sessions(matched: DataFrame, sessions: DataFrame, *extra_columns: str
     return credited.withColumnsRenamed(BUSINESS_NAMES)
 
 
+def detach_sessions(credited: DataFrame, *extra_columns: str) -> DataFrame:
+    """The matched orders that `attach_sessions` was given."""
+    renamed = credited.withColumnsRenamed({business: name for name, business in BUSINESS_NAMES.items()})
+    return renamed.drop(*SESSION_CREDIT_COLUMNS, *extra_columns)
+
+
 def attach_firm_names(rows: DataFrame, firms: DataFrame) -> DataFrame:
     """The rows with the master's `firm_name`, null for a firm that it does not list."""
     return lookup(rows, firms.select("firm_id", "firm_name"), ["firm_id"])

@@ -1,25 +1,33 @@
-"""Jobs that fill the warehouse's raw layer."""
+"""Jobs that fill the warehouse's raw layer. Any job can take their `output` as its `inputs`."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.functions.times import utc_literal, utc_now
 from clickledger.operators.exports import CHECKOUT_EXPORT, SESSION_EXPORT, ExportLayout, conform_export
 from clickledger.operators.profiling import table_sizes
+from clickledger.plans.period import RUN_AT
 from clickledger.sources.readers import Inputs, read_source, read_sources
 from clickledger.sources.store import Store
 
 RAW_SOURCES = ("checkouts", "web_sessions", "touches", "ledger", "invoices", "firms")
 
 
-def load_checkout_export(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def load_checkout_export(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, run_at: datetime | None = RUN_AT
+) -> DataFrame:
     """Load the network's order export as the typed table `checkouts`; bad rows go to `rejected_checkouts`."""
     export = read_source(spark, inputs, "checkout_export")
-    return _load_export(export, CHECKOUT_EXPORT, Store(spark, output), "checkouts")
+    return _load_export(export, CHECKOUT_EXPORT, Store(spark, output), "checkouts", run_at)
 
 
-def load_session_export(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def load_session_export(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, run_at: datetime | None = RUN_AT
+) -> DataFrame:
     """Load the analytics export as `web_sessions`, with UTC start times; bad rows go to `rejected_web_sessions`."""
     export = read_source(spark, inputs, "session_export")
-    return _load_export(export, SESSION_EXPORT, Store(spark, output), "web_sessions")
+    return _load_export(export, SESSION_EXPORT, Store(spark, output), "web_sessions", run_at)
 
 
 def load_raw_sources(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -30,10 +38,14 @@ def load_raw_sources(spark: SparkSession, inputs: Inputs, output: str | None = N
     return table_sizes(stored)
 
 
-def _load_export(export: DataFrame, layout: ExportLayout, store: Store, table: str) -> DataFrame:
+def _load_export(
+    export: DataFrame, layout: ExportLayout, store: Store, table: str, run_at: datetime | None
+) -> DataFrame:
+    """The stored rows also get the run's time as `loaded_at`, which makes them a complete source."""
     accepted, rejected = conform_export(export, layout)
+    accepted = accepted.withColumn("loaded_at", utc_literal(run_at or utc_now()))
     with store.commit() as draft:
         loaded, rejected = draft.replace_all({table: accepted, f"rejected_{table}": rejected}).values()
         counts = {"loaded": loaded.count(), "rejected": rejected.count()}
         draft.report(table, counts, needs_attention=counts["rejected"] > 0)
-    return loaded
+    return loaded.drop("loaded_at")

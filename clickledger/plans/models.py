@@ -7,9 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import attribution, monitoring, orders, reconciliation, sessions, staging
 from clickledger.operators.constraints import accepted_values, not_null, primary_key, run_constraints
-from clickledger.sources.readers import Inputs, read_sources
+from clickledger.sources.readers import Inputs, read_sources, stored_at
+from clickledger.sources.scratch import materialize
 from clickledger.sources.store import Draft
 
+ATTRIBUTION_MART = "conversion_attribution_mart"
+DAILY_MART = "commission_daily_mart"
+RECONCILIATION_MART = "commission_reconciliation_mart"
+CHECKS_MART = "reconciliation_checks_mart"
+MARTS = (ATTRIBUTION_MART, DAILY_MART, RECONCILIATION_MART, CHECKS_MART)
+
+# The attribution mart's rows with every detail of the order and its match, which audits and models need.
+CREDITED_ORDERS = "credited_orders"
+
 _ORDER_GRAIN = primary_key("order_id") + not_null("firm_id")
 
 # The last is reserved for a touch without any identifier, of which the bridge holds none.
@@ -39,10 +49,16 @@ CONSTRAINTS = {
 
 
 class Models:
-    """Lazy DataFrames over one set of sources. A source is opened only if a job comes to need it."""
+    """Lazy DataFrames over one set of sources. A source is opened only if a job comes to need it.
 
-    def __init__(self, spark: SparkSession, inputs: Inputs):
+    If `inputs` is the output of the warehouse build, what that stored is read and not derived again,
+    unless the job is itself one to `rebuild` it.
+    """
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, rebuild: bool = False):
         self._spark, self._inputs = spark, inputs
+        stored = None if rebuild else stored_at(spark, inputs)
+        self._warehouse = stored if stored and stored.has(CREDITED_ORDERS) else None
         self._sources: dict[str, DataFrame] = {}
 
     def open(self, *names: str) -> None:
@@ -53,6 +69,12 @@ class Models:
         self.open(name)
         return self._sources[name]
 
+    def settle_bridge(self) -> None:
+        """Compute the bridge now and once, keeping only the columns that matching and its constraints read."""
+        identifiers = (tier.touch_column for tier in attribution.EXACT_TIERS)
+        needed = (*attribution.CANDIDATE_COLUMNS, *identifiers, "match_method", "match_priority")
+        self.identity_bridge = materialize(self.identity_bridge.select(*needed))
+
     @cached_property
     def staged_checkouts(self) -> DataFrame:
         return staging.standardize_checkouts(self.source("checkouts"))
@@ -67,6 +89,8 @@ class Models:
 
     @cached_property
     def staged_ledger(self) -> DataFrame:
+        if self._warehouse:
+            return self._warehouse.read(DAILY_MART)
         return staging.standardize_ledger(self.source("ledger"))
 
     @cached_property
@@ -99,11 +123,15 @@ class Models:
 
     @cached_property
     def matched_orders(self) -> DataFrame:
+        if self._warehouse:
+            return attribution.detach_sessions(self.credited_orders, "session_start_at")
         self.open("checkouts", "touches")
         return attribution.match_orders(self.current_orders, self.identity_bridge)
 
     @cached_property
     def credited_orders(self) -> DataFrame:
+        if self._warehouse:
+            return self._warehouse.read(CREDITED_ORDERS)
         self.open("checkouts", "touches", "web_sessions")
         return attribution.attach_sessions(self.matched_orders, self.current_sessions, "session_start_at")
 
@@ -121,6 +149,8 @@ class Models:
 
     @cached_property
     def commission_reconciliation(self) -> DataFrame:
+        if self._warehouse:
+            return self._warehouse.read(RECONCILIATION_MART)
         self.open("ledger", "invoices")
         return reconciliation.reconcile(self.staged_ledger, self.billed_amounts)
 

@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.concurrency import in_parallel
-from clickledger.operators import monitoring, reconciliation
+from clickledger.operators import attribution, monitoring, reconciliation
 from clickledger.operators.constraints import run_constraints
 from clickledger.operators.frames import stacked
 from clickledger.operators.profiling import table_sizes
 from clickledger.plans.loading import RAW_SOURCES
-from clickledger.plans.models import CONSTRAINTS, Models, report_constraints
+from clickledger.plans.models import (
+    ATTRIBUTION_MART,
+    CHECKS_MART,
+    CONSTRAINTS,
+    CREDITED_ORDERS,
+    DAILY_MART,
+    MARTS,
+    RECONCILIATION_MART,
+    Models,
+    report_constraints,
+)
 from clickledger.plans.period import RUN_AT
 from clickledger.plans.views import report_unreadable_invoices
 from clickledger.sources.catalog import publish_in_catalog, publish_in_session
-from clickledger.sources.readers import Inputs
+from clickledger.sources.readers import BUILT_FROM, Inputs, lasting_locations
+from clickledger.sources.scratch import temporary_steps
 from clickledger.sources.store import Store
 
 VIEWS = (
@@ -31,26 +42,20 @@ VIEWS = (
     "commission_reconciliation",
 )
 
-ATTRIBUTION_MART = "conversion_attribution_mart"
-DAILY_MART = "commission_daily_mart"
-RECONCILIATION_MART = "commission_reconciliation_mart"
-CHECKS_MART = "reconciliation_checks_mart"
-MARTS = (ATTRIBUTION_MART, DAILY_MART, RECONCILIATION_MART, CHECKS_MART)
-
 
 def conversion_attribution_mart(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Credit each order and its commission to a web session, channel, campaign and ad."""
-    return _store_mart(Store(spark, output), ATTRIBUTION_MART, Models(spark, inputs).conversion_fact)
+    return _store_mart(Store(spark, output), ATTRIBUTION_MART, Models(spark, inputs, rebuild=True).conversion_fact)
 
 
 def commission_daily_mart(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Publish finance's sheet, row for row, as the table that reconciliation and alerts are based on."""
-    return _store_mart(Store(spark, output), DAILY_MART, Models(spark, inputs).staged_ledger)
+    return _store_mart(Store(spark, output), DAILY_MART, Models(spark, inputs, rebuild=True).staged_ledger)
 
 
 def commission_reconciliation_mart(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Reconcile the ledger with the invoices per firm and day, keeping what only one side has."""
-    models = Models(spark, inputs)
+    models = Models(spark, inputs, rebuild=True)
     reconciled = models.commission_reconciliation
     with Store(spark, output).commit() as draft:
         mart, _ = in_parallel(
@@ -65,13 +70,13 @@ def reconciliation_checks_mart(
     spark: SparkSession, inputs: Inputs, output: str | None = None, run_at: datetime | None = RUN_AT
 ) -> DataFrame:
     """Store every reconciled row as a monitoring result with a severity."""
-    results = monitoring.invoice_reconciliation(Models(spark, inputs).commission_reconciliation, run_at)
-    return _store_mart(Store(spark, output), CHECKS_MART, results)
+    reconciled = Models(spark, inputs, rebuild=True).commission_reconciliation
+    return _store_mart(Store(spark, output), CHECKS_MART, monitoring.invoice_reconciliation(reconciled, run_at))
 
 
 def constraint_suite(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run all 34 declared constraints against models derived from the sources, storing nothing."""
-    models = Models(spark, inputs)
+    models = Models(spark, inputs, rebuild=True)
     marts = {
         ATTRIBUTION_MART: models.conversion_fact,
         DAILY_MART: models.staged_ledger,
@@ -91,12 +96,18 @@ def warehouse_build(
 
     The marts and `constraint_results` change in one commit, so readers see the old warehouse or the
     new one. Failed constraints are reported and do not hold the commit back. All models can then be
-    queried by name in this session, and with `database` the marts also through the catalog.
+    queried by name in this session. With `database` they are published in the catalog for every session,
+    for which the views' rows are stored too. Given `output` as its `inputs`, any report reads the marts.
     """
-    models = Models(spark, inputs)
+    models = Models(spark, inputs, rebuild=True)
     views = _views(models)
 
-    with Store(spark, output).commit() as draft:
+    with temporary_steps(), Store(spark, output).commit() as draft:
+
+        def build_attribution_mart() -> None:
+            models.settle_bridge()
+            credited = draft.replace(CREDITED_ORDERS, models.credited_orders)
+            draft.replace(ATTRIBUTION_MART, attribution.conversion_fact(credited, models.firms))
 
         def build_finance_marts() -> None:
             daily = draft.replace(DAILY_MART, models.staged_ledger)
@@ -105,21 +116,24 @@ def warehouse_build(
 
         in_parallel(
             spark,
-            lambda: draft.replace(ATTRIBUTION_MART, models.conversion_fact),
+            build_attribution_mart,
             build_finance_marts,
             lambda: report_unreadable_invoices(draft, models),
         )
         # Two views have just been stored row for row, so their joins need not run again to be tested.
-        built = views | {name: draft.read(name) for name in MARTS}
+        built = _views(models) | {name: draft.read(name) for name in MARTS}
         built["conversion_matches"] = built[ATTRIBUTION_MART].drop("firm_name")
         built["commission_reconciliation"] = built[RECONCILIATION_MART]
-        results, sizes = draft.replace_all(
-            {"constraint_results": run_constraints(built, CONSTRAINTS), "model_sizes": table_sizes(built)}
-        ).values()
+        results, sizes = run_constraints(built, CONSTRAINTS), table_sizes(built).drop("column_count")
+        results, sizes = draft.replace_all({"constraint_results": results, "model_sizes": sizes}).values()
+        if database:
+            draft.replace_all({name: built[name] for name in VIEWS} | {"identity_bridge": views["identity_bridge"]})
+        if str(inputs) != str(output):
+            draft.progress[BUILT_FROM] = lasting_locations(inputs)
 
     publish_in_session(views | {name: built[name] for name in MARTS})
     if database:
-        publish_in_catalog(draft, MARTS, database)
+        publish_in_catalog(draft, (*VIEWS, *MARTS), database)
     return _model_summary(sizes, results)
 
 

@@ -12,11 +12,16 @@ from pyspark.sql import types as T
 from clickledger.concurrency import in_parallel
 from clickledger.sources.paths import SharedPath
 from clickledger.sources.schemas import SCHEMAS, TIME
+from clickledger.sources.store import Snapshot, Store
 
-# Where the sources are: a folder of `<source>.parquet`, `table:<database>`, or one location per
-# source, each a Parquet, ORC or CSV path, `table:<name>` or a DataFrame that is already open.
+# Where the sources are: a folder of `<source>.parquet`, the output of a loader or of the warehouse build,
+# `table:<database>`, or one location per source, each a Parquet, ORC or CSV path, a loader's output,
+# `table:<name>` or a DataFrame that is already open.
 Inputs = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 
+# Where a store notes the inputs that it was built from.
+BUILT_FROM = "built_from"
+
 _TABLE = "table:"
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"}
 
@@ -27,7 +32,7 @@ class SourceError(ValueError):
 
 def read_source(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """The declared columns of a source. Further columns are ignored."""
-    location = _locate(inputs, name)
+    location = _locate(spark, inputs, name)
     if isinstance(location, DataFrame):
         return _declared_columns(name, location)
     with _explained(name, location):
@@ -46,8 +51,10 @@ def stream_source(
     spark: SparkSession, inputs: Inputs, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A source as a stream: of the files that appear at its location, or any open streaming DataFrame."""
-    location = _locate(inputs, name)
+    location = _locate(spark, inputs, name)
     if isinstance(location, DataFrame):
+        if not location.isStreaming:
+            raise SourceError(f"Source {name} is a fixed table and cannot be read as a stream")
         return _declared_columns(name, location)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
     with _explained(name, location):
@@ -59,13 +66,35 @@ def stream_source(
         return rows.select(*SCHEMAS[name].names)
 
 
-def _locate(inputs: Inputs, name: str) -> str | DataFrame:
+def stored_at(spark: SparkSession, location: Inputs | DataFrame) -> Snapshot | None:
+    """The newest commit at `location`, if that is the output of a job."""
+    if isinstance(location, Mapping | DataFrame) or str(location).startswith(_TABLE):
+        return None
+    snapshot = Store(spark, str(location)).snapshot()
+    return snapshot if snapshot.commit else None
+
+
+def lasting_locations(inputs: Inputs) -> str | dict[str, str]:
+    """As much of `inputs` as another process could open."""
     if not isinstance(inputs, Mapping):
-        root = str(inputs).rstrip("/")
-        return f"{root}.{name}" if root.startswith(_TABLE) else f"{root}/{name}.parquet"
-    if name not in inputs:
+        return str(inputs)
+    return {name: str(location) for name, location in inputs.items() if not isinstance(location, DataFrame)}
+
+
+def _locate(spark: SparkSession, inputs: Inputs, name: str, tried: tuple[str, ...] = ()) -> str | DataFrame:
+    given = inputs.get(name) if isinstance(inputs, Mapping) else inputs
+    if isinstance(given, DataFrame):
+        return given
+    location = str(given).rstrip("/")
+    if given is None or location in tried:
         raise SourceError(f"No location is given for source {name}")
-    return inputs[name] if isinstance(inputs[name], DataFrame) else str(inputs[name]).rstrip("/")
+    if stored := stored_at(spark, location):
+        if stored.has(name):
+            return stored.read(name)
+        return _locate(spark, stored.progress.get(BUILT_FROM, {}), name, (*tried, location))
+    if isinstance(inputs, Mapping):
+        return location
+    return f"{location}.{name}" if location.startswith(_TABLE) else f"{location}/{name}.parquet"
 
 
 @contextmanager

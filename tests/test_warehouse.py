@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from clickledger.operators.monitoring import RESULT_COLUMNS
-from clickledger.plans import profiling, quality, warehouse
+from clickledger.plans import anomalies, attribution, finance, loading, marketing, profiling, quality, views, warehouse
 from clickledger.plans.period import RUN_AT
 from clickledger.sources.store import Store
 from tests.comparing import assert_matches_definition, assert_same_rows
@@ -20,12 +20,35 @@ def test_a_restarted_build_publishes_every_view_mart_and_test_result(spark, mess
     warehouse.warehouse_build(spark, messy, tmp_path, database="default")
     for view in warehouse.VIEWS:
         assert_matches_definition(spark.table(view), view, messy)
-    for mart in warehouse.MARTS:
-        assert_matches_definition(spark.newSession().table(f"default.{mart}"), mart, messy)
+    for model in (*warehouse.VIEWS, *warehouse.MARTS):
+        assert_matches_definition(spark.newSession().table(f"default.{model}"), model, messy)
     assert_matches_definition(store.read("constraint_results"), "constraint_suite", messy)
     assert store.read("constraint_results").count() == 34
 
 
+def test_the_build_reads_the_loaded_tables_and_reports_read_only_the_marts(spark, messy, tmp_path):
+    raw, built = tmp_path / "raw", tmp_path / "built"
+    loading.load_raw_sources(spark, messy, raw)
+    assert_matches_definition(warehouse.warehouse_build(spark, raw, built), "warehouse_build", messy)
+    for report in (
+        attribution.attributed_orders,
+        marketing.campaign_performance_rollup,
+        finance.reconciliation_detail,
+        anomalies.commission_anomalies_latest,
+    ):
+        result = report(spark, built)
+        assert result.inputFiles() and all(str(built) in file for file in result.inputFiles())
+        assert_matches_definition(result, report.__name__, messy)
+    assert_matches_definition(attribution.attribution_gap_reasons(spark, built), "attribution_gap_reasons", messy)
+
+
+def test_loaded_exports_are_sources(spark, messy, tmp_path):
+    orders = loading.load_checkout_export(spark, messy, tmp_path)
+    sessions = loading.load_session_export(spark, messy, tmp_path)
+    assert views.staged_checkouts(spark, tmp_path).count() == orders.count() > 0
+    assert views.staged_sessions(spark, {"web_sessions": tmp_path}).count() == sessions.count() > 0
+
+
 def test_a_repeated_monitor_run_replaces_only_its_own_results(spark, messy, empty, tmp_path):
     day_before = RUN_AT - timedelta(days=1, microseconds=500)
     quality.quality_monitor_run(spark, empty, tmp_path, day_before)
