@@ -1,6 +1,6 @@
 """Bringing stored tables up to date with newly arrived rows, rewriting only what those rows affect.
 
 Each function works on a store's draft, so all of its changes become visible in one commit. Stored
-tables are narrowed by semi-joins on the arrivals' keys; when the arrivals are few, Spark broadcasts
-those keys and the stored side is scanned but not shuffled.
+tables lie in sections, by week or by a hash of their key, and only the sections that the arrivals
+fall in are opened. Those are narrowed by semi-joins on the arrivals' keys.
 """

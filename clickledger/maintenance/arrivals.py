@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from clickledger.functions.ordering import Order
 from clickledger.functions.times import utc_literal
 from clickledger.operators.keyed import first_per_key, lacking_keys
+from clickledger.sources.sections import by_hash
 from clickledger.sources.store import Draft, Snapshot
 
 
 def keep_first(draft: Draft, table: str, arrivals: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep the first row in `order` for every key, and return it for the keys that arrived."""
-    return draft.upsert(table, first_per_key(draft.with_stored(table, arrivals, keys), keys, order), keys)
+    firsts = first_per_key(draft.with_stored(table, arrivals, keys), keys, order)
+    return draft.upsert(table, firsts, keys, section=by_hash(arrivals.sparkSession, *keys))
 
 
 def unseen_events(stored: Snapshot, table: str, touches: DataFrame) -> DataFrame:

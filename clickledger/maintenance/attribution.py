@@ -1,4 +1,7 @@
-"""Keeping attribution current while orders, touches and sessions arrive in any order."""
+"""Keeping attribution current while orders, touches and sessions arrive in any order.
+
+Every lookup has a table that is laid out by its key, so none has to scan the bridge or the mart.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,79 +9,77 @@ from pyspark.sql import functions as F
 from clickledger.concurrency import in_parallel
 from clickledger.maintenance.arrivals import keep_first
 from clickledger.operators import attribution, orders
+from clickledger.operators.attribution import BRIDGE_KEY, CANDIDATE_COLUMNS, EXACT_TIERS, IDENTIFIER
 from clickledger.operators.frames import stacked
-from clickledger.operators.keyed import first_per_key, having_keys
-from clickledger.operators.sessions import current_sessions
+from clickledger.operators.keyed import first_per_key
+from clickledger.operators.sessions import VERSION_ORDER, keyed_by_web_session
 from clickledger.sources.scratch import materialize
+from clickledger.sources.sections import by_hash
 from clickledger.sources.store import Draft
 
 ATTRIBUTION = "conversion_attribution_mart"
 BRIDGE = "bridge_identifiers"
+BRIDGE_BY_IDENTIFIER = "bridge_by_identifier"
+ORDERS_BY_IDENTIFIER = "orders_by_identifier"
+SESSIONS = "current_sessions"
+
+_TOUCH_IDENTIFIERS = [tier.touch_column for tier in EXACT_TIERS]
 
 
 def refresh_attribution(
-    draft: Draft,
-    versions: DataFrame,
-    touches: DataFrame,
-    sessions: DataFrame,
-    new_sessions: DataFrame | None = None,
-    firms: DataFrame | None = None,
+    draft: Draft, versions: DataFrame, touches: DataFrame, sessions: DataFrame, firms: DataFrame | None = None
 ) -> None:
-    """Apply new order `versions` and `touches`, and credit afresh every order they may affect.
+    """Apply new order `versions`, `touches` and staged `sessions`, and credit afresh every order they may affect.
 
-    `sessions` are all staged session rows so far, `new_sessions` those that came since the last
-    refresh. A stored order is affected if it has a new version, if its winner's session has a new
-    row, or if one of its identifiers is on a bridge row that arrives or may be evicted.
+    A stored order is affected if it has a new version, if its winner's session has a new row, or if
+    one of its identifiers is on a bridge row that arrives or may be evicted.
     """
-    arrivals = attribution.bridge_candidates(touches).select(
-        *attribution.CANDIDATE_COLUMNS, *(tier.touch_column for tier in attribution.EXACT_TIERS)
+    spark, sessions = versions.sparkSession, keyed_by_web_session(sessions)
+    arrivals = attribution.bridge_candidates(touches).select(*CANDIDATE_COLUMNS, *_TOUCH_IDENTIFIERS)
+    contenders = materialize(draft.with_stored(BRIDGE, arrivals, BRIDGE_KEY))
+    survivors = first_per_key(contenders, BRIDGE_KEY, attribution.NEWEST_TOUCH)
+    listed, unlisted = (
+        attribution.by_identifier(rows, *CANDIDATE_COLUMNS, "affiliate_click_id") for rows in (survivors, contenders)
+    )
+    by_identifier = by_hash(spark, "identifier")
+    due, *_ = in_parallel(
+        spark,
+        lambda: materialize(_affected_orders(draft, versions, contenders, sessions)),
+        lambda: draft.upsert(BRIDGE, survivors, BRIDGE_KEY, section=by_hash(spark, *BRIDGE_KEY)),
+        lambda: draft.upsert(BRIDGE_BY_IDENTIFIER, listed, [*IDENTIFIER, *BRIDGE_KEY], unlisted, by_identifier),
+        lambda: keep_first(draft, SESSIONS, sessions, ["web_session_id"], VERSION_ORDER),
     )
-    if draft.has(ATTRIBUTION):
-        matched = materialize(_match_affected_orders(draft, versions, arrivals, new_sessions))
-        sessions = having_keys(sessions, matched.select(F.col("touch_session_id").alias("session_id")), ["session_id"])
-    else:
-        bridge = keep_first(draft, BRIDGE, arrivals, attribution.BRIDGE_KEY, attribution.NEWEST_TOUCH)
-        matched = attribution.match_orders(orders.current_orders(versions), bridge)
 
-    credited = attribution.attach_sessions(matched, current_sessions(sessions))
+    candidates = draft.read_matching(BRIDGE_BY_IDENTIFIER, attribution.order_probes(due), IDENTIFIER)
+    matched = materialize(attribution.match_candidates(due, materialize(candidates)))
+    won = matched.select(F.col("touch_session_id").alias("web_session_id")).dropna()
+    credited = attribution.attach_sessions(matched, draft.read_matching(SESSIONS, won, ["web_session_id"]))
     if firms is not None:
         credited = attribution.attach_firm_names(credited, firms)
-    draft.upsert(ATTRIBUTION, credited, ["order_id"])
-
+    relied_on = _hashed(matched, "touch_session_id", *(tier.order_column for tier in EXACT_TIERS))
+    relied_on = relied_on.select("hash", "order_id")
+    in_parallel(
+        spark,
+        lambda: draft.upsert(ATTRIBUTION, credited, ["order_id"], section=by_hash(spark, "order_id")),
+        lambda: draft.upsert(ORDERS_BY_IDENTIFIER, relied_on, relied_on.columns, section=by_hash(spark, "hash")),
+    )
 
-def _match_affected_orders(
-    draft: Draft, versions: DataFrame, arrivals: DataFrame, new_sessions: DataFrame | None
-) -> DataFrame:
-    """Work the arriving bridge rows in, and match the new orders and the affected old ones."""
-    contenders = materialize(draft.with_stored(BRIDGE, arrivals, attribution.BRIDGE_KEY))
-    survivors = first_per_key(contenders, attribution.BRIDGE_KEY, attribution.NEWEST_TOUCH)
 
-    affected = stacked(versions.select("order_id"), _dependants(draft.read(ATTRIBUTION), contenders, new_sessions))
+def _affected_orders(draft: Draft, versions: DataFrame, contenders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The current version of each arriving order, and of each stored one that shares an id with the changes."""
+    if not draft.has(ATTRIBUTION):
+        return orders.current_orders(versions)
+    changes = _hashed(contenders, *_TOUCH_IDENTIFIERS), _hashed(sessions, "web_session_id")
+    changed = stacked(*(rows.select("hash") for rows in changes))
+    dependants = draft.read_matching(ORDERS_BY_IDENTIFIER, changed, ["hash"])
+    affected = materialize(stacked(versions.select("order_id"), dependants.select("order_id")))
     stored = draft.read_matching(ATTRIBUTION, affected, ["order_id"]).select(
         *(F.col(attribution.BUSINESS_NAMES.get(name, name)).alias(name) for name in versions.columns)
     )
-    _, due = in_parallel(
-        versions.sparkSession,
-        lambda: draft.upsert(BRIDGE, survivors, attribution.BRIDGE_KEY),
-        lambda: materialize(orders.current_orders(versions.unionByName(stored))),
-    )
-    candidates = attribution.by_identifier(draft.read(BRIDGE), *attribution.CANDIDATE_COLUMNS)
-    relevant = having_keys(candidates, attribution.order_probes(due), attribution.IDENTIFIER)
-    return attribution.match_candidates(due, materialize(relevant))
-
-
-def _dependants(credited: DataFrame, contenders: DataFrame, new_sessions: DataFrame | None) -> DataFrame:
-    """The ids of the stored orders that share an identifier with the changes.
-
-    Hashes are compared, whatever kind of id they are of. A chance hit only has an order redone.
-    """
+    return orders.current_orders(versions.unionByName(stored))
 
-    def hashes(rows: DataFrame, *columns: str) -> DataFrame:
-        values = rows.withColumn("value", F.explode(F.array(*columns))).where(F.isnotnull("value"))
-        return values.withColumn("value", F.xxhash64("value"))
 
-    changes = [hashes(contenders, *(tier.touch_column for tier in attribution.EXACT_TIERS))]
-    if new_sessions is not None:
-        changes.append(hashes(new_sessions, "session_id"))
-    relied_on = hashes(credited, "touch_session_id", *(tier.order_column for tier in attribution.EXACT_TIERS))
-    return having_keys(relied_on, stacked(*(rows.select("value") for rows in changes)), ["value"]).select("order_id")
+def _hashed(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row once per id in `columns`, with its `hash`. A chance hit between hashes only has an order redone."""
+    values = rows.withColumn("hash", F.explode(F.array(*columns))).where(F.isnotnull("hash"))
+    return values.withColumn("hash", F.xxhash64("hash"))

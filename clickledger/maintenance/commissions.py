@@ -1,34 +1,39 @@
 """Keeping invoices, firm-day totals, alerts and the reconciliation current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.concurrency import in_parallel
 from clickledger.functions.numbers import money_total
 from clickledger.maintenance.arrivals import keep_first
 from clickledger.operators import orders, reconciliation
-from clickledger.operators.anomalies import is_anomaly, score_commissions
+from clickledger.operators.anomalies import BASELINE_LENGTH, is_anomaly, score_commissions
 from clickledger.operators.commissions import FIRM_DAY, by_firm_day
 from clickledger.operators.frames import stacked
-from clickledger.operators.keyed import lookup
+from clickledger.operators.keyed import having_keys, lookup
 from clickledger.sources.scratch import materialize
+from clickledger.sources.sections import by_hash, by_week
 from clickledger.sources.store import Draft
 
 ORDERS = "current_orders"
 INVOICES = "current_invoices"
 LEDGER = "ledger"
+LEDGER_WEEKS = "ledger_weeks"
 INVOICE_TOTALS = "invoice_totals"
 RECONCILIATION = "commission_reconciliation_mart"
 ALERTS = "commission_alerts"
 FIRM_DAYS = "firm_day_commission"
 
+_WEEK = by_week("commission_date")
+
 
 def merge_invoices(draft: Draft, invoices: DataFrame) -> None:
     """Keep each staged invoice's newest version, and when it was first seen."""
     versions = draft.with_stored(INVOICES, invoices.withColumn("first_seen_at", F.col("updated_at")), ["invoice_id"])
     first_seen = versions.groupBy("invoice_id").agg(F.min("first_seen_at").alias("first_seen_at"))
     newest = reconciliation.current_invoices(versions.drop("first_seen_at"))
-    draft.upsert(INVOICES, newest.join(first_seen, "invoice_id"), ["invoice_id"])
+    section = by_hash(invoices.sparkSession, "invoice_id")
+    draft.upsert(INVOICES, newest.join(first_seen, "invoice_id"), ["invoice_id"], section=section)
 
 
 def refresh_firm_days(draft: Draft, versions: DataFrame) -> None:
@@ -46,22 +51,24 @@ def refresh_firm_days(draft: Draft, versions: DataFrame) -> None:
         )
     )
     is_empty = F.col("orders") == 0
-    draft.upsert(FIRM_DAYS, totals.where(~is_empty), FIRM_DAY, removed=totals.where(is_empty))
+    draft.upsert(FIRM_DAYS, totals.where(~is_empty), FIRM_DAY, removed=totals.where(is_empty), section=_WEEK)
 
 
 def refresh_alerts(draft: Draft, ledger: DataFrame) -> None:
     """Add new ledger rows, and redo their firms' alerts from the earliest new date on."""
-    draft.append(LEDGER, ledger)
-    since = materialize(ledger.groupBy("firm_id").agg(F.min("commission_date").alias("since")))
+    dated = draft.append(LEDGER, ledger, section=_WEEK).where(F.isnotnull("commission_date"))
+    since = materialize(dated.groupBy("firm_id").agg(F.min("commission_date").alias("since")))
+    weeks = materialize(_weeks_to_score(_count_weeks(draft, dated), since))
 
     def in_doubt(rows: DataFrame) -> DataFrame:
         of_firms = lookup(rows, since, ["firm_id"], "inner", match_nulls=True)
         return of_firms.where(F.col("commission_date") >= F.col("since")).drop("since")
 
-    history = materialize(lookup(draft.read(LEDGER), since, ["firm_id"], "left_semi", match_nulls=True))
+    history = draft.read(LEDGER, near=weeks).withColumn("week", F.expr(_WEEK))
+    history = materialize(having_keys(history, weeks, ["firm_id", "week"], match_nulls=True))
     alerts = score_commissions(history).where(is_anomaly()).drop("anomaly_flag")
-    withdrawn = draft.read(ALERTS, only=in_doubt) if draft.has(ALERTS) else None
-    draft.upsert(ALERTS, in_doubt(alerts), FIRM_DAY, removed=withdrawn)
+    withdrawn = draft.read(ALERTS, only=in_doubt, near=weeks) if draft.has(ALERTS) else None
+    draft.upsert(ALERTS, in_doubt(alerts), FIRM_DAY, removed=withdrawn, section=_WEEK)
 
 
 def refresh_reconciliation(draft: Draft, ledger: DataFrame, invoices: DataFrame) -> None:
@@ -70,12 +77,28 @@ def refresh_reconciliation(draft: Draft, ledger: DataFrame, invoices: DataFrame)
     totals = reconciliation.invoice_totals(draft.with_stored(INVOICE_TOTALS, billed, FIRM_DAY))
     changes = in_parallel(
         ledger.sparkSession,
-        lambda: draft.append(LEDGER, ledger),
-        lambda: draft.upsert(INVOICE_TOTALS, totals, FIRM_DAY),
+        lambda: draft.append(LEDGER, ledger, section=_WEEK),
+        lambda: draft.upsert(INVOICE_TOTALS, totals, FIRM_DAY, section=_WEEK),
     )
     days = stacked(*(rows.select(*FIRM_DAY) for rows in changes))
     sides = (draft.read_matching(side, days, FIRM_DAY) for side in (LEDGER, INVOICE_TOTALS))
-    draft.upsert(RECONCILIATION, reconciliation.reconcile(*sides), FIRM_DAY)
+    draft.upsert(RECONCILIATION, reconciliation.reconcile(*sides), FIRM_DAY, section=_WEEK)
+
+
+def _count_weeks(draft: Draft, dated: DataFrame) -> DataFrame:
+    """Add new ledger rows to the rows per firm and week, and return all weeks of their firms."""
+    arrivals = dated.select(*FIRM_DAY, F.expr(_WEEK).alias("week"), F.lit(1).alias("rows"))
+    weeks = draft.with_stored(LEDGER_WEEKS, arrivals, ["firm_id"]).groupBy("firm_id", "week")
+    counted = weeks.agg(F.max("commission_date").alias("commission_date"), F.sum("rows").alias("rows"))
+    return draft.upsert(LEDGER_WEEKS, counted, ["firm_id"], section=by_hash(dated.sparkSession, "firm_id"))
+
+
+def _weeks_to_score(weeks: DataFrame, since: DataFrame) -> DataFrame:
+    """Each firm's weeks from its first change on, and as many before as a baseline needs."""
+    settled_rows = F.when(F.col("commission_date") < F.col("since"), F.col("rows")).otherwise(0)
+    newer_rows = F.sum(settled_rows).over(Window.partitionBy("firm_id").orderBy(F.desc("week"))) - settled_rows
+    counted = lookup(weeks, since, ["firm_id"], "inner", match_nulls=True).withColumn("newer_rows", newer_rows)
+    return counted.where(F.col("newer_rows") < BASELINE_LENGTH)
 
 
 def _firm_day_shares(chosen: DataFrame, sign: int) -> DataFrame:

@@ -16,9 +16,8 @@ from clickledger.maintenance.commissions import INVOICES, merge_invoices
 from clickledger.operators import orders, staging
 from clickledger.operators.exports import CHECKOUT_EXPORT, conform_export
 from clickledger.plans import period
-from clickledger.plans.models import Models
-from clickledger.plans.warehouse import DAILY_MART
-from clickledger.sources.deliveries import Delivery, deliver
+from clickledger.plans.models import DAILY_MART, Models
+from clickledger.sources.deliveries import deliver
 from clickledger.sources.readers import Inputs, read_source
 from clickledger.sources.store import Draft, Store
 
@@ -58,9 +57,8 @@ def incremental_attribution_refresh(
     }
     credit = ("attribution_method", "web_session_id", "channel", "commission_gbp", "conversion_status")
 
-    def refresh(draft: Draft, delivery: Delivery) -> None:
-        new, sessions = delivery.new, delivery.so_far["sessions"]
-        refresh_attribution(draft, new["versions"], new["touches"], sessions, new["sessions"], models.firms)
+    def refresh(draft: Draft, **arrivals: DataFrame) -> None:
+        refresh_attribution(draft, **arrivals, firms=models.firms)
         if not draft.has("first_credit"):
             draft.replace("first_credit", draft.read(ATTRIBUTION).select("order_id", F.struct(*credit).alias("first")))
 
@@ -75,12 +73,8 @@ def merge_invoice_updates(
     spark: SparkSession, inputs: Inputs, output: str | None = None, cutoffs: Sequence[date] = period.INVOICE_CUTOFFS
 ) -> DataFrame:
     """Maintain the current version of every invoice from the accounting feed's successive versions."""
-
-    def merge(draft: Draft, delivery: Delivery) -> None:
-        merge_invoices(draft, delivery.new["invoices"])
-
     store = Store(spark, output)
-    deliver(store, {"invoices": Models(spark, inputs).staged_invoices}, "updated_at", cutoffs, merge)
+    deliver(store, {"invoices": Models(spark, inputs).staged_invoices}, "updated_at", cutoffs, merge_invoices)
     return store.read(INVOICES)
 
 

@@ -1,54 +1,75 @@
-"""Taking growing tables into a store in deliveries, and remembering how far that has got."""
+"""Taking growing tables into a store in deliveries, and remembering which rows that has covered.
+
+No high-water mark is kept, since a row may land behind one. The store remembers the row count and a
+checksum of every day of every feed, and a day is applied again whenever those differ.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickledger.functions.times import as_utc, utc_literal, utc_now
-from clickledger.operators.frames import side_by_side
+from clickledger.functions.times import utc_date, utc_literal
+from clickledger.operators.frames import stacked
 from clickledger.sources.scratch import temporary_steps
-from clickledger.sources.store import Draft, Store
+from clickledger.sources.store import Draft, Snapshot, Store
+
+
+class Feeds:
+    """Tables that grow, cut by their `clock` into days and, at the `cutoffs`, into deliveries numbered from 0."""
 
+    def __init__(self, tables: Mapping[str, DataFrame], clock: str, cutoffs: Sequence[date] = ()):
+        self._tables, self._arrival = tables, F.col(clock)
+        are_ahead = ((self._arrival < utc_literal(cutoff)).eqNullSafe(True).cast("int") for cutoff in cutoffs)
+        delivery = len(cutoffs) - sum(are_ahead, F.lit(0))
+        self._day = F.concat_ws("/", delivery, F.unix_date(utc_date(clock)))
+        days = (
+            rows.groupBy(F.lit(name).alias("feed"), delivery.alias("delivery"), self._day.alias("day")).agg(
+                F.concat_ws(" ", F.count("*"), F.sum(F.hash(*rows.columns))).alias("content"),
+                F.min(clock).alias("first"),
+                F.max(clock).alias("last"),
+            )
+            for name, rows in tables.items()
+        )
+        self._days = stacked(*days).collect()
 
-@dataclass(frozen=True)
-class Delivery:
-    """Each feed's rows: the `new` ones in this delivery, and all of them `so_far`."""
+    def unapplied_days(self, stored: Snapshot, delivery: int = 0) -> list[Row]:
+        """The delivery's days whose present content the store has not taken in."""
+        applied = stored.progress.get("applied_days", {})
+        of_delivery = (day for day in self._days if day.delivery == delivery)
+        return [day for day in of_delivery if applied.get(day.feed, {}).get(day.day) != day.content]
 
-    new: Mapping[str, DataFrame]
-    so_far: Mapping[str, DataFrame]
+    def take(self, draft: Draft, delivery: int = 0) -> dict[str, DataFrame]:
+        """Each feed's rows on the unapplied days, which the draft now counts as applied."""
+        unapplied, taken = self.unapplied_days(draft, delivery), {}
+        for name, rows in self._tables.items():
+            days = [day for day in unapplied if day.feed == name]
+            contents = {day.day: day.content for day in days}
+            draft.progress.setdefault("applied_days", {}).setdefault(name, {}).update(contents)
+            taken[name] = rows.where(self._day.isin(*contents))
+            if days and all(day.first for day in days):
+                # Plain bounds on the clock let the scan skip files.
+                first, last = min(day.first for day in days), max(day.last for day in days)
+                taken[name] = taken[name].where(self._arrival.between(utc_literal(first), utc_literal(last)))
+        return taken
 
 
 def deliver(
     store: Store,
-    feeds: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame],
     clock: str,
     cutoffs: Sequence[date],
-    apply: Callable[[Draft, Delivery], None],
+    apply: Callable[..., None],
 ) -> None:
-    """Apply the rows whose `clock` is before each cutoff in turn, then all the rest, one commit each.
+    """Apply the new rows whose `clock` is before each cutoff in turn, then all the rest, one commit each.
 
-    A commit names its delivery and records how far each feed has been read. The next delivery starts
-    at that very time, in case further rows share it, so `apply` must not mind seeing a row again.
-    The record never runs ahead of the present, or one misdated row would hide all that follow it.
+    `apply` gets a draft and each table's rows by name, and must not mind seeing a row again. The tables
+    may hold all rows so far or only the newly landed ones, in any order.
     """
-    arrival = F.col(clock)
-    newest = side_by_side(*(rows.agg(F.max(clock).alias(name)) for name, rows in feeds.items())).first()
-
-    for cutoff in [*sorted(map(as_utc, cutoffs)), None]:
-        label = f"before {cutoff}" if cutoff else "to date"
-        applied = store.snapshot().progress.get("deliveries", [])
-        if cutoff and label in applied:
-            continue
-        with temporary_steps(), store.commit() as draft:
-            new, so_far, read_until = {}, {}, draft.progress.setdefault("read_until", {})
-            for name, rows in feeds.items():
-                start = datetime.fromisoformat(read_until[name]) if name in read_until else datetime.min
-                end = max(start, min(newest[name] or start, cutoff - timedelta.resolution if cutoff else datetime.max))
-                so_far[name] = rows.where(arrival <= utc_literal(end))
-                new[name] = so_far[name].where(arrival >= utc_literal(start))
-                read_until[name] = min(end, utc_now()).isoformat()
-            apply(draft, Delivery(new, so_far))
-            draft.progress["deliveries"] = sorted({*applied, label})
+    feeds = Feeds(tables, clock, cutoffs)
+    for delivery in range(len(cutoffs) + 1):
+        stored = store.snapshot()
+        if "applied_days" not in stored.progress or feeds.unapplied_days(stored, delivery):
+            with temporary_steps(), store.commit() as draft:
+                apply(draft, **feeds.take(draft, delivery))

@@ -7,6 +7,9 @@ names the folders that make up each table and how far the job has got:
     <root>/<table>/write=<commit>-<random>/part-*.parquet
     <root>/_commits/<commit>.json
 
+A table may be laid out in sections (see `sections`), one subfolder each. A read for some keys then
+lists and opens only the sections that those keys fall in.
+
 Nothing is ever deleted; `Store.unused_folders` tells a retention job what it may remove. A store
 has one writer at a time and any number of readers.
 """
@@ -36,7 +39,7 @@ log = logging.getLogger(__name__)
 # Appends and upserts write only their own rows. After this many, their folders are merged.
 WRITES_BEFORE_MERGE = 16
 
-_LAYER, _NEWEST_LAYER, _REMOVED = "_layer", "_newest_layer", "_removed"
+_LAYER, _NEWEST_LAYER, _REMOVED, _SECTION = "_layer", "_newest_layer", "_removed", "_section"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -48,6 +51,7 @@ class _Table:
     appends: int = 0
     keys: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    section: str | None = None
 
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
@@ -74,43 +78,61 @@ class Snapshot:
         table = self._tables[name]
         return [(self.root / name / folder).uri for folder in table.folders + table.upserts]
 
-    def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows of a table. `only` may filter them, and does so before any upserts are worked in."""
+    def read(
+        self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of a table. `only` may filter them, and does so before any upserts are worked in.
+
+        With `near`, sections in which none of those rows would lie are skipped.
+        """
         if not self.has(name):
             raise KeyError(f"No table {name} has been committed at {self.root.uri}")
-        table = self._tables[name]
+        table, sections = self._tables[name], None
+        if table.section and near is not None:
+            sections = [section for (section,) in near.selectExpr(table.section).distinct().collect()]
+        settled = self._scan(name, table.folders, sections)
         if not table.upserts:
-            return only(self._scan(name, table.folders))
-        upserts = self._layered(name, table.upserts)
-        rows = only(stacked(self._scan(name, table.folders), upserts))
+            return only(settled)
+        upserts = self._layered(name, table.upserts, sections)
+        rows = only(stacked(settled, upserts))
         return _live(_newest_layer(rows, upserts, table.keys)).select(*table.columns().names)
 
     def read_matching(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The table's rows for the keys that occur in `rows`."""
-        return self.read(name, only=lambda stored: having_keys(stored, rows, keys, match_nulls=True))
+        return self.read(name, only=lambda stored: having_keys(stored, rows, keys, match_nulls=True), near=rows)
 
     def with_stored(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`rows` together with any stored rows for the same keys, ready to be merged."""
         return rows.unionByName(self.read_matching(name, rows, keys)) if self.has(name) else rows
 
-    def _scan(self, name: str, folders: Sequence[str], with_markers: bool = False) -> DataFrame:
+    def _scan(
+        self, name: str, folders: Sequence[str], sections: Sequence[int] | None = None, with_markers: bool = False
+    ) -> DataFrame:
         home, schema = self.root / name, self._tables[name].columns()
         if with_markers:
             schema.add(_REMOVED, "boolean")
+        if sections is not None:
+            pattern = f"{_SECTION}={{{','.join(map(str, sections))}}}"
+            folders = [f"{folder}/{child}" for folder in folders for child in (home / folder).names(pattern)]
+        if not folders:
+            return self.root.spark.createDataFrame([], schema).limit(0)
         reader = self.root.spark.read.schema(schema).option("basePath", home.uri)
         return reader.parquet(*((home / folder).uri for folder in folders)).select(*schema.names)
 
-    def _layered(self, name: str, upserts: Sequence[str]) -> DataFrame:
-        layers = (self._scan(name, [folder], with_markers=True) for folder in upserts)
+    def _layered(self, name: str, upserts: Sequence[str], sections: Sequence[int] | None = None) -> DataFrame:
+        layers = (self._scan(name, [folder], sections, with_markers=True) for folder in upserts)
         return stacked(*(rows.withColumn(_LAYER, F.lit(number)) for number, rows in enumerate(layers)))
 
 
 class Draft(Snapshot):
     """Changes on their way to becoming the next commit. Reading a draft shows its own changes."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, section: str | None = None
+    ) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows, partition_by)], partition_by)
+        folder = self._write(name, rows, partition_by, section)
+        self._tables[name] = _Table(rows.schema.jsonValue(), [folder], partition_by, section=section)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -118,17 +140,20 @@ class Draft(Snapshot):
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return dict(zip(tables, in_parallel(self.root.spark, *writes)))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, section: str | None = None
+    ) -> DataFrame:
         """Add `rows` to a table that is only ever appended to, and return them as stored."""
-        folder = self._write(name, rows, partition_by)
-        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), partition_by=partition_by))
+        table = self._tables.get(name) or _Table(rows.schema.jsonValue(), partition_by=partition_by, section=section)
+        folder = self._write(name, rows, partition_by, table.section)
+        self._tables[name] = table
         table.folders.append(folder)
         table.appends += 1
         # Like carrying digits: every full set of folders of one size becomes one of the next size.
         count = table.appends
         while count % WRITES_BEFORE_MERGE == 0:
             newest = self._scan(name, table.folders[-WRITES_BEFORE_MERGE:])
-            table.folders[-WRITES_BEFORE_MERGE:] = [self._write(name, newest, partition_by)]
+            table.folders[-WRITES_BEFORE_MERGE:] = [self._write(name, newest, partition_by, table.section)]
             count //= WRITES_BEFORE_MERGE
         return self._scan(name, [folder])
 
@@ -143,20 +168,26 @@ class Draft(Snapshot):
         table.folders = [*kept, self._write(name, rows, column)]
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        removed: DataFrame | None = None,
+        section: str | None = None,
     ) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same keys, and return them as stored.
 
         Keys that are in `removed` but not in `rows` end up without rows. Null is a key like any other.
+        A new table is laid out by `section`, which must follow from the keys.
         """
         if not self.has(name):
-            return self.replace(name, rows)
+            return self.replace(name, rows, section=section)
         change = rows
         if removed is not None:
             markers = removed.select(*keys, F.lit(True).alias(_REMOVED))
             change = rows.unionByName(markers, allowMissingColumns=True)
-        folder = self._write(name, change)
         table = self._tables[name]
+        folder = self._write(name, change, section=table.section)
         table.keys = list(keys)
         table.upserts.append(folder)
         if len(table.upserts) >= WRITES_BEFORE_MERGE:
@@ -173,13 +204,15 @@ class Draft(Snapshot):
         table, home = self._tables[name], self.root / name
         changed, settled = (sum((home / folder).size() for folder in part) for part in (table.upserts, table.folders))
         if 4 * changed >= settled:
-            self.replace(name, self.read(name), table.partition_by)
+            self.replace(name, self.read(name), table.partition_by, table.section)
         else:
             upserts = self._layered(name, table.upserts)
-            table.upserts = [self._write(name, _newest_layer(upserts, upserts, table.keys))]
+            table.upserts = [self._write(name, _newest_layer(upserts, upserts, table.keys), section=table.section)]
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None, section: str | None = None) -> str:
         folder = f"write={self.commit + 1:08d}-{uuid.uuid4().hex[:12]}"
+        if section:
+            rows, partition_by = rows.withColumn(_SECTION, F.expr(section)), _SECTION
         if partition_by:
             # Gathers each partition into few files, but splits one that outgrows a task.
             rows = rows.hint("rebalance", partition_by)

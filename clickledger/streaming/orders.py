@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.maintenance.attribution import ATTRIBUTION, refresh_attribution
 from clickledger.maintenance.commissions import FIRM_DAYS, refresh_firm_days
 from clickledger.operators import staging
+from clickledger.sources.deliveries import Feeds
 from clickledger.sources.readers import Inputs, read_source, stream_source
 from clickledger.sources.store import Draft, Store
 from clickledger.streaming.sink import CATCH_UP, Pace, interleave, rows_of, run_into
@@ -16,16 +17,17 @@ def stream_conversion_attribution(
     """Attribute orders as they and their touches arrive, in either order, and revise earlier credit.
 
     A stream-to-stream join could neither wait for ever nor take a match back, so both streams update
-    the stored bridge and attributions instead. Web sessions are a fixed lookup.
+    the stored bridge and attributions instead. Web sessions are taken in once per run, with its first batch.
     """
     sessions = staging.standardize_sessions(read_source(spark, inputs, "web_sessions"))
+    lookups = Feeds({"sessions": sessions}, "loaded_at")
     arrivals = interleave(
         versions=staging.standardize_checkouts(stream_source(spark, inputs, "checkouts", pace.files_per_batch)),
         touches=staging.standardize_touches(stream_source(spark, inputs, "touches", pace.files_per_batch)),
     )
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        refresh_attribution(draft, rows_of(batch, "versions"), rows_of(batch, "touches"), sessions)
+        refresh_attribution(draft, rows_of(batch, "versions"), rows_of(batch, "touches"), **lookups.take(draft))
 
     store = Store(spark, output)
     run_into(store, arrivals, refresh, pace)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from clickledger.concurrency import in_parallel
 from clickledger.functions.numbers import ratio
-from clickledger.functions.times import to_instant, utc_date
+from clickledger.functions.times import utc_date
 from clickledger.maintenance.arrivals import unseen_events
 from clickledger.operators import attribution, visits
 from clickledger.sources.readers import Inputs, stream_source
+from clickledger.sources.sections import by_hash, by_week
 from clickledger.sources.store import Draft, Store
 from clickledger.streaming.sink import CATCH_UP, Pace, run_into
 
@@ -64,43 +65,39 @@ def stream_identity_bridge(
 
 
 def stream_identifier_monitor(
-    spark: SparkSession,
-    inputs: Inputs,
-    output: str | None = None,
-    pace: Pace = CATCH_UP,
-    max_disorder: str = "3 days",
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count the identifiers captured on timely touches in six-hour windows that slide by the hour.
 
-    Files must arrive in the order of `loaded_at`, give or take `max_disorder`, which is how long
-    event ids are remembered. The watermark follows the collector's clock and not the browsers': one
-    browser that runs fast must not make everyone else's events look late.
+    Each batch's unseen events are added to the stored windows. There is no watermark, so files may
+    come in any order and a misdated row costs no other its place.
     """
-    touches = stream_source(spark, inputs, "touches", pace.files_per_batch)
-    identifiers = {
+    counted = {
+        "events": "event_id",
         "with_click_id": "affiliate_click_id",
         "with_affiliate_session": "affiliate_session_id",
         "with_web_session": "web_session_id",
     }
-    # A watermark starts at 1970, and would drop the events of a collector whose clock was never set.
-    arrival = F.greatest(to_instant("loaded_at"), F.timestamp_seconds(F.lit(1)))
-    windows = (
-        touches.where(~_is_late())
-        .select("event_id", "event_at", *identifiers.values(), arrival.alias("arrival"))
-        .withWatermark("arrival", max_disorder)
-        .dropDuplicates(["event_id", "arrival"])
-        .groupBy(F.window("event_at", "6 hours", "1 hour"))
-        .agg(F.count("*").alias("events"), *(F.count(column).alias(name) for name, column in identifiers.items()))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "events",
-            *identifiers,
-            ratio("with_click_id", "events").alias("click_rate"),
+
+    def add(draft: Draft, batch: DataFrame) -> None:
+        unseen = draft.append("counted_touches", unseen_events(draft, "counted_touches", batch))
+        gains = (
+            unseen.groupBy(F.window("event_at", "6 hours", "1 hour"))
+            .agg(*(F.count(column).alias(name) for name, column in counted.items()))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *counted)
+            .withColumn("click_rate", ratio("with_click_id", "events"))
         )
-    )
+        windows = (
+            draft.with_stored("identifier_capture", gains, ["window_start"])
+            .groupBy("window_start", "window_end")
+            .agg(*(F.sum(name).alias(name) for name in counted))
+            .withColumn("click_rate", ratio("with_click_id", "events"))
+        )
+        draft.upsert("identifier_capture", windows, ["window_start"], section=by_week("window_start"))
+
+    timely = stream_source(spark, inputs, "touches", pace.files_per_batch).where(~_is_late())
     store = Store(spark, output)
-    run_into(store, windows, lambda draft, batch: draft.upsert("identifier_capture", batch, ["window_start"]), pace)
+    run_into(store, timely.select("event_at", "loaded_at", *counted.values()), add, pace)
     return store.read("identifier_capture")
 
 
@@ -116,7 +113,7 @@ def stream_visitor_visits(
     def extend(draft: Draft, batch: DataFrame) -> None:
         unseen = draft.append("counted_touches", unseen_events(draft, "counted_touches", batch))
         fragments = draft.with_stored("visits", visits.as_fragments(unseen), ["visitor_id"])
-        draft.upsert("visits", visits.merge_fragments(fragments), ["visitor_id"])
+        draft.upsert("visits", visits.merge_fragments(fragments), ["visitor_id"], section=by_hash(spark, "visitor_id"))
 
     touches = stream_source(spark, inputs, "touches", pace.files_per_batch).select(
         "event_id", "event_at", "event_type", "visitor_id", "affiliate_click_id", "loaded_at"

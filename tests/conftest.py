@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from clickledger.operators.sequences import MAX_GROUP_ROWS_SETTING
 from clickledger.session import build_session
@@ -17,7 +17,7 @@ from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
-READ_ONLY_FIXTURES = {"spark", "splitting_spark", "sample_data", "messy", "empty"}
+READ_ONLY_FIXTURES = {"spark", "splitting_spark", "sample_data", "messy", "empty", "opened_paths"}
 
 
 @pytest.fixture(scope="session")
@@ -93,6 +93,16 @@ def stoppable_commits() -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session")
+def opened_paths(stoppable_commits) -> Iterator[list[str]]:
+    """Every Parquet path that is read and every commit file that is written, in order."""
+    paths, read, create = [], DataFrameReader.parquet, SharedPath.create_text
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda reader, *given: paths.extend(given) or read(reader, *given))
+        patch.setattr(SharedPath, "create_text", lambda path, text: paths.append(path.uri) or create(path, text))
+        yield paths
+
+
 @pytest.fixture(scope="session", autouse=True)
 def head_start(request, tmp_path_factory, stoppable_commits) -> Iterator[None]:
     """Start the independent tests several at a time, since a tiny Spark job mostly waits.

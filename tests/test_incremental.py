@@ -3,12 +3,13 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickledger.functions.times import utc_now
 from clickledger.maintenance.attribution import ATTRIBUTION
-from clickledger.maintenance.commissions import INVOICES, merge_invoices
+from clickledger.operators.attribution import FACT_COLUMNS
 from clickledger.plans import incremental
-from clickledger.plans.models import Models
+from clickledger.sources.readers import read_source
 from clickledger.sources.store import Store
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.stopping import stopped_at
@@ -86,23 +87,38 @@ def test_a_refresh_rewrites_only_the_affected_orders(spark, tmp_path):
     assert sorted(row.order_id for row in last_write.collect()) == ["evicted", "late session", "late touch", "new"]
 
 
-def test_invoice_deliveries_may_come_in_any_order(spark, messy, tmp_path):
-    invoices, store = Models(spark, messy).staged_invoices, Store(spark, tmp_path)
-    for delivery in ("updated_at >= '2025-05-01'", "updated_at < '2025-05-01'"):
-        with store.commit() as draft:
-            merge_invoices(draft, invoices.where(delivery))
-    assert_matches_definition(store.read(INVOICES), "merge_invoice_updates", messy)
+@pytest.mark.parametrize("runs", [[[2], [1], [0]], [[0, 2], [0, 1, 2]]], ids=["newest first", "one held back"])
+@pytest.mark.parametrize("job", [incremental.merge_invoice_updates, incremental.incremental_attribution_refresh])
+def test_deliveries_may_come_in_any_order(spark, messy, tmp_path, job, runs):
+    def only(name: str, deliveries: list[int]):
+        clock = "updated_at" if name == "invoices" else "loaded_at"
+        delivery = F.expr(f"int({clock} >= '2025-05-01') + int({clock} >= '2025-05-16')")
+        return read_source(spark, messy, name).where(delivery.isin(deliveries))
+
+    for deliveries in runs:
+        inputs = {name: only(name, deliveries) for name in ("invoices", "checkouts", "touches", "web_sessions")}
+        inputs["firms"] = messy / "firms.parquet"
+        if deliveries == runs[-1]:
+            with stopped_at(tmp_path, commit=Store(spark, tmp_path).snapshot().commit + 1):
+                job(spark, inputs, tmp_path)
+        result = job(spark, inputs, tmp_path)
+    if job is incremental.merge_invoice_updates:
+        assert_matches_definition(result, job.__name__, messy)
+    else:
+        assert_matches_definition(Store(spark, tmp_path).read(ATTRIBUTION).select(*FACT_COLUMNS), ATTRIBUTION, messy)
 
 
 def test_a_later_run_picks_up_what_the_feed_has_gained(spark, tmp_path):
     write_tables(tmp_path, invoices=[invoice("i1", "f1", None, 1, updated_at=may(2))])
     incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out")
     gained = [invoice("i1", "f1", None, 2, updated_at=may(3)), invoice("same moment", "f1", None, 3, updated_at=may(2))]
-    add_file(tmp_path, "invoices", gained)
+    add_file(tmp_path, "invoices", [*gained, invoice("long ago", "f1", None, 4, updated_at=datetime(2025, 2, 1))])
     assert_matches_definition(
         incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out"), "merge_invoice_updates", tmp_path
     )
-    assert Store(spark, tmp_path / "out").snapshot().progress["read_until"] == {"invoices": may(3).isoformat()}
+    commits = Store(spark, tmp_path / "out").snapshot().commit
+    incremental.merge_invoice_updates(spark, tmp_path, tmp_path / "out")
+    assert Store(spark, tmp_path / "out").snapshot().commit == commits
 
 
 def test_a_row_from_the_future_hides_no_later_ones(spark, tmp_path):

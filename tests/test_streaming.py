@@ -19,9 +19,7 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
 @pytest.mark.parametrize("name", sorted(STREAMS))
 def test_batches_and_restarts_do_not_matter(spark, tmp_path, name):
     tables, output = messy_tables(seed=2), tmp_path / "out"
-    if name == "stream_identifier_monitor":
-        in_order = sorted(tables["touches"], key=lambda row: row["loaded_at"])
-        tables["touches"] = in_order + in_order[::5]
+    tables["touches"] += tables["touches"][::5]
 
     def deliver(*quarters: int) -> None:
         for quarter in quarters:
@@ -80,12 +78,11 @@ def test_a_fast_browser_clock_makes_no_one_else_late(spark, tmp_path):
     assert windows.count() == 12
 
 
-def test_the_monitor_takes_an_unset_clock_and_warns_of_files_out_of_order(spark, tmp_path, caplog):
-    for at in (datetime(1970, 1, 1), may(20), may(1)):
+def test_the_monitor_loses_nothing_to_misdated_rows_or_late_files(spark, tmp_path):
+    for at in (datetime(1970, 1, 1), datetime(2999, 1, 1), may(20), may(1), may(20)):
         add_file(tmp_path, "touches", [{"event_id": str(at), "event_at": at, "loaded_at": at}])
         windows = touches.stream_identifier_monitor(spark, tmp_path, tmp_path / "out")
-    assert windows.count() == 12
-    assert "left out 1 rows" in caplog.text
+    assert [row.events for row in windows.collect()] == [1] * 24
 
 
 def test_a_corrected_order_empties_its_old_firm_day(spark, tmp_path):
