@@ -9,6 +9,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from clickledger.jobs import Job, all_jobs
+from clickledger.plans import incremental
 from clickledger.session import build_session
 from clickledger.sources.readers import SourceError
 from clickledger.sources.scratch import temporary_steps
@@ -72,9 +73,10 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             type=lambda text: json.loads(text) if text.startswith("{") else text,
             help="folder of sources, table:DATABASE, or a JSON object with each source's location",
         )
-        command.add_argument("--output", help="folder in which to store the job's tables")
-        command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         parameters = inspect.signature(job).parameters
+        carries_on = "pace" in parameters or job.__module__ == incremental.__name__
+        command.add_argument("--output", required=carries_on, help="folder in which to store the job's tables")
+        command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         for option in filter(_OPTIONS.__contains__, parameters):
             details = {"default": parameters[option].default} | _OPTIONS[option]
             command.add_argument(f"--{option.replace('_', '-')}", **details)

@@ -41,6 +41,13 @@ def test_a_stream_takes_its_pace_and_single_locations(main, spark, messy, tmp_pa
     assert_matches_definition(Store(spark, tmp_path).read("identity_bridge"), "identity_bridge", messy)
 
 
+@pytest.mark.parametrize("job", ["stream_reconciliation", "merge_invoice_updates"])
+def test_a_job_that_resumes_needs_an_output(main, messy, capsys, job):
+    with pytest.raises(SystemExit):
+        main([job, f"--inputs={messy}"])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_a_missing_source_ends_with_a_plain_message(main, tmp_path, capsys):
     with pytest.raises(SystemExit) as ending:
         main(["gap_summary", f"--inputs={tmp_path}"])
