@@ -1,6 +1,8 @@
 """Translating texts word by word while doing the work only once for each distinct word."""
 
 from collections.abc import Callable
+from itertools import islice
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +11,21 @@ from numpy.typing import DTypeLike
 from clickledger.llm.arrays import pack, unpack
 
 # First UTF-8 bytes that no white space character has.
-_STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_LENGTH = 600_000, 40
+_WORD_STARTS = [byte for byte in range(0x21, 256) if byte not in (0xC2, 0xE1, 0xE2, 0xE3)]
+_CUTS_BETWEEN = np.zeros((256, 256), bool)
+_CUTS_BETWEEN[np.ix_(list(b" \n"), _WORD_STARTS)] = True
+_CUTS_BETWEEN[np.ix_(list(ascii_letters.encode()), list(punctuation.replace("_", "").encode()))] = True
+
+_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_LENGTH = 1_000_000, 40
 
 
 class WordTranslator:
     """Turns each text into an array of numbers: those of its words, end to end.
 
-    Texts are cut before each space or line feed that a word follows, and nothing is lost: a word keeps
-    the white space around it. `translate` gets a list of such words and returns the bytes of each one's
-    numbers. A bounded memory of past answers saves calls and never changes a result.
+    Texts are cut before each space or line feed that a word follows, and between an ASCII letter and
+    punctuation. Nothing is lost: a word keeps the white space around it. `translate` gets a list of such
+    words and returns the bytes of each one's numbers. A bounded memory of past answers saves calls and
+    never changes a result.
     """
 
     def __init__(self, translate: Callable[[list[str]], list[bytes]], dtype: DTypeLike):
@@ -28,12 +35,7 @@ class WordTranslator:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts, and each text's offset in them."""
         content, text_offsets = unpack(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = ((content[:-1] == 0x20) | (content[:-1] == 0x0A)) & _STARTS_WORD[content[1:]]
-        # White space that ends a text is not followed by the first word of the next.
-        is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(content, text_offsets)
         words = pack(content, cuts, pa.large_binary()).dictionary_encode()
         distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         translated = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices)
@@ -42,7 +44,8 @@ class WordTranslator:
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
+            # Common words were met first.
+            self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED_WORDS // 2))
         answers = list(map(self._remembered.get, words))
         unknown = [place for place, answer in enumerate(answers) if answer is None]
         for place, answer in zip(unknown, self._translate([words[place] for place in unknown])):
@@ -57,3 +60,14 @@ def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
     mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     return (mixed ^ mixed >> 27).view(np.int64)
+
+
+def _cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Where each word starts, and where the last ends."""
+    is_gap = np.zeros(len(content) + 1, bool)
+    is_gap[1:-1] = _CUTS_BETWEEN.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+    is_gap[text_offsets] = False
+    gaps = np.flatnonzero(is_gap)
+    is_cut = np.zeros_like(is_gap)
+    is_cut[gaps - (content[gaps - 1] <= ord(" "))] = is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
