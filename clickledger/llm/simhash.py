@@ -13,6 +13,7 @@ from clickledger.llm.arrays import list_offsets, owners, pack, slices, unpack
 from clickledger.llm.steps import store_step
 from clickledger.operators.graphs import connected_components
 from clickledger.operators.keyed import lookup
+from clickledger.session import shuffle_partitions
 
 BITS = 64
 
@@ -80,7 +81,9 @@ def spanning_links(distinct: DataFrame, max_distance: int = 4, bucket_rows: int
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     segments = np.array_split(np.arange(BITS), max_distance // 2 + 1)
     masks = [_mask(segment[segment != wildcard]) for segment in segments for wildcard in segment]
-    variants = distinct.select("fingerprint", F.posexplode(_longs(masks)).alias("wildcard", "mask"))
+    # Spark sizes a scan by its fingerprints, and not by the 64 variants of each.
+    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    variants = spread.select("fingerprint", F.posexplode(_longs(masks)).alias("wildcard", "mask"))
     key = F.xxhash64("wildcard", F.col("fingerprint").bitwiseAND(F.col("mask")))
     index = variants.select("fingerprint", "wildcard", key.alias("key"))
 
