@@ -19,6 +19,22 @@ from clickledger.llm.toxicity.classifier import fit_toxicity_model, score_toxici
 from clickledger.operators.keyed import lookup
 from clickledger.sources.scratch import fresh_folder
 
+# What `nearest_embeddings` returns, for DuckDB, by scoring every pair.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id != q.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
@@ -56,11 +72,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    """Each document's toxicity, by a model that has not seen a fifth of them."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
-    scores = score_toxicity(docs, fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out)))
+    model = fit_toxicity_model(docs.where(~held_out), read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.executors import Batches, map_batches
-from clickledger.llm.arrays import offsets_of, slices
-from clickledger.llm.sampling import bounded_sample
+from clickledger.llm.arrays import slices
 from clickledger.llm.steps import store_step
+from clickledger.llm.toxicity.examples import SampleBounds, sample_examples
 from clickledger.llm.toxicity.label_model import LabelModel, fit_label_model
-from clickledger.llm.toxicity.terms import Occurrences, terms_of
+from clickledger.llm.toxicity.terms import SLICE_BYTES, Occurrences, terms_of
 from clickledger.llm.toxicity.voters import Voter, ballots, listed_terms, mine_lexicons, standard_voters
 from clickledger.operators.keyed import lookup
 from clickledger.sources.scratch import temporary_steps
@@ -21,10 +21,13 @@ from clickledger.sources.scratch import temporary_steps
 # The label model collects one row per distinct ballot, so this bounds it at about a million.
 MAX_VOTERS = 20
 
-_SLICE_BYTES, _STEPS = 2 << 20, 300
+_STEPS = 300
 
 # L1 penalties. A term that no voter lists has to earn its weight against those that one does.
-_LISTED_TERM_PENALTY, _OTHER_TERM_PENALTY, _BIAS_PENALTY = 0.01, 0.4, 0.2
+_LISTED_TERM_PENALTY, _OTHER_TERM_PENALTY = 0.01, 0.4
+
+# The labels of a few added texts without terms, which keep the bias finite where the terms explain everything.
+_BLANK_TARGETS = [1, 0, 0, 0, 0]
 
 
 @dataclass(frozen=True)
@@ -39,14 +42,14 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, voters: Sequence[Voter] | None = None, max_training_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, voters: Sequence[Voter] | None = None, bounds: SampleBounds = SampleBounds()
 ) -> ToxicityModel:
     """Learn toxicity from documents (`doc_id`, `text`) and `labels` (`doc_id`, `toxic`) for any of them.
 
     Lexicons mined from labelled documents join the `voters`, by default the standard ones. All of them vote
     on every document, and the label model is fitted to all those ballots. Its posteriors then label the
-    documents on which a logistic regression is trained. The lexicons and the regression each see at most
-    `max_training_rows` documents, chosen by the hash of their id.
+    documents on which a logistic regression is trained. The lexicons and the regression each see one sample
+    within `bounds`. Voting and scoring know no bound.
 
     Null labels and rows with a null id teach nothing. An id with conflicting labels is toxic, and one with
     several rows is sampled once. Without labels the voters alone teach; without documents the model gives
@@ -56,15 +59,15 @@ def fit_toxicity_model(
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("double")).alias("label")).dropna()
     with temporary_steps():
         known = store_step(known)
-        terms, found, targets = _training_set(texts, known, max_training_rows)
-        voters = [*(standard_voters() if voters is None else voters), *mine_lexicons(terms, found, targets > 0.5)]
+        mined = mine_lexicons(sample_examples(texts, known, bounds))
+        voters = [*(standard_voters() if voters is None else voters), *mined]
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"There can be at most {MAX_VOTERS} voters, the mined lexicons included")
-        voted = store_step(lookup(_vote(texts, voters), known, ["doc_id"]))
-        label_model, posteriors = _weigh_votes(voted, voters)
-        terms, found, targets = _training_set(texts, posteriors, max_training_rows)
-    penalties = np.where(np.isin(terms, listed_terms(voters)), _LISTED_TERM_PENALTY, _OTHER_TERM_PENALTY)
-    return ToxicityModel(terms, *_logistic_regression(found, targets, penalties), voters, label_model)
+        label_model, posteriors = _weigh_votes(store_step(lookup(_vote(texts, voters), known, ["doc_id"])), voters)
+        examples = sample_examples(texts, posteriors, bounds)
+    penalties = np.where(np.isin(examples.terms, listed_terms(voters)), _LISTED_TERM_PENALTY, _OTHER_TERM_PENALTY)
+    weights, bias = _logistic_regression(examples.found, examples.labels, penalties)
+    return ToxicityModel(examples.terms[weights > 0], weights[weights > 0], bias, voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -76,7 +79,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Batches) -> Batches:
-        for part in slices(batches, "text", _SLICE_BYTES):
+        for part in slices(batches, "text", SLICE_BYTES):
             found = terms_of(part["text"]).among(model.terms)
             scores = _probabilities(found, len(part), model.weights, model.bias)
             yield pa.record_batch({"doc_id": part["doc_id"], "score": scores})
@@ -87,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _vote(texts: DataFrame, voters: list[Voter]) -> DataFrame:
     def vote(batches: Batches) -> Batches:
-        for part in slices(batches, "text", _SLICE_BYTES):
+        for part in slices(batches, "text", SLICE_BYTES):
             yield pa.record_batch({"doc_id": part["doc_id"], "ballot": ballots(voters, part["text"])})
 
     return map_batches(texts, vote, "doc_id long, ballot long")
@@ -104,49 +107,17 @@ def _weigh_votes(voted: DataFrame, voters: list[Voter]) -> tuple[LabelModel, Dat
     return model, believed.groupBy("doc_id").agg(F.max(F.coalesce("label", "belief")).alias("label"))
 
 
-def _training_set(texts: DataFrame, labels: DataFrame, max_rows: int) -> tuple[np.ndarray, Occurrences, np.ndarray]:
-    """From a sample of labelled documents: the terms that speak for toxicity, their occurrences, and the labels.
-
-    A term does if it is in more than one toxic document, and in more toxic than clean ones.
-    """
-    chosen = store_step(bounded_sample(labels, "doc_id", max_rows))
-    sampled = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
-    sampled = sampled.groupBy("doc_id").agg(F.max("text").alias("text"))
-    listed = store_step(map_batches(sampled, _list_terms, "doc_id long, terms array<long>"))
-    uses = listed.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", F.explode("terms").alias("term"))
-    suspects = uses.where("label > 0.5").groupBy("term").count().where("count > 1").select("term")
-    uses = store_step(lookup(uses, suspects, ["term"], "left_semi"))
-    telling = uses.groupBy("term").agg(F.avg("label").alias("share")).where("share > 0.5").select("term")
-
-    sample = chosen.toArrow().sort_by("doc_id")
-    pairs = lookup(uses, telling, ["term"], "left_semi").select("doc_id", "term").toArrow()
-    pairs = pairs.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    terms, places = np.unique(pairs["term"].to_numpy(), return_inverse=True)
-    rows = np.searchsorted(sample["doc_id"].to_numpy(), pairs["doc_id"].to_numpy())
-    return terms, Occurrences(rows, places), sample["label"].to_numpy()
-
-
-def _list_terms(batches: Batches) -> Batches:
-    for part in slices(batches, "text", _SLICE_BYTES):
-        found = terms_of(part["text"])
-        distinct = np.unique(found.terms)
-        found = found.among(distinct)
-        offsets = offsets_of(np.bincount(found.rows, minlength=len(part)))
-        lists = pa.ListArray.from_arrays(offsets, distinct[found.terms])
-        yield pa.record_batch({"doc_id": part["doc_id"], "terms": lists})
-
-
 def _logistic_regression(found: Occurrences, targets: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative, L1-penalised weights and a bias that minimise cross-entropy against soft `targets`.
 
     Steps adapt to the sign of each gradient (Riedmiller and Braun, 1993), which suits terms whose
     frequencies are far apart.
     """
-    terms, penalties = len(penalties), np.append(penalties, _BIAS_PENALTY)
+    terms, targets = len(penalties), np.append(targets, _BLANK_TARGETS)
     values, steps, directions = np.zeros(terms + 1), np.full(terms + 1, 0.1), np.zeros(terms + 1)
     for _ in range(_STEPS):
         errors = _probabilities(found, len(targets), values[:-1], values[-1]) - targets
-        gradient = np.append(np.bincount(found.terms, errors[found.rows], terms), errors.sum()) + penalties
+        gradient = np.append(np.bincount(found.terms, errors[found.rows], terms) + penalties, errors.sum())
         overshot = np.sign(gradient) * directions < 0
         steps = np.minimum(steps * np.where(overshot, 0.5, 1.2), 1.0)
         directions = np.where(overshot, 0, np.sign(gradient))

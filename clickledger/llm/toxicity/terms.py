@@ -16,6 +16,9 @@ from xxhash import xxh64_intdigest
 from clickledger.llm.arrays import owners
 from clickledger.llm.words import WordTranslator, chain_hashes
 
+# How much text to turn into terms at once.
+SLICE_BYTES = 2 << 20
+
 _WORD = re.compile(r"\w+")
 _KIND_BITS = 3
 
@@ -43,7 +46,8 @@ class Occurrences:
         """The occurrences of `wanted` terms, once per row, with each term given as its place in `wanted`."""
         places = pc.index_in(self.terms, pa.array(wanted, pa.int64())).fill_null(-1).to_numpy()
         found = np.flatnonzero(places >= 0)
-        return Occurrences(*np.divmod(np.unique(self.rows[found] * len(wanted) + places[found]), max(len(wanted), 1)))
+        cells = np.sort(self.rows[found] * len(wanted) + places[found])
+        return Occurrences(*np.divmod(cells[np.diff(cells, prepend=-1) > 0], max(len(wanted), 1)))
 
 
 def terms_of(texts: pa.Array) -> Occurrences:

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickledger.llm.toxicity.terms import Kind, Occurrences, kind_of, terms_of, word_terms
+from clickledger.llm.toxicity.examples import Examples
+from clickledger.llm.toxicity.terms import Kind, kind_of, terms_of, word_terms
 
 # English words of abuse, by kind.
 WORD_LISTS = {
@@ -63,13 +64,13 @@ def ballots(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     return cast
 
 
-def mine_lexicons(terms: np.ndarray, found: Occurrences, is_toxic: np.ndarray) -> list[Voter]:
-    """Lexicons in the corpus's own languages, from the occurrences of `terms` in labelled rows.
+def mine_lexicons(examples: Examples) -> list[Voter]:
+    """Lexicons in the corpus's own languages, from labelled rows.
 
     Each has one kind of term and never sees one fold of the rows, on which its mistakes can show.
     """
     kinds = list(product((1, 2), (Kind.WORD, Kind.SHORT_STEM, Kind.LONG_STEM)))
-    lexicons = []
+    terms, found, is_toxic, lexicons = examples.terms, examples.found, examples.labels > 0.5, []
     for fold, (number, kind) in enumerate(kinds):
         seen = (kind_of(terms)[found.terms] == kind) & (found.rows % len(kinds) != fold)
         chosen = _cover(found.rows[seen], found.terms[seen], is_toxic)

@@ -2,11 +2,13 @@
 
 from random import Random
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clickledger.llm.ball_tree import Ball, Leaders, search
+from clickledger.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from clickledger.llm.top_k import quantize, top_inner_products
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import table
@@ -32,6 +34,12 @@ def test_results_equal_brute_force_through_ties_and_huge_scores(spark, largest):
     assert_same_rows(found.collect(), brute_force(rows[::3], rows, 5))
 
 
+def test_the_sample_embeddings_give_what_their_sql_gives(spark, sample_data):
+    folder, connection = sample_data / "sf0.1", duckdb.connect()
+    connection.execute(f"CREATE VIEW embeddings AS FROM read_parquet('{folder}/embeddings.parquet')")
+    assert_same_rows(nearest_embeddings(spark, folder).collect(), connection.sql(NEAREST_EMBEDDINGS_SQL).fetchall())
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [0.5, -0.001]), (2, [1.0]), (3, [])]
     odd = [(4, None), (5, [None, 1.0]), (6, [float("nan")]), (7, [float("-inf")]), (8, [3e38]), (None, [1.0])]
