@@ -54,8 +54,8 @@ def write_token_files(
     smaller token id.
 
     A null or empty text is the end id alone, and a long one gets a frame as large as it needs. Every row
-    is written: null ids come first, and rows with one id are ordered by their tokens. Other columns are
-    ignored, and an empty table gives a folder with no frames.
+    is written: null ids come first, and rows with one id go by a checksum of their tokens. Other columns
+    are ignored, and an empty table gives a folder with no frames.
     """
     spark = docs.sparkSession
     target = SharedPath(spark, folder)
@@ -63,13 +63,14 @@ def write_token_files(
         raise FileExistsError(folder)
     with temporary_steps():
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        tokens = store_step(tokenize(texts, vocabulary))
+        ties = {"checksum": F.crc32("ids"), "row": F.monotonically_increasing_id()}
+        tokens = store_step(tokenize(texts, vocabulary).withColumns(ties))
         counts = _token_counts(tokens, vocabulary)
         by_rank = np.argsort(-counts, kind="stable").astype("<u4")
         (target / "ranks.u32").create_bytes(by_rank.tobytes())
 
         files = max(shuffle_partitions(spark), int(counts.sum()) // tokens_per_file)
-        in_order = tokens.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "ids")
+        in_order = tokens.repartitionByRange(files, "doc_id", *ties).sortWithinPartitions("doc_id", *ties)
         ranks, dtype = np.argsort(by_rank).astype("<u4"), vocabulary.dtype
         write = partial(_write_file, uri=target.qualified(), ranks=ranks, dtype=dtype, frame_tokens=tokens_per_frame)
         frames = store_step(map_batches(in_order, write, _INDEX))
