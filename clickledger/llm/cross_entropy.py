@@ -28,6 +28,12 @@ _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _START, _END, _UNKNOWN = 1, 2, 3
 _NGRAMS_PER_SHARD = 1 << 22
 
+# A block's documents; its distinct words as hashes; and each token's place among those, compressed.
+_BLOCKS = (
+    "doc_ids array<long>, is_target array<boolean>, lengths array<long>,"
+    " words array<long>, target_uses array<long>, codes binary"
+)
+
 
 @dataclass(frozen=True)
 class _Models:
@@ -66,27 +72,31 @@ def cross_entropy_difference(
         raise ValueError("order and smoothing must be positive")
     is_target = F.col("is_target").eqNullSafe(True).alias("is_target")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), is_target)
-    schema = (
-        "doc_ids array<long>, is_target array<boolean>, lengths array<long>, codes binary, words array<long>,"
-        " target_uses array<long>, sizes array<long>"
-    )
-    coded = map_batches(texts, partial(_code_blocks, block_bytes=block_bytes), schema)
+    coded = map_batches(texts, partial(_code_blocks, block_bytes=block_bytes), _BLOCKS)
     blocks = store_step(coded.withColumn("block", F.monotonically_increasing_id()))
 
     uses = blocks.select("block", F.inline(F.arrays_zip(F.col("words").alias("word"), "target_uses")))
     totals = uses.where("target_uses > 0").groupBy("word").agg(F.sum("target_uses").alias("uses"))
     vocabulary = store_step(totals.where((F.col("uses") >= min_target_count) & (F.col("word") != _END)).select("word"))
     known = lookup(uses, vocabulary, ["word"], "left_semi").groupBy("block").agg(F.collect_list("word").alias("known"))
-    sizes = [size or 0 for size in blocks.agg(*(F.sum(F.col("sizes")[place]) for place in range(4))).first()]
-    models = _Models(order, smoothing, vocabulary.count() + 2, tuple(sizes[:2]), tuple(sizes[2:]))
+    models = _Models(order, smoothing, vocabulary.count() + len({_END, _UNKNOWN}), *_model_sizes(blocks))
 
-    blocks = blocks.drop("target_uses", "sizes").join(known.hint("merge"), "block", "left")
+    # Spark takes a table of few rows for a small one, but these rows are megabytes each.
+    blocks = blocks.drop("target_uses").join(known.hint("merge"), "block", "left")
     scores = "doc_id long, n_tokens long, target_entropy double, background_entropy double"
     counted = blocks.join(_corpus_counts(blocks, models).hint("merge"), "block")
     scored = map_batches(counted, partial(_score_blocks, models=models), scores)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
+def _model_sizes(blocks: DataFrame) -> tuple[tuple[int, int], tuple[int, int]]:
+    """The tokens of both models, and their documents."""
+    documents = blocks.select(F.inline(F.arrays_zip("is_target", "lengths")))
+    tokens = F.sum(F.when(F.col("is_target"), F.col("lengths"))), F.sum("lengths")
+    sizes = tuple(size or 0 for size in documents.agg(*tokens, F.count_if("is_target"), F.count("*")).first())
+    return sizes[:2], sizes[2:]
+
+
 def _corpus_counts(blocks: DataFrame, models: _Models) -> DataFrame:
     """For each block, both models' `counts` of its distinct n-grams, in the order of their keys."""
     shards = max(4 * shuffle_partitions(blocks.sparkSession), models.order * models.tokens[1] // _NGRAMS_PER_SHARD)
@@ -110,10 +120,9 @@ def _code_blocks(batches: Batches, block_bytes: int) -> Batches:
             "lengths": lengths,
             "words": coded.dictionary,
             "target_uses": np.bincount(codes[np.repeat(is_target, lengths)], minlength=len(coded.dictionary)),
-            "sizes": np.array([lengths[is_target].sum(), lengths.sum(), is_target.sum(), len(part)]),
         }
         row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in lists.items()})
-        yield row.add_column(3, "codes", pa.array([zstandard.compress(codes.tobytes(), 1)]))
+        yield row.append_column("codes", pa.array([zstandard.compress(codes.tobytes(), 1)]))
 
 
 def _send_counts(batches: Batches, models: _Models, shard_bits: int) -> Batches:

@@ -33,7 +33,8 @@ def brute_force(rows: list[tuple], order: int, smoothing: float) -> list[tuple]:
         for token in ngrams(texts[own]):
             probability, scale = 1 / (len(vocabulary) + 2), sizes[0] / sizes[model]
             for gram in token:
-                probability = (scale * counts[gram] + smoothing * probability) / (scale * contexts[gram[:-1]] + smoothing)
+                total = scale * contexts[gram[:-1]] + smoothing
+                probability = (scale * counts[gram] + smoothing * probability) / total
             bits.append(-math.log2(probability))
         return mean(bits)
 
