@@ -40,7 +40,7 @@ def find_contamination(
     min_coverage: float = 0.5,
     min_consistency: float = 0.75,
     min_item_tokens: int = 4,
-    max_broadcast_windows: int = 4_000_000,
+    filter_rows: int = 1 << 22,
 ) -> DataFrame:
     """The benchmark items (`item_id`, `text`) that each document (`doc_id`, `text`) holds.
 
@@ -55,8 +55,8 @@ def find_contamination(
     item if the others cover `min_tokens` of the item's tokens, or the share `min_coverage` of them.
 
     Returns `doc_id`, `item_id`, `matched_tokens`, `coverage` and `reparameterised` (some value differs).
-    The benchmark's hashes are broadcast if there are at most `max_broadcast_windows`, and are otherwise
-    joined by a shuffle, with the same result.
+    A Bloom filter of at most `filter_rows` 64-bit words is broadcast, however large the benchmark, and only
+    the windows that pass it are shuffled. Its size never changes the result.
 
     Null and empty texts match nothing, and long ones are searched in full. Rows with one id, null included,
     are one document or item, so repeated rows change nothing. Other columns are ignored. If either table is
@@ -65,11 +65,9 @@ def find_contamination(
     if not 1 <= min_item_tokens <= window:
         raise ValueError("min_item_tokens must be from 1 to window")
     items = store_step(_item_windows(benchmark, window, min_item_tokens))
-    by_width = dict(items.groupBy(F.size("slots")).count().collect())
-    widths = F.array(*map(F.lit, sorted(by_width) or [window]))
+    widths = F.lit(sorted(items.agg(F.collect_set(F.size("slots"))).first()[0]) or [window])
     windows = _windows(_templates(docs, "doc_id", F.lit(True)).withColumn("width", F.explode(widths)), "doc_id")
-    if sum(by_width.values()) <= max_broadcast_windows:
-        windows = windows.join(F.broadcast(items.select("template").distinct()), "template", "left_semi")
+    windows = _possible_matches(windows, items, filter_rows)
 
     windows = windows.select("doc_id", "start", F.col("slots").alias("found"), _join_key().alias("key"))
     items = items.select("item_id", "length", F.col("start").alias("item_start"), "slots", _join_key().alias("key"))
@@ -135,6 +133,12 @@ def _windows(templates: DataFrame, *kept: str) -> DataFrame:
     return runs.select(*kept, "start", F.xxhash64(shapes).alias("template"), slots.alias("slots"))
 
 
+def _possible_matches(windows: DataFrame, items: DataFrame, filter_rows: int) -> DataFrame:
+    word, bit = F.pmod(F.shiftright("template", 6), F.lit(filter_rows)), F.expr("shiftleft(1L, int(template & 63))")
+    bloom = items.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return windows.join(F.broadcast(bloom), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _join_key() -> Column:
     """The template's hash, with the values mixed in if under a third of the window is plain words."""
     values = F.transform(F.filter("slots", lambda slot: _is_slot(slot.shape)), lambda slot: F.lower(slot.token))
@@ -158,7 +162,8 @@ def _passages(matches: DataFrame) -> DataFrame:
     )
     fewest_values = F.least(*(F.size(F.array_distinct(f"pairs.{side}")) for side in ("original", "found")))
     consistency = F.coalesce(F.try_divide(fewest_values, F.size("pairs")), F.lit(1.0))
-    return passages.withColumns({"consistency": consistency, "changed": F.col("pairs.original") != F.col("pairs.found")})
+    changed = F.col("pairs.original") != F.col("pairs.found")
+    return passages.withColumns({"consistency": consistency, "changed": changed})
 
 
 def _is_slot(shape: Column) -> Column:

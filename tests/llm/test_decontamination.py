@@ -21,8 +21,8 @@ def benchmark(spark, items=ITEMS):
     return table(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("max_broadcast_windows", [1000, 0])
-def test_copies_and_honest_renamings_are_found_and_nothing_else(spark, max_broadcast_windows):
+@pytest.mark.parametrize("filter_rows", [1 << 22, 1])
+def test_copies_and_honest_renamings_are_found_and_nothing_else(spark, filter_rows):
     filler = prose(Random(0), 30_000)
     texts = {
         "verbatim": f"{filler} {ORIGINAL} {filler}",
@@ -38,7 +38,7 @@ def test_copies_and_honest_renamings_are_found_and_nothing_else(spark, max_broad
         "too short an item": "yes",
     }
     docs = table(spark, [*texts.items(), *(("odd", text) for text in ODD_TEXTS)], "doc_id string, text string")
-    found = find_contamination(docs, benchmark(spark), max_broadcast_windows=max_broadcast_windows)
+    found = find_contamination(docs, benchmark(spark), filter_rows=filter_rows)
     assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
     assert_same_rows(
         found.collect(),
