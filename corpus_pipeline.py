@@ -4,15 +4,19 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the ta
 return the columns of `documents` and no others. An empty table passes through every stage as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.decontamination import find_contamination
 from clickledger.llm.line_dedup import deduplicate_lines
+from clickledger.llm.packing import assemble_sequences
 from clickledger.llm.queries import held_out_languages, read_table, training_pieces
 from clickledger.llm.simhash import simhash_components
 from clickledger.llm.steps import broadcast_if_small, store_step
 from clickledger.operators.keyed import lookup
+from clickledger.session import build_session
 from clickledger.sources.scratch import fresh_folder, temporary_steps
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -76,6 +80,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and write the padded sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--inputs", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), arguments.inputs)).write.parquet(arguments.output)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = broadcast_if_small(dropped.select("doc_id").distinct())
     return lookup(docs.select(*DOCUMENT_COLUMNS), ids, ["doc_id"], "left_anti", match_nulls=True)
+
+
+if __name__ == "__main__":
+    main()
