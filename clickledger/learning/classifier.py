@@ -35,10 +35,11 @@ class Features:
 
     def columns(self) -> dict[str, Column]:
         """What is hashed. Being null is a category, also for a number."""
+        either = {**self.categories, **self.numbers}
         return {
             **{f"_category_{name}": value.cast("string") for name, value in self.categories.items()},
             **{f"_number_{name}": value.cast("double") for name, value in self.numbers.items()},
-            **{f"_no_{name}": F.when(value.isNull(), "") for name, value in {**self.categories, **self.numbers}.items()},
+            **{f"_no_{name}": F.when(value.isNull(), "") for name, value in either.items()},
         }
 
 

@@ -119,9 +119,10 @@ def test_held_out_labels_change_no_estimate(spark, sample_data, job, source, col
 
 def test_held_out_channels_change_no_imputation(spark, sample_data):
     credited = Models(spark, sample_data / "sf0.01").credited_orders
+    changed = credited.withColumn("channel", F.expr("if(conversion_at >= '2025-05-01', '', channel)"))
     before, after = (
         sorted(row.confidence for row in imputed_channels(given, period.ORDERS_HELD_OUT_FROM).collect())
-        for given in (credited, credited.withColumn("channel", F.expr("if(conversion_at >= '2025-05-01', '', channel)")))
+        for given in (credited, changed)
     )
     assert before and before == pytest.approx(after)
 

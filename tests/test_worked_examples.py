@@ -82,7 +82,7 @@ def test_an_unbilled_balance_builds_up_and_is_settled(spark, tmp_path):
     write_tables(
         tmp_path,
         checkouts=[order("o1", may(1, 23), 100, firm_id="f"), order("o2", may(1), 50, firm_id="f", status="refunded")],
-        ledger=[booking("f", first, 100.01), booking("f", second, 10), booking("f", second, 10), booking(None, first, 1)],
+        ledger=[booking("f", first, 100.01), *[booking("f", second, 10)] * 2, booking(None, first, 1)],
         invoices=[invoice("i1", "f", first, 98.5), invoice("i2", "f", third, 21.51)],
     )
     assert_same_rows(
