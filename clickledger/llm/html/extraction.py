@@ -21,7 +21,7 @@ _SLICE_BYTES, _BYTES_PER_PAGE = 1 << 19, 256
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = 2000, max_nodes_per_page: int = 300, trees: int = 80, depth: int = 6
+    labelled: DataFrame, max_pages: int = 2500, max_nodes_per_page: int = 300, trees: int = 100, depth: int = 6
 ) -> list[Tree]:
     """Learn from pages (`html`, `main_text`) whether a DOM node holds any main text.
 

@@ -74,6 +74,11 @@ class Forest:
         closing = np.bincount(self.end, marked, len(self.index) + 1)[:-1]
         return np.cumsum(marked - closing)
 
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The sum of `values` over the nodes that come earlier in each node's page."""
+        running = offsets_of(values)[:-1]
+        return running - running[self.root]
+
     def among_siblings(self, values: np.ndarray) -> np.ndarray:
         """The sum of `values` over each node and its siblings."""
         return np.bincount(self.parent, values * (self.depth > 0), len(values))[self.parent]
@@ -139,31 +144,36 @@ def _sibling_features(forest: Forest) -> list[np.ndarray]:
 
 
 def _position_features(forest: Forest, prose: np.ndarray) -> list[np.ndarray]:
-    """Where a node lies in the page, and relative to two anchors: the box with the most prose, and the
-    box of the first long block after the headline."""
+    """Where a node lies in the page, and relative to four guesses at the article's container.
+
+    A node's box is its nearest ancestor that is no part of running text. The guesses are the box with the
+    most prose, the box of the first long block after a headline, and the smallest elements that hold a
+    headline together with that block, or with any prose.
+    """
     box = np.where(forest.any_of(_RUNNING_TEXT) | (forest.below(forest.flags["text"]) < 2), forest.parent, forest.index)
     while not np.array_equal(box[box], box):
         box = box[box]
+    held, headline = np.bincount(box, prose, len(box)), forest.flags["headline"]
+    most = np.maximum.reduceat(held, forest.offsets[:-1])[owners(forest.offsets)]
+    body = prose * (forest.before(headline) > 0) * (forest.above(headline) == 0)
+    is_lead = (body >= 80) & (forest.before(body >= 80) == 0)
 
-    def before(values: np.ndarray) -> np.ndarray:
-        running = offsets_of(values)[:-1]
-        return running - running[forest.root]
+    def with_headline(blocks: np.ndarray) -> np.ndarray:
+        holds_both = (forest.below(headline) > 0) & (forest.below(blocks) > 0)
+        return holds_both & (forest.below(holds_both) == 1)
 
-    held, after_headline = np.bincount(box, prose, len(box)), before(forest.flags["headline"]) > 0
-    most = np.maximum.reduceat(held, forest.offsets[:-1])[owners(forest.offsets)]
-    is_long = (prose >= 80) & after_headline & (forest.above(forest.flags["headline"]) == 0)
-    anchors = (held == most) & (held > 0), np.bincount(box, is_long & (before(is_long) == 0), len(box)) > 0
-    page_prose = forest.below(prose)[forest.root]
+    boxes = (held == most) & (held > 0), np.bincount(box, is_lead, len(box)) > 0
+    guesses, page_prose = (*boxes, with_headline(is_lead), with_headline(body)), forest.below(prose)[forest.root]
     return [
         forest.depth,
-        after_headline,
-        _share(before(prose), page_prose),
+        forest.before(headline),
+        _share(forest.before(prose), page_prose),
         _share(forest.below(prose), page_prose),
         _share(held, most)[box],
-        forest.below(forest.flags["headline"])[box],
+        forest.below(headline)[box],
         _share(forest.below(forest.link_chars), forest.below(forest.chars))[box],
-        *(relation(anchor) for anchor in anchors for relation in (forest.above, forest.below, before)),
-        *(anchor[box] for anchor in anchors),
+        *(relation(guess) for guess in guesses for relation in (forest.above, forest.below, forest.before)),
+        *(guess[box] for guess in boxes),
     ]
 
 

@@ -35,31 +35,45 @@ class _Composer(Random):
     def page(self) -> str:
         if self.random() < 0.06:
             return self.article_text(self.choice([1, 1, 2, 5]))
-        article = self.article() if self.random() < 0.95 else ""
-        middle = self.some(self.menu, chance=0.2) + article + self.some(self.advert, self.sidebar, self.comments)
-        columns = self.sample([self.wrapped(middle), self.some(self.sidebar, chance=0.6)], 2)
-        if self.random() < 0.1:
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+        columns = self.table_layout() if self.random() < 0.1 else self.box_layout()
         top = self.some(self.header, self.menu, chance=0.7) + self.some(self.notice, self.advert)
         bottom = self.some(self.form, self.notice, chance=0.2) + self.some(self.footer, chance=0.9)
-        return self.wrapped(top + self.wrapped("".join(columns)) + bottom)
+        return self.wrapped(top + self.wrapped(columns) + bottom)
 
-    def article(self) -> str:
-        headline = f"<h1>{self.main(self.words(2, 12))}</h1>" if self.random() < 0.85 else ""
+    def box_layout(self) -> str:
+        before = self.some(self.menu, self.blurb, chance=0.15)
+        article = self.article() if self.random() < 0.95 else ""
+        after = self.some(self.advert, self.sidebar, self.comments, self.blurb, chance=0.3)
+        return "".join(self.sample([self.wrapped(before + article + after), self.some(self.sidebar, self.blurb)], 2))
+
+    def table_layout(self) -> str:
+        parts = self.menu, self.sidebar, self.link, lambda: self.prose(3, 30)
+        top, left, right, bottom = (self.choice(parts)() for _ in range(4))
+        rows = [[top], [left, self.article(is_boxed=self.random() < 0.4), right], [bottom]]
+        return "<table>" + "".join("<tr><td>" + "<td>".join(cells) for cells in rows) + "</table>"
+
+    def article(self, is_boxed: bool = True) -> str:
+        (tag,) = self.choices(["h1", "h2", ""], [8, 1, 1])
+        headline = tag and f"<{tag}>{self.main(self.words(2, 12))}</{tag}>"
         if self.random() < 0.15:
-            headline = self.box("header", headline + f"<p>{self.words(2, 5)} {self.link()}</p>")
+            headline = self.box("header", headline + self.some(lambda: f"<p>{self.words(2, 5)} {self.link()}</p>"))
         name = self.choice(["", "part", "text"])
         styles = [
             self.article_text,
             lambda size: f"<section><h2>{self.main(self.words(1, 6))}</h2>{self.article_text(size)}</section>",
             lambda size: f'<div class="{name}">{self.article_text(size)}</div>',
         ]
-        (style,) = self.choices(styles, [6, 1, 1])
+        (style,) = self.choices(styles, [6, 1, 2])
         parts = [style(size) for size in self.choices([1, 2, 3, 5, 9, 20], k=self.choice([1, 1, 2, 3]))]
         text = "".join(part + self.some(self.advert, self.form, self.menu, self.aside, chance=0.12) for part in parts)
         text = self.box("content", text, tag="div") if self.random() < 0.35 else text
         text += self.some(self.footer, self.comments, chance=0.12)
-        return headline + self.box("article", text) if self.random() < 0.1 else self.box("article", headline + text)
+        arrangements = [
+            self.box("article", headline + text),
+            self.box("content", headline + self.box("article", text)),
+            headline + self.box("article", text, is_named=True),
+        ]
+        return self.choices(arrangements, [17, 2, 1])[0] if is_boxed else headline + text
 
     def article_text(self, blocks: int) -> str:
         usual = self.choices(["<p>{}</p>", "<div>{}</div>", "{}<br>"], [10, 1, 1])[0]
@@ -116,10 +130,15 @@ class _Composer(Random):
         about = self.title() + self.line(10, 70)
         return self.box("sidebar", "".join(self.sample([teasers, about, self.aside()], self.randint(1, 2))))
 
+    def blurb(self) -> str:
+        """Boilerplate that only its place and name tell from the article."""
+        paragraphs = self.repeat(lambda: f"<p>{self.prose(8, 60)}</p>", most=self.choice([1, 4]))
+        return self.box(self.choice(["sidebar", "notice", "comments"]), paragraphs)
+
     def comments(self) -> str:
         tag = self.choice(["div", "div", "li", "article" if self.tagged else "div"])
         name, longest = self.name("comments", self.random() < self.named), self.choice([20, 60, 150])
-        author = self.choice(["<div>{}</div>", '<a href="#">{}</a>', "<b>{}</b>", "<h4>{}</h4>", "<p>{}</p>"])
+        author = self.choice(["<div>{}</div>", '<a href="#">{}</a>', "<b>{}</b>", "<h4>{}</h4>", "<p>{}</p>", ""])
         reply = self.some(self.link)
 
         def comment() -> str:

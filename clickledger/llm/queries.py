@@ -57,7 +57,7 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     return cross_entropy_difference(lookup(docs, broadcast_if_small(good.where("is_target")), ["doc_id"]))
 
 
-def page_main_texts(spark: SparkSession, folder: str, own_pages: int = 300, layouts: int = 1500) -> DataFrame:
+def page_main_texts(spark: SparkSession, folder: str, own_pages: int = 300, layouts: int = 2000) -> DataFrame:
     """Each page's article, by trees that learn from `own_pages` of the table and from composed `layouts`."""
     pages = read_table(spark, folder, "pages")
     sampled_ids = F.broadcast(bounded_sample(pages.select("page_id"), "page_id", own_pages))
