@@ -31,6 +31,7 @@ COMBINE = {
     F.min: F.least,
 }
 
+_SAMPLED_ROWS_AT_LIMIT = 1000
 _BLOCK, _FROM_END, _PLACE, _BORROWED = "_block", "_from_end", "_place", "_borrowed"
 
 
@@ -50,8 +51,11 @@ class Sequences:
         spark = rows.sparkSession
         limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         partitions = shuffle_partitions(spark)
+        # A sample tells the hot keys well enough: a key near the limit gives the same result either way.
+        share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+        sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+        oversized = sizes.where(F.col("count") > limit * share)
         # Any key beyond this many has under a tenth of a partition's rows, and is an ordinary one.
-        oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
         largest = oversized.orderBy(F.desc("count")).limit(10 * partitions).drop("count").toArrow()
         if not largest.num_rows:
             return cls(keys, order, rows)

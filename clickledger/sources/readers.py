@@ -22,8 +22,11 @@ Inputs = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 # Where a store notes the inputs that it was built from.
 BUILT_FROM = "built_from"
 
+# Cells with line breaks keep Spark from splitting a CSV file over tasks. Set this to false if there are none.
+CSV_LINE_BREAKS_SETTING = "spark.clickledger.csvLineBreaks"
+
 _TABLE = "table:"
-_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"}
+_CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST"}
 
 
 class SourceError(ValueError):
@@ -38,7 +41,7 @@ def read_source(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     with _explained(name, location):
         if location.startswith(_TABLE):
             return _declared_columns(name, spark.table(location.removeprefix(_TABLE)))
-        rows = spark.read.load(location, schema=_file_schema(spark, name, location), **_file_options(location))
+        rows = spark.read.load(location, schema=_file_schema(spark, name, location), **_file_options(spark, location))
         return rows.select(*SCHEMAS[name].names)
 
 
@@ -62,7 +65,7 @@ def stream_source(
             return _declared_columns(name, reader.table(location.removeprefix(_TABLE)))
         # File streams refuse the path of a single file, but take a pattern that matches only it.
         pattern = f"{location[:-1]}[{location[-1]}]" if SharedPath(spark, location).is_file() else location
-        rows = reader.load(pattern, schema=_file_schema(spark, name, location), **_file_options(location))
+        rows = reader.load(pattern, schema=_file_schema(spark, name, location), **_file_options(spark, location))
         return rows.select(*SCHEMAS[name].names)
 
 
@@ -105,9 +108,9 @@ def _explained(name: str, location: str) -> Iterator[None]:
         raise SourceError(f"Source {name} cannot be read from {location}: {error.getMessage()}") from error
 
 
-def _file_options(location: str) -> dict[str, str]:
+def _file_options(spark: SparkSession, location: str) -> dict[str, str]:
     if location.endswith((".csv", ".csv.gz")):
-        return {"format": "csv", **_CSV_OPTIONS}
+        return {"format": "csv", "multiLine": spark.conf.get(CSV_LINE_BREAKS_SETTING, "true"), **_CSV_OPTIONS}
     return {"format": "orc" if location.endswith(".orc") else "parquet"}
 
 
@@ -118,7 +121,7 @@ def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
 
 def _file_schema(spark: SparkSession, name: str, location: str) -> T.StructType:
     """The files' columns in their own order, with the declared types where they can be read as such."""
-    options, declared = _file_options(location), {field.name: field for field in SCHEMAS[name]}
+    options, declared = _file_options(spark, location), {field.name: field for field in SCHEMAS[name]}
 
     def as_read(field: T.StructField) -> T.StructField:
         # CSV cells have no type until they are read, and Parquet keeps zoned times as UTC.
