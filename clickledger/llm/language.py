@@ -8,16 +8,18 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.executors import Batches, map_batches, map_groups
-from clickledger.llm.arrays import slices
+from clickledger.llm.arrays import offsets_of, owners, slices
+from clickledger.llm.sampling import uniform_draw
 
 UNDETERMINED = "und"
 
 _SLICE_BYTES, _LONGEST_NGRAM, _CLUSTERING_PASSES = 1 << 18, 3, 10
+# Drawn beyond the wanted rows, so that chance leaves no language without any.
+_SPARE_ROWS = 50
 _PADDING = " " * (_LONGEST_NGRAM - 1)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -73,7 +75,7 @@ def fit_language_model(
     if docs.select("lang").dropna().distinct().count() > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
     idf = _inverse_frequencies(known, 1 << hash_bits)
-    cluster = partial(_cluster_language, idf=idf, clusters=centroids_per_language)
+    cluster = partial(_cluster_language, idf=idf, clusters=centroids_per_language, max_rows=rows_per_language)
     found = map_groups(_sample(known, rows_per_language), "lang", cluster, "lang string, centroid binary").collect()
     found.sort()
     centroids = np.array([np.frombuffer(row.centroid) for row in found]).reshape(-1, len(idf))
@@ -122,18 +124,15 @@ def _inverse_frequencies(known: DataFrame, dimensions: int) -> np.ndarray:
 
 
 def _sample(known: DataFrame, rows_per_language: int) -> DataFrame:
-    """Each language's distinct texts of lowest hash. Only hashes are ranked, so the corpus is not shuffled."""
-    hashed = known.withColumn("hash", F.xxhash64("text"))
-    lowest = hashed.select("lang", "hash").distinct()
-    for group in (["lang", F.pmod("hash", F.lit(1024))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
-        lowest = lowest.withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
-    cutoffs = F.broadcast(lowest.groupBy("lang").agg(F.max("hash").alias("cutoff")))
-    return hashed.join(cutoffs, "lang").where("hash <= cutoff").select("lang", "hash", "text").distinct()
-
-
-def _cluster_language(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
-    counted = _ngram_counts(sample.sort_by("hash").to_batches(), len(idf))
+    """About that many distinct texts of each language, by their hash. No other text is shuffled."""
+    drawn = known.withColumn("draw", uniform_draw("text"))
+    sizes = F.broadcast(drawn.groupBy("lang").agg(F.count_distinct("draw").alias("texts")))
+    chosen = drawn.join(sizes, "lang").where(F.col("draw") * F.col("texts") < rows_per_language + _SPARE_ROWS)
+    return chosen.select("lang", "draw", "text").distinct()
+
+
+def _cluster_language(sample: pa.Table, idf: np.ndarray, clusters: int, max_rows: int) -> pa.Table:
+    counted = _ngram_counts(sample.sort_by("draw").slice(0, max_rows).to_batches(), len(idf))
     vectors = np.concatenate([_unit_vectors(counts, idf).astype(np.float32) for _, counts, _ in counted])
     nearest = np.arange(len(vectors)) % min(clusters, 1 + len(vectors) // 10)
     for _ in range(_CLUSTERING_PASSES):
@@ -165,26 +164,31 @@ def _ngram_counts(
     batches: Iterable[pa.RecordBatch], dimensions: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows, with each text's counts of hashed character n-grams and its number of letters."""
-    folded, is_letter = _alphabet()
     for part in slices(batches, "text", _SLICE_BYTES, bytes_per_row=dimensions // 4):
-        texts = part["text"].fill_null("")
-        lengths = pc.utf8_length(texts).to_numpy() + 2 * len(_PADDING)
-        padded = "".join(f"{_PADDING}{text}{_PADDING}" for text in texts.to_pylist())
-        points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-        letters = np.add.reduceat(is_letter.take(points), np.cumsum(lengths) - lengths, dtype=np.int64)
-        symbols = folded.take(points)
-        row_starts = np.repeat(np.arange(len(part), dtype=np.uint32) * np.uint32(dimensions), lengths)
-        counts, hashes = np.zeros(len(part) * dimensions), np.zeros(len(symbols) + 1, np.uint32)
-        for last in range(_LONGEST_NGRAM):
-            hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ symbols[last:] << last) * _GOLDEN_RATIO
-            cells = row_starts[: len(hashes)] + (hashes >> (33 - dimensions.bit_length()))
-            counts += np.bincount(cells, minlength=len(counts))
-        counts = counts.reshape(len(part), dimensions)
+        texts = [f"{_PADDING}{text or ''}{_PADDING}" for text in part["text"].to_pylist()]
+        joined, offsets = "".join([*texts, _PADDING]), offsets_of(list(map(len, texts)))
+        counts, letters = np.zeros((len(part), dimensions)), np.zeros(len(part))
+        for begin in range(0, offsets[-1], _SLICE_BYTES):
+            end = min(begin + _SLICE_BYTES, offsets[-1])
+            _add_ngrams(counts, letters, joined[begin : end + len(_PADDING)], offsets.clip(begin, end) - begin)
         # N-grams without a letter, among them those that span two texts, all hash to zero.
         counts[:, 0] = 0
         yield part, counts, letters
 
 
+def _add_ngrams(counts: np.ndarray, letters: np.ndarray, stretch: str, offsets: np.ndarray) -> None:
+    """Count the n-grams and letters that start between `offsets` in a stretch of adjoining texts."""
+    folded, is_letter = _alphabet()
+    points, dimensions = np.frombuffer(stretch.encode("utf-32-le"), np.uint32), counts.shape[1]
+    letters += np.diff(offsets_of(is_letter.take(points))[offsets])
+    symbols, row_starts = folded.take(points), owners(offsets) * dimensions
+    hashes = np.zeros(len(row_starts), np.uint32)
+    for last in range(_LONGEST_NGRAM):
+        hashes = (hashes ^ hashes >> 15 ^ symbols[last:][: len(hashes)] << last) * _GOLDEN_RATIO
+        cells = row_starts + (hashes >> (33 - dimensions.bit_length()))
+        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
+
+
 def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return _normalised(np.sqrt(counts) * idf)
 

@@ -1,13 +1,18 @@
 """Bounded, repeatable samples on which classifiers are fitted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def uniform_draw(key: str) -> Column:
+    """A number from 0 up to 1 that follows from the hash of `key`."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """The at most `max_rows` rows whose `key` has the lowest hash, however the table is partitioned.
 
     Rows that cannot be among them are filtered out at the scan, so only about twice as many are sorted.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+    draw = uniform_draw(key)
     return rows.where(draw * rows.count() < 2 * max_rows + 100).orderBy(draw).limit(max_rows)

@@ -24,8 +24,8 @@ def speech(dice: Random, syllables: str, words: int) -> str:
 
 def examples(seed: int, count: int) -> list[tuple]:
     dice = Random(seed)
-    languages = enumerate(dice.choices(list(SYLLABLES), k=count))
-    return [(number, speech(dice, dice.choice(SYLLABLES[name]), dice.randint(4, 90)), name) for number, name in languages]
+    names = enumerate(dice.choices(list(SYLLABLES), k=count))
+    return [(number, speech(dice, dice.choice(SYLLABLES[name]), dice.randint(4, 90)), name) for number, name in names]
 
 
 def test_unseen_text_is_named_and_foreign_text_rejected(spark):
