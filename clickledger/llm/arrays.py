@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.typing import ArrayLike, DTypeLike
 
 
@@ -45,6 +46,16 @@ def pack(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.binary(
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(kind)
 
 
+def compress(values: np.ndarray) -> bytes:
+    """Integers with all their first bytes first, and so on, which leaves long runs of zeros to compress."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def decompress(content: bytes, dtype: DTypeLike) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return planes.T.ravel().view(dtype)
+
+
 def list_offsets(column: pa.Array) -> np.ndarray:
     """Each row's offset in `column.flatten()`."""
     return offsets_of(pc.list_value_length(column).fill_null(0).to_numpy())

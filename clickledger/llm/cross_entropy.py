@@ -7,32 +7,35 @@ corpus's counts back. However common an n-gram is, it thus travels once per bloc
 
 import re
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from clickledger.executors import Batches, map_batches, map_groups
-from clickledger.llm.arrays import offsets_of, owners, pack, slices, unpack
+from clickledger.llm.arrays import compress, decompress, offsets_of, owners, pack, slices, unpack
 from clickledger.llm.steps import store_step
 from clickledger.llm.words import WordTranslator, chain_hashes
+from clickledger.operators.frames import stacked
 from clickledger.operators.keyed import lookup
 from clickledger.session import shuffle_partitions
+from clickledger.sources.scratch import temporary_steps
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _START, _END, _UNKNOWN = 1, 2, 3
-_NGRAMS_PER_SHARD = 1 << 22
+_NGRAMS_PER_SHARD, _PASSES = 1 << 22, 3
 
 # A block's documents; its distinct words as hashes; and each token's place among those, compressed.
 _BLOCKS = (
     "doc_ids array<long>, is_target array<boolean>, lengths array<long>,"
     " words array<long>, target_uses array<long>, codes binary"
 )
+_SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy double"
 
 
 @dataclass(frozen=True)
@@ -72,23 +75,31 @@ def cross_entropy_difference(
         raise ValueError("order and smoothing must be positive")
     is_target = F.col("is_target").eqNullSafe(True).alias("is_target")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), is_target)
-    coded = map_batches(texts, partial(_code_blocks, block_bytes=block_bytes), _BLOCKS)
-    blocks = store_step(coded.withColumn("block", F.monotonically_increasing_id()))
-
-    uses = blocks.select("block", F.inline(F.arrays_zip(F.col("words").alias("word"), "target_uses")))
-    totals = uses.where("target_uses > 0").groupBy("word").agg(F.sum("target_uses").alias("uses"))
-    vocabulary = store_step(totals.where((F.col("uses") >= min_target_count) & (F.col("word") != _END)).select("word"))
-    known = lookup(uses, vocabulary, ["word"], "left_semi").groupBy("block").agg(F.collect_list("word").alias("known"))
-    models = _Models(order, smoothing, vocabulary.count() + len({_END, _UNKNOWN}), *_model_sizes(blocks))
-
+    # Steps stored in the caller's context outlast those below, which are only needed to make them.
+    outside = copy_context()
+    with temporary_steps():
+        coded = map_batches(texts, partial(_code_blocks, block_bytes=block_bytes), _BLOCKS)
+        coded = store_step(coded.withColumn("block", F.monotonically_increasing_id()))
+        words, known = _shared_vocabulary(coded, min_target_count)
+        models = _Models(order, smoothing, words + len({_END, _UNKNOWN}), *_model_sizes(coded))
+        blocks = outside.run(store_step, coded.drop("target_uses").join(known, "block", "left"))
+
+    counts = _in_order(stacked(*(_corpus_counts(blocks, models, part) for part in range(_PASSES))), "part")
     # Spark takes a table of few rows for a small one, but these rows are megabytes each.
-    blocks = blocks.drop("target_uses").join(known.hint("merge"), "block", "left")
-    scores = "doc_id long, n_tokens long, target_entropy double, background_entropy double"
-    counted = blocks.join(_corpus_counts(blocks, models).hint("merge"), "block")
-    scored = map_batches(counted, partial(_score_blocks, models=models), scores)
+    scored = map_batches(blocks.join(counts.hint("merge"), "block"), partial(_score_blocks, models=models), _SCORES)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
+def _shared_vocabulary(blocks: DataFrame, min_target_count: int) -> tuple[int, DataFrame]:
+    """The number of words in the vocabulary, and for each block the places of its words that are `known`."""
+    listed = blocks.select("block", F.posexplode(F.arrays_zip(F.col("words").alias("word"), "target_uses")))
+    uses = listed.select("block", "pos", "col.*").where(F.col("word") != _END)
+    totals = uses.where("target_uses > 0").groupBy("word").agg(F.sum("target_uses").alias("uses"))
+    vocabulary = store_step(totals.where(F.col("uses") >= min_target_count).select("word"))
+    known = lookup(uses, vocabulary, ["word"], "left_semi").groupBy("block").agg(F.collect_list("pos").alias("known"))
+    return vocabulary.count(), store_step(known)
+
+
 def _model_sizes(blocks: DataFrame) -> tuple[tuple[int, int], tuple[int, int]]:
     """The tokens of both models, and their documents."""
     documents = blocks.select(F.inline(F.arrays_zip("is_target", "lengths")))
@@ -97,15 +108,24 @@ def _model_sizes(blocks: DataFrame) -> tuple[tuple[int, int], tuple[int, int]]:
     return sizes[:2], sizes[2:]
 
 
-def _corpus_counts(blocks: DataFrame, models: _Models) -> DataFrame:
-    """For each block, both models' `counts` of its distinct n-grams, in the order of their keys."""
-    shards = max(4 * shuffle_partitions(blocks.sparkSession), models.order * models.tokens[1] // _NGRAMS_PER_SHARD)
-    send = partial(_send_counts, models=models, shard_bits=shards.bit_length())
+def _corpus_counts(blocks: DataFrame, models: _Models, part: int) -> DataFrame:
+    """For each block, both models' `counts` of its distinct n-grams in one `part` of the keys, in key order.
+
+    Exchanging one part at a time keeps the shuffle on disk to a fraction of the corpus's size.
+    """
+    ngrams = models.order * models.tokens[1] // _PASSES
+    shards = max(2 * shuffle_partitions(blocks.sparkSession), ngrams // _NGRAMS_PER_SHARD)
+    send = partial(_send_counts, models=models, part=part, shards=shards)
     sent = map_batches(blocks, send, "shard long, block long, keys binary, counts binary")
     add_up = partial(_add_up_shard, count_type=models.count_type)
-    answers = map_groups(sent, "shard", add_up, "block long, shard long, counts binary")
-    in_order = F.sort_array(F.collect_list(F.struct("shard", "counts")))
-    return answers.repartition("block").groupBy("block").agg(in_order["counts"].alias("counts"))
+    answers = _in_order(map_groups(sent, "shard", add_up, "block long, shard long, counts binary"), "shard")
+    joined = map_batches(answers, partial(_join_answers, count_type=models.count_type), "block long, counts binary")
+    return store_step(joined.withColumn("part", F.lit(part)))
+
+
+def _in_order(pieces: DataFrame, order: str) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct(order, "counts")))
+    return pieces.repartition("block").groupBy("block").agg(listed["counts"].alias("counts"))
 
 
 def _code_blocks(batches: Batches, block_bytes: int) -> Batches:
@@ -122,19 +142,21 @@ def _code_blocks(batches: Batches, block_bytes: int) -> Batches:
             "target_uses": np.bincount(codes[np.repeat(is_target, lengths)], minlength=len(coded.dictionary)),
         }
         row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in lists.items()})
-        yield row.append_column("codes", pa.array([zstandard.compress(codes.tobytes(), 1)]))
+        yield row.append_column("codes", pa.array([compress(codes)]))
 
 
-def _send_counts(batches: Batches, models: _Models, shard_bits: int) -> Batches:
+def _send_counts(batches: Batches, models: _Models, part: int, shards: int) -> Batches:
     for block in _rows(batches):
-        keys, places, offsets = _ngrams(block, models.order)
-        in_target = np.repeat(_values(block, "is_target"), np.diff(offsets))
-        counts = [np.bincount(counted.ravel(), minlength=len(keys)) for counted in (places[:, in_target], places)]
-        shards, sizes = np.unique(keys >> (64 - shard_bits), return_counts=True)
+        ngrams, offsets = _ngrams(block, models.order)
+        in_part = _range_of(ngrams, _PASSES) == part
+        in_target = np.broadcast_to(np.repeat(_values(block, "is_target"), np.diff(offsets)), ngrams.shape)[in_part]
+        keys, places = np.unique(ngrams[in_part], return_inverse=True)
+        counts = [np.bincount(counted, minlength=len(keys)) for counted in (places[in_target], places)]
+        owning, sizes = np.unique(_range_of(keys, _PASSES * shards), return_counts=True)
         yield pa.record_batch(
             {
-                "shard": shards,
-                "block": pa.repeat(block["block"][0], len(shards)),
+                "shard": owning,
+                "block": pa.repeat(block["block"][0], len(owning)),
                 "keys": pack(keys, offsets_of(sizes)),
                 "counts": pack(np.stack(counts, axis=1).astype(models.count_type).ravel(), 2 * offsets_of(sizes)),
             }
@@ -149,10 +171,18 @@ def _add_up_shard(sent: pa.Table, count_type: np.dtype) -> pa.Table:
     return sent.select(["block", "shard"]).append_column("counts", pack(totals[places].ravel(), 2 * offsets))
 
 
+def _join_answers(batches: Batches, count_type: np.dtype) -> Batches:
+    for block in _rows(batches):
+        counts, _ = unpack(block["counts"].flatten(), count_type)
+        yield pa.record_batch({"block": block["block"], "counts": [compress(counts)]})
+
+
 def _score_blocks(batches: Batches, models: _Models) -> Batches:
     for block in _rows(batches):
-        keys, places, offsets = _ngrams(block, models.order)
-        counts = unpack(block["counts"].flatten(), models.count_type)[0].reshape(-1, 2)
+        ngrams, offsets = _ngrams(block, models.order)
+        keys, places = np.unique(ngrams, return_inverse=True)
+        parts = [decompress(part, models.count_type) for part in block["counts"][0].as_py()]
+        counts = np.concatenate(parts).reshape(-1, 2)
         document, lengths, starts = owners(offsets), np.diff(offsets), offsets[:-1]
         own_counts = [_repeats(document * len(keys) + place) for place in places]
         entropies = []
@@ -169,18 +199,23 @@ def _score_blocks(batches: Batches, models: _Models) -> Batches:
         yield pa.record_batch(columns, names=["doc_id", "n_tokens", "target_entropy", "background_entropy"])
 
 
-def _ngrams(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's sorted distinct n-gram keys, which of them ends at each token per order, and document offsets."""
+def _ngrams(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each order, the key of the n-gram that ends at each token of the block; and the documents' offsets."""
     words, offsets = _values(block, "words"), offsets_of(_values(block, "lengths"))
-    shared = np.where(np.isin(words, _values(block, "known")) | (words == _END), words, _UNKNOWN)
-    tokens = shared[np.frombuffer(zstandard.decompress(block["codes"][0].as_py()), np.int32)]
+    is_known = words == _END
+    is_known[_values(block, "known")] = True
+    tokens = np.where(is_known, words, _UNKNOWN)[decompress(block["codes"][0].as_py(), np.int32)]
     keys, contexts = [], np.zeros_like(tokens)
     for length in range(order):
         keys.append(chain_hashes(contexts + length, tokens))
         contexts = np.roll(keys[-1], 1)
         contexts[offsets[:-1]] = _START
-    distinct, places = np.unique(np.stack(keys), return_inverse=True)
-    return distinct, places.reshape(order, -1).astype(np.int32), offsets
+    return np.stack(keys), offsets
+
+
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """In which of so many equal, ascending ranges each key lies."""
+    return ((keys >> 33) + (1 << 30)) * ranges >> 31
 
 
 def _repeats(values: np.ndarray) -> np.ndarray:
