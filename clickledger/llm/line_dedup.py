@@ -56,18 +56,19 @@ def _first_copies(texts: DataFrame, unit: Unit, max_edits: int, min_units: int)
     """Each distinct line, told apart by 96 bits of hash: a key `line`, its first `place` and its `segments`."""
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "content"))
     lines = lines.where(~_is_blank(F.col("content")))
-    lines = lines.select(F.struct(*_DOCUMENT, "number").alias("place"), _units(F.col("content"), unit).alias("units"))
-    segments = F.when(F.size("units") >= min_units, _segment_keys(F.col("units"), max_edits))
+    lines = lines.select(F.struct(*_DOCUMENT, "number").alias("place"), _tidy(F.col("content")).alias("content"))
+    lines = lines.withColumn("size", _size(F.col("content"), unit))
+    segments = F.when(F.col("size") >= min_units, _segment_keys(F.col("content"), F.col("size"), unit, max_edits))
     hashed = lines.select(
-        F.xxhash64("units").alias("hash"),
-        F.hash("units").alias("check"),
+        F.xxhash64("content").alias("hash"),
+        F.hash("content").alias("check"),
         F.struct("place", segments.alias("segments")).alias("copy"),
     )
     firsts = hashed.groupBy("hash", "check").agg(F.min("copy").alias("copy"))
     return firsts.select(F.monotonically_increasing_id().alias("line"), "copy.*")
 
 
-def _segment_keys(units: Column, max_edits: int) -> Column:
+def _segment_keys(line: Column, size: Column, unit: Unit, max_edits: int) -> Column:
     """Keys of which any two lines within the bound share one.
 
     Cut the shorter line into `max_edits + 1` segments: one is untouched, and stands in the longer line at
@@ -75,13 +76,13 @@ def _segment_keys(units: Column, max_edits: int) -> Column:
     """
     keys = []
     for surplus in range(max_edits + 1):
-        length = F.size(units) - surplus
+        length = size - surplus
         cuts = [F.floor(length.cast("long") * cut / (max_edits + 1)).cast("int") for cut in range(max_edits + 2)]
         for segment in range(max_edits + 1):
             for shift in range(-segment, segment + 1):
                 if abs(surplus - shift) <= max_edits - segment:
-                    start = F.greatest(cuts[segment] + shift + 1, F.lit(1))
-                    content = F.slice(units, start, cuts[segment + 1] - cuts[segment])
+                    head = line if segment == max_edits else _first(line, cuts[segment + 1] + shift, unit)
+                    content = _last(head, cuts[segment + 1] - cuts[segment], unit)
                     keys.append(F.xxhash64(length, F.lit(segment), content))
     return F.array(*keys)
 
@@ -99,7 +100,7 @@ def _with_units(lines: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
     found = lookup(texts.select(*_DOCUMENT, "text"), wanted, _DOCUMENT, "inner", match_nulls=True)
     each = found.select("all", F.split("text", "\n").alias("lines")).select("lines", F.inline("all"))
     contents = each.select("line", "place", F.col("lines")[F.col("place.number")].alias("content")).distinct()
-    return contents.select("line", "place", _units(F.col("content"), unit).alias("units"))
+    return contents.select("line", "place", _units(_tidy(F.col("content")), unit).alias("units"))
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
@@ -211,14 +212,30 @@ def _rewrite(texts: DataFrame) -> DataFrame:
     )
 
 
+def _tidy(line: Column) -> Column:
+    """The line with single spaces between its words. Few lines need the regular expression."""
+    is_untidy = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    return F.trim(F.when(is_untidy, F.regexp_replace(line, r"[ \t\r]+", " ")).otherwise(line))
+
+
 def _units(line: Column, unit: Unit) -> Column:
-    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    words = F.array_remove(F.split(spaced, " "), "")
-    return words if unit == "word" else F.split(F.array_join(words, " "), "")
+    return F.split(line, " " if unit == "word" else "")
+
+
+def _size(line: Column, unit: Unit) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1 if unit == "word" else F.length(line)
+
+
+def _first(line: Column, units: Column, unit: Unit) -> Column:
+    return F.call_function("substring_index", line, F.lit(" "), units) if unit == "word" else F.left(line, units)
+
+
+def _last(line: Column, units: Column, unit: Unit) -> Column:
+    return _first(line, -units, unit) if unit == "word" else F.right(line, units)
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"[^ \t\r]")
+    return F.btrim(line, F.lit(" \t\r")) == ""
 
 
 def _gap() -> Column:
