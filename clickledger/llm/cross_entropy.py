@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator
 from contextvars import copy_context
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +54,7 @@ class _Models:
 
 
 def cross_entropy_difference(
-    docs: DataFrame, order: int = 2, min_target_count: int = 2, smoothing: float = 200.0, block_bytes: int = 8 << 20
+    docs: DataFrame, order: int = 2, min_target_count: int = 2, smoothing: float = 200.0, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """How much more each document (`doc_id`, `text`, `is_target`) is like the target documents than like all.
 
@@ -129,8 +129,9 @@ def _in_order(pieces: DataFrame, order: str) -> DataFrame:
 
 
 def _code_blocks(batches: Batches, block_bytes: int) -> Batches:
+    hasher = WordTranslator(lambda words: list(map(_token_hashes, words)), np.int64)
     for part in slices(batches, "text", block_bytes):
-        hashes, offsets = _word_hasher()(part["text"])
+        hashes, offsets = hasher(part["text"])
         coded = pa.array(np.insert(hashes, offsets[1:], _END)).dictionary_encode()
         codes, lengths = coded.indices.to_numpy(), np.diff(offsets) + 1
         is_target = part["is_target"].to_numpy(zero_copy_only=False)
@@ -232,9 +233,5 @@ def _values(block: pa.RecordBatch, column: str) -> np.ndarray:
     return block[column].flatten().to_numpy(zero_copy_only=False)
 
 
-@cache
-def _word_hasher() -> WordTranslator:
-    def hashes(word: str) -> bytes:
-        return b"".join(xxh64_digest(token.encode()) for token in _TOKEN.findall(word.lower()))
-
-    return WordTranslator(lambda words: list(map(hashes, words)), np.int64)
+def _token_hashes(word: str) -> bytes:
+    return b"".join(xxh64_digest(token.encode()) for token in _TOKEN.findall(word.lower()))
