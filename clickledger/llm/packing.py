@@ -145,9 +145,10 @@ def _cuts(queued: DataFrame, turns: DataFrame, window: int) -> DataFrame:
         return rows.withColumn("stretch", F.expr(f"explode(sequence({begin} div {window}, ({end} - 1) div {window}))"))
 
     begin, end = F.greatest("head", "first"), F.least("tail", "stop")
+    # Spark sizes the turns by the range of sequence ids they came from, so it must not choose a broadcast.
     overlaps = (
         by_stretch(queued, "head", "tail")
-        .join(by_stretch(turns, "first", "stop"), ["queue", "stretch"])
+        .join(by_stretch(turns, "first", "stop").hint("merge"), ["queue", "stretch"])
         .where((begin < end) & (begin >= F.col("stretch") * window))
     )
     cut = F.struct(
