@@ -12,6 +12,7 @@ from clickledger.functions.times import utc_date, utc_now
 from clickledger.operators.commissions import FIRM_DAY, booked_totals, with_firm_day
 from clickledger.operators.keyed import lookup
 from clickledger.operators.sequences import Sequences
+from clickledger.sources.scratch import materialize
 
 # A move of more than 40% against the mean of seven earlier values is reported for 30 days.
 THRESHOLD = Decimal("0.40")
@@ -69,11 +70,18 @@ def top_anomalies(
     ledger: DataFrame, top: int = 10, report_days: int = REPORT_DAYS, threshold: Decimal = THRESHOLD
 ) -> DataFrame:
     """The `top` largest of `anomalies_latest`, ranked, each with how many there are in all."""
-    anomalies = _latest_anomalies(ledger, report_days, threshold)
+    return top_and_all_anomalies(ledger, top, report_days, threshold)[0]
+
+
+def top_and_all_anomalies(
+    ledger: DataFrame, top: int = 10, report_days: int = REPORT_DAYS, threshold: Decimal = THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """`top_anomalies` and `anomalies_latest`, from one scoring of the ledger."""
+    anomalies = materialize(_latest_anomalies(ledger, report_days, threshold).select(*SCORE_COLUMNS, "exact_impact"))
     order = sort_columns(_LARGEST_FIRST)
     largest = anomalies.orderBy(*order).limit(top).withColumn("total_anomalies", anomalies.agg(F.count("*")).scalar())
     rank = F.row_number().over(Window.partitionBy("total_anomalies").orderBy(*order))
-    return largest.select(rank.alias("impact_rank"), *SCORE_COLUMNS, "total_anomalies")
+    return largest.select(rank.alias("impact_rank"), *SCORE_COLUMNS, "total_anomalies"), _sorted_report(anomalies)
 
 
 def calendar_anomalies(ledger: DataFrame, days: int = BASELINE_LENGTH, threshold: Decimal = THRESHOLD) -> DataFrame:
