@@ -17,6 +17,7 @@ from clickledger.sources.store import Store
 from clickledger.streaming.sink import Pace
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_LOCATIONS = {"type": lambda text: json.loads(text) if text.startswith("{") else text}
 
 # How each job parameter is written on the command line. Clocks default to now, as a schedule expects.
 _OPTIONS = {
@@ -30,6 +31,7 @@ _OPTIONS = {
     "first_day": {**_DATE, "help": "first date to forecast"},
     "min_rate": {"type": Decimal, "help": "lowest attributed share that passes"},
     "top": {"type": int, "help": "number of rows to report"},
+    "exports": {**_LOCATIONS, "help": "where the two exports are, written like --inputs (default: there)"},
     "database": {"help": "catalog database in which to publish the marts"},
     "expected": {"type": json.loads, "help": "JSON object of metrics and their expected counts"},
 }
@@ -70,7 +72,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument(
             "--inputs",
             required=True,
-            type=lambda text: json.loads(text) if text.startswith("{") else text,
+            **_LOCATIONS,
             help="folder of sources, table:DATABASE, or a JSON object with each source's location",
         )
         parameters = inspect.signature(job).parameters

@@ -19,16 +19,38 @@ from clickledger.sources.schemas import AD_CLICK_IDS, CAMPAIGN_TAGS
 STAGES = ("landing", "persist", "handoff", "postback")
 URL_STAGES = ("landing", "handoff")
 
+_PARAMETERS = ("click_id", *AD_CLICK_IDS, *CAMPAIGN_TAGS)
+
 
 def landing_captures(log: DataFrame) -> DataFrame:
     """The click ids, campaign tags and channel in each landing URL."""
-    landings = log.where(F.col("stage") == "landing").withColumn("query", query_string("body"))
-    parameters = ("click_id", *AD_CLICK_IDS, *CAMPAIGN_TAGS)
-    written = landings.select(
-        "log_id", "logged_at", "trace_id", *(raw_parameter("query", name).alias(name) for name in parameters)
+    return _decoded(_landings_as_written(log).distinct())
+
+
+def first_landings(log: DataFrame) -> DataFrame:
+    """The earliest of each trace's `landing_captures`."""
+    traced = _landings_as_written(log.where(F.isnotnull("trace_id")))
+    return _decoded(first_per_key(traced, ["trace_id"], ["logged_at", "log_id"]))
+
+
+def newest_postbacks(log: DataFrame) -> DataFrame:
+    """The last readable postback of each order, with the click id and the commission that it sent."""
+    payload = F.col("payload")
+    postbacks = (
+        log.where(F.col("stage") == "postback")
+        # As a generator's output the payload is parsed once, not again for the filter below.
+        .withColumn("payload", F.explode(F.array(json_members(F.col("body"), "order_id", "click_id", "commission"))))
+        .select(
+            "logged_at",
+            "log_id",
+            "trace_id",
+            json_text(payload["order_id"]).alias("order_id"),
+            json_text(payload["click_id"]).alias("sent_click_id"),
+            parse_exact_money(json_text(payload["commission"])).alias("sent_commission"),
+        )
+        .where(F.col("order_id") != "")
     )
-    decoded = written.distinct().withColumns({name: decode_parameter(F.col(name)) for name in parameters})
-    return decoded.withColumn("channel", channel())
+    return first_per_key(postbacks, ["order_id"], [Descending("logged_at"), Descending("log_id")])
 
 
 def click_losses(log: DataFrame) -> DataFrame:
@@ -59,21 +81,7 @@ def click_losses(log: DataFrame) -> DataFrame:
 
 def postback_audit(log: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's last postback against what the network recorded, since the log began."""
-    payload = F.col("payload")
-    postbacks = (
-        log.where(F.col("stage") == "postback")
-        # As a generator's output the payload is parsed once, not again for the filter below.
-        .withColumn("payload", F.explode(F.array(json_members(F.col("body"), "order_id", "click_id", "commission"))))
-        .select(
-            "logged_at",
-            "log_id",
-            json_text(payload["order_id"]).alias("order_id"),
-            json_text(payload["click_id"]).alias("sent_click_id"),
-            parse_exact_money(json_text(payload["commission"])).alias("sent_commission"),
-        )
-        .where(F.col("order_id") != "")
-    )
-    sent = first_per_key(postbacks, ["order_id"], [Descending("logged_at"), Descending("log_id")])
+    sent = newest_postbacks(log)
     recorded = orders.select(
         "order_id",
         "created_at",
@@ -101,3 +109,14 @@ def postback_audit(log: DataFrame, orders: DataFrame) -> DataFrame:
             finding.alias("finding"),
         )
     )
+
+
+def _landings_as_written(log: DataFrame) -> DataFrame:
+    landings = log.where(F.col("stage") == "landing").withColumn("query", query_string("body"))
+    parameters = (raw_parameter("query", name).alias(name) for name in _PARAMETERS)
+    return landings.select("log_id", "logged_at", "trace_id", *parameters)
+
+
+def _decoded(landings: DataFrame) -> DataFrame:
+    decoded = landings.withColumns({name: decode_parameter(F.col(name)) for name in _PARAMETERS})
+    return decoded.withColumn("channel", channel())

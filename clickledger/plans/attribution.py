@@ -12,7 +12,7 @@ from clickledger.sources.store import Store
 
 def attribution_report(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Count orders by attribution status and by method, and store the list `attributed_orders`."""
-    matched = Models(spark, inputs).matched_orders
+    matched = Models(spark, inputs).attribution_outcomes
     matched = materialize(matched.select(*attribution_audit.LISTED_COLUMNS))
     with Store(spark, output).commit() as draft:
         draft.replace("attributed_orders", attribution_audit.attributed_orders(matched))
@@ -21,7 +21,7 @@ def attribution_report(spark: SparkSession, inputs: Inputs, output: str | None =
 
 def attributed_orders(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the attributed orders with their method and the network's identifiers."""
-    return attribution_audit.attributed_orders(Models(spark, inputs).matched_orders)
+    return attribution_audit.attributed_orders(Models(spark, inputs).attribution_outcomes)
 
 
 def attribution_with_user_fallback(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import commissions, names, reconciliation, sketches
+from clickledger.operators import commissions, names, reconciliation, restatements, sketches
 from clickledger.plans.models import Models
 from clickledger.sources.readers import Inputs
 from clickledger.sources.store import Store
@@ -27,6 +27,11 @@ def firm_monthly_statement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return commissions.monthly_statement(models.current_orders, models.firms)
 
 
+def commission_restatements(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Explain how each firm's month changed after its close: late orders, reversals, moved orders and corrections."""
+    return restatements.monthly_restatements(Models(spark, inputs).staged_checkouts)
+
+
 def approx_commission_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate typical and extreme commission per order, by firm and overall, to set plausibility limits."""
     return sketches.commission_quantiles(Models(spark, inputs).current_orders)

@@ -4,30 +4,32 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.concurrency import in_parallel
 from clickledger.functions.times import utc_literal, utc_now
-from clickledger.operators.exports import CHECKOUT_EXPORT, SESSION_EXPORT, ExportLayout, conform_export
+from clickledger.operators.exports import CHECKOUT_EXPORT, SESSION_EXPORT, conform_export
 from clickledger.operators.profiling import table_sizes
 from clickledger.plans.period import RUN_AT
-from clickledger.sources.readers import Inputs, read_source, read_sources
+from clickledger.sources.readers import BUILT_FROM, Inputs, SourceError, lasting_locations, read_source, read_sources
 from clickledger.sources.store import Store
 
 RAW_SOURCES = ("checkouts", "web_sessions", "touches", "ledger", "invoices", "firms")
 
+# The export that feeds each raw table, and how to read it.
+_EXPORTS = {"checkouts": ("checkout_export", CHECKOUT_EXPORT), "web_sessions": ("session_export", SESSION_EXPORT)}
+
 
 def load_checkout_export(
     spark: SparkSession, inputs: Inputs, output: str | None = None, run_at: datetime | None = RUN_AT
 ) -> DataFrame:
     """Load the network's order export as the typed table `checkouts`; bad rows go to `rejected_checkouts`."""
-    export = read_source(spark, inputs, "checkout_export")
-    return _load_export(export, CHECKOUT_EXPORT, Store(spark, output), "checkouts", run_at)
+    return _load_export(Store(spark, output), inputs, "checkouts", run_at)
 
 
 def load_session_export(
     spark: SparkSession, inputs: Inputs, output: str | None = None, run_at: datetime | None = RUN_AT
 ) -> DataFrame:
     """Load the analytics export as `web_sessions`, with UTC start times; bad rows go to `rejected_web_sessions`."""
-    export = read_source(spark, inputs, "session_export")
-    return _load_export(export, SESSION_EXPORT, Store(spark, output), "web_sessions", run_at)
+    return _load_export(Store(spark, output), inputs, "web_sessions", run_at)
 
 
 def load_raw_sources(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -38,14 +40,36 @@ def load_raw_sources(spark: SparkSession, inputs: Inputs, output: str | None = N
     return table_sizes(stored)
 
 
-def _load_export(
-    export: DataFrame, layout: ExportLayout, store: Store, table: str, run_at: datetime | None
-) -> DataFrame:
-    """The stored rows also get the run's time as `loaded_at`, which makes them a complete source."""
-    accepted, rejected = conform_export(export, layout)
-    accepted = accepted.withColumn("loaded_at", utc_literal(run_at or utc_now()))
+def load_with_exports(store: Store, sources: Inputs, exports: Inputs, run_at: datetime) -> None:
+    """Replace the raw layer with the six sources and the accepted rows of both exports, in one commit.
+
+    The sources may not be that same raw layer, or each run would add the exports again.
+    """
+    spark = store.root.spark
+    tables = read_sources(spark, sources, RAW_SOURCES)
+    for table in _EXPORTS:
+        if store.holds(tables[table]):
+            raise SourceError(f"Source {table} lies in the output, where it would gain the export once more")
+        accepted, tables[f"rejected_{table}"] = _read_export(spark, exports, table, run_at)
+        tables[table] = tables[table].unionByName(accepted.drop("row_id"))
+    with store.commit() as draft:
+        stored = draft.replace_all(tables)
+        counts = in_parallel(spark, *(stored[f"rejected_{table}"].count for table in _EXPORTS))
+        draft.report("rejected_rows", dict(zip(_EXPORTS, counts)), needs_attention=any(counts))
+        draft.progress[BUILT_FROM] = lasting_locations(sources)
+
+
+def _load_export(store: Store, inputs: Inputs, table: str, run_at: datetime | None) -> DataFrame:
+    accepted, rejected = _read_export(store.root.spark, inputs, table, run_at or utc_now())
     with store.commit() as draft:
         loaded, rejected = draft.replace_all({table: accepted, f"rejected_{table}": rejected}).values()
         counts = {"loaded": loaded.count(), "rejected": rejected.count()}
         draft.report(table, counts, needs_attention=counts["rejected"] > 0)
     return loaded.drop("loaded_at")
+
+
+def _read_export(spark: SparkSession, inputs: Inputs, table: str, run_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rows. The former get the run's time as `loaded_at`, which makes them a complete source."""
+    source, layout = _EXPORTS[table]
+    accepted, rejected = conform_export(read_source(spark, inputs, source), layout)
+    return accepted.withColumn("loaded_at", utc_literal(run_at)), rejected

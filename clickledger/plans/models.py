@@ -128,6 +128,11 @@ class Models:
         self.open("checkouts", "touches")
         return attribution.match_orders(self.current_orders, self.identity_bridge)
 
+    @cached_property
+    def attribution_outcomes(self) -> DataFrame:
+        """Every order with its attribution status and method: the stored mart, or else the matching alone."""
+        return self._warehouse.read(ATTRIBUTION_MART) if self._warehouse else self.matched_orders
+
     @cached_property
     def credited_orders(self) -> DataFrame:
         if self._warehouse:

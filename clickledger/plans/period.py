@@ -9,6 +9,9 @@ from datetime import date, datetime
 RUN_AT = datetime(2025, 6, 1, 6)
 AS_OF = RUN_AT.date()
 
+# The run that takes in the exports, which reach two weeks further than the feeds.
+EXPORTS_LOADED_AT = datetime(2025, 6, 15, 6)
+
 # Where one delivery of an incremental load ends and the next begins.
 ATTRIBUTION_CUTOFFS = (date(2025, 5, 1), date(2025, 5, 16))
 INVOICE_CUTOFFS = (date(2025, 4, 1), date(2025, 5, 1))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import tracking
+from clickledger.operators import recovery, tracking
 from clickledger.plans.models import Models
 from clickledger.sources.readers import Inputs, read_source
 
@@ -21,3 +21,11 @@ def postback_order_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the network's orders with the postbacks, to find lost orders, lost clicks and changed commission."""
     models = Models(spark, inputs)
     return tracking.postback_audit(models.source("tracking_log"), models.current_orders)
+
+
+def log_session_recovery(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Recover the click, session and campaign of orders without a session, by tracing their postback to its landing."""
+    models = Models(spark, inputs)
+    return recovery.recover_sessions(
+        models.credited_orders, models.source("tracking_log"), models.staged_touches, models.current_sessions
+    )

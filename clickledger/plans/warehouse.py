@@ -25,7 +25,7 @@ from clickledger.plans.models import (
 from clickledger.plans.period import RUN_AT
 from clickledger.plans.views import report_unreadable_invoices
 from clickledger.sources.catalog import publish_in_catalog, publish_in_session
-from clickledger.sources.readers import BUILT_FROM, Inputs, lasting_locations
+from clickledger.sources.readers import BUILT_FROM, Inputs, SourceError, lasting_locations, stored_at
 from clickledger.sources.scratch import temporary_steps
 from clickledger.sources.store import Store
 
@@ -96,8 +96,9 @@ def warehouse_build(
 
     The marts and `constraint_results` change in one commit, so readers see the old warehouse or the
     new one. Failed constraints are reported and do not hold the commit back. All models can then be
-    queried by name in this session. With `database` they are published in the catalog for every session,
-    for which the views' rows are stored too. Given `output` as its `inputs`, any report reads the marts.
+    queried by name in this session, and in any other after `open_warehouse`. With `database` they are also
+    published in the catalog, for which the views' rows are stored. Given `output` as its `inputs`, any report
+    reads the marts.
     """
     models = Models(spark, inputs, rebuild=True)
     views = _views(models)
@@ -137,6 +138,17 @@ def warehouse_build(
     return _model_summary(sizes, results)
 
 
+def open_warehouse(spark: SparkSession, location: str) -> None:
+    """Let this session query the ten views and four marts of a built warehouse by name. Nothing is computed.
+
+    The marts are read as stored, and the views are defined over the stored tables or the build's sources.
+    """
+    stored = stored_at(spark, location)
+    if not (stored and all(map(stored.has, MARTS))):
+        raise SourceError(f"No warehouse has been built at {location}")
+    publish_in_session(_views(Models(spark, location)) | {name: stored.read(name) for name in MARTS})
+
+
 def _model_summary(sizes: DataFrame, results: DataFrame) -> DataFrame:
     return (
         stacked(sizes.withColumnRenamed("source", "model"), results)

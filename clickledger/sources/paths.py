@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,11 @@ class SharedPath:
         files, path = self._resolve()
         return files.makeQualified(path).toUri().toASCIIString()
 
+    def contains(self, uri: str) -> bool:
+        """Whether the file at a qualified `uri` lies under this folder."""
+        folder, file = urlsplit(self.qualified()), urlsplit(uri)
+        return folder[:2] == file[:2] and unquote(file.path).startswith(f"{unquote(folder.path)}/")
+
     def is_file(self) -> bool:
         files, path = self._resolve()
         return files.isFile(path)

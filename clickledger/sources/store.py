@@ -244,6 +244,11 @@ class Store:
         """The newest committed rows of a table."""
         return self.snapshot().read(name)
 
+    def holds(self, rows: DataFrame) -> bool:
+        """Whether `rows` are a scan of one of this store's tables."""
+        tables = [self.root / name for name in self.snapshot().table_names()]
+        return bool(tables) and any(table.contains(file) for file in rows.inputFiles()[:1] for table in tables)
+
     @contextmanager
     def commit(self) -> Iterator[Draft]:
         """Collect changes and publish them together, unless the block raises."""

@@ -1,5 +1,6 @@
 """Slow, obvious Python versions of the jobs that SQL cannot state. Each takes a folder of sources."""
 
+import json
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
@@ -9,7 +10,8 @@ from urllib.parse import unquote_plus
 
 import numpy as np
 
-from tests.comparing import defined_rows
+from clickledger.definitions import definition
+from tests.comparing import database, defined_rows
 from tests.tables import read_rows
 
 PAID = ("google", "meta", "bing")
@@ -34,6 +36,58 @@ def landing_url_capture(folder: Path) -> set[tuple]:
     return captures
 
 
+def log_session_recovery(folder: Path) -> list[tuple]:
+    traces = {}
+    for entry in sorted(defined_rows("log_payloads", folder), key=lambda row: (row["logged_at"], row["log_id"])):
+        order_id = json.loads(entry["payload"] or "{}").get("order_id")
+        if entry["stage"] == "postback" and entry["trace_id"] is not None and isinstance(order_id, str) and order_id:
+            traces[order_id] = entry["trace_id"]
+    newest_first = sorted(landing_url_capture(folder), key=lambda row: (row[1], row[0]), reverse=True)
+    landings = {row[2]: dict(zip(("click_id", "gclid", "fbclid"), row[3:])) for row in newest_first}
+
+    sessions, fitting = {row["web_session_id"]: row for row in _sessions_in_order(folder)}, defaultdict(set)
+    for pair in defined_rows("identity_bridge", folder):
+        fitting["click_id", pair["affiliate_click_id"]] |= {pair["web_session_id"]} & sessions.keys()
+    for name, session in sessions.items():
+        fitting["gclid", session["gclid"]].add(name)
+        fitting["fbclid", session["fbclid"]].add(name)
+
+    def recovered(trace: str | None) -> tuple:
+        landing = {} if trace is None else landings.get(trace, {})
+        for method, value in landing.items():
+            if value is not None and len(fitting[method, value]) == 1:
+                (name,) = fitting[method, value]
+                return trace, landing["click_id"], method, name, *map(sessions[name].get, ("channel", "utm_campaign"))
+        return trace, landing.get("click_id"), None, None, None, None
+
+    orders = [row for row in defined_rows("conversion_matches", folder) if row["web_session_id"] is None]
+    return [(row["order_id"], row["commission_gbp"], *recovered(traces.get(row["order_id"]))) for row in orders]
+
+
+def load_build_report(folder: Path) -> list[tuple]:
+    """The single jobs' SQL definitions, run after the exports have been added to their sources."""
+    connection = database(folder)
+    for table, loader in (("checkouts", "load_checkout_export"), ("web_sessions", "load_session_export")):
+        accepted = f"SELECT * EXCLUDE (row_id), TIMESTAMP '2025-06-15 06:00' AS loaded_at FROM ({definition(loader)})"
+        connection.execute(f"CREATE TABLE all_{table} AS FROM {table} UNION ALL BY NAME {accepted}")
+        connection.execute(f"CREATE OR REPLACE VIEW {table} AS FROM all_{table}")
+    sections = [
+        ("load_raw_sources", "'raw', source, any_value(row_count), NULL"),
+        ("warehouse_build", "'model', model, any_value(row_count), NULL"),
+        ("constraint_suite", "'tests', 'passed', count(*) FILTER (passed), NULL"),
+        ("constraint_suite", "'tests', 'failed', count(*) FILTER (NOT passed), NULL"),
+    ]
+    for name, column, amount in (
+        ("conversion_attribution_mart", "attribution_status", "commission_gbp"),
+        ("conversion_attribution_mart", "attribution_method", "commission_gbp"),
+        ("commission_reconciliation_mart", "reconciliation_status", "variance"),
+        ("commission_anomalies_latest", "anomaly_flag", "commission_today"),
+    ):
+        sections.append((name, f"'{column}', {column}, count(*), ifnull(sum({amount}), 0)"))
+    statements = (f"SELECT {columns} FROM ({definition(name)}) GROUP BY ALL" for name, columns in sections)
+    return [row for statement in statements for row in connection.sql(statement).fetchall()]
+
+
 def edit_distance(left: str, right: str) -> int:
     costs = list(range(len(right) + 1))
     for row, letter in enumerate(left, 1):
@@ -157,6 +211,12 @@ def _journeys(folder: Path) -> list[tuple[list, bool]]:
 BRUTE_FORCE = {
     version.__name__: version
     for version in (
-        landing_url_capture, ledger_firm_repair, multi_hop_attribution, markov_channel_credit, shapley_channel_credit
+        landing_url_capture,
+        log_session_recovery,
+        load_build_report,
+        ledger_firm_repair,
+        multi_hop_attribution,
+        markov_channel_credit,
+        shapley_channel_credit,
     )
 }

@@ -187,3 +187,68 @@ def test_each_finding_of_the_postback_audit(spark, tmp_path):
             ("5", None, "c", None, money(5), "no_postback"),
         ],
     )
+
+
+def test_the_first_identifier_with_one_session_recovers_an_order(spark, tmp_path):
+    def visit(name: str, query: str) -> list[tuple]:
+        return [(name, "landing", f"https://site.example/?{query}"), (name, "postback", f'{{"order_id":"{name}"}}')]
+
+    entries = log(
+        ("superseded", "postback", '{"order_id":"own"}'),
+        *visit("own", "click_id=c%31&gclid=g2"),
+        ("own", "landing", "https://site.example/?click_id=later"),
+        (None, "postback", '{"order_id":"own"}'),
+        *visit("shared link", "click_id=shared&gclid=g2"),
+        *visit("old gclid", "gclid=replaced&fbclid=f3"),
+        *visit("all shared", "click_id=shared&fbclid=f"),
+        ("no landing", "postback", '{"order_id":"no landing"}'),
+    )
+    names = ("own", "shared link", "old gclid", "all shared", "no landing", "no postback")
+    write_tables(
+        tmp_path,
+        tracking_log=entries,
+        checkouts=[order(name, may(12), 5) for name in names] + [order("credited", may(12), 5, click_id="shared")],
+        touches=[touch("c1", "s1"), touch("c1", "never loaded"), touch("shared", "s1"), touch("shared", "s2")],
+        web_sessions=[
+            session("s1", None) | {"fbclid": "f", "utm_campaign": "spring"},
+            session("s2", None) | {"gclid": "g2", "fbclid": "f"},
+            session("s3", None, may(1)) | {"gclid": "replaced"},
+            session("s3", None, may(2)) | {"fbclid": "f3"},
+        ],
+    )
+    assert_same_rows(
+        tracking.log_session_recovery(spark, tmp_path).drop("commission_gbp").collect(),
+        [
+            ("own", "own", "c1", "click_id", "s1", "meta", "spring"),
+            ("shared link", "shared link", "shared", "gclid", "s2", "google", None),
+            ("old gclid", "old gclid", None, "fbclid", "s3", "meta", None),
+            ("all shared", "all shared", "shared", *[None] * 4),
+            ("no landing", "no landing", *[None] * 5),
+            ("no postback", *[None] * 6),
+        ],
+    )
+
+
+def test_each_cause_of_a_restatement(spark, tmp_path):
+    def version(name: str, bonus: object, loaded_at: datetime, at: datetime = APRIL, **more: object) -> dict:
+        return order(name, at, bonus, loaded_at=loaded_at, firm_id="a") | more
+
+    close = may(1)
+    versions = [
+        version("steady", 1, close - timedelta(microseconds=1)),
+        version("late", 2, close),
+        *(version("refunded", 4, APRIL), version("refunded", 4, close, may(2), status="refunded")),
+        *(version("other firm", 8, APRIL), version("other firm", 8, close, firm_id="b")),
+        *(version("other month", 16, APRIL), version("other month", 16, may(3), may(2))),
+        *(version("corrected", 32, APRIL), version("corrected", 96, close)),
+        *(version("old draft", 128, APRIL), version("old draft", 999, close, datetime(2025, 3, 1))),
+        version("no firm", 256, APRIL, firm_id=None),
+    ]
+    assert_same_rows(
+        finance.commission_restatements(spark, write_tables(tmp_path, checkouts=versions * 2)).collect(),
+        [
+            ("a", date(2025, 4, 1), *map(money, (189, 2, -4, -24, 64, 227))),
+            ("b", date(2025, 4, 1), *map(money, (0, 0, 0, 8, 0, 8))),
+            ("a", date(2025, 5, 1), *map(money, (16, 0, 0, 0, 0, 16))),
+        ],
+    )
