@@ -3,11 +3,11 @@
 Everything here is written with DataFrame functions alone.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.steps import store_step
-from clickledger.operators.keyed import lookup
+from clickledger.operators.keyed import having_keys, lookup
 
 # Units of length, mass, volume, time, speed, temperature, energy, data, proportion and money.
 UNITS = """
@@ -56,7 +56,8 @@ def find_contamination(
 
     Returns `doc_id`, `item_id`, `matched_tokens`, `coverage` and `reparameterised` (some value differs).
     A Bloom filter of at most `filter_rows` 64-bit words is broadcast, however large the benchmark, and only
-    the windows that pass it are shuffled. Its size never changes the result.
+    the windows that pass it are shuffled. Its size never changes the result. Documents with the same matching
+    windows meet the items as one, so a phrase that many documents and many items share does not pair them all.
 
     Null and empty texts match nothing, and long ones are searched in full. Rows with one id, null included,
     are one document or item, so repeated rows change nothing. Other columns are ignored. If either table is
@@ -71,14 +72,16 @@ def find_contamination(
 
     windows = windows.select("doc_id", "start", F.col("slots").alias("found"), _join_key().alias("key"))
     items = items.select("item_id", "length", F.col("start").alias("item_start"), "slots", _join_key().alias("key"))
-    passages = _passages(lookup(windows, items, ["key"], "inner"))
+    hits = store_step(_with_profiles(having_keys(windows, items, ["key"])))
+    passages = _passages(lookup(hits.drop("doc_id").distinct(), items, ["key"], "inner"))
     covered = passages.where(F.col("consistency") >= min_consistency).withColumn("token", F.explode("tokens"))
-    matches = covered.groupBy("doc_id", "item_id").agg(
+    matches = covered.groupBy("profile", "item_id").agg(
         F.size(F.collect_set("token")).alias("matched_tokens"),
         (F.size(F.collect_set("token")) / F.max("length")).alias("coverage"),
         F.bool_or("changed").alias("reparameterised"),
     )
-    return matches.where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
+    held = matches.where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
+    return lookup(hits.select("doc_id", "profile").distinct(), held, ["profile"], "inner").drop("profile")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -145,10 +148,21 @@ def _join_key() -> Column:
     return F.xxhash64("template", F.when(3 * F.size(values) > 2 * F.size("slots"), values))
 
 
+def _with_profiles(hits: DataFrame) -> DataFrame:
+    """Each document's matching windows, placed from the first of them, with 128 bits of hash of them all.
+
+    Documents with the same `profile` hold the same items in the same way, whatever text is around them.
+    """
+    of_document = Window.partitionBy("doc_id")
+    placed = hits.withColumn("start", F.col("start") - F.min("start").over(of_document)).distinct()
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "start", "key", "found")).over(of_document) for half in range(2))
+    return placed.withColumn("profile", F.array(*halves))
+
+
 def _passages(matches: DataFrame) -> DataFrame:
-    """For each alignment of an item with a document: the item's matched `tokens`, `consistency` and `changed`."""
+    """For each alignment of an item with a profile: the item's matched `tokens`, `consistency` and `changed`."""
     aligned = matches.select(
-        "doc_id",
+        "profile",
         "item_id",
         "length",
         "item_start",
@@ -156,7 +170,7 @@ def _passages(matches: DataFrame) -> DataFrame:
         F.posexplode(F.arrays_zip("slots", "found")).alias("step", "pair"),
     )
     values = F.lower("pair.slots.token").alias("original"), F.lower("pair.found.token").alias("found")
-    passages = aligned.groupBy("doc_id", "item_id", "length", "distance").agg(
+    passages = aligned.groupBy("profile", "item_id", "length", "distance").agg(
         F.collect_set(F.col("item_start") + F.col("step")).alias("tokens"),
         F.collect_set(F.when(_is_slot(F.col("pair.slots.shape")), F.struct(*values))).alias("pairs"),
     )

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from clickledger.llm import decontamination
 from clickledger.llm.decontamination import find_contamination, flag_contamination
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, prose, table
@@ -54,6 +55,20 @@ def test_copies_and_honest_renamings_are_found_and_nothing_else(spark, filter_ro
     )
 
 
+def test_a_phrase_that_all_documents_and_items_share_meets_each_item_once(spark, monkeypatch):
+    dice, phrase = Random(0), "read the following question and answer it briefly"
+    items = [(number, f"{phrase} {prose(dice, 30)}") for number in range(300)]
+    texts = [f"{prose(dice, number % 7)} {phrase} please" for number in range(2000)] + [items[7][1]] * 2
+    joined, plans, passages, store_step = [], [], decontamination._passages, decontamination.store_step
+    monkeypatch.setattr(decontamination, "_passages", lambda pairs: joined.append(pairs.count()) or passages(pairs))
+    monkeypatch.setattr(decontamination, "store_step", lambda rows: plans.append(plan_of(rows)) or store_step(rows))
+
+    found = find_contamination(table(spark, enumerate(texts)), benchmark(spark, items))
+    assert_same_rows(found.select("doc_id", "item_id").collect(), [(2000, 7), (2001, 7)])
+    assert joined[0] < 3 * len(items)
+    assert plans and not any("Python" in plan or "Arrow" in plan for plan in plans)
+
+
 def test_every_row_gets_a_flag(spark):
     docs = table(spark, [(1, ORIGINAL), (1, ORIGINAL), (None, f"{SERIES} {ORIGINAL}"), (2, None)])
     assert_same_rows(
