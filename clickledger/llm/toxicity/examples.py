@@ -17,11 +17,13 @@ from clickledger.llm.toxicity.terms import SLICE_BYTES, Occurrences, terms_of
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """At most this many documents, by the hash of their id, and this many of the commonest telling terms."""
+    """At most `rows` labelled documents, by the hash of their id, with at most `occurrences` of telling terms in all.
+
+    Both bound the number of documents. One that is in the sample keeps every telling term of its whole text.
+    """
 
     rows: int = 20_000
-    terms: int = 500_000
-    terms_per_row: int = 200
+    occurrences: int = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -42,18 +44,25 @@ def sample_examples(texts: DataFrame, labels: DataFrame, bounds: SampleBounds) -
     sampled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sampled = store_step(sampled)
 
-    counts = map_batches(sampled, _count_terms, "term long, toxic long, rows long").groupBy("term")
-    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("rows").alias("rows"))
-    telling = store_step(totals.where("toxic > 1 AND 2 * toxic > rows"))
-    terms = telling.orderBy(F.desc("toxic"), "term").limit(bounds.terms).toArrow()["term"].to_numpy()
+    telling = _telling_terms(sampled)
+    while (telling.agg(F.sum("rows")).first()[0] or 0) > bounds.occurrences:
+        chosen = store_step(bounded_sample(chosen, "doc_id", chosen.count() // 2))
+        sampled = sampled.join(F.broadcast(chosen), "doc_id", "left_semi")
+        telling = _telling_terms(sampled)
 
-    find = partial(_find_terms, terms=terms, per_row=bounds.terms_per_row)
-    pairs = map_batches(sampled, find, "doc_id long, place long").toArrow()
+    terms = telling.toArrow().sort_by([("toxic", "descending"), ("term", "ascending")])["term"].to_numpy()
+    pairs = map_batches(sampled, partial(_find_terms, terms=terms), "doc_id long, place long").toArrow()
     pairs, sample = pairs.sort_by([("doc_id", "ascending"), ("place", "ascending")]), chosen.toArrow().sort_by("doc_id")
     rows = np.searchsorted(sample["doc_id"].to_numpy(), pairs["doc_id"].to_numpy())
     return Examples(terms, Occurrences(rows, pairs["place"].to_numpy()), sample["label"].to_numpy())
 
 
+def _telling_terms(sampled: DataFrame) -> DataFrame:
+    counts = map_batches(sampled, _count_terms, "term long, toxic long, rows long").groupBy("term")
+    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("rows").alias("rows"))
+    return store_step(totals.where("toxic > 1 AND 2 * toxic > rows"))
+
+
 def _count_terms(batches: Batches) -> Batches:
     for part in slices(batches, "text", SLICE_BYTES):
         found = terms_of(part["text"])
@@ -63,8 +72,7 @@ def _count_terms(batches: Batches) -> Batches:
         yield pa.record_batch({"term": distinct, "toxic": toxic, "rows": np.bincount(found.terms)})
 
 
-def _find_terms(batches: Batches, terms: np.ndarray, per_row: int) -> Batches:
+def _find_terms(batches: Batches, terms: np.ndarray) -> Batches:
     for part in slices(batches, "text", SLICE_BYTES):
         found = terms_of(part["text"]).among(terms)
-        is_kept = np.arange(len(found.rows)) - np.searchsorted(found.rows, found.rows) < per_row
-        yield pa.record_batch({"doc_id": part["doc_id"].take(found.rows[is_kept]), "place": found.terms[is_kept]})
+        yield pa.record_batch({"doc_id": part["doc_id"].take(found.rows), "place": found.terms})

@@ -9,7 +9,9 @@ import pytest
 
 from clickledger.llm.queries import read_table, toxicity_scores
 from clickledger.llm.toxicity.classifier import fit_toxicity_model, score_toxicity
+from clickledger.llm.toxicity.examples import SampleBounds, sample_examples
 from clickledger.llm.toxicity.label_model import fit_label_model
+from clickledger.llm.toxicity.terms import terms_of
 from clickledger.llm.toxicity.voters import ballots, standard_voters
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
@@ -63,6 +65,16 @@ def test_unlisted_abuse_is_learned_and_a_much_copied_text_taints_nothing(spark):
     assert [scores[number] >= 0.5 for number in sorted(scores)] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_a_sample_that_is_too_large_loses_documents_and_never_terms(spark):
+    text = prose(Random(0), 500)
+    terms = set(terms_of(pa.array([text])).terms)
+    texts = spark.createDataFrame([(number, text) for number in range(40)], "doc_id long, text string")
+    labels = texts.selectExpr("doc_id", "1D AS label")
+    examples = sample_examples(texts, labels, SampleBounds(rows=32, occurrences=10 * len(terms)))
+    assert set(examples.terms) == terms
+    assert np.bincount(examples.found.rows).tolist() == [len(terms)] * 8 and len(examples.labels) == 8
+
+
 def test_the_voters_alone_can_teach(spark):
     dice, words = Random(1), [" idiot", " scum", " crap", " shut up"]
     abuse = ["".join(word for word in words if number % 5 == 0 and dice.random() < 0.6) for number in range(500)]
