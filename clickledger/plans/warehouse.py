@@ -75,8 +75,10 @@ def reconciliation_checks_mart(
 
 
 def constraint_suite(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Run all 34 declared constraints against models derived from the sources, storing nothing."""
+    """Run all 34 declared constraints against models derived from the sources, publishing nothing."""
     models = Models(spark, inputs, rebuild=True)
+    models.open(*RAW_SOURCES)
+    models.settle_bridge()
     marts = {
         ATTRIBUTION_MART: models.conversion_fact,
         DAILY_MART: models.staged_ledger,
