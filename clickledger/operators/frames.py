@@ -31,3 +31,9 @@ def fan_out(records: Iterable[Mapping[str, object]]) -> Column:
 def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
     """A few fixed rows, such as the zero that keeps a total present when there is no input."""
     return spark.range(1, numPartitions=1).select(fan_out(records))
+
+
+def row_count(weight: Column | None = None, where: Column | None = None) -> Column:
+    """Aggregate: the number of rows, or of those `where` a condition holds, each standing for `weight` rows."""
+    weight = F.lit(1) if weight is None else weight
+    return F.coalesce(F.sum(weight if where is None else F.when(where, weight)), F.lit(0))

@@ -1,9 +1,10 @@
 """The attribution gap: raw checkout rows that reached us without an affiliate session.
 
 Everything here counts delivered rows, repeats included, because it describes the feed itself.
+The functions that take a `weight` also work on a `condensed` table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +12,23 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import money_total, or_zero, percent, ratio
 from clickledger.functions.ordering import Descending, sort_columns
 from clickledger.functions.times import utc_date
-from clickledger.operators.frames import constant_rows, fan_out, side_by_side, stacked
+from clickledger.operators.frames import constant_rows, fan_out, row_count, side_by_side, stacked
 from clickledger.operators.keyed import lookup
-from clickledger.operators.profiling import key_overlap, key_repeats
+from clickledger.operators.profiling import key_census, key_overlap
 
 GAP_KEY = "affiliate_session_id"
 
 
-def gap_summary(checkouts: DataFrame, key: str = GAP_KEY) -> DataFrame:
+def condensed(checkouts: DataFrame, identifiers: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """One row, with their commission and number as `weight`, for all that share date, attributes and missing ids."""
+    presence = (F.when(F.isnotnull(name), True).alias(name) for name in identifiers)
+    groups = checkouts.groupBy(utc_date("created_at").alias("created_at"), *presence, *attributes)
+    return groups.agg(F.sum("referral_bonus").alias("referral_bonus"), F.count("*").alias("weight"))
+
+
+def gap_summary(checkouts: DataFrame, key: str = GAP_KEY, weight: Column | None = None) -> DataFrame:
     """One row: how many rows lack `key`, and how much of the commission is on them."""
-    rows, gap_rows = F.count("*"), F.count_if(F.isnull(key))
+    rows, gap_rows = row_count(weight), row_count(weight, F.isnull(key))
     total, gap_total = money_total("referral_bonus"), money_total(F.when(F.isnull(key), F.col("referral_bonus")))
     return checkouts.agg(
         rows.alias("order_rows"),
@@ -32,12 +40,12 @@ def gap_summary(checkouts: DataFrame, key: str = GAP_KEY) -> DataFrame:
     )
 
 
-def gap_by_day(checkouts: DataFrame, key: str = GAP_KEY) -> DataFrame:
+def gap_by_day(checkouts: DataFrame, key: str = GAP_KEY, weight: Column | None = None) -> DataFrame:
     """Gap rows and their commission per order date."""
     return (
         checkouts.where(F.isnull(key) & F.isnotnull("created_at"))
         .groupBy(utc_date("created_at").alias("order_date"))
-        .agg(F.count("*").alias("conversions"), money_total("referral_bonus").alias("commission"))
+        .agg(row_count(weight).alias("conversions"), money_total("referral_bonus").alias("commission"))
     )
 
 
@@ -57,20 +65,24 @@ def gap_orders(checkouts: DataFrame, key: str = GAP_KEY) -> DataFrame:
     return listed.orderBy(*sort_columns(["order_date", Descending("referral_bonus"), "order_id"]))
 
 
-def before_coverage(checkouts: DataFrame, cutoff_date: Column, key: str = GAP_KEY) -> DataFrame:
+def before_coverage(
+    checkouts: DataFrame, cutoff_date: Column, key: str = GAP_KEY, weight: Column | None = None
+) -> DataFrame:
     """One row: the rows and gap rows dated before a cutoff, given as a literal or scalar subquery."""
     early = checkouts.where(utc_date("created_at") < cutoff_date)
-    counts = early.agg(F.count("*").alias("order_rows"), F.count_if(F.isnull(key)).alias("gap_rows"))
+    counts = early.agg(row_count(weight).alias("order_rows"), row_count(weight, F.isnull(key)).alias("gap_rows"))
     return counts.select(cutoff_date.alias("cutoff_date"), "*")
 
 
-def gap_distribution(checkouts: DataFrame, dimensions: Mapping[str, Column], key: str = GAP_KEY) -> DataFrame:
+def gap_distribution(
+    checkouts: DataFrame, dimensions: Mapping[str, Column], key: str = GAP_KEY, weight: Column | None = None
+) -> DataFrame:
     """Each dimension's mix of categories, in percent, among gap rows and among the others."""
     sides = fan_out(
         {"is_gap": is_gap, "order_rows": F.col(f"{side}_rows"), "side_rows": F.col(f"all_{side}_rows")}
         for is_gap, side in ((True, "gap"), (False, "other"))
     )
-    cells = _contingency(checkouts, dimensions, key).select("dimension", "category", sides)
+    cells = _contingency(checkouts, dimensions, key, weight).select("dimension", "category", sides)
     share = percent(F.col("order_rows"), F.col("side_rows")).alias("pct")
     return cells.where(F.col("side_rows") > 0).select("dimension", "is_gap", "category", "order_rows", share)
 
@@ -99,20 +111,14 @@ def gap_associations(checkouts: DataFrame, dimensions: Mapping[str, Column], key
     )
 
 
-def integrity_counts(checkouts: DataFrame, web_sessions: DataFrame) -> DataFrame:
-    """The investigation's headline counts, as rows of `metric` and `observed`."""
+def integrity_counts(checkouts: DataFrame, web_sessions: DataFrame, overlap: DataFrame) -> DataFrame:
+    """The investigation's headline counts, as rows of `metric` and `observed`, given its `click_id_overlap`."""
+    losses = {"missing_affiliate_session": F.isnull(GAP_KEY), "missing_click_id": F.isnull("click_id")}
+    converting = {"converting_sessions": F.col("has_conversion")}
     counts = side_by_side(
-        checkouts.agg(
-            F.count("*").alias("order_rows"),
-            F.count_if(F.isnull(GAP_KEY)).alias("missing_affiliate_session"),
-            F.count_if(F.isnull("click_id")).alias("missing_click_id"),
-        ),
-        web_sessions.agg(
-            F.count("*").alias("session_rows"), F.count_if("has_conversion").alias("converting_sessions")
-        ),
-        click_id_overlap(checkouts, web_sessions).select("shared_click_ids"),
-        key_repeats(checkouts, "id").toDF("repeated_order_ids"),
-        key_repeats(web_sessions, "session_id").toDF("repeated_session_ids"),
+        key_census(checkouts, "id", losses).toDF("order_rows", "repeated_order_ids", *losses),
+        key_census(web_sessions, "session_id", converting).toDF("session_rows", "repeated_session_ids", *converting),
+        overlap.select("shared_click_ids"),
     )
     return counts.unpivot([], None, "metric", "observed")
 
@@ -123,14 +129,17 @@ def click_id_overlap(checkouts: DataFrame, web_sessions: DataFrame) -> DataFrame
     return overlap.toDF("order_click_ids", "landing_click_ids", "shared_click_ids")
 
 
-def _contingency(checkouts: DataFrame, dimensions: Mapping[str, Column], key: str) -> DataFrame:
+def _contingency(
+    checkouts: DataFrame, dimensions: Mapping[str, Column], key: str, weight: Column | None = None
+) -> DataFrame:
     """Gap and other rows per dimension and non-null category, beside the dimension's totals."""
     categories = fan_out({"dimension": name, "category": value.cast("string")} for name, value in dimensions.items())
+    is_gap = F.isnull(key)
     cells = (
-        checkouts.select(F.isnull(key).alias("is_gap"), categories)
+        checkouts.select("*", categories)
         .where(F.isnotnull("category"))
         .groupBy("dimension", "category")
-        .agg(F.count_if("is_gap").alias("gap_rows"), F.count_if(~F.col("is_gap")).alias("other_rows"))
+        .agg(row_count(weight, is_gap).alias("gap_rows"), row_count(weight, ~is_gap).alias("other_rows"))
     )
     totals = cells.groupBy("dimension").agg(
         F.sum("gap_rows").alias("all_gap_rows"), F.sum("other_rows").alias("all_other_rows")

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import percent, ratio
 from clickledger.functions.times import utc_date
-from clickledger.operators.frames import fan_out, stacked
+from clickledger.operators.frames import fan_out, row_count, stacked
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,12 +39,11 @@ def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profile.withColumn("completeness_pct", percent(F.col("non_null"), F.col("total")))
 
 
-def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The columns that hold nulls, the emptiest of each table first."""
+def null_profile(filled: DataFrame) -> DataFrame:
+    """From the tables' `completeness`, the columns that hold nulls, the emptiest of each table first."""
     nulls = F.col("total") - F.col("non_null")
     return (
-        completeness(tables)
-        .where(nulls > 0)
+        filled.where(nulls > 0)
         .select("source", "column_name", nulls.alias("null_count"), percent(nulls, F.col("total")).alias("null_pct"))
         .orderBy("source", F.desc("null_count"), "column_name")
     )
@@ -113,13 +112,18 @@ def key_overlap(left: DataFrame, left_key: str, right: DataFrame, right_key: str
     )
 
 
-def missingness_patterns(rows: DataFrame, flags: Mapping[str, str], count_as: str = "rows") -> DataFrame:
+def missingness_patterns(
+    rows: DataFrame, flags: Mapping[str, str], count_as: str = "rows", weight: Column | None = None
+) -> DataFrame:
     """How often each combination of columns is null. `flags` maps output names to those columns."""
     patterns = rows.groupBy(*(F.isnull(column).alias(flag) for flag, column in flags.items()))
-    return patterns.agg(F.count("*").alias(count_as)).orderBy(F.desc(count_as), *flags)
+    return patterns.agg(row_count(weight).alias(count_as)).orderBy(F.desc(count_as), *flags)
 
 
-def key_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """One row: how many distinct non-null values of `key` occur more than once."""
-    occurrences = rows.where(F.isnotnull(key)).groupBy(key).count()
-    return occurrences.agg(F.count_if(F.col("count") > 1).alias("repeated_keys"))
+def key_census(rows: DataFrame, key: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """One row: the `rows`, the non-null `repeated_keys`, and under each name the rows that meet that condition."""
+    met = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    per_key = rows.groupBy(key).agg(F.count("*").alias("rows"), *met)
+    repeated = F.count_if(F.isnotnull(key) & (F.col("rows") > 1)).alias("repeated_keys")
+    total, *others = (row_count(F.col(name)).alias(name) for name in ("rows", *conditions))
+    return per_key.agg(total, repeated, *others)

@@ -6,10 +6,12 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.concurrency import in_parallel
 from clickledger.functions.times import utc_date
 from clickledger.operators import gaps, profiling, sketches
 from clickledger.operators.constraints import check_counts
 from clickledger.sources.readers import Inputs, read_source, read_sources
+from clickledger.sources.scratch import materialize, temporary_steps
 from clickledger.sources.store import Store
 
 TRACKING_IDENTIFIERS = {
@@ -23,6 +25,11 @@ JOINABLE_IDENTIFIERS = {
 }
 EVENT_TIMES = {"checkouts": "created_at", "touches": "event_at", "web_sessions": "session_date"}
 ORDER_ATTRIBUTES = ("status", "first_order", "account_size")
+MISSING_FLAGS = {
+    "missing_click_id": "click_id",
+    "missing_affiliate_session": "affiliate_session_id",
+    "missing_user_id": "user_id",
+}
 
 # What an audit sample of 100 orders and 200 sessions must show.
 SAMPLE_EXPECTATIONS = MappingProxyType(
@@ -37,7 +44,7 @@ def source_sizes(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def null_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show which columns of the raw orders and sessions hold nulls, and how many."""
-    return profiling.null_profile(_orders_and_sessions(spark, inputs))
+    return profiling.null_profile(profiling.completeness(_orders_and_sessions(spark, inputs)))
 
 
 def identifier_completeness(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -68,8 +75,7 @@ def click_id_overlap(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def date_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the date ranges that orders and sessions cover."""
-    sources = _orders_and_sessions(spark, inputs)
-    return profiling.date_coverage({name: (rows, EVENT_TIMES[name]) for name, rows in sources.items()})
+    return _date_coverage(**_orders_and_sessions(spark, inputs))
 
 
 def orders_before_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -80,12 +86,7 @@ def orders_before_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def missingness_patterns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show which affiliate identifiers go missing together."""
-    flags = {
-        "missing_click_id": "click_id",
-        "missing_affiliate_session": "affiliate_session_id",
-        "missing_user_id": "user_id",
-    }
-    return profiling.missingness_patterns(read_source(spark, inputs, "checkouts"), flags, "conversions")
+    return profiling.missingness_patterns(read_source(spark, inputs, "checkouts"), MISSING_FLAGS, "conversions")
 
 
 def gap_distribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -118,24 +119,26 @@ def gap_association_tests(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def gap_investigation(
     spark: SparkSession, inputs: Inputs, output: str | None = None, expected: Mapping[str, int] = SAMPLE_EXPECTATIONS
 ) -> DataFrame:
-    """Store all findings on lost identifiers, and check the headline counts against `expected`."""
+    """Store all findings on lost identifiers, and check the headline counts against `expected`.
+
+    Findings that can share a pass over the sources do: six come from one condensed table of the orders.
+    """
     sources = _orders_and_sessions(spark, inputs)
-    findings = (
-        null_profile,
-        identifier_completeness,
-        gap_summary,
-        click_id_overlap,
-        date_coverage,
-        orders_before_coverage,
-        missingness_patterns,
-        gap_distribution,
-        gap_by_day,
-        gap_orders,
-    )
-    tables = {finding.__name__: finding(spark, sources) for finding in findings}
-    tables["integrity_counts"] = check_counts(gaps.integrity_counts(**sources), expected)
-    with Store(spark, output).commit() as draft:
-        return draft.replace_all(tables)["integrity_counts"]
+    with temporary_steps(), Store(spark, output).commit() as draft:
+
+        def check_integrity() -> DataFrame:
+            overlap = draft.replace("click_id_overlap", gaps.click_id_overlap(**sources))
+            counts = gaps.integrity_counts(**sources, overlap=overlap)
+            return draft.replace("integrity_counts", check_counts(counts, expected))
+
+        checked, *_ = in_parallel(
+            spark,
+            check_integrity,
+            lambda: draft.replace_all(_completeness_findings(sources)),
+            lambda: draft.replace_all(_gap_findings(**sources)),
+            lambda: draft.replace("gap_orders", gaps.gap_orders(sources["checkouts"])),
+        )
+    return checked
 
 
 def approx_identifier_overlap(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -148,6 +151,33 @@ def approx_heavy_identifiers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return sketches.heavy_values(read_source(spark, inputs, "touches"), JOINABLE_IDENTIFIERS["touches"])
 
 
+def _completeness_findings(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    filled = materialize(profiling.completeness(sources))
+    identifiers = [f"{source}.{column}" for source, columns in TRACKING_IDENTIFIERS.items() for column in columns]
+    return {
+        "null_profile": profiling.null_profile(filled),
+        "identifier_completeness": filled.where(F.concat_ws(".", "source", "column_name").isin(identifiers)),
+    }
+
+
+def _gap_findings(checkouts: DataFrame, web_sessions: DataFrame) -> dict[str, DataFrame]:
+    orders = materialize(gaps.condensed(checkouts, TRACKING_IDENTIFIERS["checkouts"], ORDER_ATTRIBUTES))
+    weight, tracking_began = F.col("weight"), web_sessions.agg(F.min("session_date")).scalar()
+    dimensions = {name: F.col(name) for name in ORDER_ATTRIBUTES}
+    return {
+        "gap_summary": gaps.gap_summary(orders, weight=weight),
+        "date_coverage": _date_coverage(checkouts=orders, web_sessions=web_sessions),
+        "orders_before_coverage": gaps.before_coverage(orders, tracking_began, weight=weight),
+        "missingness_patterns": profiling.missingness_patterns(orders, MISSING_FLAGS, "conversions", weight),
+        "gap_distribution": gaps.gap_distribution(orders, dimensions, weight=weight),
+        "gap_by_day": gaps.gap_by_day(orders, weight=weight),
+    }
+
+
+def _date_coverage(**sources: DataFrame) -> DataFrame:
+    return profiling.date_coverage({name: (rows, EVENT_TIMES[name]) for name, rows in sources.items()})
+
+
 def _orders_and_sessions(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
     return read_sources(spark, inputs, ("checkouts", "web_sessions"))
 
