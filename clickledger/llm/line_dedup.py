@@ -18,6 +18,9 @@ Unit = Literal["word", "character"]
 
 _DOCUMENT = ["doc_id", "version"]
 
+# Scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\x{20000}-\x{3ffff}]"
+
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1, unit: Unit = "word", min_units: int = 5) -> DataFrame:
     """Remove from each document (`doc_id`, `text`) the lines within `max_edits` of any earlier line.
@@ -26,6 +29,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, unit: Unit = "word",
     unrelated ones, so it counts only as an exact copy. Runs of spaces, tabs and carriage returns count as
     one space, and as none at the ends of a line. Earlier means a smaller id, then a smaller line number;
     the earlier line need not itself survive. Blank lines always stay, and what stays is unchanged.
+    In scripts that are written without spaces, each character counts as a word.
 
     Returns every row with all its columns, the new `text`, and the counts `lines_kept` and `lines_removed`,
     which leave out blank lines and replace any columns of those names.
@@ -57,6 +61,7 @@ def _first_copies(texts: DataFrame, unit: Unit, max_edits: int, min_units: int)
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "content"))
     lines = lines.where(~_is_blank(F.col("content")))
     lines = lines.select(F.struct(*_DOCUMENT, "number").alias("place"), _tidy(F.col("content")).alias("content"))
+    lines = lines.withColumn("content", _spaced(F.col("content"), unit))
     lines = lines.withColumn("size", _size(F.col("content"), unit))
     segments = F.when(F.col("size") >= min_units, _segment_keys(F.col("content"), F.col("size"), unit, max_edits))
     hashed = lines.select(
@@ -100,7 +105,8 @@ def _with_units(lines: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
     found = lookup(texts.select(*_DOCUMENT, "text"), wanted, _DOCUMENT, "inner", match_nulls=True)
     each = found.select("all", F.split("text", "\n").alias("lines")).select("lines", F.inline("all"))
     contents = each.select("line", "place", F.col("lines")[F.col("place.number")].alias("content")).distinct()
-    return contents.select("line", "place", _units(_tidy(F.col("content")), unit).alias("units"))
+    contents = contents.withColumn("content", _tidy(F.col("content")))
+    return contents.select("line", "place", _units(_spaced(F.col("content"), unit), unit).alias("units"))
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
@@ -218,6 +224,15 @@ def _tidy(line: Column) -> Column:
     return F.trim(F.when(is_untidy, F.regexp_replace(line, r"[ \t\r]+", " ")).otherwise(line))
 
 
+def _spaced(line: Column, unit: Unit) -> Column:
+    """A tidy line in which each character of an unspaced script is a word. A single range rules most lines out."""
+    if unit != "word":
+        return line
+    may_have_any = line.rlike(r"[\u0e00-\x{3ffff}]")
+    apart = F.replace(F.regexp_replace(line, _UNSPACED, " $0 "), F.lit("  "), F.lit(" "))
+    return F.when(may_have_any, F.trim(apart)).otherwise(line)
+
+
 def _units(line: Column, unit: Unit) -> Column:
     return F.split(line, " " if unit == "word" else "")
 

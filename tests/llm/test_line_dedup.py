@@ -43,6 +43,15 @@ def test_it_removes_what_brute_force_removes(spark, max_edits, unit):
     assert [row.text for row in cleaned.collect()] == brute_force(texts, max_edits, unit)
 
 
+def test_lines_without_spaces_are_compared_by_character(spark):
+    # The sentences are made up for the test.
+    kept = ["今天的天气非常好", "きょうはとてもあつい", "วันนี้อากาศดี", "用 Spark 处理数据", "明日的天气非常好", "你好"]
+    kept += ["您好", "unbrokenword", "unbrokenward"]
+    near = ["今天的天气非常差", "きょうはとてもあついね", "วันนี้อากาดี", "用 Arrow 处理数据"]
+    cleaned = deduplicate_lines(table(spark, enumerate(kept + near))).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == kept + [""] * len(near)
+
+
 def test_the_verification_is_edit_distance(spark):
     dice = Random(0)
     pairs = [(base := dice.choices("ab", k=dice.randrange(7)), edited(dice, base, "abc")) for _ in range(300)]
