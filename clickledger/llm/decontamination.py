@@ -48,6 +48,7 @@ def find_contamination(
     and units turn into typed slots. Hashes of all runs of `window` tokens are joined. A window that is
     mostly slots says nothing as a template, so it must match with its values. An item shorter than a window
     must match whole, and one of under `min_item_tokens` tokens cannot be told from ordinary text at all.
+    Both sides are also read with names as plain words, so a copy is found however either is capitalised.
 
     Matches at one distance between item and document form a passage. Its consistency is 1 if its slots
     pair the item's values one to one with the document's, as an honest renaming does, and falls with each
@@ -67,8 +68,7 @@ def find_contamination(
         raise ValueError("min_item_tokens must be from 1 to window")
     items = store_step(_item_windows(benchmark, window, min_item_tokens))
     widths = F.lit(sorted(items.agg(F.collect_set(F.size("slots"))).first()[0]) or [window])
-    windows = _windows(_templates(docs, "doc_id", F.lit(True)).withColumn("width", F.explode(widths)), "doc_id")
-    windows = _possible_matches(windows, items, filter_rows)
+    windows = _possible_matches(_document_windows(docs, widths), items, filter_rows)
 
     windows = windows.select("doc_id", "start", F.col("slots").alias("found"), _join_key().alias("key"))
     items = items.select("item_id", "length", F.col("start").alias("item_start"), "slots", _join_key().alias("key"))
@@ -112,6 +112,25 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     return windows.where(F.col("length") >= min_item_tokens).distinct()
 
 
+def _document_windows(docs: DataFrame, widths: Column) -> DataFrame:
+    """Every window, and a second time with names as plain words if it holds any."""
+    readings = F.array_distinct(F.array(F.lit(False), F.array_contains("shapes", _NAME)))
+    templates = _templates(docs, "doc_id", F.lit(True)).withColumn("is_plain", F.explode(readings))
+    is_plain, width = F.col("is_plain"), F.col("width")
+
+    def starts_over(place: Column) -> Column:
+        first, last = F.greatest(place - width + 1, F.lit(1)), F.least(place, F.size("tokens") - width + 1)
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    names = F.array_compact(F.transform("shapes", lambda shape, index: F.when(shape == _NAME, index + 1)))
+    words = F.zip_with("tokens", "shapes", lambda token, shape: F.when(shape == _NAME, F.lower(token)).otherwise(shape))
+    read = {
+        "starts": F.when(is_plain, F.array_distinct(F.flatten(F.transform(names, starts_over)))),
+        "shapes": F.when(is_plain, words).otherwise(F.col("shapes")),
+    }
+    return _windows(templates.withColumn("width", F.explode(widths)).withColumns(read), "doc_id", only="starts")
+
+
 def _templates(texts: DataFrame, key: str, sees_names: Column) -> DataFrame:
     """Each text's `tokens` as written, and their `shapes`: the lower-cased word or the type of the slot."""
 
@@ -127,10 +146,14 @@ def _templates(texts: DataFrame, key: str, sees_names: Column) -> DataFrame:
     return split.select(key, "tokens", F.zip_with("tokens", words, shape).alias("shapes"))
 
 
-def _windows(templates: DataFrame, *kept: str) -> DataFrame:
-    """Each run of `width` tokens: its `start`, the hash of its `template`, and its tokens and shapes as `slots`."""
+def _windows(templates: DataFrame, *kept: str, only: str | None = None) -> DataFrame:
+    """Each run of `width` tokens: its `start`, the hash of its `template`, and its tokens and shapes as `slots`.
+
+    Where the column `only` is not null, it lists the starts that are wanted.
+    """
     last = F.size("tokens") - F.col("width") + 1
-    runs = templates.withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last))
+    runs = templates.withColumn("start", F.explode(F.coalesce(only, starts) if only else starts))
     tokens, shapes = (F.slice(name, F.col("start"), F.col("width")) for name in ("tokens", "shapes"))
     slots = F.arrays_zip(tokens.alias("token"), shapes.alias("shape"))
     return runs.select(*kept, "start", F.xxhash64(shapes).alias("template"), slots.alias("slots"))

@@ -55,6 +55,14 @@ def test_copies_and_honest_renamings_are_found_and_nothing_else(spark, filter_ro
     )
 
 
+def test_a_copy_is_found_however_it_is_capitalised(spark):
+    texts = [ORIGINAL.title(), ORIGINAL.replace("walks", "Walks"), "Who wrote the Sky Atlas?", "Who wrote the Sea Map?"]
+    assert_same_rows(
+        find_contamination(table(spark, enumerate(texts)), benchmark(spark)).collect(),
+        [(0, 1, 29, 1.0, False), (1, 1, 29, 1.0, False), (2, 3, 5, 1.0, False)],
+    )
+
+
 def test_a_phrase_that_all_documents_and_items_share_meets_each_item_once(spark, monkeypatch):
     dice, phrase = Random(0), "read the following question and answer it briefly"
     items = [(number, f"{phrase} {prose(dice, 30)}") for number in range(300)]
