@@ -13,6 +13,7 @@ from clickledger.llm.arrays import list_offsets, offsets_of, owners, pack, slice
 from clickledger.llm.round_robin import RoundRobin
 from clickledger.llm.steps import store_step
 from clickledger.llm.tokenization import Vocabulary, tokenize
+from clickledger.operators.keyed import lookup
 from clickledger.session import shuffle_partitions
 
 PIECES = (
@@ -37,7 +38,8 @@ def pack_mixture(
 
     `shares` gives the target share of any source; the others divide the rest by their size. By default,
     then, every window has the mixture of the corpus. Once a source runs dry, the others fill its place in
-    proportion. The named sources and the `max_queues` largest have their own queue; any others share one.
+    proportion. The named sources and the `max_queues` largest are scheduled in memory. Any others take their
+    turns together, and a second round-robin, over a table of their sizes, divides those turns among them.
 
     Returns one row per piece: `doc_id`, `source`, `doc_tokens`, its `start` in the document, its `length`,
     `sequence_id`, its `offset` there, and `ids` as little-endian unsigned 32-bit integers.
@@ -54,10 +56,13 @@ def pack_mixture(
     if not total:
         return docs.sparkSession.createDataFrame([], PIECES)
 
-    queue, schedule = _queues(tokens, total, shares or {}, max_queues)
+    sources, schedule = _queues(tokens, total, shares or {}, max_queues)
     sections = max(shuffle_partitions(docs.sparkSession), total // _TOKENS_PER_SECTION)
-    queued = _queue_positions(tokens.select("row", "doc_id", "n_tokens", queue.alias("queue")), sections)
-    cuts = _cuts(queued, _turns(docs.sparkSession, schedule, window), window)
+    documents = tokens.select("row", "doc_id", "source", "n_tokens", _place_among(sources).alias("queue"))
+    turns = _turns(docs.sparkSession, schedule, window)
+    if len(sources) < len(schedule.lengths):
+        documents, turns = _divide_queue(documents, turns, len(sources), sections)
+    cuts = _cuts(_queue_positions(documents, sections), turns, window)
     return map_batches(tokens.join(cuts, "row"), partial(_cut_documents, dtype=vocabulary.dtype), PIECES)
 
 
@@ -76,8 +81,8 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
 
 def _queues(
     tokens: DataFrame, total: int, shares: Mapping[str | None, float], max_queues: int
-) -> tuple[Column, RoundRobin]:
-    """Each document's queue, and the round-robin over the queues."""
+) -> tuple[list[str | None], RoundRobin]:
+    """The sources that are scheduled in memory, and the round-robin over them and one last queue for any others."""
     is_named = _place_among(list(shares)) < len(shares)
     sizes = tokens.groupBy("source").agg(F.sum("n_tokens").alias("length"))
     own = sizes.orderBy(is_named.desc(), F.desc("length"), "source").take(len(shares) + max_queues)
@@ -90,7 +95,7 @@ def _queues(
     targets[others] = round(1 - np.nansum(targets), 9) * lengths[others] / max(lengths[others].sum(), 1)
     if targets.min() <= 0:
         raise ValueError("Every source must be left a positive share, or its documents could not be packed")
-    return _place_among(sources), RoundRobin(lengths, targets)
+    return sources, RoundRobin(lengths, targets)
 
 
 def _place_among(sources: list[str | None]) -> Column:
@@ -138,6 +143,43 @@ def _turns(spark: SparkSession, schedule: RoundRobin, window: int) -> DataFrame:
     return map_batches(sequences, deal, "sequence_id long, queue long, first long, stop long, offset long")
 
 
+def _divide_queue(documents: DataFrame, turns: DataFrame, joint: int, sections: int) -> tuple[DataFrame, DataFrame]:
+    """The documents and turns once every source in the last queue, `joint`, has a queue of its own."""
+    is_joint = F.col("queue") == joint
+    small = documents.where(is_joint).drop("queue")
+    sizes = small.groupBy("source").agg(F.sum("n_tokens").alias("length")).orderBy("source")
+    sizes = store_step(sizes.withColumn("queue", joint + F.monotonically_increasing_id()))
+    small = lookup(small, sizes.drop("length"), ["source"], "inner", match_nulls=True)
+    sent = _sending_order(_queue_positions(small, sections), sizes.drop("source"), sections)
+
+    positions = F.explode(F.sequence("first", F.col("stop") - 1)).alias("position")
+    slots = turns.where(is_joint).select("sequence_id", "offset", positions)
+    taken = sent.join(slots.hint("merge"), "position").groupBy("sequence_id", "offset", "queue")
+    taken = taken.agg(F.min("token").alias("first"), (F.max("token") + 1).alias("stop"))
+    length = F.col("stop") - F.col("first")
+    offset = F.col("offset") + F.sum(length).over(Window.partitionBy("sequence_id").orderBy("queue")) - length
+    divided = turns.where(~is_joint).unionByName(taken.withColumn("offset", offset))
+    return documents.where(~is_joint).unionByName(small), divided
+
+
+def _sending_order(queued: DataFrame, sizes: DataFrame, sections: int) -> DataFrame:
+    """The `position` at which deficit round-robin sends each `token` of each `queue`, with quanta by `length`.
+
+    A token goes in the first round by which its queue has earned it, so sorting takes the place of the rounds.
+    """
+    longest = sizes.agg(F.max("length")).first()[0]
+    each = lookup(queued, sizes, ["queue"], "inner").repartition(sections, "row")
+    each = each.withColumn("token", F.explode(F.sequence("head", F.col("tail") - 1)))
+    each = each.withColumn("round", F.expr(f"(cast(token + 1 as decimal(19)) * {longest} - 1) div length"))
+    in_order = each.repartitionByRange(sections, "round", "queue").sortWithinPartitions("round", "queue")
+    numbers = F.spark_partition_id().alias("section"), F.monotonically_increasing_id().alias("number")
+    numbered = store_step(in_order.select("queue", "token", *numbers))
+    parts = numbered.groupBy("section").agg(F.count("*").alias("size"), F.max("number").alias("last"))
+    shifts = parts.select("section", (F.sum("size").over(Window.orderBy("section")) - 1 - F.col("last")).alias("shift"))
+    position = (F.col("number") + F.col("shift")).alias("position")
+    return numbered.join(F.broadcast(shifts), "section").select("queue", "token", position)
+
+
 def _cuts(queued: DataFrame, turns: DataFrame, window: int) -> DataFrame:
     """Each document's overlaps with the turns of its queue, which meet in stretches of one window's length."""
 

@@ -66,6 +66,24 @@ def test_every_token_is_packed_once_and_every_window_has_the_corpus_mixture(spar
             assert so_far[source] == pytest.approx(so_far.total() * tokens / corpus.total(), abs=3)
 
 
+@pytest.mark.parametrize(("sources", "limit"), [(9, {"max_queues": 2}), (300, {})])
+def test_the_smallest_of_many_sources_keep_their_shares_too(spark, sources, limit):
+    dice, names = Random(2), [None, *map(str, range(1, sources))]
+    rows = [(number, prose(dice, 10 + number % sources % 40), names[number % sources]) for number in range(600)]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    pieces, documents = pack_mixture(docs, vocabulary(), 1000, **limit).collect(), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        documents[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert documents == dict(enumerate(token_ids(vocabulary(), (row[1] for row in rows))))
+
+    windows, so_far = mixtures(pieces, 1000), Counter()
+    corpus = sum(windows, Counter())
+    for window in windows:
+        so_far += window
+        done = so_far.total() / corpus.total()
+        assert max(abs(so_far[source] - done * tokens) for source, tokens in corpus.items()) <= 3
+
+
 def test_target_shares_hold_until_a_source_runs_dry(spark):
     dice = Random(1)
     rows = [(number, prose(dice, 30), ["code", "web", "a", "b", "c"][number % 5]) for number in range(100)]
