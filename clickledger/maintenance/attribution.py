@@ -3,6 +3,8 @@
 Every lookup has a table that is laid out by its key, so none has to scan the bridge or the mart.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from clickledger.maintenance.arrivals import keep_first
 from clickledger.operators import attribution, orders
 from clickledger.operators.attribution import BRIDGE_KEY, CANDIDATE_COLUMNS, EXACT_TIERS, IDENTIFIER
 from clickledger.operators.frames import stacked
-from clickledger.operators.keyed import first_per_key
+from clickledger.operators.keyed import first_per_key, perhaps_having_keys
 from clickledger.operators.sessions import VERSION_ORDER, keyed_by_web_session
 from clickledger.sources.scratch import materialize
 from clickledger.sources.sections import by_hash
@@ -35,25 +37,17 @@ def refresh_attribution(
     one of its identifiers is on a bridge row that arrives or may be evicted.
     """
     spark, sessions = versions.sparkSession, keyed_by_web_session(sessions)
-    arrivals = attribution.bridge_candidates(touches).select(*CANDIDATE_COLUMNS, *_TOUCH_IDENTIFIERS)
-    contenders = materialize(draft.with_stored(BRIDGE, arrivals, BRIDGE_KEY))
-    survivors = first_per_key(contenders, BRIDGE_KEY, attribution.NEWEST_TOUCH)
-    listed, unlisted = (
-        attribution.by_identifier(rows, *CANDIDATE_COLUMNS, "affiliate_click_id") for rows in (survivors, contenders)
-    )
-    by_identifier = by_hash(spark, "identifier")
-    due, *_ = in_parallel(
+    changed_bridge, _ = in_parallel(
         spark,
-        lambda: materialize(_affected_orders(draft, versions, contenders, sessions)),
-        lambda: draft.upsert(BRIDGE, survivors, BRIDGE_KEY, section=by_hash(spark, *BRIDGE_KEY)),
-        lambda: draft.upsert(BRIDGE_BY_IDENTIFIER, listed, [*IDENTIFIER, *BRIDGE_KEY], unlisted, by_identifier),
+        lambda: _refresh_bridge(draft, touches),
         lambda: keep_first(draft, SESSIONS, sessions, ["web_session_id"], VERSION_ORDER),
     )
+    due = materialize(_affected_orders(draft, versions, changed_bridge, sessions))
 
-    candidates = draft.read_matching(BRIDGE_BY_IDENTIFIER, attribution.order_probes(due), IDENTIFIER)
+    candidates = _for_lookup(draft, BRIDGE_BY_IDENTIFIER, attribution.order_probes(due), IDENTIFIER)
     matched = materialize(attribution.match_candidates(due, materialize(candidates)))
     won = matched.select(F.col("touch_session_id").alias("web_session_id")).dropna()
-    credited = attribution.attach_sessions(matched, draft.read_matching(SESSIONS, won, ["web_session_id"]))
+    credited = attribution.attach_sessions(matched, _for_lookup(draft, SESSIONS, won, ["web_session_id"]))
     if firms is not None:
         credited = attribution.attach_firm_names(credited, firms)
     relied_on = _hashed(matched, "touch_session_id", *(tier.order_column for tier in EXACT_TIERS))
@@ -65,11 +59,32 @@ def refresh_attribution(
     )
 
 
-def _affected_orders(draft: Draft, versions: DataFrame, contenders: DataFrame, sessions: DataFrame) -> DataFrame:
+def _refresh_bridge(draft: Draft, touches: DataFrame) -> DataFrame:
+    """Work the touches into both layouts of the bridge, and return its rows for their keys from before and after."""
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return attribution.by_identifier(rows, *CANDIDATE_COLUMNS, "affiliate_click_id")
+
+    spark = touches.sparkSession
+    arrivals = attribution.bridge_candidates(touches).select(*CANDIDATE_COLUMNS, *_TOUCH_IDENTIFIERS)
+    before = materialize(draft.read_matching(BRIDGE, arrivals, BRIDGE_KEY)) if draft.has(BRIDGE) else arrivals.limit(0)
+    survivors = first_per_key(arrivals.unionByName(before), BRIDGE_KEY, attribution.NEWEST_TOUCH)
+    after = draft.upsert(BRIDGE, survivors, BRIDGE_KEY, section=by_hash(spark, *BRIDGE_KEY))
+    by_identifier = by_hash(spark, "identifier")
+    draft.upsert(BRIDGE_BY_IDENTIFIER, listed(after), [*IDENTIFIER, *BRIDGE_KEY], listed(before), by_identifier)
+    return stacked(before, after)
+
+
+def _for_lookup(draft: Draft, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's rows for the keys in `rows`, and for a few more, which the join that follows passes over."""
+    return draft.read(table, only=lambda stored: perhaps_having_keys(stored, rows, keys), near=rows)
+
+
+def _affected_orders(draft: Draft, versions: DataFrame, bridge: DataFrame, sessions: DataFrame) -> DataFrame:
     """The current version of each arriving order, and of each stored one that shares an id with the changes."""
     if not draft.has(ATTRIBUTION):
         return orders.current_orders(versions)
-    changes = _hashed(contenders, *_TOUCH_IDENTIFIERS), _hashed(sessions, "web_session_id")
+    changes = _hashed(bridge, *_TOUCH_IDENTIFIERS), _hashed(sessions, "web_session_id")
     changed = stacked(*(rows.select("hash") for rows in changes))
     dependants = draft.read_matching(ORDERS_BY_IDENTIFIER, changed, ["hash"])
     affected = materialize(stacked(versions.select("order_id"), dependants.select("order_id")))

@@ -3,11 +3,15 @@
 Each is a SQL expression over the table's keys. A table keeps the one that it was created with.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 HASH_SECTIONS_SETTING = "spark.clickledger.hashSections"
 DEFAULT_HASH_SECTIONS = 8
 
+_FEW_SECTIONS = 16
+
 
 def by_week(column: str) -> str:
     """One section per seven days of a date or time. Nulls lie with the first week of 1970."""
@@ -18,3 +22,9 @@ def by_hash(spark: SparkSession, *columns: str) -> str:
     """As many sections as the session's setting says, for tables that are keyed by ids."""
     sections = int(spark.conf.get(HASH_SECTIONS_SETTING, str(DEFAULT_HASH_SECTIONS)))
     return f"pmod(xxhash64({', '.join(columns)}), {sections})"
+
+
+def has_few_sections(layout: str) -> bool:
+    """Whether every task may write a file in each section, so that the rows need no shuffle to gather them."""
+    hashed = re.fullmatch(r"pmod\(xxhash64\(.*\), (\d+)\)", layout)
+    return hashed is not None and int(hashed[1]) <= _FEW_SECTIONS

@@ -30,9 +30,10 @@ from pyspark.sql.types import StructType
 
 from clickledger.concurrency import in_parallel
 from clickledger.operators.frames import stacked
-from clickledger.operators.keyed import having_keys, lookup
+from clickledger.operators.keyed import having_keys, lookup, perhaps_having_keys
 from clickledger.sources.paths import SharedPath
 from clickledger.sources.scratch import fresh_folder
+from clickledger.sources.sections import has_few_sections
 
 log = logging.getLogger(__name__)
 
@@ -98,8 +99,12 @@ class Snapshot:
         return _live(_newest_layer(rows, upserts, table.keys)).select(*table.columns().names)
 
     def read_matching(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The table's rows for the keys that occur in `rows`."""
-        return self.read(name, only=lambda stored: having_keys(stored, rows, keys, match_nulls=True), near=rows)
+        """The table's rows for the keys that occur in `rows`. Nearly all others are left out before any shuffle."""
+
+        def matching(stored: DataFrame) -> DataFrame:
+            return having_keys(perhaps_having_keys(stored, rows, keys), rows, keys, match_nulls=True)
+
+        return self.read(name, only=matching, near=rows)
 
     def with_stored(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`rows` together with any stored rows for the same keys, ready to be merged."""
@@ -213,7 +218,7 @@ class Draft(Snapshot):
         folder = f"write={self.commit + 1:08d}-{uuid.uuid4().hex[:12]}"
         if section:
             rows, partition_by = rows.withColumn(_SECTION, F.expr(section)), _SECTION
-        if partition_by:
+        if partition_by and not (section and has_few_sections(section)):
             # Gathers each partition into few files, but splits one that outgrows a task.
             rows = rows.hint("rebalance", partition_by)
         rows.write.parquet((self.root / name / folder).uri, partitionBy=partition_by)

@@ -51,6 +51,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the shuffles of a collected result have moved."""
+
+    def under(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(under(node.children().apply(child)) for child in range(node.children().size()))
+
+    return under(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -5,12 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickledger.concurrency import in_parallel
 from clickledger.sources import store as store_module
 from clickledger.sources.scratch import fresh_folder, materialize, temporary_steps
+from clickledger.sources.sections import HASH_SECTIONS_SETTING, by_hash
 from clickledger.sources.store import Store
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of, shuffled_rows
 
 
 @pytest.fixture
@@ -124,3 +126,31 @@ def test_only_a_single_machine_may_do_without_a_shared_folder(master):
     else:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             fresh_folder(session, "step")
+
+
+def test_reading_a_few_keys_does_not_shuffle_the_table(spark, store, settings):
+    rows = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key", "int(id) AS value")
+    wanted = [(None, 0), *((str(number), number) for number in range(1, 100))]
+    with store.commit() as draft:
+        draft.upsert("pairs", rows, ["key"], section=by_hash(spark, "key"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = draft.read_matching("pairs", pairs(spark, *wanted, ("absent", 1)), ["key"])
+        assert_same_rows(found.collect(), wanted)
+    assert 0 < shuffled_rows(found) < 1000
+
+
+@pytest.mark.parametrize(("sections", "is_gathered"), [(8, False), (100, True)])
+def test_rows_are_shuffled_into_sections_only_if_those_are_many(
+    spark, store, settings, monkeypatch, sections, is_gathered
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with settings({HASH_SECTIONS_SETTING: sections}), store.commit() as draft:
+        stored = draft.upsert("numbers", spark.range(20), ["id"], section=by_hash(spark, "id"))
+    assert_same_rows(stored.collect(), spark.range(20).collect())
+    assert ["Exchange" in plan for plan in plans] == [is_gathered]
