@@ -1,6 +1,8 @@
 """Undirected graphs as DataFrames. A hub's neighbours are only ever aggregated, never gathered."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.frames import fan_out, stacked
@@ -30,10 +32,45 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, targets: DataFrame) ->
     `edges` has two columns and the others one. The search spreads from all sources at once, one hop
     per pass, and ends as soon as every target that can be reached has been.
     """
+    edges, sources, targets = edges.toDF("left", "right").dropna(), sources.toDF("name"), targets.toDF("name").dropna()
+    # Sources are compared by a number that sorts as their names do.
+    sources = materialize(sources.dropna().orderBy("name").withColumn("source", F.monotonically_increasing_id()))
+    numbered = _numbering(stacked(edges.select(F.explode(F.array("left", "right")).alias("name")), sources, targets))
+    targets = materialize(numbered(targets.distinct(), "name", "node"))
+    links = numbered(numbered(edges, "left", "left"), "right", "right").distinct()
+    found = _spread(links, numbered(sources, "name", "node").select("node", "source"), targets.select("node"))
+    named = lookup(found.join(targets, "node"), sources.withColumnRenamed("name", "source_name"), ["source"], "inner")
+    return named.select(F.col("name").alias("node"), F.col("source_name").alias("source"), "hops")
+
+
+def _numbering(nodes: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
+    """A way to give each `name` among `nodes` a number of its own, which is far cheaper to shuffle than a long id.
+
+    The number is the name's odd hash and needs no join. Names that share a hash get even numbers from a table.
+    """
+    names = nodes.select("name").distinct().withColumn("hash", _odd_hash("name"))
+    shared = materialize(names.groupBy("hash").count().where(F.col("count") > 1))
+    if shared.isEmpty():
+        return lambda rows, name, number: rows.withColumn(number, _odd_hash(name))
+    clashing = having_keys(names, shared, ["hash"])
+    spares = materialize(clashing.select("name", (2 * F.monotonically_increasing_id()).alias("spare")))
+
+    def numbered(rows: DataFrame, name: str, number: str) -> DataFrame:
+        joined = lookup(rows, spares.toDF(name, "spare"), [name])
+        return joined.withColumn(number, F.coalesce("spare", _odd_hash(name))).drop("spare")
+
+    return numbered
+
+
+def _odd_hash(name: str) -> Column:
+    return F.xxhash64(name).bitwiseOR(1)
+
+
+def _spread(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """`nearest_sources` over numbered nodes, each source with the number that it is compared by."""
     left, right = map(F.col, edges.columns)
     both_ways = fan_out([{"node": left, "neighbour": right}, {"node": right, "neighbour": left}])
-    unexplored, targets = materialize(edges.select(both_ways)), materialize(targets.toDF("node").distinct())
-    levels = [materialize(sources.toDF("node").withColumn("source", F.col("node")))]
+    unexplored, levels = materialize(edges).select(both_ways), [materialize(sources)]
     unsettled = lacking_keys(having_keys(targets, unexplored, ["node"]), levels[0], ["node"]).count()
     while unsettled:
         levels.append(materialize(_next_level(unexplored, levels)))
@@ -55,10 +92,19 @@ def _next_level(edges: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 
 def _worth_searching(edges: DataFrame, levels: list[DataFrame], targets: DataFrame) -> DataFrame:
-    """The edges into those unreached components that both touch the last level and hold a target."""
-    reached = stacked(*levels).select("node")
-    onward = materialize(lacking_keys(edges, reached.toDF("neighbour"), ["neighbour"]))
-    roots = connected_components(lacking_keys(onward, reached, ["node"])).toDF("neighbour", "root")
+    """The edges into those unreached components that both touch the last level and hold a target.
+
+    Dead ends are left out: a node with a single edge lies on no way to another one.
+    """
+    marks = stacked(
+        edges.select("node", F.lit(1).alias("edge")),
+        targets.withColumn("target", F.lit(1)),
+        stacked(*levels).select("node", F.lit(1).alias("reached")),
+    )
+    is_open = (F.count("reached") == 0) & ((F.count("edge") > 1) | (F.count("target") > 0))
+    ahead = materialize(marks.groupBy("node").agg(is_open.alias("is_open")).where("is_open").select("node"))
+    onward = materialize(lookup(edges, ahead.toDF("neighbour"), ["neighbour"], "left_semi"))
+    roots = connected_components(lookup(onward, ahead, ["node"], "left_semi")).toDF("neighbour", "root")
     placed = materialize(lookup(onward, roots, ["neighbour"]).withColumn("root", F.coalesce("root", "neighbour")))
     touched = having_keys(placed, levels[-1], ["node"])
     wanted = having_keys(placed, targets.toDF("neighbour"), ["neighbour"])

@@ -54,7 +54,7 @@ def nearest_paid_visitors(
         touches.select(_node(_VISITOR, "visitor_id"), _node(_AFFILIATE_SESSION, "affiliate_session_id")),
         orders.select("node", "session_node"),
     )
-    edges = stacked(*(pairs.toDF("left", "right") for pairs in links)).dropna().distinct()
+    edges = stacked(*(pairs.toDF("left", "right") for pairs in links))
 
     paid_sessions = sessions.where(F.col("channel").isin(*PAID_CHANNELS) & (F.col("visitor_id") != ""))
     newest = first_per_key(

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickledger.operators import graphs
 from clickledger.operators.chains import absorption
@@ -41,6 +42,25 @@ def test_long_irrelevant_chains_add_no_search_pass(spark, monkeypatch, targets):
     assert (found.select("node", "hops").collect(), passes.call_count) == ([(1, 1)], 1)
 
 
+def test_later_passes_carry_neither_names_nor_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_next_level", passes := Mock(wraps=graphs._next_level))
+    links = [*pairwise(["source", "near", "far", "target"]), *(("far", f"dead end {n}") for n in range(100))]
+    ends = (spark.createDataFrame([node], "string") for node in ("source", "target"))
+    found = nearest_sources(spark.createDataFrame(links, "one string, other string"), *ends)
+    assert found.select("node", "source", "hops").collect() == [("target", "source", 3)]
+    edges, levels = passes.call_args.args
+    assert {kind for rows in (edges, *levels) for _, kind in rows.dtypes} == {"bigint"}
+    assert edges.select("neighbour").distinct().count() == 2
+
+
+def test_nodes_with_the_same_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_odd_hash", lambda name: 2 * F.length(name).cast("long") + 1)
+    edges = spark.createDataFrame([("b", "x"), ("aaa", "x"), ("c", "yy"), ("d", "z")], "one string, other string")
+    ends = (spark.createDataFrame(nodes, "string") for nodes in (["c", "b", "aaa"], ["x", "yy", "z", "q"]))
+    found = nearest_sources(edges, *ends).select("node", "source", "hops")
+    assert_same_rows(found.collect(), [("x", "aaa", 1), ("yy", "c", 1)])
+
+
 def solved_chain(spark, moves, states):
     return absorption(
         spark.createDataFrame(moves, "source string, target string, steps long"),
